@@ -1,0 +1,84 @@
+"""Starting centres for k-means, chosen from a weighted sample of bounded size.
+
+The sample is a lightweight coreset (Bachem, Lucic and Krause, KDD 2018), drawn by priority sampling (Duffield,
+Lund and Thorup, JACM 2007). Centres are picked from it by k-means++ (Arthur and Vassilvitskii, SODA 2007).
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.functions.hashing import seeded_uniform
+
+SAMPLE_SIZE = 4096
+N_STARTS = 12
+SETTLING_STEPS = 50
+
+
+def starting_centres(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int) -> dict[int, np.ndarray]:
+    """Up to k centres for each k, from distinct `points` with a `weight`; none if there are no points."""
+    weight = F.col("weight")
+    total, *mean = points.agg(F.sum(weight), *[F.sum(weight * F.col(name)) / F.sum(weight) for name in columns]).first()
+    if not total:
+        return {}
+    sample, weights = _coreset(points, columns, total, mean, seed)
+
+    def best_start(k: int) -> np.ndarray:
+        if len(sample) <= k:
+            return sample
+        if k == 1:
+            return np.array([mean])
+        random = np.random.default_rng([seed, k])
+        starts = [_settle(sample, weights, _spread_out(sample, weights, k, random)) for _ in range(N_STARTS)]
+        return min(starts, key=lambda centres: weights @ _distances(sample, centres).min(axis=0))
+
+    return {k: best_start(k) for k in ks}
+
+
+def _coreset(
+    points: DataFrame, columns: Sequence[str], total: int, mean: Sequence[float], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Heavy points and far points are both likely to be drawn, and weights make up for the points that are not."""
+    weight = F.col("weight")
+    cost = weight * sum((F.col(name) - centre) ** 2 for name, centre in zip(columns, mean))
+    importance = weight / total + F.zeroifnull(F.try_divide(cost, points.agg(F.sum(cost)).scalar()))
+    drawn = (
+        points.select(*columns, weight, importance.alias("importance"))
+        .withColumn("priority", F.col("importance") / seeded_uniform(seed, *columns))
+        .orderBy(F.desc("priority"), *columns)
+        .take(SAMPLE_SIZE + 1)
+    )
+    threshold = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0.0
+    *coordinates, weights, importances, _ = np.array(sorted(drawn), dtype=float).T
+    return np.column_stack(coordinates), weights * np.maximum(1, threshold / importances)
+
+
+def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, one row per centre."""
+    return sum(np.subtract.outer(centres[:, axis], sample[:, axis]) ** 2 for axis in range(sample.shape[1]))
+
+
+def _spread_out(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Each further centre is the most useful of a few points drawn by their present cost."""
+    centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
+    while len(centres) < k:
+        nearest = _distances(sample, centres).min(axis=0)
+        candidates = sample[random.choice(len(sample), 4, p=weights * nearest / (weights @ nearest))]
+        costs = np.minimum(nearest, _distances(sample, candidates)) @ weights
+        centres = np.vstack([centres, candidates[costs.argmin()]])
+    return centres
+
+
+def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move centres to their members' means within the sample, which saves passes over the real points."""
+    for _ in range(SETTLING_STEPS):
+        nearest = _distances(sample, centres).argmin(axis=0)
+        mass = np.bincount(nearest, weights, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(nearest, weights * axis, len(centres)) for axis in sample.T])
+        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
