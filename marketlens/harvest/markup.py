@@ -1,8 +1,13 @@
-"""The two things that are read from HTML. Spark's XPath functions need well-formed XML, which these pages are not."""
+"""The two things that are read from HTML. Spark's XPath functions need well-formed XML, which these pages are not.
 
-import contextlib
+Tags are found with one regular expression, and attributes are looked at only on the few tags that matter. That is
+several times as fast as `html.parser`, and reading pages is most of what a harvest costs.
+"""
+
+import html
+import re
 import sys
-from html.parser import HTMLParser
+from html.entities import html5 as named_entities
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,116 +17,115 @@ from pyspark.sql import functions as F
 
 # Where a listing page keeps its links: below the element with this id, at the first of these child paths that has any.
 ROOT_ID = "root-app"
-LINK_PATHS = ("div/div/section/ol/li/div/div/a", "div/div/section/ol/li/div/div/div/a")
+LINK_PATHS = ("/div/div/section/ol/li/div/div/a", "/div/div/section/ol/li/div/div/div/a")
 NEXT_BUTTON_CLASS = "andes-pagination__button andes-pagination__button--next"
 
-# From the HTML standard: elements without an end tag, and elements whose start ends an open paragraph.
+# From the HTML standard: elements without an end tag, and elements that end an open paragraph.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p"
     " pre section table ul".split()
 )
 
-_LISTING = pa.struct([("links", pa.list_(pa.string())), ("next_url", pa.string())])
+_ATTRIBUTE = re.compile(r"""([^\s/=]+) (?: \s*=\s* (?: "([^"]*)" | '([^']*)' | (\S*) ) )?""", re.ASCII | re.VERBOSE)
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (script|style|textarea|title) (?=[\s/>]) {_ATTRIBUTES} > .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )  # raw text
+      | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) >     # a start or end tag
+      | /?[a-z] .*                                  # a tag that the page ends in
+      | !-- (?: -?> | .*? (?: --!?> | \Z ) )        # a comment
+      | [!?/] [^>]*+ >?                             # a doctype, or anything else that browsers skip
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ENTITY = re.compile(r"&(?:#[0-9]{1,20}(?![0-9])|#[xX][0-9a-fA-F]+|[0-9a-zA-Z]+);?")
 
 # This module travels inside the tasks that use it, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Element(NamedTuple):
-    tag: str
-    # The child path from the root element, for as long as it can still lead to a link.
-    path: str | None = None
-    is_next_button: bool = False
-
+class Listing(NamedTuple):
+    """A listing page's product links in document order, and where its 'next' button leads."""
 
-class _Reader(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+    links: list[str]
+    next_url: str | None
 
-    def parse_marked_section(self, i, report=1):
-        # Browsers take `<![...>` as a comment, where the base class would raise.
-        return self.parse_bogus_comment(i, report)
 
-    def read(self, markup: str) -> None:
-        # An absurdly long numeric entity ends the page, not the job.
-        with contextlib.suppress(ValueError):
-            self.feed(markup)
-            self.close()
+def _decode_text(text: str) -> str:
+    return _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
 
 
-class _ListingReader(_Reader):
-    def __init__(self):
-        super().__init__()
-        self.open = [_Element("")]
-        self.links = {path: [] for path in LINK_PATHS}
-        self.next_url = None
+def _decode_value(value: str) -> str:
+    """In an attribute, `&copy=1` is a query parameter and not an entity."""
 
-    def handle_starttag(self, tag, attrs):
-        if tag == "li":
-            self._close("li", within=("ol", "ul"))
-        if tag == self.open[-1].tag == "a" or (tag in BLOCK_TAGS and self.open[-1].tag == "p"):
-            self.open.pop()
-        if tag in VOID_TAGS:
-            return
-
-        parent, attributes = self.open[-1], dict(reversed(attrs))
-        path = None if parent.path is None else f"{parent.path}/{tag}".lstrip("/")
-        if tag == "a" and "href" in attributes:
-            href = attributes["href"] or ""
-            if path in self.links:
-                self.links[path].append(href)
-            if parent.is_next_button and self.next_url is None:
-                self.next_url = href
-        if attributes.get("id") == ROOT_ID:
-            path = ""
-        elif path is not None and len(path) >= len(LINK_PATHS[-1]):
-            path = None
-        self.open.append(_Element(tag, path, tag == "li" and attributes.get("class") == NEXT_BUTTON_CLASS))
+    def decode(entity: re.Match) -> str:
+        is_parameter = not entity[0].endswith(";") and value.startswith("=", entity.end())
+        is_known = entity[0][1:] in named_entities and not is_parameter
+        return html.unescape(entity[0]) if is_known or entity[0].startswith("&#") else entity[0]
 
-    def handle_endtag(self, tag):
-        self._close(tag, within=("ol", "ul") if tag == "li" else ())
+    return _ENTITY.sub(decode, value)
 
-    def _close(self, tag: str, within: tuple[str, ...]) -> None:
-        """End the innermost open `tag` and everything inside it, unless one of `within` comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in within:
-                return
 
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, *spellings in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return _decode_value("".join(spellings))
+    return None
 
-class _ParagraphReader(_Reader):
-    def __init__(self):
-        super().__init__()
-        self.pieces = None
-        self.ended = False
 
-    def handle_starttag(self, tag, attrs):
-        self.handle_endtag(tag)
-        if tag == "p" and self.pieces is None:
-            self.pieces = []
-
-    def handle_endtag(self, tag):
-        self.ended |= self.pieces is not None and tag in BLOCK_TAGS
-
-    def handle_data(self, data):
-        if self.pieces is not None and not self.ended:
-            self.pieces.append(data)
+def _close(open_elements: list[tuple], tag: str) -> None:
+    """End the innermost open `tag` and everything inside it. A list item is looked for only in the innermost list."""
+    for depth in range(len(open_elements) - 1, 0, -1):
+        open_tag = open_elements[depth][0]
+        if open_tag == tag:
+            del open_elements[depth:]
+            return
+        if tag == "li" and open_tag in ("ol", "ul"):
+            return
 
 
-def read_listing(markup: str) -> dict:
-    """A listing page's product `links` in document order, and its `next_url` if it has one."""
-    reader = _ListingReader()
-    reader.read(markup)
-    return {"links": next(filter(None, reader.links.values()), []), "next_url": reader.next_url}
+def read_listing(markup: str) -> Listing:
+    """Read one listing page."""
+    links, next_url = {path: [] for path in LINK_PATHS}, None
+    longest_path = max(map(len, LINK_PATHS))
+    # For each open element: its tag, its path from the root if that can lead to a link, and if it is the next button.
+    open_elements = [("", None, False)]
+    for _, is_end, tag, attributes in _MARKUP.findall(markup):
+        tag = tag.lower()
+        if is_end or tag == "li":
+            _close(open_elements, tag)
+        if is_end or not tag or tag in VOID_TAGS:
+            continue
+        if open_elements[-1][0] == tag == "a" or (open_elements[-1][0] == "p" and tag in BLOCK_TAGS):
+            open_elements.pop()
+
+        _, parent_path, in_next_button = open_elements[-1]
+        path = f"{parent_path}/{tag}" if parent_path is not None and len(parent_path) < longest_path else None
+        if path in links and (href := _attribute(attributes, "href")) is not None:
+            links[path].append(href)
+        if in_next_button and tag == "a" and next_url is None:
+            next_url = _attribute(attributes, "href")
+        if ROOT_ID in attributes and _attribute(attributes, "id") == ROOT_ID:
+            path = ""
+        if not attributes.endswith("/"):
+            is_button = tag == "li" and NEXT_BUTTON_CLASS in attributes
+            open_elements.append((tag, path, is_button and _attribute(attributes, "class") == NEXT_BUTTON_CLASS))
+    return Listing(next(filter(None, links.values()), []), next_url)
 
 
 def read_first_paragraph(markup: str) -> str | None:
     """The text of the first paragraph with entities decoded, or None without a paragraph."""
-    reader = _ParagraphReader()
-    reader.read(markup)
-    return None if reader.pieces is None else "".join(reader.pieces)
+    pieces, text_start = [], None
+    for token in _MARKUP.finditer(markup):
+        tag = (token[3] or "").lower()
+        if text_start is not None:
+            pieces.append(markup[text_start : token.start()])
+            if tag in BLOCK_TAGS:
+                return "".join(map(_decode_text, pieces))
+        if text_start is not None or (tag == "p" and not token[2]):
+            text_start = token.end()
+    return None if text_start is None else "".join(map(_decode_text, [*pieces, markup[text_start:]]))
 
 
 def listing(body: Column) -> Column:
@@ -129,7 +133,8 @@ def listing(body: Column) -> Column:
 
     @F.arrow_udf("links array<string>, next_url string")
     def read_listings(bodies: pa.Array) -> pa.Array:
-        return pa.array([read_listing(markup or "") for markup in bodies.to_pylist()], _LISTING)
+        fields = pa.struct([("links", pa.list_(pa.string())), ("next_url", pa.string())])
+        return pa.array([read_listing(markup or "") for markup in bodies.to_pylist()], fields)
 
     # Marked so that the optimiser does not copy the call into filters and read each page twice.
     return read_listings.asNondeterministic()(body)

@@ -1,6 +1,6 @@
 """From decoded responses to each product's reviews, and to the requests that are still open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,9 +8,9 @@ from marketlens.harvest.listings import category_links, listing_pages
 from marketlens.harvest.responses import END, REQUEST, REVIEW, SKIP, current_responses, decode, review_fields
 from marketlens.harvest.urls import review_url
 from marketlens.operators.joins import lookup_join, union_all
-from marketlens.runtime import in_parallel, materialize
+from marketlens.runtime import materialize, side_by_side
 from marketlens.sources.csv_files import read_csv, write_csv
-from marketlens.sources.files import FileSystem, escape_glob
+from marketlens.sources.files import FileSystem, decode_uri_part, escape_glob
 
 MISSING = "missing"
 
@@ -75,6 +75,14 @@ def kept_payloads(category_products: DataFrame, responses: DataFrame) -> DataFra
     )
 
 
+def read_payload_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """`category`, `score` and `comment` from files `<category>.json` that each hold a JSON array of payloads."""
+    payloads = spark.read.json(escape_glob(folder), "reviews variant", multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
+    fields = review_fields(F.to_variant_object(F.struct("reviews")))
+    category = decode_uri_part(F.regexp_replace("_metadata.file_name", r"\.json$", ""))
+    return payloads.withColumns({"category": category, **fields}).drop("reviews")
+
+
 def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
     """Harvest all categories, and return the reviews as they read back from the CSV files.
 
@@ -88,7 +96,7 @@ def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
         links = category_links(fetches, materialize(listing_pages(fetches)))
         return materialize(links.select("category", "product_id").dropna().distinct())
 
-    products, responses = in_parallel(spark, lambda step: step(), [listed_products, lambda: materialize(decoded)])
+    products, responses = side_by_side(spark, listed_products, lambda: materialize(decoded))
 
     payload_folder, review_folder = f"{output}/payloads", f"{output}/reviews"
     payloads = kept_payloads(products, responses).withColumn("name", F.col("category")).hint("rebalance", "name")

@@ -13,16 +13,19 @@ INTERCEPT = "(intercept)"
 
 def coefficients(spark: SparkSession, model: SentimentModel) -> DataFrame:
     """A logistic model's coefficient per term, and its intercept. Positive values speak for a positive review."""
-    rows = [*zip(model.vocabulary.terms, model.classifier.coefficients.toArray()), (INTERCEPT, model.classifier.intercept)]
+    logistic = model.classifier.model
+    weights, intercept = (logistic.coefficients.toArray(), logistic.intercept) if logistic else ([], 0.0)
+    rows = [*zip(model.vocabulary.terms, weights), (INTERCEPT, intercept)]
     return small_table(spark, rows, "term string, coefficient double")
 
 
 def bayes_parameters(spark: SparkSession, model: SentimentModel, targets: list[int]) -> DataFrame:
     """A Gaussian Bayes model's prior, mean and variance per term, for the sorted `targets` that it has seen."""
-    bayes = model.classifier
+    bayes = model.classifier.model
+    classes = zip(targets, bayes.pi, bayes.theta.toArray(), bayes.sigma.toArray()) if bayes else []
     rows = [
         (target, term, math.exp(log_prior), mean, variance)
-        for target, log_prior, means, variances in zip(targets, bayes.pi, bayes.theta.toArray(), bayes.sigma.toArray())
+        for target, log_prior, means, variances in classes
         for term, mean, variance in zip(model.vocabulary.terms, means, variances)
     ]
     return small_table(spark, rows, "target int, term string, prior double, mean double, variance double")
@@ -30,8 +33,9 @@ def bayes_parameters(spark: SparkSession, model: SentimentModel, targets: list[i
 
 def _importances(model: SentimentModel) -> list[tuple[int, float]]:
     """Term indexes and their importance in a tree model, highest first and the lower index on ties."""
-    per_index = zip(range(len(model.vocabulary.terms)), model.classifier.featureImportances.toArray())
-    return sorted(per_index, key=lambda entry: -entry[1])
+    trees = model.classifier.model
+    per_term = trees.featureImportances.toArray()[: len(model.vocabulary.terms)] if trees else []
+    return sorted(enumerate(per_term), key=lambda entry: -entry[1])
 
 
 def _selected_indexes(model: SentimentModel, keep: int) -> list[int]:

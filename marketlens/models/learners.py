@@ -1,12 +1,16 @@
 """The classifiers that can be fitted to term features, as settings for MLlib's estimators."""
 
 import math
+import warnings
 from dataclasses import dataclass
-from typing import ClassVar, Literal, NamedTuple, Protocol
+from functools import reduce
+from operator import or_
+from typing import ClassVar, Literal, NamedTuple, Protocol, Self
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every step of a fit is a Spark job, and a task with fewer rows than this spends its time starting up.
@@ -35,7 +39,44 @@ class Learner(Protocol):
 
     name: ClassVar[str]
 
-    def fit(self, training: TrainingRows) -> Model: ...
+    def fit(self, training: TrainingRows, quick: bool) -> Model:
+        """A `quick` fit is one of dozens that only serve to compare settings, and may stop a little early."""
+
+
+def predicted_class() -> Column:
+    """1 where the column `probability` favours the positive class, otherwise 0."""
+    return (F.col("probability") > 0.5).cast("int")
+
+
+class Classifier(NamedTuple):
+    """A fitted MLlib model, and the share of positive examples to fall back on where it has nothing to go by.
+
+    That happens on very small inputs: with one class only, without a feature that varies, or without any example.
+    """
+
+    model: Model | None
+    positive_share: float
+
+    @classmethod
+    def fit(cls, learner: Learner, training: TrainingRows, quick: bool = False) -> Self:
+        if not training.size:
+            warnings.warn("there are no examples to learn from, so every probability will be 0.5", stacklevel=2)
+            return cls(None, 0.5)
+        return cls(learner.fit(training, quick), training.n_positive / training.size)
+
+    def with_probability(self, features: DataFrame) -> DataFrame:
+        """Add the `probability` of the positive class to rows with `features`."""
+        fallback = F.lit(self.positive_share)
+        if self.model is None:
+            return features.withColumn("probability", fallback)
+        positive = F.coalesce(F.nanvl(F.get(vector_to_array("probability"), 1), fallback), fallback)
+        return self.model.transform(features).select(*features.columns, positive.alias("probability"))
+
+    def accuracies(self, features: DataFrame, *subsets: Column) -> list[float]:
+        """For each subset of the rows, the share of examples whose target is predicted; 0 for an empty subset."""
+        copies, is_right = F.col("copies"), (predicted_class() == F.col("target")).cast("int")
+        shares = [F.try_divide(F.sum(F.when(rows, copies * is_right)), F.sum(F.when(rows, copies))) for rows in subsets]
+        return [share or 0.0 for share in self.with_probability(features.where(reduce(or_, subsets))).agg(*shares).first()]
 
 
 @dataclass(frozen=True)
@@ -50,9 +91,8 @@ class Logistic:
     c: float = 1.0
     penalty: Literal["l1", "l2"] = "l2"
     balanced: bool = False
-    tolerance: float = 1e-5
 
-    def fit(self, training: TrainingRows) -> Model:
+    def fit(self, training: TrainingRows, quick: bool) -> Model:
         weight = F.col("copies")
         if self.balanced and training.n_negative and training.n_positive:
             class_size = F.when(F.col("target") == 1, training.n_positive).otherwise(training.n_negative)
@@ -65,7 +105,8 @@ class Logistic:
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
             standardization=False,
             family="binomial",
-            tol=self.tolerance,
+            # These leave the objective within about 0.1% and 0.005% of its minimum.
+            tol=5e-3 if quick else 1e-4,
             maxIter=200,
         )
         return estimator.fit(training.packed.withColumn("weight", weight))
@@ -77,7 +118,7 @@ class GaussianBayes:
 
     name: ClassVar[str] = "Naive Bayes"
 
-    def fit(self, training: TrainingRows) -> Model:
+    def fit(self, training: TrainingRows, quick: bool) -> Model:
         return NaiveBayes(labelCol="target", weightCol="copies", modelType="gaussian").fit(training.rows)
 
 
@@ -91,7 +132,7 @@ class Forest:
     max_depth: int = 8
     seed: int = 42
 
-    def fit(self, training: TrainingRows) -> Model:
+    def fit(self, training: TrainingRows, quick: bool) -> Model:
         estimator = RandomForestClassifier(
             labelCol="target",
             weightCol="copies",

@@ -131,8 +131,8 @@ def sentiment_benchmark(spark: SparkSession, data_dir: str, output: str | None =
 def external_sentiment_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model at `output`, and report the competitor's positive and negative shares by the reloaded copy."""
     tables, model_path = Tables.from_parquet(spark, data_dir), output or scratch_folder(spark, "sentiment-model")
-    review_trainer(tables).fit().save(model_path)
-    return scoring.external_sentiment_share(SentimentModel.load(model_path), tables)
+    review_trainer(tables).fit().save(spark, model_path)
+    return scoring.external_sentiment_share(SentimentModel.load(spark, model_path), tables)
 
 
 def sentiment_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,19 @@
 """A fitted sentiment model: text rules, vocabulary and classifier, frozen together."""
 
+import json
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Model, PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import classification
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.models.learners import Classifier, predicted_class
+from marketlens.runtime import small_table
+from marketlens.sources.files import escape_glob
 from marketlens.text.corpus import sentiment_label
 from marketlens.text.rules import TextRules
-from marketlens.text.vocabulary import ABSENT_TERM, Vocabulary
-
-
-def predicted_class() -> Column:
-    """1 where the column `probability` favours the positive class, otherwise 0."""
-    return (F.col("probability") > 0.5).cast("int")
-
-
-def _terms_or_empty(rules: TextRules, text: str) -> Column:
-    return rules.terms(F.coalesce(text, F.lit("")))
-
-
-class TermExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The pipeline stage that adds the `terms` of each `message`. Its rules are saved with it."""
-
-    rules = Param(Params._dummy(), "rules", "cleaning rules, stop words and suffix rules as JSON", TypeConverters.toString)
-
-    def __init__(self, rules: TextRules = TextRules()):
-        super().__init__()
-        self._set(rules=rules.to_json())
-
-    def text_rules(self) -> TextRules:
-        return TextRules.from_json(self.getOrDefault(self.rules))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("terms", _terms_or_empty(self.text_rules(), "message"))
+from marketlens.text.vocabulary import Vocabulary
 
 
 @dataclass(frozen=True)
@@ -46,17 +22,16 @@ class SentimentModel:
 
     rules: TextRules
     vocabulary: Vocabulary
-    classifier: Model
+    classifier: Classifier
 
     def score_terms(self, documents: DataFrame) -> DataFrame:
         """Replace the `terms` of documents by the `probability` that they are positive."""
-        classified = self.classifier.transform(self.vocabulary.vectorizer.transform(documents))
-        kept = [name for name in documents.columns if name != "terms"]
-        return classified.select(*kept, F.zeroifnull(F.get(vector_to_array("probability"), 1)).alias("probability"))
+        scored = self.classifier.with_probability(self.vocabulary.vectorizer.transform(documents))
+        return scored.select(*documents.drop("terms").columns, "probability")
 
     def score(self, frame: DataFrame, text: str) -> DataFrame:
         """Add `probability`, `sentiment`, `sentiment_label` and `confidence_pct`; all are null for null text."""
-        scored = self.score_terms(frame.withColumn("terms", _terms_or_empty(self.rules, text)))
+        scored = self.score_terms(frame.withColumn("terms", self.rules.terms(F.coalesce(text, F.lit("")))))
         probability = F.col("probability")
         return scored.withColumn("probability", F.when(F.isnotnull(text), probability)).withColumns(
             {
@@ -66,15 +41,25 @@ class SentimentModel:
             }
         )
 
-    def save(self, path: str) -> None:
-        """Replace `path` by an MLlib `PipelineModel` that goes from a column `message` to a prediction."""
-        stages = [TermExtractor(self.rules), *self.vocabulary.vectorizer.stages, self.classifier]
-        PipelineModel(stages).write().overwrite().save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace `<path>/classifier`, an MLlib model, and `<path>/preparation`, which has all the rest as JSON."""
+        fitted = self.classifier.model
+        if fitted is not None:
+            fitted.write().overwrite().save(f"{path}/classifier")
+        preparation = {
+            "rules": vars(self.rules),
+            "terms": self.vocabulary.terms,
+            "idf": self.vocabulary.idf,
+            "classifier": fitted and type(fitted).__name__,
+            "positive_share": self.classifier.positive_share,
+        }
+        document = small_table(spark, [(json.dumps(preparation),)], "value string")
+        document.write.mode("overwrite").text(f"{path}/preparation")
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that `save` wrote. Nothing else is needed to score with it."""
-        extractor, counter, weigher, _, classifier = PipelineModel.load(path).stages
-        terms = tuple(term for term in counter.vocabulary if term != ABSENT_TERM)
-        idf = tuple(weigher.getScalingVec().toArray().tolist()[: len(terms)])
-        return cls(extractor.text_rules(), Vocabulary(terms, idf), classifier)
+        saved = json.loads(spark.read.text(escape_glob(f"{path}/preparation")).first().value)
+        fitted = saved["classifier"] and getattr(classification, saved["classifier"]).load(f"{path}/classifier")
+        vocabulary = Vocabulary(tuple(saved["terms"]), tuple(saved["idf"]))
+        return cls(TextRules.from_lists(**saved["rules"]), vocabulary, Classifier(fitted, saved["positive_share"]))

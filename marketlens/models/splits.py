@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.hashing import DEFAULT_SEED, seeded_hash, seeded_uniform
-from marketlens.operators.ranking import HASH_SLICES, hash_slice, running_totals
+from marketlens.functions.hashing import DEFAULT_SEED, seeded_uniform
+from marketlens.operators.ranking import shuffled_running_total
 
 TRAIN, TEST = "train", "test"
 N_FOLDS = 5
@@ -24,15 +24,14 @@ def with_folds(examples: DataFrame, n_folds: int = N_FOLDS, seed: int = DEFAULT_
     Training examples are dealt before test examples. Fold sizes within a target therefore differ by at most one,
     both among the training examples and among all examples.
     """
-    shuffled = seeded_hash(seed, F.lit("fold"), "message")
-    slices = (F.col("split") == TEST).cast("int") * HASH_SLICES + hash_slice(shuffled)
-    deck = running_totals(examples, ["target"], [shuffled, "message"], ["copies"], slices)
+    stratum = 2 * F.col("target") + (F.col("split") == TEST).cast("int")
+    deck = shuffled_running_total(examples, ["message"], F.col("copies"), "dealt", seed, stratum)
 
     copies, turn = F.col("copies"), F.col("turn")
     return deck.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n_folds)) - 1))).select(
         "message",
         "target",
         "split",
-        ((F.col("copies_running") - copies + turn) % n_folds).cast("int").alias("fold"),
+        ((F.col("dealt") - copies + turn) % n_folds).cast("int").alias("fold"),
         F.ceil((copies - turn) / n_folds).alias("copies"),
     )

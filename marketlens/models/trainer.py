@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple, Self
 
-from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import DEFAULT_SEED, seeded_uniform
 from marketlens.functions.lookup import map_values
-from marketlens.models.learners import Learner, Logistic, TrainingRows
+from marketlens.models.learners import Classifier, Learner, Logistic, TrainingRows
 from marketlens.models.sentiment_model import SentimentModel
 from marketlens.models.splits import N_FOLDS
 from marketlens.operators.joins import union_all
@@ -98,8 +97,8 @@ class Trainer:
         def run(task: tuple[Learner, Vocabulary, int]) -> tuple[SentimentModel, float, float, float]:
             _, vocabulary, fold = task
             started = time.perf_counter()
-            model = self._fit(*task)
-            score = accuracy(model.classifier, self._features[vocabulary].where(F.col("fold") == fold))
+            model = self._fit(*task, quick=True)
+            [score] = model.classifier.accuracies(self._features[vocabulary], F.col("fold") == fold)
             return model, score, started, time.perf_counter()
 
         tasks = list(dict.fromkeys(task for recipe in recipes for task in tasks_of(recipe)))
@@ -150,13 +149,6 @@ class Trainer:
         draw = seeded_uniform(DEFAULT_SEED, F.lit("draw"), "message", "target").alias("draw")
         return materialize(vocabulary.vectorizer.transform(self.examples).select("fold", "target", "copies", draw, "features"))
 
-    def _fit(self, learner: Learner, vocabulary: Vocabulary, held_out: int) -> SentimentModel:
-        rows = self._features[vocabulary].where(F.col("fold") != held_out)
-        return SentimentModel(self.rules, vocabulary, learner.fit(TrainingRows(rows, *self._class_sizes(held_out))))
-
-
-def accuracy(classifier: Model, features: DataFrame) -> float:
-    """The share of examples whose target is predicted; 0 without examples."""
-    is_right = F.col("prediction") == F.col("target")
-    share = F.try_divide(F.sum(F.when(is_right, F.col("copies"))), F.sum("copies"))
-    return classifier.transform(features).agg(share).first()[0] or 0.0
+    def _fit(self, learner: Learner, vocabulary: Vocabulary, held_out: int, quick: bool = False) -> SentimentModel:
+        training = TrainingRows(self._features[vocabulary].where(F.col("fold") != held_out), *self._class_sizes(held_out))
+        return SentimentModel(self.rules, vocabulary, Classifier.fit(learner, training, quick))

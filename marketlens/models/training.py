@@ -1,6 +1,6 @@
 """The jobs that go from raw reviews to evaluated sentiment models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from marketlens.models.evaluation import Metrics, log_metrics, measure, metrics_
 from marketlens.models.learners import GaussianBayes
 from marketlens.models.splits import TEST, TRAIN, with_folds, with_split
 from marketlens.models.trainer import NO_FOLD, Recipe, Trainer, Trial
-from marketlens.runtime import in_parallel
+from marketlens.runtime import side_by_side
 from marketlens.sources.tables import Tables
 from marketlens.text.corpus import LENIENT_POSITIVE, STRICT_POSITIVE, labelled_examples
 from marketlens.text.rules import TextRules
@@ -57,11 +57,12 @@ def _fold_metrics(trainer: Trainer, trial: Trial, approach: str) -> Metrics:
     return measure(scores, trial.recipe.learner.name, approach, by_fold=True, fit_seconds=trial.seconds)
 
 
-def _search_metrics(everything: Trainer, training: Trainer, found: tuning.Search) -> list[Metrics]:
+def _evaluations(everything: Trainer, training: Trainer, found: tuning.Search) -> list[Callable[[], Metrics]]:
+    """The steps that measure a search's winner on the training folds and on the test split."""
     test_scores = found.model.score_terms(_test_examples(everything))
     return [
-        _fold_metrics(training, found.best, TRAINING_FOLDS),
-        measure(test_scores, found.best.recipe.learner.name, TEST_SPLIT),
+        partial(_fold_metrics, training, found.best, TRAINING_FOLDS),
+        partial(measure, test_scores, found.best.recipe.learner.name, TEST_SPLIT),
     ]
 
 
@@ -76,13 +77,13 @@ def train_sentiment_model(
     training = everything.on_split(TRAIN)
     tuned = tuning.random_search(training)
 
-    def finish_model() -> list[Metrics]:
+    def finish_model() -> Metrics:
         final = tuning.vocabulary_search(everything, vocabulary_grid, tuned.best.recipe.learner)
-        final.model.save(f"{output}/model")
-        return [_fold_metrics(everything, final.best, FINAL_MODEL)]
+        final.model.save(tables.spark, f"{output}/model")
+        return _fold_metrics(everything, final.best, FINAL_MODEL)
 
-    steps = [partial(_search_metrics, everything, training, tuned), finish_model]
-    metrics = metrics_table(tables.spark, sum(in_parallel(tables.spark, lambda step: step(), steps), []))
+    steps = [*_evaluations(everything, training, tuned), finish_model]
+    metrics = metrics_table(tables.spark, side_by_side(tables.spark, *steps))
     log_metrics(metrics, f"{output}/metrics.csv", overwrite=True)
     return metrics
 
@@ -92,7 +93,7 @@ def compare_models(tables: Tables, log_path: str, overwrite_log: bool = False) -
     everything = review_trainer(tables, lenient=True, validate=True)
     training = everything.on_split(TRAIN)
     searches = [tuning.random_search(training), tuning.search(training, [Recipe(GaussianBayes())])]
-    per_model = in_parallel(tables.spark, partial(_search_metrics, everything, training), searches)
-    metrics = metrics_table(tables.spark, sum(per_model, []))
+    steps = [step for found in searches for step in _evaluations(everything, training, found)]
+    metrics = metrics_table(tables.spark, side_by_side(tables.spark, *steps))
     log_metrics(metrics, log_path, overwrite_log)
     return metrics

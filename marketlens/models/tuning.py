@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import DEFAULT_SEED
-from marketlens.models.learners import Learner, Logistic, TrainingRows
+from marketlens.models.learners import Classifier, Learner, Logistic, TrainingRows
 from marketlens.models.sentiment_model import SentimentModel
-from marketlens.models.trainer import Recipe, Trainer, Trial, accuracy
+from marketlens.models.trainer import Recipe, Trainer, Trial
 from marketlens.runtime import in_parallel, small_table
 from marketlens.text.vocabulary import VocabularyLimits
 
-# Fits that are made by the dozen stop once their objective is within about 0.01% of its minimum.
-SEARCH_TOLERANCE = 1e-3
-
 LOGISTIC_SETTINGS = tuple(
-    Logistic(c, penalty, balanced, SEARCH_TOLERANCE)
+    Logistic(c, penalty, balanced)
     for c, penalty, balanced in product(np.linspace(0.1, 10, 20).tolist(), ("l1", "l2"), (True, False))
 )
 VOCABULARY_GRID = tuple(VocabularyLimits(*limits) for limits in product((300, 500), (7, 30), (40, 80)))
@@ -53,7 +50,7 @@ def random_search(
 def vocabulary_search(
     trainer: Trainer,
     grid: Sequence[VocabularyLimits] = VOCABULARY_GRID,
-    learner: Learner = Logistic(tolerance=SEARCH_TOLERANCE),
+    learner: Learner = Logistic(),
 ) -> Search:
     """Try one learner with every set of vocabulary limits."""
     return search(trainer, [Recipe(learner, limits) for limits in grid])
@@ -78,7 +75,7 @@ def vocabulary_trials(spark: SparkSession, found: Search) -> DataFrame:
 
 def learning_curve(
     trainer: Trainer,
-    recipe: Recipe = Recipe(Logistic(tolerance=SEARCH_TOLERANCE)),
+    recipe: Recipe = Recipe(),
     size_pcts: Sequence[int] = range(10, 101, 10),
 ) -> DataFrame:
     """Accuracy on the fitted and on the held-out examples, by the percentage of the other folds that is fitted.
@@ -93,14 +90,12 @@ def learning_curve(
     def measure(point: tuple[int, int]) -> tuple[int, float, float]:
         size_pct, fold = point
         features = trainer.features(recipe.limits, fold)
+        held_out = F.col("fold") == fold
+        fitted = ~held_out & (percentile <= size_pct)
         used = [cell for cell in cells if cell.fold != fold and cell.percentile <= size_pct]
-        training = TrainingRows(
-            features.where((F.col("fold") != fold) & (percentile <= size_pct)),
-            *[sum(cell.n for cell in used if cell.target == target) for target in (0, 1)],
-        )
-        classifier = recipe.learner.fit(training)
-        held_out = features.where(F.col("fold") == fold)
-        return training.size, accuracy(classifier, training.rows), accuracy(classifier, held_out)
+        class_sizes = [sum(cell.n for cell in used if cell.target == target) for target in (0, 1)]
+        classifier = Classifier.fit(recipe.learner, TrainingRows(features.where(fitted), *class_sizes), quick=True)
+        return sum(class_sizes), *classifier.accuracies(features, fitted, held_out)
 
     points = list(product(size_pcts, trainer.folds))
     measured = dict(zip(points, in_parallel(trainer.spark, measure, points)))

@@ -1,12 +1,14 @@
 """Follows chains of nodes in which each node has at most one successor."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_join
-from marketlens.runtime import in_parallel, materialize
+from marketlens.runtime import scratch_folder, side_by_side
+from marketlens.sources.parquet_files import store_table
 
 
 def follow_chains(starts: DataFrame, successors: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,6 +18,7 @@ def follow_chains(starts: DataFrame, successors: DataFrame, keys: Sequence[str])
     is no depth limit. The length of a jump doubles in every pass, so a chain of n nodes takes about log2(n) passes.
     """
     spark = starts.sparkSession
+    folder = scratch_folder(spark, "chains")
     reached = starts.select(*keys, "node").distinct().withColumn("steps", F.lit(0).cast("bigint"))
     jumps, jump_length = successors.select("node", "next_node"), 1
     while True:
@@ -23,7 +26,12 @@ def follow_chains(starts: DataFrame, successors: DataFrame, keys: Sequence[str])
         further = lookup_join(reached, jumps, "node", "inner").select(*keys, "next_node", F.col("steps") + jump_length)
         reached = reached.union(further).groupBy(*keys, "node").agg(F.min("steps").alias("steps"))
         doubled = lookup_join(jumps.toDF("node", "via"), jumps.toDF("via", "next_node"), "via", "inner").drop("via")
-        reached, jumps = in_parallel(spark, materialize, [reached, doubled])
+        # Tables and not checkpoints: a checkpoint keeps the plan's size estimate, which every self-join squares.
+        reached, jumps = side_by_side(
+            spark,
+            partial(store_table, reached, f"{folder}/reached-{jump_length}"),
+            partial(store_table, doubled, f"{folder}/jumps-{jump_length}"),
+        )
         jump_length *= 2
         if reached.where(F.col("steps") == jump_length - 1).isEmpty():
             return reached

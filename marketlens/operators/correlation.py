@@ -35,8 +35,9 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pearson = F.try_divide(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
     width = len(columns)
     pairs = [(a, b) for a in range(width) for b in range(a, width)]
+    numbers = frame.select(*[named(name).cast("double").alias(f"_{no}") for no, name in enumerate(columns)])
     correlations = (
-        _partial_moments(frame.select(*[named(name).cast("double") for name in columns]), pairs)
+        _partial_moments(numbers, pairs)
         .withColumns({"shift_a": from_overall("mean_a"), "shift_b": from_overall("mean_b")})
         .groupBy("pair_no")
         .agg(F.when(varies("a") & varies("b"), pearson).alias("correlation"))

@@ -11,19 +11,20 @@ from marketlens.operators.columns import melt
 from marketlens.operators.ranking import group_total, top_k_per_group
 
 
-def top_values(values: DataFrame, top: int = 10) -> DataFrame:
+def top_values(values: DataFrame, top: int = 10, drop_rarest: int = 0) -> DataFrame:
     """The most frequent non-null values of each feature, from (`feature`, `value`) rows as `melt` gives them.
 
-    `pct_of_all` is taken over all the feature's rows, nulls included, as a bar chart would show it. `pct_of_kept`
-    is taken over the listed values alone, as a donut chart would.
+    At most `top` values are listed, and never a feature's `drop_rarest` least frequent ones. `pct_of_all` is taken
+    over all the feature's rows, nulls included, as a bar chart would show it. `pct_of_kept` is taken over the listed
+    values alone, as a donut chart would.
     """
     n_rows = F.col("n_rows")
     counts = values.groupBy("feature", "value").agg(F.count("*").alias("n_rows"))
-    totals = counts.groupBy("feature").agg(F.sum(n_rows).alias("n_all"))
-    kept = top_k_per_group(counts, ["feature"], [F.isnull("value"), n_rows.desc(), "value"], top)
+    totals = counts.groupBy("feature").agg(F.sum(n_rows).alias("n_all"), F.count("value").alias("n_values"))
     return (
-        kept.where(F.col("value").isNotNull())
+        top_k_per_group(counts, ["feature"], [F.isnull("value"), n_rows.desc(), "value"], top)
         .join(totals, "feature")
+        .where(F.col("rank_no") <= F.col("n_values") - drop_rarest)
         .select(
             "feature",
             "value",

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.hashing import seeded_uniform
 from marketlens.runtime import materialize
 
 Order = Sequence[Column | str]
 
-HASH_SLICES = 16384
+# Slices are hashed to partitions, which come out even only if each gets several.
+SLICES_PER_PARTITION = 16
 
 
 def top_k(frame: DataFrame, order: Order, k: int, rank: str = "rank_no") -> DataFrame:
@@ -28,32 +30,51 @@ def group_total(amount: Column | str, *keys: str) -> Column:
     return F.sum(amount).over(Window.partitionBy(*keys))
 
 
-def hash_slice(*values: Column | str) -> Column:
-    """Even slices for `running_totals` and `number_rows`, for rows whose order only has to be repeatable."""
-    return F.pmod(F.xxhash64(*values), F.lit(HASH_SLICES))
+def running_totals(frame: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
+    """Add `<amount>_running`, the sum up to and including each row of its group, and `<amount>_total`.
 
+    A plain window would sort a whole group in one task. Here the sorted table is cut into slices of equal size,
+    each slice is summed on its own, and a group that spans slices gets the sums of its other slices added.
+    """
+    # Range boundaries come from a sample, so the slices are stored to give both their readers the same ones.
+    sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+    return _add_up(one_per_task, _split_groups(sliced, keys, amounts), keys, order, amounts)
 
-def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str], slices: Column | None = None
-) -> DataFrame:
-    """Add `<amount>_running`, the sum up to and including each row of its group, and `<amount>_total`.
 
-    A plain window would sort a whole group in one task. Here the sorted rows are cut into slices, each slice is
-    summed on its own, and a group that spans slices gets the sums of its other slices added.
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of every group from 1 without gaps, however large the group is."""
+    counted = running_totals(frame.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    return counted.withColumnRenamed("_row_running", name).drop("_row", "_row_total")
 
-    By default the slices are ranges of equal size, which costs a checkpoint. If `slices` is given, nothing is
-    stored, and rows are ordered by it first and then by `order`.
-    """
-    sliced = _range_slices(frame, [*keys, *order]) if slices is None else frame.withColumn("_slice", slices)
-    part = ["_slice", *keys]
 
+def shuffled_running_total(
+    frame: DataFrame, identity: Sequence[str], amount: Column, name: str, seed: int, stratum: Column | None = None
+) -> DataFrame:
+    """The running total of `amount` over the whole table, in a random order that is fixed by the rows' `identity`.
+
+    Rows come stratum by stratum if `stratum` gives them small numbers. Hashes make even slices without sampling,
+    so unlike `running_totals` this stores nothing.
+    """
+    n_slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.floor(F.col("_place") * n_slices)
+    if stratum is not None:
+        slices += stratum * n_slices
+    placed = frame.withColumns({"_place": seeded_uniform(seed, *identity), "_amount": amount})
+    sliced = placed.withColumn("_slice", slices)
+    summed = _add_up(sliced, _split_groups(sliced, [], ["_amount"]), [], ["_place", *identity], ["_amount"])
+    return summed.withColumnRenamed("_amount_running", name).drop("_place", "_amount", "_amount_total")
+
+
+def _split_groups(sliced: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """The sums before and around each part of a group that spans slices. A slice has at most two such parts."""
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    split_groups = (
-        sliced.groupBy(*part)
+    return (
+        sliced.groupBy("_slice", *keys)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
-            *[F.col(name).alias(f"_split{name}") for name in part],
+            *[F.col(name).alias(f"_split{name}") for name in ("_slice", *keys)],
             *[F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts],
             *[F.sum(name).over(group).alias(f"_total_{name}") for name in amounts],
             F.count("*").over(group).alias("_n_slices"),
@@ -61,32 +82,24 @@ def running_totals(
         .where(F.col("_n_slices") > 1)
     )
 
-    whole_slice = Window.partitionBy(*part)
-    slice_so_far = whole_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice, within_group = {}, {}
+
+def _add_up(
+    sliced: DataFrame, split_groups: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    part = ["_slice", *keys]
+    whole_part = Window.partitionBy(*part)
+    part_so_far = whole_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_part, within_group = {}, {}
     for name in amounts:
         running, total = f"{name}_running", f"{name}_total"
-        within_slice[running] = F.sum(name).over(slice_so_far)
-        within_slice[total] = F.sum(name).over(whole_slice)
+        within_part[running] = F.sum(name).over(part_so_far)
+        within_part[total] = F.sum(name).over(whole_part)
         within_group[running] = F.col(running) + F.zeroifnull(f"_before_{name}")
         within_group[total] = F.coalesce(f"_total_{name}", total)
+    same_part = [F.col(name).eqNullSafe(F.col(f"_split{name}")) for name in part]
     return (
-        sliced.withColumns(within_slice)
-        .join(split_groups, [F.col(name).eqNullSafe(F.col(f"_split{name}")) for name in part], "left")
+        sliced.withColumns(within_part)
+        .join(F.broadcast(split_groups), same_part, "left")
         .withColumns(within_group)
         .drop("_slice", *split_groups.columns)
     )
-
-
-def _range_slices(frame: DataFrame, order: Order) -> DataFrame:
-    # Range boundaries come from a sample, so the slices are stored to give all their readers the same ones.
-    stored = materialize(frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    return stored.repartitionById(max(1, stored.rdd.getNumPartitions()), "_slice")
-
-
-def number_rows(
-    frame: DataFrame, keys: Sequence[str], order: Order, name: str, slices: Column | None = None
-) -> DataFrame:
-    """Number the rows of every group from 1 without gaps, however large the group is."""
-    counted = running_totals(frame.withColumn("_row", F.lit(1)), keys, order, ["_row"], slices)
-    return counted.withColumnRenamed("_row_running", name).drop("_row", "_row_total")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.hashing import DEFAULT_SEED, seeded_hash, seeded_uniform
@@ -18,18 +18,21 @@ def sample_rows(frame: DataFrame, n: int, keys: Sequence[str] = (), seed: int =
     """
     columns = frame.columns
     # Hashes skip nulls, so which columns are null is hashed as well.
-    row_hash = seeded_hash(seed, *columns, *[F.isnull(name) for name in columns])
-    wait = -F.log(seeded_uniform(seed, row_hash, "_copy")) / (F.col("_copies") - F.col("_copy"))
+    hashed = frame.withColumn("_hash", seeded_hash(seed, *columns, *[F.isnull(name) for name in columns]))
+    wait = -F.log(seeded_uniform(seed, "_hash", "_copy")) / (F.col("_copies") - F.col("_copy"))
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        order = ["_arrival", *columns]
-        return top_k_per_group(rows, keys, order, n, "_rank") if keys else rows.orderBy(*order).limit(n)
+    def with_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*identity, "_hash").agg(F.count("*").alias("_copies"))
 
-    distinct = frame.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    contenders = earliest(distinct.withColumn("_copy", F.lit(0).cast("bigint")).withColumn("_arrival", wait))
+    def earliest(rows: DataFrame, arrival: Column) -> DataFrame:
+        timed, order = rows.withColumn("_arrival", arrival), ["_arrival", "_hash"]
+        return top_k_per_group(timed, keys, order, n, "_rank") if keys else timed.orderBy(*order).limit(n)
+
+    # Only hashes are shuffled to find the rows whose first copy is early enough. A second scan fetches those rows.
+    early = earliest(with_copies(hashed, keys).withColumn("_copy", F.lit(0).cast("bigint")), wait)
+    contenders = with_copies(hashed.join(early.select("_hash"), "_hash", "left_semi"), columns)
     copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(n)) - 1)))
-    arrival = F.sum(wait).over(Window.partitionBy(*columns).orderBy("_copy"))
-    return earliest(copies.withColumn("_arrival", arrival)).select(*columns)
+    return earliest(copies, F.sum(wait).over(Window.partitionBy(*columns, "_hash").orderBy("_copy"))).select(*columns)
 
 
 def draw_with_replacement(

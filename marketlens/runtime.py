@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import operator
 import shutil
 import tempfile
 import threading
@@ -55,9 +56,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before costly per-row work. Inputs with enough splits are left alone."""
+    """Give every core an equal share of a small scan before costly per-row work.
+
+    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 
@@ -69,6 +73,11 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run different steps `in_parallel`."""
+    return in_parallel(spark, operator.call, steps)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few given rows. Spark knows its size and needs no Python worker to read it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -19,11 +19,15 @@ N_SLICES = 1024
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. `options` are Spark's JDBC options, such as user and password."""
+    """Connection settings. `options` are Spark's JDBC options, such as user and password.
+
+    `floats_as_text` is for databases that have no NaN or infinity; the text is turned back when it is read.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections_per_table: int = 8
+    floats_as_text: bool = False
 
     def recreate(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Drop `table` if it exists and create it empty."""
@@ -33,15 +37,19 @@ class Database:
         """Insert `rows`, with one transaction per connection."""
         self._write(table, rows, "append")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a whole table; over several connections if it has the slice column."""
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Read a whole table, over several connections if it has the slice column, with the types of `schema`."""
         reader = spark.read.format("jdbc").options(**self._settings(table), preferTimestampNTZ=True)
         rows = reader.load()
-        if SLICE_COLUMN not in rows.columns:
-            return rows
-        return reader.load(partitionColumn=SLICE_COLUMN, lowerBound=0, upperBound=N_SLICES).drop(SLICE_COLUMN)
+        if SLICE_COLUMN in rows.columns:
+            rows = reader.load(partitionColumn=SLICE_COLUMN, lowerBound=0, upperBound=N_SLICES)
+        stored = [column for column in schema if column.name in rows.columns]
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in stored]).to(schema)
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        if self.floats_as_text:
+            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+            rows = rows.withColumns({name: F.col(name).cast("string") for name in floats})
         sliced = rows.withColumn(SLICE_COLUMN, (F.monotonically_increasing_id() % N_SLICES).cast("int"))
         sliced.write.format("jdbc").options(**self._settings(table)).mode(mode).save()
 
@@ -59,7 +67,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:
-        yield Database(url)
+        # Derby cannot compare long text, and inserts into one of its tables wait for each other.
+        yield Database(url, {"pushDownPredicate": "false"}, connections_per_table=4, floats_as_text=True)
     finally:
         # Derby reports a successful drop by raising an error.
         with contextlib.suppress(Py4JJavaError):

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -12,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def decode_uri_part(part: Column) -> Column:
+    """Undo the escapes in a part of a file's URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+
+
 class FileSystem:
     """The Hadoop file system calls that readers and resumable writers need."""
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.runtime import small_table
 from marketlens.sources.csv_files import read_csv, store_csv
-from marketlens.sources.files import FileSystem
+from marketlens.sources.files import FileSystem, decode_uri_part
 from marketlens.sources.json_files import read_manifest
 from marketlens.sources.schemas import EXTERNAL_REVIEWS
 
@@ -25,8 +25,8 @@ def read_review_files(spark: SparkSession, folder: str, categories: list[str] |
 
     rows = read_csv(spark, paths, FILE_SCHEMA, renames={"": "row_index"}, path_column="uri")
     name_in_folder = rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{files.depth(folder)}}}/([^/]+)\.csv"
-    escaped_name = F.replace(F.regexp_extract("uri", name_in_folder, 1), F.lit("+"), F.lit("%2B"))
-    return rows.select(F.url_decode(escaped_name).alias("category"), *FILE_SCHEMA.names)
+    category = decode_uri_part(F.regexp_extract("uri", name_in_folder, 1))
+    return rows.select(category.alias("category"), *FILE_SCHEMA.names)
 
 
 def combine_review_files(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -33,7 +33,7 @@ class Tables:
     @classmethod
     def from_database(cls, spark: SparkSession, database: Database) -> Self:
         """Tables kept under their names in a relational database."""
-        return cls(spark, lambda spec: database.read(spark, spec.name))
+        return cls(spark, lambda spec: database.read(spark, spec.name, spec.schema))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(TABLE_SPECS[name])

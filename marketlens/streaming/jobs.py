@@ -175,7 +175,7 @@ class ReviewSentiment(_Job):
     """Appends arriving reviews with the score that a saved model gives them."""
 
     def start(self, reviews: DataFrame, model_path: str) -> StreamingQuery:
-        scored = SentimentModel.load(model_path).score(reviews, MESSAGE)
+        scored = SentimentModel.load(self.spark, model_path).score(reviews, MESSAGE)
         rows = scored.select("review_id", "order_id", MESSAGE, "probability", "sentiment")
         return append_rows(rows, self.output, self.interval)
 

@@ -98,7 +98,7 @@ def top_ngrams_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.from_parquet(spark, data_dir)
     label = corpus.sentiment_label(corpus.target_from_stars(F.col("review_score"), corpus.LENIENT_POSITIVE))
     documents = (
-        spread(corpus.all_reviews(tables.order_reviews, tables.external_reviews))
+        corpus.all_reviews(spread(tables.order_reviews), spread(tables.external_reviews))
         .withColumn("sentiment_label", label)
         .where(F.isnotnull("sentiment_label") & F.isnotnull("message"))
         .withColumn("terms", TextRules.from_table(tables.word_rules).terms(F.col("message")))

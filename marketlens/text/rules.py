@@ -5,7 +5,6 @@ with the rules taken from a table. A text is split, filtered and stemmed within
 shuffle, is not slowed by very common words, and runs on streams too.
 """
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -57,16 +56,13 @@ class TextRules:
             ),
         )
 
-    def to_json(self) -> str:
-        return json.dumps(vars(self), ensure_ascii=False)
-
     @classmethod
-    def from_json(cls, text: str) -> Self:
-        saved = json.loads(text)
+    def from_lists(cls, stop_words: list, suffix_rules: list, cleaning: list) -> Self:
+        """Rebuild rules from the nested lists that JSON turns their fields into."""
         return cls(
-            tuple(saved["stop_words"]),
-            tuple(SuffixRule(*rule, tuple(exceptions)) for *rule, exceptions in saved["suffix_rules"]),
-            tuple(CleaningRule(*rule) for rule in saved["cleaning"]),
+            tuple(stop_words),
+            tuple(SuffixRule(*rule, tuple(exceptions)) for *rule, exceptions in suffix_rules),
+            tuple(CleaningRule(*rule) for rule in cleaning),
         )
 
     def words(self, text: Column) -> Column:
@@ -102,7 +98,8 @@ class TextRules:
 def _branch(rule: SuffixRule) -> str:
     fits = f"endswith(word, {_literal(rule.suffix)}) AND length(word) >= {rule.min_stem + len(rule.suffix)}"
     changed = f"concat(left(word, length(word) - {len(rule.suffix)}), {_literal(rule.replacement)})"
-    return f"WHEN {fits} AND {_is_none_of(rule.exceptions)} THEN {'NULL' if rule.replacement == rule.suffix else changed}"
+    result = "NULL" if rule.replacement == rule.suffix else changed
+    return f"WHEN {fits} AND {_is_none_of(rule.exceptions)} THEN {result}"
 
 
 def _is_none_of(words: Iterable[str | None]) -> str:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.hashing import DEFAULT_SEED
 from marketlens.functions.numbers import MONEY_TOTAL, money_sum
 from marketlens.operators.joins import lookup_join
-from marketlens.operators.ranking import hash_slice, number_rows
+from marketlens.operators.ranking import shuffled_running_total
 from marketlens.sources.parquet_files import store_table
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
@@ -13,7 +14,7 @@ ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 def with_integer_key(rows: DataFrame, natural_key: str, name: str) -> DataFrame:
     """Number rows from 1 by their unique `natural_key`. The same keys get the same numbers in any row order."""
-    return number_rows(rows, [], [natural_key], name, slices=hash_slice(natural_key))
+    return shuffled_running_total(rows, [natural_key], F.lit(1), name, DEFAULT_SEED)
 
 
 def people(customers: DataFrame) -> DataFrame:

@@ -1,18 +1,42 @@
 """Helpers that tests share."""
 
+import contextlib
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlens.sources.schemas import TABLE_SPECS
 
+# Made up for the tests: text that tends to break readers, writers and tokenisers.
+ODD_TEXTS = [
+    "",
+    " ",
+    "  padded  ",
+    "null",
+    "NA",
+    '"',
+    '""',
+    'said "no", twice',
+    "back\\slash\\",
+    '\\"',
+    "line\nfeed",
+    "carriage\rreturn",
+    "both\r\nends\r\n",
+    "\ttab",
+    "#hash",
+    "não decomposto",
+    "não quebra \U0001f621 fim",
+    "R$ ٣,٥ em 01/02/٢٠١٧",
+    "ÓTIMAS CAIXINHAS " * 1200,
+]
+
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -74,3 +98,16 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert frame.dtypes == columns, f"{frame.dtypes} against {columns}"
     assert_same_rows(frame, rows)
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
