@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.harvest import queries as harvest_queries
+from marketlens.harvest.reviews import as_external_reviews, read_harvest
 from marketlens.models import queries as model_queries
 from marketlens.models import scoring
 from marketlens.models.sentiment_model import SentimentModel
@@ -23,7 +24,7 @@ from marketlens.session import build_session
 from marketlens.sources.csv_files import CsvFormat, ingest_csv, read_csv
 from marketlens.sources.database import Database
 from marketlens.sources.json_files import read_state_features
-from marketlens.sources.parquet_files import store_table
+from marketlens.sources.parquet_files import store_table, write_table
 from marketlens.sources.review_files import combine_review_files, read_listed_reviews, read_review_files
 from marketlens.sources.schemas import MARKET_ORDERS, TABLE_SPECS
 from marketlens.sources.tables import Tables
@@ -93,7 +94,10 @@ def _ingest_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     export = read_csv(spark, args.csv, MARKET_ORDERS.schema)
-    return merge_orders(stored_orders(spark, args.orders), export).groupBy("action").count()
+    merged = merge_orders(stored_orders(spark, args.orders), export)
+    if args.output:
+        write_table(merged.drop("action"), args.output)
+    return merged.groupBy("action").count()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -119,6 +123,10 @@ def _import_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return store_table(read_review_files(spark, args.folder), args.output)
 
 
+def _import_harvest(spark: SparkSession, args: Namespace) -> DataFrame:
+    return store_table(as_external_reviews(read_harvest(spark, args.harvest)), args.output)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     tables = Tables.from_parquet(spark, args.data)
     scored = scoring.score_both_sides(SentimentModel.load(spark, args.model), tables, args.output)
@@ -174,7 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--single-line", action="store_true", help="no record spans lines, so files can be split")
     ingest = command("ingest-csv", _ingest_csv, "convert one CSV to a typed table", csv="the CSV", data=data)
     ingest.add_argument("table", choices=TABLE_SPECS, metavar="TABLE")
-    command("merge-orders", _merge_orders, "merge an order export", csv="the export", orders="the stored orders")
+    merge = command("merge-orders", _merge_orders, "merge an order export", csv="the export", orders="stored orders")
+    merge.add_argument("--output", help="where to write the merged orders as one plain table, for the reports")
     command("publish", _publish, "recreate the analysis tables in a database", data=data, database=database)
 
     analysis = command("analysis", _analysis, "write all commerce reports", output=output)
@@ -188,12 +197,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("combine-reviews", _combine_reviews, "join competitor files into one", folder=review_folder, output=output)
     imported = command("import-reviews", _import_reviews, "store competitor files", folder=review_folder, output=output)
     imported.add_argument("--manifest", help="JSON object of the categories to read and their URLs")
+    command("import-harvest", _import_harvest, "store a harvest for scoring", harvest="its folder", output=output)
     command("score", _score, "score own and competitor reviews", data=data, model=model, output=output)
     command("sentiment-share", _sentiment_share, "report the competitor's sentiment", data=data, model=model)
 
     stream = command("stream", _stream, "run a streaming job", arrivals="folder of <table>.parquet folders to watch")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint; resumed if it exists")
+    stream.add_argument("--output", required=True, help="folder of the job's tables and checkpoint; reuse it to resume")
     stream.add_argument("--interval", help="time between batches, like '1 minute'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take into one batch")
     stream.add_argument("--data", help="folder with the fixed market_orders.parquet, for daily-revenue")

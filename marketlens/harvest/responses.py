@@ -32,46 +32,40 @@ def current_responses(fetches: DataFrame) -> DataFrame:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """Replace each `body` by its JSON `payload`, its `outcome` and, for a review, its `score` and `comment`."""
-    body, payload = F.col("body"), F.col("payload")
+    """Replace each `body` by the JSON text `payload` in it, and add what `interpret` finds there."""
+    body = F.col("body")
     is_markup = body.startswith("<")
-    text = F.when(is_markup, first_paragraph(F.when(is_markup, body))).otherwise(body)
-
-    n_keys = F.array_size(F.map_keys(F.try_variant_get(payload, "$.reviews[0]", "map<string, variant>")))
-    has_message = _text_at(payload, "$.message") != ""
-    outcome = F.when(F.isnull("n_keys"), BROKEN).when(F.col("n_keys") != 1, REVIEW).when(has_message, SKIP).otherwise(END)
-    classified = (
-        responses.withColumn("payload", _parse_whole(text))
-        .withColumn("n_keys", n_keys)
-        .withColumn("outcome", outcome)
-        .drop("body", "n_keys")
+    payload = F.when(is_markup, first_paragraph(F.when(is_markup, body))).otherwise(body)
+    return interpret(responses.withColumn("payload", payload).drop("body"))
+
+
+def interpret(payloads: DataFrame) -> DataFrame:
+    """Add the `outcome` of each JSON `payload` and, for a review, its `score` and `comment`."""
+    # Spark ignores whatever follows a JSON value. Parsing the payload as the first of two elements exposes that.
+    pair = F.col("_pair")
+    parsed = payloads.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(', "whole"]'))))
+    first_review = F.when(_text_at(pair, "$[1]") == "whole", F.try_variant_get(pair, "$[0].reviews[0]", "variant"))
+
+    review = F.col("_review")
+    n_keys = F.array_size(F.map_keys(review.try_cast("map<string, variant>")))
+    marker = F.when(_text_at(pair, "$[0].message") != "", SKIP).otherwise(END)
+    return (
+        parsed.withColumn("_review", first_review)
+        .withColumn("_is_marker", n_keys == 1)
+        .withColumn("outcome", F.when(F.col("_is_marker"), marker).when(~F.col("_is_marker"), REVIEW).otherwise(BROKEN))
+        .withColumns(review_fields(F.when(F.col("outcome") == REVIEW, review)))
+        .drop("_pair", "_review", "_is_marker")
     )
-    return classified.withColumns(review_fields(F.when(F.col("outcome") == REVIEW, payload)))
 
 
-def review_fields(payload: Column) -> dict[str, Column]:
-    """The `score` and `comment` of a payload's first review; null where they are missing or of the wrong kind."""
-    rating = F.try_variant_get(payload, "$.reviews[0].rating", "variant")
+def review_fields(review: Column) -> dict[str, Column]:
+    """The `score` and `comment` of a review given as a variant; null where they are missing or of the wrong kind."""
+    rating = F.try_variant_get(review, "$.rating", "variant")
     kind, spelt = F.schema_of_variant(rating), rating.cast("string")
     is_whole = (kind == "BIGINT") | ((kind == "STRING") & spelt.rlike(r"\A[0-9]+\z"))
-    return {
-        "score": F.when(is_whole, spelt.try_cast("int")),
-        "comment": _text_at(payload, "$.reviews[0].comment.content.text"),
-    }
+    return {"score": F.when(is_whole, spelt.try_cast("int")), "comment": _text_at(review, "$.comment.content.text")}
 
 
-def _parse_whole(text: Column) -> Column:
-    """Parse JSON, giving null unless all of `text` is one value.
-
-    Spark ignores whatever follows the first value, so the text is parsed as the first of two array elements.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
-    checked = F.transform(
-        F.array(pair), lambda parsed: F.when(_text_at(parsed, "$[1]") == "end", F.try_variant_get(parsed, "$[0]", "variant"))
-    )
-    return checked[0]
-
-
-def _text_at(payload: Column, path: str) -> Column:
-    value = F.try_variant_get(payload, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _text_at(value: Column, path: str) -> Column:
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.harvest.listings import category_links, listing_pages
-from marketlens.harvest.responses import END, REQUEST, REVIEW, SKIP, current_responses, decode, review_fields
+from marketlens.harvest.responses import END, REQUEST, REVIEW, SKIP, current_responses, decode, interpret, review_fields
 from marketlens.harvest.urls import review_url
 from marketlens.operators.joins import lookup_join, union_all
+from marketlens.operators.ranking import number_rows
 from marketlens.runtime import materialize, side_by_side
 from marketlens.sources.csv_files import read_csv, write_csv
 from marketlens.sources.files import FileSystem, decode_uri_part, escape_glob
 
 MISSING = "missing"
 
-PAYLOAD_FILES = "category string, product_id string, review_offset int, payload variant"
+PAYLOAD_FILES = "category string, product_id string, review_offset int, payload string"
 REVIEW_FILES = "category string, product_id string, review_offset int, score int, comment string"
 
 
@@ -25,22 +26,16 @@ def walk_ends(products: DataFrame, responses: DataFrame) -> DataFrame:
     is absent, broken or the end marker. Finding it takes two aggregations, and no task sorts a product's offsets.
     """
     passable = F.col("outcome").isin(REVIEW, SKIP)
-    marks = union_all(
-        [
-            products.select("product_id", F.lit(0).alias("review_offset"), F.lit(True).alias("listed")),
-            responses.select(
-                "product_id",
-                F.explode(
-                    F.when(passable, F.create_map("review_offset", "outcome", F.col("review_offset") + 1, F.lit(None)))
-                    .otherwise(F.create_map("review_offset", "outcome"))
-                ).alias("review_offset", "outcome"),
-            ),
-        ]
-    )
+    offset = F.col("review_offset")
+    stored = F.create_map(offset, "outcome")
+    stored_and_next = F.when(passable, F.create_map(offset, "outcome", offset + 1, F.lit(None))).otherwise(stored)
+    starts = products.select("product_id", F.lit(0).alias("review_offset"), F.lit(True).alias("listed"))
+    steps = responses.select("product_id", F.explode(stored_and_next).alias("review_offset", "outcome"))
+    marks = union_all([starts, steps])
     offsets = marks.groupBy(*REQUEST).agg(
         F.coalesce(F.max("outcome"), F.lit(MISSING)).alias("outcome"), F.max("listed").alias("listed")
     )
-    stop = F.struct(F.col("review_offset").alias("stop_offset"), F.col("outcome").alias("reason"))
+    stop = F.struct(offset.alias("stop_offset"), F.col("outcome").alias("reason"))
     return (
         offsets.groupBy("product_id")
         .agg(F.min(F.when(~passable, stop)).alias("stop"), F.max("listed").alias("listed"))
@@ -67,7 +62,8 @@ def pending_requests(products: DataFrame, responses: DataFrame) -> DataFrame:
 
 def kept_payloads(category_products: DataFrame, responses: DataFrame) -> DataFrame:
     """The payload of every review that a product's walk passes, once for each category that lists the product."""
-    walks = category_products.join(walk_ends(category_products, responses), "product_id").where(F.col("stop_offset") > 0)
+    ends = walk_ends(category_products, responses).where(F.col("stop_offset") > 0)
+    walks = category_products.join(ends, "product_id")
     return (
         lookup_join(responses.where(F.col("outcome") == REVIEW), walks, "product_id", "inner")
         .where(F.col("review_offset") < F.col("stop_offset"))
@@ -77,10 +73,10 @@ def kept_payloads(category_products: DataFrame, responses: DataFrame) -> DataFra
 
 def read_payload_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """`category`, `score` and `comment` from files `<category>.json` that each hold a JSON array of payloads."""
-    payloads = spark.read.json(escape_glob(folder), "reviews variant", multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
-    fields = review_fields(F.to_variant_object(F.struct("reviews")))
+    reader = spark.read.schema("reviews variant").options(multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
+    fields = review_fields(F.try_variant_get("reviews", "$[0]", "variant"))
     category = decode_uri_part(F.regexp_replace("_metadata.file_name", r"\.json$", ""))
-    return payloads.withColumns({"category": category, **fields}).drop("reviews")
+    return reader.json(escape_glob(folder)).withColumns({"category": category, **fields}).drop("reviews")
 
 
 def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
@@ -98,11 +94,22 @@ def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
 
     products, responses = side_by_side(spark, listed_products, lambda: materialize(decoded))
 
-    payload_folder, review_folder = f"{output}/payloads", f"{output}/reviews"
     payloads = kept_payloads(products, responses).withColumn("name", F.col("category")).hint("rebalance", "name")
-    payloads.write.partitionBy("name").option("partitionOverwriteMode", "static").json(payload_folder, "overwrite")
+    writer = payloads.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
+    writer.partitionBy("name").json(f"{output}/payloads")
+
+    reader = spark.read.schema(PAYLOAD_FILES).options(recursiveFileLookup=True, mode="FAILFAST")
+    reviews = interpret(reader.json(escape_glob(f"{output}/payloads"))).drop("payload", "outcome")
+    write_csv(reviews.withColumn("name", F.col("category")), f"{output}/reviews", partition_by=["name"])
+    return read_harvest(spark, output)
+
+
+def read_harvest(spark: SparkSession, output: str) -> DataFrame:
+    """The reviews that `harvest_reviews` wrote under `output`."""
+    return read_csv(spark, FileSystem(spark).glob(f"{output}/reviews", "name=*"), StructType.fromDDL(REVIEW_FILES))
+
 
-    stored = spark.read.json(escape_glob(payload_folder), PAYLOAD_FILES, recursiveFileLookup=True, mode="FAILFAST")
-    reviews = stored.withColumns({**review_fields(F.col("payload")), "name": F.col("category")}).drop("payload")
-    write_csv(reviews, review_folder, partition_by=["name"])
-    return read_csv(spark, FileSystem(spark).glob(review_folder, "name=*"), StructType.fromDDL(REVIEW_FILES))
+def as_external_reviews(harvest: DataFrame) -> DataFrame:
+    """A harvest in the shape of the table `external_reviews`, which the sentiment jobs read."""
+    numbered = number_rows(harvest, ["category"], REQUEST, "row_no")
+    return numbered.select("category", (F.col("row_no") - 1).alias("row_index"), "score", "comment")

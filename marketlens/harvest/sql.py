@@ -6,7 +6,8 @@ SQL has no HTML parser, so the statement knows only plain paragraphs and the ent
 DECODE_REVIEW_RESPONSES = r"""
 WITH current AS (
     SELECT status, body, unnest(regexp_extract(url,
-        '^https://www\.loja\.example/reviews/MLB([0-9]+)/scroll\?isItem=(true|false)&offset=(0|[1-9][0-9]{0,8})&limit=1$',
+        '^https://www\.loja\.example/reviews/MLB([0-9]+)/scroll'
+            || '\?isItem=(true|false)&offset=(0|[1-9][0-9]{0,8})&limit=1$',
         ['product_id', 'is_item', 'at']))
     FROM fetched_pages
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1

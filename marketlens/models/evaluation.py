@@ -1,10 +1,10 @@
 """How good scores are. Scores are rows with `target`, `probability`, `copies` and `split` or `fold`."""
 
-import datetime
 import math
 import statistics
 import time
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import product
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import ratio
-from marketlens.models.sentiment_model import predicted_class
+from marketlens.models.learners import predicted_class
 from marketlens.models.splits import TEST, TRAIN
 from marketlens.operators.distributions import kernel_density
 from marketlens.operators.ranking import group_total, running_totals
@@ -40,7 +40,8 @@ class Metrics(NamedTuple):
 def measure(scores: DataFrame, model: str, approach: str, by_fold: bool = False, fit_seconds: float = 0) -> Metrics:
     """Metrics with four decimals, 0 where undefined. `by_fold` averages them over folds, but the AUC is pooled."""
     started = time.perf_counter()
-    scores = materialize(scores.select(*(["fold"] if by_fold else []), "target", "copies", "probability"))
+    keys = ["fold"] if by_fold else []
+    scores = materialize(scores.select(*keys, "target", "copies", "probability"))
 
     def examples_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
@@ -54,11 +55,7 @@ def measure(scores: DataFrame, model: str, approach: str, by_fold: bool = False,
         "f1": ratio(2 * hits, examples_where(predicted) + examples_where(actual)),
     }
     figures = {"n": n, "n_positive": examples_where(actual), **rates}
-    groups = (
-        scores.groupBy(*(["fold"] if by_fold else []))
-        .agg(*[F.zeroifnull(figure).alias(name) for name, figure in figures.items()])
-        .collect()
-    )
+    groups = scores.groupBy(*keys).agg(*[F.zeroifnull(value).alias(name) for name, value in figures.items()]).collect()
     means = [statistics.fmean(group[name] for group in groups) if groups else 0.0 for name in rates]
     n_examples, n_positive = (sum(group[name] for group in groups) for name in ("n", "n_positive"))
     auc = area_under_roc(scores) if 0 < n_positive < n_examples else 0.0
@@ -81,9 +78,9 @@ def metrics_table(spark: SparkSession, metrics: Sequence[Metrics]) -> DataFrame:
     return small_table(spark, metrics, schema)
 
 
-def log_metrics(metrics: DataFrame, path: str, overwrite: bool = False, run_at: datetime.datetime | None = None) -> None:
+def log_metrics(metrics: DataFrame, path: str, overwrite: bool = False, run_at: datetime | None = None) -> None:
     """Stamp metrics with the date and time of the run, and append them to a CSV log or replace the log by them."""
-    moment = F.lit((run_at or datetime.datetime.now()).isoformat()).cast("timestamp_ntz")
+    moment = F.lit((run_at or datetime.now()).isoformat()).cast("timestamp_ntz")
     stamped = metrics.select(F.to_date(moment).alias("run_date"), moment.alias("run_at"), "*")
     write_csv(stamped.coalesce(1), path, "overwrite" if overwrite else "append")
 
@@ -102,7 +99,8 @@ def _counts_on_grid(scores: DataFrame, axes: dict[str, Sequence[int]]) -> DataFr
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
     """Examples per split, target and prediction, with their share of the split's target."""
-    return _counts_on_grid(scores.withColumn("prediction", predicted_class()), {"target": CLASSES, "prediction": CLASSES})
+    predicted = scores.withColumn("prediction", predicted_class())
+    return _counts_on_grid(predicted, {"target": CLASSES, "prediction": CLASSES})
 
 
 def score_bins(scores: DataFrame, width: float = 0.1) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every step of a fit is a Spark job, and a task with fewer rows than this spends its time starting up.
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 25_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 class TrainingRows(NamedTuple):
-    """Rows with `features`, `target` and `copies`, and how many copies each class has."""
+    """Rows with `features`, `target`, `copies` and a random number `draw`, and how many copies each class has."""
 
     rows: DataFrame
     n_negative: int
@@ -29,9 +30,10 @@ class TrainingRows(NamedTuple):
         return self.n_negative + self.n_positive
 
     @property
-    def packed(self) -> DataFrame:
-        """The rows, in no more partitions than are worth a task."""
-        return self.rows.coalesce(max(1, math.ceil(self.size / MIN_ROWS_PER_TASK)))
+    def n_tasks(self) -> int:
+        """How many tasks the rows are worth, which is more than one per core only where tasks would get too large."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
 
 
 class Learner(Protocol):
@@ -76,7 +78,8 @@ class Classifier(NamedTuple):
         """For each subset of the rows, the share of examples whose target is predicted; 0 for an empty subset."""
         copies, is_right = F.col("copies"), (predicted_class() == F.col("target")).cast("int")
         shares = [F.try_divide(F.sum(F.when(rows, copies * is_right)), F.sum(F.when(rows, copies))) for rows in subsets]
-        return [share or 0.0 for share in self.with_probability(features.where(reduce(or_, subsets))).agg(*shares).first()]
+        measured = self.with_probability(features.where(reduce(or_, subsets))).agg(*shares).first()
+        return [share or 0.0 for share in measured]
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,7 @@ class Logistic:
             tol=5e-3 if quick else 1e-4,
             maxIter=200,
         )
-        return estimator.fit(training.packed.withColumn("weight", weight))
+        return estimator.fit(training.rows.coalesce(training.n_tasks).withColumn("weight", weight))
 
 
 @dataclass(frozen=True)
@@ -142,4 +145,5 @@ class Forest:
             featureSubsetStrategy="0.2",
             seed=self.seed,
         )
-        return estimator.fit(training.rows)
+        # Bagging goes by position, so the rows are put in an order that is the same in every run.
+        return estimator.fit(training.rows.repartition(training.n_tasks, "draw").sortWithinPartitions("draw"))

@@ -61,7 +61,7 @@ def external_sentiment_share(model: SentimentModel, tables: Tables) -> DataFrame
 
 
 def sentiment_by_lateness(model: SentimentModel, tables: Tables) -> DataFrame:
-    """Per lateness band of delivered orders: reviews with a message, their mean stars and the share predicted positive."""
+    """Per lateness band: reviews with a message, their mean stars and the share that is predicted positive."""
     reviews = spread(tables.order_reviews.select("order_id", "review_score", MESSAGE)).where(F.isnotnull(MESSAGE))
     bands = (
         Facts(tables)

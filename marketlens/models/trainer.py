@@ -3,7 +3,7 @@
 import statistics
 import time
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 from typing import NamedTuple, Self
 
@@ -111,15 +111,19 @@ class Trainer:
 
     def out_of_fold_scores(self, models: Sequence[SentimentModel]) -> DataFrame:
         """Every example with its `probability` from the model that had its fold held out."""
-        return union_all(
-            model.score_terms(self.examples.where(F.col("fold") == fold)) for fold, model in zip(self.folds, models)
-        )
+
+        def score(fold: int) -> DataFrame:
+            return models[fold].score_terms(self.examples.where(F.col("fold") == fold))
+
+        return union_all(in_parallel(self.spark, score, self.folds))
 
     def prepare(self, grid: Sequence[VocabularyLimits], held_out: Sequence[int]) -> None:
         """Make sure that vocabulary and vectors exist for every pair of limits and held-out fold."""
-        if new_limits := sorted({limits for limits in grid if (limits, NO_FOLD) not in self._vocabularies}):
-            self._choose_vocabularies(new_limits)
-        needed = list({self._vocabularies[pair] for pair in product(grid, held_out)} - self._features.keys())
+        pairs = list(product(grid, held_out))
+        if any(pair not in self._vocabularies for pair in pairs):
+            # A search ends with a fit on all examples, whose vocabulary comes from the same pass.
+            self._choose_vocabularies(sorted(set(grid)), {*held_out, NO_FOLD})
+        needed = list({self._vocabularies[pair] for pair in pairs} - self._features.keys())
         self._features.update(zip(needed, in_parallel(self.spark, self._vectorize, needed)))
 
     def features(self, limits: VocabularyLimits, held_out: int = NO_FOLD) -> DataFrame:
@@ -127,10 +131,11 @@ class Trainer:
         return self._features[self._vocabularies[limits, held_out]]
 
     def _class_sizes(self, held_out: int) -> list[int]:
-        return [sum(n for (fold, of), n in self._sizes.items() if fold != held_out and of == target) for target in (0, 1)]
+        """The numbers of negative and of positive examples outside a fold."""
+        return [sum(self._sizes[fold, target] for fold in self.folds if fold != held_out) for target in (0, 1)]
 
-    def _choose_vocabularies(self, grid: Sequence[VocabularyLimits]) -> None:
-        corpus_sizes = {fold: sum(self._class_sizes(fold)) for fold in (NO_FOLD, *self.folds)}
+    def _choose_vocabularies(self, grid: Sequence[VocabularyLimits], held_out: Iterable[int]) -> None:
+        corpus_sizes = {fold: sum(self._class_sizes(fold)) for fold in held_out}
         counts = (
             count_terms(self.examples, ["fold"])
             .withColumn("held_out", F.explode(F.lit(list(corpus_sizes))))
@@ -140,15 +145,18 @@ class Trainer:
             .withColumn("corpus_size", map_values(F.col("held_out"), corpus_sizes).cast("bigint"))
         )
         chosen = defaultdict(list)
+        # At most `max_terms` rows come back for each vocabulary.
         for row in choose_terms(counts, grid, ["held_out"]).collect():
             chosen[grid[row.limits_no], row.held_out].append(row)
         for pair in product(grid, corpus_sizes):
             self._vocabularies[pair] = Vocabulary.from_rows(chosen[pair])
 
     def _vectorize(self, vocabulary: Vocabulary) -> DataFrame:
-        draw = seeded_uniform(DEFAULT_SEED, F.lit("draw"), "message", "target").alias("draw")
-        return materialize(vocabulary.vectorizer.transform(self.examples).select("fold", "target", "copies", draw, "features"))
+        draw = seeded_uniform(DEFAULT_SEED, F.lit("draw"), "message", "target")
+        vectors = vocabulary.vectorizer.transform(self.examples)
+        return materialize(vectors.select("fold", "target", "copies", draw.alias("draw"), "features"))
 
     def _fit(self, learner: Learner, vocabulary: Vocabulary, held_out: int, quick: bool = False) -> SentimentModel:
-        training = TrainingRows(self._features[vocabulary].where(F.col("fold") != held_out), *self._class_sizes(held_out))
-        return SentimentModel(self.rules, vocabulary, Classifier.fit(learner, training, quick))
+        rows = self._features[vocabulary].where(F.col("fold") != held_out)
+        classifier = Classifier.fit(learner, TrainingRows(rows, *self._class_sizes(held_out)), quick)
+        return SentimentModel(self.rules, vocabulary, classifier)

@@ -11,7 +11,7 @@ from marketlens.models.evaluation import Metrics, log_metrics, measure, metrics_
 from marketlens.models.learners import GaussianBayes
 from marketlens.models.splits import TEST, TRAIN, with_folds, with_split
 from marketlens.models.trainer import NO_FOLD, Recipe, Trainer, Trial
-from marketlens.runtime import side_by_side
+from marketlens.runtime import side_by_side, spread
 from marketlens.sources.tables import Tables
 from marketlens.text.corpus import LENIENT_POSITIVE, STRICT_POSITIVE, labelled_examples
 from marketlens.text.rules import TextRules
@@ -35,7 +35,7 @@ def review_trainer(tables: Tables, lenient: bool = False, validate: bool = False
     examples = labelled_examples(tables.order_reviews, positive_from, keep_repeats=lenient)
     if validate:
         examples = with_folds(with_split(examples))
-    return Trainer.of(examples, TextRules.from_table(tables.word_rules))
+    return Trainer.of(spread(examples, tables.order_reviews), TextRules.from_table(tables.word_rules))
 
 
 def held_out_scores(everything: Trainer, recipe: Recipe = Recipe()) -> DataFrame:

@@ -1,13 +1,15 @@
 """Pearson correlations between columns, each over the rows where both columns have a finite value."""
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.columns import named
+from marketlens.operators.joins import with_summary
 from marketlens.operators.ranking import top_k_per_group
 from marketlens.runtime import materialize, small_table
 
@@ -19,34 +21,28 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The correlation is null if either side is constant or missing on the rows that the two have in common.
     """
-    # Partial moments are merged about the pair's overall means, which avoids the cancellation of raw sums of squares.
-    pair = Window.partitionBy("pair_no")
-    n = F.col("n")
-
-    def from_overall(mean: str) -> Column:
-        return F.col(mean) - F.sum(n * F.col(mean)).over(pair) / F.sum(n).over(pair)
-
-    def varies(side: str) -> Column:
-        return F.min(f"least_{side}") < F.max(f"most_{side}")
-
-    def comoment(one: str, other: str) -> Column:
-        return F.sum(F.col(one + other) + n * F.col(f"shift_{one}") * F.col(f"shift_{other}"))
-
-    pearson = F.try_divide(comoment("a", "b"), F.sqrt(comoment("a", "a") * comoment("b", "b")))
-    width = len(columns)
-    pairs = [(a, b) for a in range(width) for b in range(a, width)]
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
     numbers = frame.select(*[named(name).cast("double").alias(f"_{no}") for no, name in enumerate(columns)])
-    correlations = (
-        _partial_moments(numbers, pairs)
-        .withColumns({"shift_a": from_overall("mean_a"), "shift_b": from_overall("mean_b")})
-        .groupBy("pair_no")
-        .agg(F.when(varies("a") & varies("b"), pearson).alias("correlation"))
-    )
+    correlations = _correlate(materialize(_partial_moments(numbers, pairs)))
     cells = {(no, columns[i], columns[j]) for no, (a, b) in enumerate(pairs) for i, j in ((a, b), (b, a))}
     names = small_table(frame.sparkSession, sorted(cells), "pair_no int, feature_a string, feature_b string")
     return names.join(correlations, "pair_no", "left").drop("pair_no")
 
 
+def _correlate(partials: DataFrame) -> DataFrame:
+    """Merge partial moments about each pair's overall means, which avoids the cancellation of raw sums of squares."""
+    n = F.col("n")
+    overall = [(F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"overall_{side}") for side in "ab"]
+    shift = {side: F.col(f"mean_{side}") - F.col(f"overall_{side}") for side in "ab"}
+    aa, bb, ab = (F.sum(F.col(one + other) + n * shift[one] * shift[other]) for one, other in ("aa", "bb", "ab"))
+    both_vary = (F.min("least_a") < F.max("most_a")) & (F.min("least_b") < F.max("most_b"))
+    return (
+        with_summary(partials, partials.groupBy("pair_no").agg(*overall), ["pair_no"])
+        .groupBy("pair_no")
+        .agg(F.when(both_vary, F.try_divide(ab, F.sqrt(aa * bb))).alias("correlation"))
+    )
+
+
 def _partial_moments(numbers: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """For each batch of rows and pair of columns: size, means, ranges and sums of centred products."""
     figures = ["n", "mean_a", "mean_b", "least_a", "most_a", "least_b", "most_b", "aa", "bb", "ab"]
@@ -72,7 +68,7 @@ def _partial_moments(numbers: DataFrame, pairs: Sequence[tuple[int, int]]) -> Da
 
 
 def strongest_correlations(frame: DataFrame, label: str, features: Sequence[str], n: int = 10) -> DataFrame:
-    """Per `direction`, the correlation matrix of `label` and the `n` features that correlate most, or least, with it."""
+    """Per `direction`, the matrix of `label` and the `n` features that correlate most, or least, with it."""
     directions = F.explode(F.lit(list(DIRECTIONS)))
     matrix = materialize(correlation_matrix(frame, [label, *features])).withColumn("direction", directions)
     correlation = F.col("correlation")

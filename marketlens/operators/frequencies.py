@@ -10,6 +10,9 @@ from marketlens.functions.numbers import percent, ratio
 from marketlens.operators.columns import melt
 from marketlens.operators.ranking import group_total, top_k_per_group
 
+# Tasks' sketches are merged in this many groups first, so that no single task has to read them all.
+SKETCH_MERGERS = 256
+
 
 def top_values(values: DataFrame, top: int = 10, drop_rarest: int = 0) -> DataFrame:
     """The most frequent non-null values of each feature, from (`feature`, `value`) rows as `melt` gives them.
@@ -51,11 +54,16 @@ def frequent_values(frame: DataFrame, value: str, min_share: float) -> DataFrame
     """
     error = min_share / 4
     cut_off = min_share - error
-    # The frequent-items sketch errs by at most 3.5 / size of the total.
-    sketch = f"approx_top_k(`{value}`, {math.ceil(1 / (cut_off - error))}, {math.ceil(3.5 / error)})"
+    # The sketch errs by at most 3.5 / size of the total.
+    size, most_listed = math.ceil(3.5 / error), math.ceil(1 / (cut_off - error))
     return (
-        frame.where(F.col(value).isNotNull())
-        .agg(F.expr(sketch).alias("top"), F.count("*").alias("n_total"))
-        .select(F.inline("top").alias(value, "approx_count"), "n_total")
+        frame.select(F.col(value).alias("item"))
+        .where(F.isnotnull("item"))
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(item, {size}) AS sketch"), F.count("*").alias("n"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("n").alias("n_total"))
+        .where(F.col("n_total") > 0)
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed}))", "n_total")
+        .toDF(value, "approx_count", "n_total")
         .where(F.col("approx_count") >= cut_off * F.col("n_total"))
     )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import MONEY_TOTAL, money_sum
-from marketlens.operators.ranking import group_total, top_k, top_k_per_group
+from marketlens.operators.ranking import Order, group_total, top_k, top_k_per_group
 from marketlens.plans.facts import Facts, purchase_year, revenue_k, sales_by
 
 # 2**14 registers give the distinct-count sketches a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 
 
-def _by_revenue() -> list:
+def _by_revenue() -> Order:
     return [F.desc("revenue"), "category"]
 
 

@@ -1,6 +1,6 @@
 """Where reviews come from. A place has many observed points, so it is reduced to one before any join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import ratio
@@ -34,7 +34,7 @@ def located_reviews(facts: Facts) -> DataFrame:
     )
 
 
-def _score_totals() -> list:
+def _score_totals() -> list[Column]:
     n_scores, score_sum = F.sum("n_scores"), F.sum("score_sum")
     return [n_scores.alias("n_reviews"), score_sum.alias("score_sum"), ratio(score_sum, n_scores).alias("mean_score")]
 

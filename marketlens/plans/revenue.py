@@ -2,14 +2,14 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_label, purchase_calendar, weekend_label
 from marketlens.functions.numbers import money_sum, percent, rounded_percent
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.ranking import group_total
-from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_date, purchase_year, revenue_k, sales_by
+from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_date, revenue_k, sales_by
 
 PEAK_MONTH = datetime.date(2017, 11, 1)
 
@@ -79,13 +79,14 @@ def monthly_revenue(facts: Facts) -> DataFrame:
 def revenue_growth(facts: Facts, base_year: int = 2017, year: int = 2018, last_month: int = 8) -> DataFrame:
     """One row: the revenue from January to `last_month` in two years, and the growth between them in percent."""
 
-    def revenue_of(chosen_year: int):
+    def revenue_of(chosen_year: int) -> Column:
         return money_sum(F.when(F.year(PURCHASED_AT) == chosen_year, F.col("revenue")))
 
-    totals = facts.sold_orders.where(F.year(PURCHASED_AT).isin(base_year, year) & (F.month(PURCHASED_AT) <= last_month))
     base, total = F.col("base_revenue"), F.col("total_revenue")
-    return totals.agg(revenue_of(base_year).alias("base_revenue"), revenue_of(year).alias("total_revenue")).withColumn(
-        "growth_pct", percent(total - base, base)
+    return (
+        facts.sold_orders.where(F.year(PURCHASED_AT).isin(base_year, year) & (F.month(PURCHASED_AT) <= last_month))
+        .agg(revenue_of(base_year).alias("base_revenue"), revenue_of(year).alias("total_revenue"))
+        .withColumn("growth_pct", percent(total - base, base))
     )
 
 

@@ -56,7 +56,8 @@ _REVENUE = "sum(price)::DECIMAL(22, 2) AS revenue"
 _REVENUE_K = "sum(price)::DOUBLE / 1000 AS revenue_k"
 _ORDER_SIZE = "sum(price)::DOUBLE / count(DISTINCT order_id) AS order_size"
 _ORDER_PCT = "100 * count(DISTINCT order_id) / sum(count(DISTINCT order_id)) OVER () AS pct"
-_DAYS = f"{SOLD}, days AS (SELECT purchase_date, weekday, {_N_ORDERS}, {_REVENUE}, {_ORDER_SIZE} FROM sold GROUP BY 1, 2)"
+_DAYS = f"""{SOLD},
+days AS (SELECT purchase_date, weekday, {_N_ORDERS}, {_REVENUE}, {_ORDER_SIZE} FROM sold GROUP BY 1, 2)"""
 _SLOTS = f"""{SOLD},
 slots AS (SELECT purchase_date, purchase_day, purchase_time, {_N_ORDERS}, {_ORDER_SIZE} FROM sold GROUP BY 1, 2, 3)"""
 

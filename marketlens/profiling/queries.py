@@ -117,9 +117,10 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = tables.payments.groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value"), F.max("payment_installments").alias("payment_installments")
     )
-    orders = Facts(tables).with_customer(tables.market_orders.join(paid, "order_id", "left"), "customer_state", how="left")
+    orders = fill_missing(tables.market_orders.join(paid, "order_id", "left"), 0, PAYMENT_FEATURES)
+    located = Facts(tables).with_customer(orders, "customer_state", how="left")
     target = binary_target(F.col("order_status"), DELIVERED).alias("target")
-    wide = materialize(fill_missing(orders, 0, PAYMENT_FEATURES).select("order_id", *PAYMENT_FEATURES, "customer_state", target))
+    wide = materialize(located.select("order_id", *PAYMENT_FEATURES, "customer_state", target))
     levels = encoding.find_levels(wide, ["customer_state"])
     cells = encoding.sparse_features(wide, ["order_id", "target"], PAYMENT_FEATURES, ["customer_state"], levels)
     return cells.select("order_id", "feature_index", "feature", "value", "target")

@@ -1,20 +1,22 @@
 """The profiling jobs stated in DuckDB SQL. Tests hold the Spark jobs to these statements."""
 
 from marketlens.plans.sql import SOLD
-from marketlens.sources.schemas import COMMERCE_TABLES, FLOAT, TEXT
+from marketlens.sources.schemas import COMMERCE_TABLES, FLOAT, TEXT, Field
+
+
+def _column_overview(table: str, field: Field) -> str:
+    is_text = field.type == TEXT
+    missing = f"{field.name} IS NULL" + (f" OR isnan({field.name})" if field.type == FLOAT else "")
+    kind, categories = ("categorical", f"count(DISTINCT {field.name})") if is_text else ("numeric", "0")
+    return f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name, '{kind}' AS kind,
+           '{field.type.simpleString()}' AS data_type, count(*) FILTER ({missing}) AS n_null,
+           n_null / nullif(count(*), 0) AS null_fraction, {categories} AS n_categories
+    FROM {table}"""
+
 
 DATA_OVERVIEW = "\nUNION ALL\n".join(
-    f"""
-    SELECT '{spec.name}' AS table_name, '{field.name}' AS column_name,
-           '{"categorical" if field.type == TEXT else "numeric"}' AS kind, '{field.type.simpleString()}' AS data_type,
-           count(*) FILTER ({field.name} IS NULL OR {f"isnan({field.name})" if field.type == FLOAT else "false"})
-               AS n_null,
-           n_null / nullif(count(*), 0) AS null_fraction,
-           {f"count(DISTINCT {field.name})" if field.type == TEXT else "0"} AS n_categories
-    FROM {spec.name}
-    """
-    for spec in COMMERCE_TABLES
-    for field in spec.fields
+    _column_overview(spec.name, field) for spec in COMMERCE_TABLES for field in spec.fields
 )
 
 CATEGORY_FREQUENCIES = """
@@ -61,7 +63,9 @@ shapes AS (
     SELECT feature, payment_type, stddev_samp(v) * count(*) ** -0.2 AS h, min(v) - 3 * h AS lo, max(v) + 3 * h AS hi
     FROM points GROUP BY 1, 2 HAVING count(DISTINCT v) > 1
 ),
-grid AS (SELECT *, lo + (hi - lo) * point_no / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)),
+grid AS (
+    SELECT *, lo + (hi - lo) * point_no / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)
+),
 curves AS (
     SELECT feature, payment_type, point_no, x, avg(exp(-0.5 * ((x - v) / h) ** 2) / (h * sqrt(2 * pi()))) AS density
     FROM grid JOIN points USING (feature, payment_type) GROUP BY ALL

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,11 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 CONCURRENT_ACTIONS = 8
 
 _checkpoint_setup = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -29,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _temporary_folder()
 
@@ -55,18 +64,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core an equal share of a small scan before costly per-row work.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core an equal share of a small input before costly per-row work.
 
-    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    Size is judged by the `scan` that the rows come from, by default the rows themselves. A scan with more splits
+    than cores is large, and is never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or (scan or rows).rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
 
 
-def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -44,7 +44,7 @@ class Header(NamedTuple):
 
 def read_header(files: FileSystem, path: str, csv_format: CsvFormat) -> Header | None:
     """The first line of `path` without any byte-order mark, or None if it is empty."""
-    text = files.head(path, MAX_HEADER_BYTES).decode(csv_format.encoding, "replace").removeprefix("﻿")
+    text = files.head(path, MAX_HEADER_BYTES).decode(csv_format.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
     if not text:
         return None
     names = next(csv.reader(io.StringIO(text, newline=""), delimiter=csv_format.separator))
@@ -113,7 +113,7 @@ def _scan(
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Write a folder of UTF-8 part files, each with a header."""
-    options = {**_QUOTING, "partitionOverwriteMode": "static", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    options = {**_QUOTING, "partitionOverwriteMode": "STATIC", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     frame.write.options(**options).partitionBy(*partition_by).csv(path, mode=mode, encoding="UTF-8", lineSep="\n")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.runtime import small_table
+from marketlens.runtime import is_single_machine, small_table
 
 # Written tables get this extra column of evenly spread numbers, so that reads split evenly whatever the keys are.
 SLICE_COLUMN = "read_slice"
@@ -37,6 +37,21 @@ class Database:
         """Insert `rows`, with one transaction per connection."""
         self._write(table, rows, "append")
 
+    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Recreate `table` with exactly `rows`.
+
+        A task whose executor is lost just after it committed is run again and inserts its rows twice. So the rows
+        are counted afterwards, and the copy starts over if there are too many.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        counting = self._settings(f"(SELECT COUNT(*) AS n FROM {table}) counted")
+        for _ in range(attempts):
+            self.recreate(spark, table, rows.schema)
+            self.append(table, rows)
+            if spark.read.format("jdbc").load(**counting).first()[0] == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+
     def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
         """Read a whole table, over several connections if it has the slice column, with the types of `schema`."""
         reader = spark.read.format("jdbc").options(**self._settings(table), preferTimestampNTZ=True)
@@ -61,7 +76,7 @@ class Database:
 @contextlib.contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database for trial runs. It opens no port, so only a single-machine session sees it."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("executors cannot reach an embedded database; pass the settings of a shared one")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     connect = spark._jvm.java.sql.DriverManager.getConnection

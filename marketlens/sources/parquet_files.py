@@ -9,7 +9,7 @@ from marketlens.sources.files import escape_glob
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at `path`. The success marker, written last, tells resumed jobs that it is complete."""
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "STATIC"}
     frame.write.options(**options).partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 

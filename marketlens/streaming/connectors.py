@@ -22,7 +22,9 @@ def _writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamW
     return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
 
 
-def append_rows(stream: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_rows(
+    stream: DataFrame, output: str, interval: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append to the Parquet table `<output>/rows`. Its log of committed files hides those of unfinished batches."""
     return _writer(stream, output, interval).partitionBy(*partition_by).format("parquet").start(f"{output}/rows")
 

@@ -160,8 +160,8 @@ class ReviewResponses(_Job):
 
     @cached_property
     def _responses(self) -> KeyedTable:
-        schema = "product_id string, review_offset int, used_fallback boolean, outcome string, score int, comment string"
-        return self._keyed_table("responses", schema, *REQUEST)
+        decoded = "used_fallback boolean, outcome string, score int, comment string"
+        return self._keyed_table("responses", f"product_id string, review_offset int, {decoded}", *REQUEST)
 
     def start(self, fetches: DataFrame) -> StreamingQuery:
         decoded = decode(current_responses(fetches)).drop("payload")

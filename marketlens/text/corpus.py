@@ -25,30 +25,31 @@ def sentiment_label(sentiment: Column) -> Column:
     return F.when(sentiment == 1, "positive").when(sentiment == 0, "negative")
 
 
-def labelled_examples(reviews: DataFrame, positive_from: int = STRICT_POSITIVE, keep_repeats: bool = False) -> DataFrame:
+def labelled_examples(
+    reviews: DataFrame, positive_from: int = STRICT_POSITIVE, keep_repeats: bool = False
+) -> DataFrame:
     """One row per distinct `message` and `target`, from the reviews that have both.
 
     `copies` is the number of examples that the row stands for: 1, or with `keep_repeats` the number of its reviews.
     A stock phrase that fills a third of the reviews is thus tokenised once and weighted, not repeated.
     """
     target = target_from_stars(F.col("review_score"), positive_from)
-    labelled = reviews.select(F.col(MESSAGE).alias("message"), target.alias("target"))
     copies = F.count("*") if keep_repeats else F.lit(1).cast("bigint")
-    return labelled.where(F.isnotnull("message") & F.isnotnull("target")).groupBy("message", "target").agg(
-        copies.alias("copies")
+    return (
+        reviews.select(F.col(MESSAGE).alias("message"), target.alias("target"))
+        .where(F.isnotnull("message") & F.isnotnull("target"))
+        .groupBy("message", "target")
+        .agg(copies.alias("copies"))
     )
 
 
 def all_reviews(own: DataFrame, external: DataFrame) -> DataFrame:
     """Own and competitor reviews as one table. Own reviews have no `category`, and the others no `review_id`."""
-    stacked = union_all(
-        [
-            own.withColumnRenamed(MESSAGE, "message").withColumn("source", F.lit("own")),
-            external.withColumnsRenamed({"score": "review_score", "comment": "message"}).withColumn(
-                "source", F.lit("external")
-            ),
-        ]
-    )
+    sources = {
+        "own": own.withColumnRenamed(MESSAGE, "message"),
+        "external": external.withColumnsRenamed({"score": "review_score", "comment": "message"}),
+    }
+    stacked = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
     return stacked.select("source", "review_id", "category", "review_score", "message")
 
 

@@ -23,9 +23,12 @@ def count_ngrams(documents: DataFrame, lengths: Sequence[int] = LENGTHS, keys: S
     return counts.select(*keys, "ngram", F.size(F.split("ngram", " ")).alias("n"), "n_occurrences")
 
 
-def top_ngrams(documents: DataFrame, keys: Sequence[str] = (), lengths: Sequence[int] = LENGTHS, top: int = 10) -> DataFrame:
+def top_ngrams(
+    documents: DataFrame, lengths: Sequence[int] = LENGTHS, keys: Sequence[str] = (), top: int = 10
+) -> DataFrame:
     """The most frequent n-grams of each group and length. Ties go to the smaller n-gram."""
-    ranked = top_k_per_group(count_ngrams(documents, lengths, keys), [*keys, "n"], [F.desc("n_occurrences"), "ngram"], top)
+    counts = count_ngrams(documents, lengths, keys)
+    ranked = top_k_per_group(counts, [*keys, "n"], [F.desc("n_occurrences"), "ngram"], top)
     return ranked.select(*keys, "n", "rank_no", "ngram", "n_occurrences")
 
 

@@ -24,7 +24,8 @@ def _review_terms(tables: Tables) -> DataFrame:
 
 
 def _training_documents(tables: Tables, rules: TextRules) -> DataFrame:
-    return corpus.labelled_examples(tables.order_reviews).withColumn("terms", rules.terms(F.col("message")))
+    examples = spread(corpus.labelled_examples(tables.order_reviews), tables.order_reviews)
+    return examples.withColumn("terms", rules.terms(F.col("message")))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,8 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's cleaned, lowercase words without stop words."""
     tables = Tables.from_parquet(spark, data_dir)
     words = TextRules.from_table(tables.word_rules).words(F.col(MESSAGE))
-    return (
-        _messages(tables)
-        .withColumn("kept", words)
-        .select("review_id", "order_id", F.array_join("kept", " ").alias("words"), F.array_size("kept").alias("n_words"))
-    )
+    joined, size = F.array_join("kept", " ").alias("words"), F.array_size("kept").alias("n_words")
+    return _messages(tables).withColumn("kept", words).select("review_id", "order_id", joined, size)
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +101,7 @@ def top_ngrams_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("sentiment_label") & F.isnotnull("message"))
         .withColumn("terms", TextRules.from_table(tables.word_rules).terms(F.col("message")))
     )
-    return phrases.top_ngrams(documents, ["source", "sentiment_label"])
+    return phrases.top_ngrams(documents, keys=["source", "sentiment_label"])
 
 
 def review_search(spark: SparkSession, data_dir: str, text: str = ANGRY_FACE) -> DataFrame:

@@ -66,7 +66,10 @@ OFFENCES = [
         (table, key, "primary_key", f"{key} IN (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) > 1)")
         for table, key in _PRIMARY_KEYS.items()
     ],
-    *[(table, key, "foreign_key", f"{key} NOT IN (SELECT {key} FROM {parent})") for table, key, parent in _FOREIGN_KEYS],
+    *[
+        (table, key, "foreign_key", f"{key} NOT IN (SELECT {key} FROM {parent})")
+        for table, key, parent in _FOREIGN_KEYS
+    ],
 ]
 
 CHECK_CONSTRAINTS = "\nUNION ALL\n".join(

@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "both\r\nends\r\n",
     "\ttab",
     "#hash",
-    "não decomposto",
-    "não quebra \U0001f621 fim",
+    "na\N{COMBINING TILDE}o decomposto",
+    "não\N{NO-BREAK SPACE}quebra \U0001f621 fim",
     "R$ ٣,٥ em 01/02/٢٠١٧",
     "ÓTIMAS CAIXINHAS " * 1200,
 ]

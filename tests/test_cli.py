@@ -41,12 +41,13 @@ def test_from_raw_files_through_the_warehouse_and_a_database_to_reports(spark, r
     tables, raw, warehouse = Tables.from_parquet(spark, data), tmp_path / "raw", tmp_path / "warehouse"
     specs = [*COMMERCE_TABLES, CATEGORY_TRANSLATION]
     in_parallel(spark, lambda spec: write_csv(tables[spec.name], f"{raw}/{spec.name}.csv"), specs)
-    (tmp_path / "states.geojson").write_text(json.dumps({"features": []}))
+    states = tmp_path / "states.geojson"
+    states.write_text(json.dumps({"features": []}))
 
     run(f"setup-warehouse --warehouse {warehouse}")
     assert "rows_rejected" in run(f"load-warehouse --csv {raw} --warehouse {warehouse} --load-id 2018-10-31")
     run(f"ingest-csv category_translation --csv {raw}/category_translation.csv --data {warehouse}")
-    assert "growth_text" in run(f"dashboard --data {warehouse} --states {tmp_path}/states.geojson --output {tmp_path}/d")
+    assert "growth_text" in run(f"dashboard --data {warehouse} --states {states} --output {tmp_path}/d")
     assert "inserted" in run(f"merge-orders --csv {raw}/market_orders.csv --orders {tmp_path}/orders")
 
     with embedded_database(spark) as database:

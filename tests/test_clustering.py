@@ -64,6 +64,7 @@ def test_products_lie_nearest_to_their_own_centre_which_is_their_mean(spark, odd
     assert assigned == sorted(queries.kmeans_assign(spark, odd).collect())
 
     centres = np.array(sorted({row[1:] for row in assigned}))[:, 1:]
-    points, clusters = np.array([sizes[row.product_id] for row in assigned]), np.array([row.cluster for row in assigned])
+    points = np.array([sizes[row.product_id] for row in assigned])
+    clusters = np.array([row.cluster for row in assigned])
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == clusters).all()
     assert np.allclose([points[clusters == cluster].mean(axis=0) for cluster in range(3)], centres)

@@ -12,7 +12,7 @@ import pytest
 
 from marketlens.harvest import queries, sql
 from marketlens.harvest.markup import NEXT_BUTTON_CLASS, read_first_paragraph, read_listing
-from marketlens.harvest.reviews import read_payload_arrays
+from marketlens.harvest.reviews import as_external_reviews, read_harvest, read_payload_arrays
 from marketlens.harvest.urls import REVIEW_URL
 from marketlens.runtime import in_parallel
 from tests.support import ODD_TEXTS, assert_same_rows, sql_rows, write_tables
@@ -98,12 +98,13 @@ def test_first_paragraph(markup, text):
 
 
 def test_bodies_are_decoded_by_their_json_types(spark, tmp_path):
+    not_scores = ["-2", " 4", "4\n", "٣", 4.0, True, [4], 2**31, "9" * 30]
     cases = [
         (review(), "review", 5, "bom"),
         (f"<html><body><p>{html.escape(review(text='a <b> & c'))}</p></body></html>", "review", 5, "a <b> & c"),
         (review("007", ""), "review", 7, ""),
         (review(-2, 12), "review", -2, None),
-        *[(review(rating), "review", None, "bom") for rating in ("-2", " 4", "4\n", "٣", 4.0, True, [4], 2**31, "9" * 30)],
+        *[(review(rating), "review", None, "bom") for rating in not_scores],
         (payload({}, {"rating": 1, "comment": "x"}), "review", None, None),
         (payload({"rating": 1, "comment": "x"}), "review", 1, None),
         (payload({"rating": None, "comment": None}), "review", None, None),
@@ -151,7 +152,8 @@ class PlainPage(HTMLParser):
 
 def crawl(folder: str) -> dict[str, list[tuple]]:
     """What the harvest's steps should return, by query name, and the pool that links are drawn from."""
-    fetches = sql_rows(folder, "SELECT url, status, body, start_category FROM fetched_pages ORDER BY fetched_at, fetch_id")
+    oldest_first = "SELECT url, status, body, start_category FROM fetched_pages ORDER BY fetched_at, fetch_id"
+    fetches = sql_rows(folder, oldest_first)
     current = {url: (status, body) for url, status, body, _ in fetches if "/reviews/MLB" not in url}
     pages = {url: PlainPage(body or "") for url, (status, body) in current.items() if status == 200}
     responses = {row[:2]: row[3:] for row in sql_rows(folder, sql.DECODE_REVIEW_RESPONSES)}
@@ -211,7 +213,7 @@ def tangled(tmp_path) -> str:
             response(1003, 0, "gone", status=404, hour=1),
             response(1003, 0, review(text="fallback"), primary="false", status=500),
             response(1003, 2, review(text="after a gap")),
-            *[response(1004, offset, body) for offset, body in enumerate([review(None), "{", review()])],
+            *[response(1004, offset, body) for offset, body in enumerate([review(4.0), "{", review()])],
             response(1005, 999_999_999, review()),
             response(1007, 0, review()),
         ],
@@ -243,3 +245,4 @@ def test_a_second_harvest_replaces_the_files_of_the_first(spark, tangled, tmp_pa
     assert len(list(output.glob("payloads/name=*"))) == len(list(output.glob("reviews/name=*"))) == 3
     later = stored(tmp_path / "later", [fetch("/x", listing(cards(1234)), category="x"), response(1234, 0, review())])
     assert_same_rows(queries.review_harvest(spark, later, str(output)), [("x", "1234", 0, 5, "bom")])
+    assert_same_rows(as_external_reviews(read_harvest(spark, str(output))), [("x", 0, 5, "bom")])

@@ -121,7 +121,7 @@ def test_a_reloaded_model_scores_like_the_original(spark, trainer, tmp_path, lea
 
 
 @pytest.mark.filterwarnings("ignore:there are no examples")
-@pytest.mark.parametrize("learner", [Logistic(balanced=True), GaussianBayes(), Forest()], ids=lambda learner: learner.name)
+@pytest.mark.parametrize("learner", [Logistic(balanced=True), GaussianBayes(), Forest()], ids=str)
 def test_models_fall_back_on_the_class_share_when_there_is_nothing_to_learn(spark, learner):
     def probability(targets: list[int]) -> float:
         examples = small_table(spark, [(f"word{'x' * no}", target, 1) for no, target in enumerate(targets)], EXAMPLES)
@@ -187,13 +187,15 @@ class TestEvaluation:
             totals = Counter(target for target, _ in own)
             for number, threshold in enumerate(sorted({p for _, p in own}, reverse=True), start=1):
                 above = Counter(target for target, p in own if p >= threshold)
-                expected.append((split, number, threshold, above[1], above[0], above[1] / totals[1], above[0] / totals[0]))
+                rates = above[1] / totals[1], above[0] / totals[0]
+                expected.append((split, number, threshold, above[1], above[0], *rates))
         assert_same_rows(evaluation.roc_curve(scores), expected)
 
     def test_score_densities_lean_towards_their_class(self, scores):
         centre = F.sum(F.col("score") * F.col("density")) / F.sum("density")
         curves = evaluation.score_distribution(scores).groupBy("split", "target").agg(F.count("*"), centre > 0.5)
-        assert_same_rows(curves, [(split, target, 101, target == 1) for split in ("train", "test") for target in (0, 1)])
+        expected = [(split, target, 101, target == 1) for split in ("train", "test") for target in (0, 1)]
+        assert_same_rows(curves, expected)
 
     def test_the_log_is_appended_to_or_replaced(self, spark, scores, tmp_path):
         metrics = evaluation.metrics_table(spark, [evaluation.measure(scores, "m", "a")])
@@ -220,7 +222,8 @@ def test_vocabulary_search_prefers_a_useful_vocabulary(spark, trainer):
 def test_more_examples_help(spark, sample, trainer):
     curve = sorted(queries.learning_curve(spark, sample).collect())
     n = 0.8 * trainer.examples.where("split = 'train'").count()
-    assert [row.train_size for row in curve] == pytest.approx([n * tenth / 10 for tenth in range(1, 11)], abs=2 * n**0.5)
+    assert [row.size_pct for row in curve] == list(range(10, 101, 10))
+    assert all(abs(row.train_size - n * row.size_pct / 100) <= 2 * n**0.5 for row in curve)
     assert curve[-1].train_size == pytest.approx(n)
     assert curve[-1].train_mean > curve[-1].validation_mean > max(0.75, curve[0].validation_mean)
 
@@ -242,7 +245,8 @@ def test_the_most_important_terms_carry_the_signal(spark, sample, matrix, tmp_pa
 def test_training_goes_from_raw_reviews_to_a_saved_model_and_metrics(spark, sample, matrix, tmp_path):
     metrics = {row.approach: row for row in queries.sentiment_training(spark, sample, str(tmp_path)).collect()}
     _, y = matrix
-    assert metrics["Treino 5 K-folds"].n_examples + metrics["Teste"].n_examples == metrics["Final Model"].n_examples == len(y)
+    assert metrics["Treino 5 K-folds"].n_examples + metrics["Teste"].n_examples == len(y)
+    assert metrics["Final Model"].n_examples == len(y)
     assert all(row.acc > max(y.mean(), 1 - y.mean()) and row.auc > 0.8 for row in metrics.values())
     assert {row["approach"] for row in read_log(tmp_path / "metrics.csv")} == metrics.keys()
 
@@ -254,7 +258,8 @@ def test_training_goes_from_raw_reviews_to_a_saved_model_and_metrics(spark, samp
 
 def test_both_compared_models_are_measured_on_every_review(spark, sample, tmp_path):
     metrics = queries.compare_models(spark, sample, str(tmp_path)).collect()
-    [(n,)] = sql_rows(sample, "SELECT count(review_comment_message) FROM order_reviews WHERE review_score BETWEEN 1 AND 5")
+    labelled = "SELECT count(review_comment_message) FROM order_reviews WHERE review_score BETWEEN 1 AND 5"
+    [(n,)] = sql_rows(sample, labelled)
     for model, least_auc in [("LogisticRegression", 0.8), ("Naive Bayes", 0.7)]:
         rows = [row for row in metrics if row.model == model]
         assert len(rows) == 2 and sum(row.n_examples for row in rows) == n
@@ -281,7 +286,8 @@ def test_the_benchmark_stores_both_sides_scored_by_one_model(spark, sample, tmp_
 
     assert sum(row.external_rows for row in benchmark) == len(commented)
     for row in benchmark:
-        assert row.own_sentiment == pytest.approx(np.mean([mine.sentiment for mine in own if mine.category == row.category]))
+        sentiments = [review.sentiment for review in own if review.category == row.category]
+        assert row.own_sentiment == pytest.approx(np.mean(sentiments))
 
 
 def test_external_shares_count_distinct_reviews_in_each_scope(spark, odd):

@@ -8,8 +8,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import columns, correlation, distributions, duplicates, encoding, frequencies, overview
-from marketlens.operators import quantiles, ranking, sampling
+from marketlens.operators import (
+    columns,
+    correlation,
+    distributions,
+    duplicates,
+    encoding,
+    frequencies,
+    overview,
+    quantiles,
+    ranking,
+    sampling,
+)
 from marketlens.operators.chains import follow_chains
 from marketlens.operators.joins import union_all
 from marketlens.runtime import in_parallel, small_table
@@ -130,14 +140,16 @@ def test_a_sample_is_exact_repeatable_and_part_of_the_input(spark):
 
 def test_copies_of_a_row_are_each_as_likely_as_any_other_row(spark):
     frame = spark.range(9000).select(F.greatest("id", F.lit(2999)).alias("v"))
-    copies = in_parallel(spark, lambda seed: sampling.sample_rows(frame, 600, seed=seed).where("v = 2999").count(), range(6))
+    samples = in_parallel(spark, lambda seed: sampling.sample_rows(frame, 600, seed=seed).collect(), range(6))
+    copies = [sample.count((2999,)) for sample in samples]
     assert len(set(copies)) > 1
     assert np.mean(copies) == pytest.approx(200, abs=18)
 
 
 def test_draws_with_replacement_are_uniform(spark, many_slices):
     rows = [("big", number) for number in range(10)] + [("tiny", 5)]
-    draws = sampling.draw_with_replacement(small_table(spark, rows, "key string, v int"), ["key"], ["v"], 2000).collect()
+    frame = small_table(spark, rows, "key string, v int")
+    draws = sampling.draw_with_replacement(frame, ["key"], ["v"], 2000).collect()
     counts = Counter((row.key, row.v, row.n_rows) for row in draws)
     assert counts.pop(("tiny", 5, 1)) == 2000
     assert counts.keys() == {("big", number, 10) for number in range(10)}
@@ -197,10 +209,9 @@ def test_one_hot_levels_are_reused_on_later_rows(spark):
     wide = encoding.with_indicators(later, levels)
     assert wide.columns == ["id", "size", "colour_Blue", "colour_red", "colour_nan"]
     assert_same_rows(wide, [(1, 2.5, 0, 1, 0), (2, 0.0, 0, 0, 1), (3, 1.0, 0, 0, 0)])
-    assert_same_rows(
-        encoding.sparse_features(later, ["id"], ["size"], ["colour"], levels),
-        [(1, 0, "size", 2.5), (2, 0, "size", 0.0), (3, 0, "size", 1.0), (1, 2, "colour_red", 1.0), (2, 3, "colour_nan", 1.0)],
-    )
+    cells = encoding.sparse_features(later, ["id"], ["size"], ["colour"], levels)
+    sizes = [(1, 0, "size", 2.5), (2, 0, "size", 0.0), (3, 0, "size", 1.0)]
+    assert_same_rows(cells, [*sizes, (1, 2, "colour_red", 1.0), (2, 3, "colour_nan", 1.0)])
 
 
 def test_fill_missing_reaches_every_type(spark):
@@ -210,14 +221,15 @@ def test_fill_missing_reaches_every_type(spark):
 
 
 def test_union_matches_columns_by_name(spark):
-    stacked = union_all([small_table(spark, [(1, "a")], "n int, text string"), small_table(spark, [("b",)], "text string")])
-    assert_same_rows(stacked, [(1, "a"), (None, "b")])
+    wide, narrow = small_table(spark, [(1, "a")], "n int, text string"), small_table(spark, [("b",)], "text string")
+    assert_same_rows(union_all([wide, narrow]), [(1, "a"), (None, "b")])
 
 
 def test_overview_thresholds(spark):
     rows = [(1, 2.0, 9, "a"), (2, 4.0, 5, None), (3, NAN, 1, "")]
     frame = small_table(spark, rows, "label int, up double, down int, text string")
-    assert {row.column_name for row in overview.describe_columns(frame, min_null_fraction=0).collect()} == {"up", "text"}
+    with_gaps = overview.describe_columns(frame, min_null_fraction=0)
+    assert {row.column_name for row in with_gaps.collect()} == {"up", "text"}
     correlated = overview.describe_columns(frame, "label", min_correlation=0).select("column_name", "correlation")
     assert_same_rows(correlated, [("label", 1.0), ("up", 1.0)])
 

@@ -158,7 +158,8 @@ def test_estimated_reach_is_close_to_the_exact_one(spark, sample, odd):
 def scored_reviews(spark) -> sentiment.ScoredReviews:
     own = [(name, value) for name in ("a", "b", "c", "fallback") for value in (0, 1)] + [("few", 1), ("own only", 1)]
     external = [("a1", 0), ("a2", 0), ("a2", 1), ("b", 1), ("b", None), ("c", 1), ("few", 0), ("unknown", 0)]
-    return sentiment.ScoredReviews(*[small_table(spark, rows, "category string, sentiment int") for rows in (own, external)])
+    schema = "category string, sentiment int"
+    return sentiment.ScoredReviews(small_table(spark, own, schema), small_table(spark, external, schema))
 
 
 def test_the_sentiment_benchmark_names_best_and_worst_among_eligible_categories(spark, facts_of):
@@ -168,7 +169,8 @@ def test_the_sentiment_benchmark_names_best_and_worst_among_eligible_categories(
             {"product_category_name": name, "product_category_name_english": english} for name, english in names.items()
         ]
     )
-    benchmark = sentiment.sentiment_benchmark(facts, scored_reviews(spark), min_own_rows=2, n=1, untranslated="fallback")
+    scored = scored_reviews(spark)
+    benchmark = sentiment.sentiment_benchmark(facts, scored, min_own_rows=2, n=1, untranslated="fallback")
     assert_same_rows(
         benchmark.select("category", "external_rows", "eligible", "gap", "side"),
         [

@@ -64,7 +64,8 @@ def test_plans_have_no_cross_join_and_stay_in_the_jvm(spark, name):
 
 def test_filters_and_column_lists_reach_the_scans(spark, sample):
     with settings(spark, LIKE_A_LARGE_CLUSTER):
-        plan = plan_of(queries.daily_revenue_in_month(spark, sample)) + plan_of(queries.city_revenue_by_year(spark, sample))
+        plan = plan_of(queries.daily_revenue_in_month(spark, sample))
+        plan += plan_of(queries.city_revenue_by_year(spark, sample))
     assert "ReadSchema: struct<order_id:string,price:decimal(12,2)>" in plan
     for pushed in ("EqualTo(order_status,delivered)", "LessThan(order_purchase_timestamp,2017-12", "In(customer_city"):
         assert pushed in plan

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from marketlens.runtime import small_table
 from marketlens.sources.compact_csv import read_compact_csv
 from marketlens.sources.csv_files import CsvFormat, ingest_csv, read_csv, store_csv
-from marketlens.sources.database import embedded_database
+from marketlens.sources.database import Database, embedded_database
 from marketlens.sources.json_files import read_state_features
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.review_files import combine_review_files, read_listed_reviews, read_review_files
@@ -22,7 +22,7 @@ TEXT_ROWS = StructType().add("first", "string").add("number", "integer").add("la
 @pytest.fixture(scope="module")
 def awkward_rows() -> list[tuple]:
     dice = random.Random(1)
-    pieces = [*'a "\\\r\n,\t#\'\0﻿\x85 é', "\r\n", '""', "null"]
+    pieces = [*'a "\\\r\n,\t#\'\0\N{BYTE ORDER MARK}\x85\N{LINE SEPARATOR}é', "\r\n", '""', "null"]
     texts = [None] * 300 + ODD_TEXTS + ["".join(dice.choices(pieces, k=dice.randint(0, 5))) for _ in range(3000)]
     return [(text, number, dice.choice(texts)) for number, text in enumerate(texts)] + [(None, None, None)]
 
@@ -131,6 +131,19 @@ def test_database_tables_are_appended_recreated_and_read_in_parallel(spark, odd)
         assert database.read(spark, "order_reviews", reviews.schema).isEmpty()
 
 
+def test_a_database_copy_starts_over_if_a_retried_task_doubled_rows(spark, monkeypatch):
+    rows, append, copies = spark.range(10), Database.append, iter([2, 1])
+
+    def unreliable_append(database, table, frame):
+        for _ in range(next(copies)):
+            append(database, table, frame)
+
+    monkeypatch.setattr(Database, "append", unreliable_append)
+    with embedded_database(spark) as database:
+        database.replace("numbers", rows)
+        assert_same_rows(database.read(spark, "numbers", rows.schema), rows)
+
+
 def test_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, v string"), ["key"], compact_every=3)
     dice, expected = random.Random(2), {}

@@ -2,29 +2,94 @@
 
 import pytest
 
-from marketlens.cli import named_queries
+from marketlens.harvest import queries as harvest
 from marketlens.harvest import sql as harvest_sql
+from marketlens.models import queries as models
 from marketlens.models import sql as models_sql
+from marketlens.plans import queries as plans
 from marketlens.plans import sql as plans_sql
+from marketlens.profiling import queries as profiling
 from marketlens.profiling import sql as profiling_sql
 from marketlens.runtime import in_parallel
+from marketlens.text import queries as text
 from marketlens.text import sql as text_sql
+from marketlens.warehouse import queries as warehouse
 from marketlens.warehouse import sql as warehouse_sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (warehouse_sql, plans_sql, profiling_sql, text_sql, models_sql, harvest_sql)
-    for name in named_queries()
-    if hasattr(module, name.upper())
+    warehouse.check_constraints: warehouse_sql.CHECK_CONSTRAINTS,
+    warehouse.enrich_orders: warehouse_sql.ENRICH_ORDERS,
+    warehouse.database_round_trip: warehouse_sql.DATABASE_ROUND_TRIP,
+    warehouse.collapse_item_quantity: warehouse_sql.COLLAPSE_ITEM_QUANTITY,
+    warehouse.order_totals: warehouse_sql.ORDER_TOTALS,
+    plans.sales_lines: plans_sql.SALES_LINES,
+    plans.status_share_by_year: plans_sql.STATUS_SHARE_BY_YEAR,
+    plans.monthly_revenue: plans_sql.MONTHLY_REVENUE,
+    plans.revenue_growth: plans_sql.REVENUE_GROWTH,
+    plans.daily_revenue_in_month: plans_sql.DAILY_REVENUE_IN_MONTH,
+    plans.record_day: plans_sql.RECORD_DAY,
+    plans.daily_order_size: plans_sql.DAILY_ORDER_SIZE,
+    plans.daily_order_histograms: plans_sql.DAILY_ORDER_HISTOGRAMS,
+    plans.traffic_heatmap: plans_sql.TRAFFIC_HEATMAP,
+    plans.workday_vs_weekend: plans_sql.WORKDAY_VS_WEEKEND,
+    plans.period_order_spread: plans_sql.PERIOD_ORDER_SPREAD,
+    plans.top_categories: plans_sql.TOP_CATEGORIES,
+    plans.top_categories_by_year: plans_sql.TOP_CATEGORIES_BY_YEAR,
+    plans.top_states_categories: plans_sql.TOP_STATES_CATEGORIES,
+    plans.category_worst_score: plans_sql.CATEGORY_WORST_SCORE,
+    plans.category_review_coverage: plans_sql.CATEGORY_REVIEW_COVERAGE,
+    plans.city_revenue_by_year: plans_sql.CITY_REVENUE_BY_YEAR,
+    plans.purchase_sequence: plans_sql.PURCHASE_SEQUENCE,
+    plans.churn_distribution: plans_sql.CHURN_DISTRIBUTION,
+    plans.delivery_lines: plans_sql.DELIVERY_LINES,
+    plans.delivery_clean: plans_sql.DELIVERY_CLEAN,
+    plans.delivery_working_days: plans_sql.DELIVERY_WORKING_DAYS,
+    plans.delivery_days_histogram: plans_sql.DELIVERY_DAYS_HISTOGRAM,
+    plans.delivery_days_by_category: plans_sql.DELIVERY_DAYS_BY_CATEGORY,
+    plans.on_time_share: plans_sql.ON_TIME_SHARE,
+    plans.late_band_share: plans_sql.LATE_BAND_SHARE,
+    plans.late_handover_split: plans_sql.LATE_HANDOVER_SPLIT,
+    plans.score_by_punctuality: plans_sql.SCORE_BY_PUNCTUALITY,
+    plans.seller_late_rate: plans_sql.SELLER_LATE_RATE,
+    plans.worst_sellers: plans_sql.WORST_SELLERS,
+    plans.payment_type_share: plans_sql.PAYMENT_TYPE_SHARE,
+    plans.payments_analysis: plans_sql.PAYMENTS_ANALYSIS,
+    plans.split_payment_detail: plans_sql.SPLIT_PAYMENT_DETAIL,
+    plans.review_density_grid: plans_sql.REVIEW_DENSITY_GRID,
+    plans.order_payment_matrix: plans_sql.ORDER_PAYMENT_MATRIX,
+    plans.located_reviews: plans_sql.LOCATED_REVIEWS,
+    text.clean_text: text_sql.CLEAN_TEXT,
+    text.cleaning_stages: text_sql.CLEANING_STAGES,
+    text.remove_stopwords: text_sql.REMOVE_STOPWORDS,
+    text.stem_corpus: text_sql.STEM_CORPUS,
+    text.prepare_training_set: text_sql.PREPARE_TRAINING_SET,
+    text.build_vocabulary: text_sql.BUILD_VOCABULARY,
+    text.tfidf: text_sql.TFIDF,
+    text.external_term_matrix: text_sql.EXTERNAL_TERM_MATRIX,
+    text.ngram_counts: text_sql.NGRAM_COUNTS,
+    text.top_ngrams_by_label: text_sql.TOP_NGRAMS_BY_LABEL,
+    text.review_search: text_sql.REVIEW_SEARCH,
+    models.fit_gaussian_nb: models_sql.FIT_GAUSSIAN_NB,
+    profiling.data_overview: profiling_sql.DATA_OVERVIEW,
+    profiling.line_feature_overview: profiling_sql.LINE_FEATURE_OVERVIEW,
+    profiling.category_frequencies: profiling_sql.CATEGORY_FREQUENCIES,
+    profiling.crosstab_share: profiling_sql.CROSSTAB_SHARE,
+    profiling.density_by_class: profiling_sql.DENSITY_BY_CLASS,
+    profiling.letter_values: profiling_sql.LETTER_VALUES,
+    profiling.target_correlation: profiling_sql.TARGET_CORRELATION,
+    profiling.group_mean_sum: profiling_sql.GROUP_MEAN_SUM,
+    profiling.metric_leaders: profiling_sql.METRIC_LEADERS,
+    profiling.encode_features: profiling_sql.ENCODE_FEATURES,
+    harvest.decode_review_responses: harvest_sql.DECODE_REVIEW_RESPONSES,
 }
 
 
 @pytest.mark.filterwarnings("ignore:there are no examples")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement_on_sample_odd_and_empty_tables(spark, sample, odd, empty, name):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(spark, sample, odd, empty, query):
     def check(folder: str) -> None:
-        assert_matches_sql(named_queries()[name](spark, folder), folder, STATEMENTS[name])
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
     in_parallel(spark, check, [sample, odd, empty])
 
@@ -32,4 +97,4 @@ def test_query_matches_its_statement_on_sample_odd_and_empty_tables(spark, sampl
 def test_the_comparison_notices_a_difference(spark, sample):
     off_by_a_cent = plans_sql.MONTHLY_REVENUE.replace("sum(price)", "(sum(price) + 0.01)")
     with pytest.raises(AssertionError):
-        assert_matches_sql(named_queries()["monthly_revenue"](spark, sample), sample, off_by_a_cent)
+        assert_matches_sql(plans.monthly_revenue(spark, sample), sample, off_by_a_cent)

@@ -1,7 +1,6 @@
 import json
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from marketlens.runtime import small_table
