@@ -71,11 +71,23 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return Tables.from_parquet(spark, args.data)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """Read NAME=VALUE, where the value is JSON if it can be and otherwise plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    query = named_queries()[args.name]
-    if "output" in inspect.signature(query).parameters:
-        return query(spark, args.data, output=args.output)
-    result = query(spark, args.data)
+    query, parameters = named_queries()[args.name], dict(args.set)
+    known = inspect.signature(query).parameters
+    if unknown := parameters.keys() - known.keys():
+        raise SystemExit(f"{args.name} has no parameter {min(unknown)}")
+    if "output" in known:
+        return query(spark, args.data, output=args.output, **parameters)
+    result = query(spark, args.data, **parameters)
     return store_table(result, args.output) if args.output else result
 
 
@@ -175,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one query", data=data)
     run.add_argument("name", choices=named_queries(), metavar="QUERY")
     run.add_argument("--output", help=output)
+    run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter")
 
     command("setup-warehouse", _setup_warehouse, "drop and recreate the warehouse tables", warehouse=warehouse)
     load = command("load-warehouse", _load_warehouse, "check and append raw CSV files", csv=raw, warehouse=warehouse)
@@ -216,7 +229,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            _, _, *parameters = inspect.signature(query).parameters
+            print(f"{name}({', '.join(parameters)}): {inspect.getdoc(query)}")
         return
     if spark is None:
         spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))

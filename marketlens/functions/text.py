@@ -18,6 +18,9 @@ class CleaningRule(NamedTuple):
         return F.regexp_replace(text, self.pattern, self.replacement)
 
 
+# Drops every space that another space, or the end of the text, follows.
+SINGLE_SPACES = CleaningRule("spaces", r" (?![^ ])", "")
+
 # Patterns and the Portuguese words that stand in for their matches. Order matters: links, dates and prices go before
 # bare numbers, and negation is marked here because "não" is a stop word that would otherwise be dropped.
 CLEANING_RULES = (
@@ -28,7 +31,7 @@ CLEANING_RULES = (
     CleaningRule("numbers", r"[0-9]+", " numero "),
     CleaningRule("negation", r"[nN][ãÃaA][oO]|[ñÑ]| [nN] ", " negação "),
     CleaningRule("symbols", r"[^\p{L}\p{N}_ ]", " "),
-    CleaningRule("spaces", r" (?![^ ])", ""),
+    SINGLE_SPACES,
 )
 
 

@@ -11,7 +11,7 @@ from marketlens.operators.joins import lookup_join, union_all
 from marketlens.operators.ranking import number_rows
 from marketlens.runtime import materialize, side_by_side
 from marketlens.sources.csv_files import read_csv, write_csv
-from marketlens.sources.files import FileSystem, decode_uri_part, escape_glob
+from marketlens.sources.files import FileSystem, decode_uri_part, escape_glob, replacing_writer
 
 MISSING = "missing"
 
@@ -95,11 +95,11 @@ def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
     products, responses = side_by_side(spark, listed_products, lambda: materialize(decoded))
 
     payloads = kept_payloads(products, responses).withColumn("name", F.col("category")).hint("rebalance", "name")
-    writer = payloads.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-    writer.partitionBy("name").json(f"{output}/payloads")
+    payload_folder = f"{output}/payloads"
+    replacing_writer(payloads, payload_folder, ["name"]).json(payload_folder)
 
     reader = spark.read.schema(PAYLOAD_FILES).options(recursiveFileLookup=True, mode="FAILFAST")
-    reviews = interpret(reader.json(escape_glob(f"{output}/payloads"))).drop("payload", "outcome")
+    reviews = interpret(reader.json(escape_glob(payload_folder))).drop("payload", "outcome")
     write_csv(reviews.withColumn("name", F.col("category")), f"{output}/reviews", partition_by=["name"])
     return read_harvest(spark, output)
 

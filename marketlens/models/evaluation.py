@@ -82,7 +82,7 @@ def log_metrics(metrics: DataFrame, path: str, overwrite: bool = False, run_at:
     """Stamp metrics with the date and time of the run, and append them to a CSV log or replace the log by them."""
     moment = F.lit((run_at or datetime.now()).isoformat()).cast("timestamp_ntz")
     stamped = metrics.select(F.to_date(moment).alias("run_date"), moment.alias("run_at"), "*")
-    write_csv(stamped.coalesce(1), path, "overwrite" if overwrite else "append")
+    write_csv(stamped.coalesce(1), path, append=not overwrite)
 
 
 def _counts_on_grid(scores: DataFrame, axes: dict[str, Sequence[int]]) -> DataFrame:

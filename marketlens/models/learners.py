@@ -31,8 +31,8 @@ class TrainingRows(NamedTuple):
 
     @property
     def n_tasks(self) -> int:
-        """How many tasks the rows are worth, which is more than one per core only where tasks would get too large."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        """How many tasks the rows are worth, sharing the cores with other fits unless tasks would get too large."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism // 2
         return max(1, min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
 
 

@@ -89,9 +89,9 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_distribution(_held_out_scores(spark, data_dir))
 
 
-def score_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class mix in each tenth of the held-out probabilities."""
-    return evaluation.score_bins(_held_out_scores(spark, data_dir))
+def score_bins(spark: SparkSession, data_dir: str, width: float = 0.1) -> DataFrame:
+    """The class mix in each band of the held-out probabilities."""
+    return evaluation.score_bins(_held_out_scores(spark, data_dir), width)
 
 
 def sentiment_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,9 +100,10 @@ def sentiment_training(spark: SparkSession, data_dir: str, output: str | None =
     return training.train_sentiment_model(tables, output or scratch_folder(spark, "sentiment-training"))
 
 
-def compare_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compare logistic regression with naive Bayes, and append the metrics to the log at `output`."""
-    return training.compare_models(Tables.from_parquet(spark, data_dir), output or scratch_folder(spark, "metrics-log"))
+def compare_models(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Compare logistic regression with naive Bayes. The metrics are added to the log at `output`, or `overwrite` it."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return training.compare_models(tables, output or scratch_folder(spark, "metrics-log"), overwrite)
 
 
 def score_own_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,32 +6,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import lookup_join
+from marketlens.operators.joins import lookup_join, union_all
 from marketlens.runtime import scratch_folder, side_by_side
 from marketlens.sources.parquet_files import store_table
 
+JUMP_GROWTH = 4
+
 
 def follow_chains(starts: DataFrame, successors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every `node` that each key reaches from its start nodes, with its least number of `steps` from one of them.
 
     `starts` has the keys and `node`; `successors` has `node` and `next_node`. Chains may merge and loop, and there
-    is no depth limit. The length of a jump doubles in every pass, so a chain of n nodes takes about log2(n) passes.
+    is no depth limit. Jumps get four times as long in every pass, so a chain of a million nodes takes ten passes.
     """
     spark = starts.sparkSession
     folder = scratch_folder(spark, "chains")
     reached = starts.select(*keys, "node").distinct().withColumn("steps", F.lit(0).cast("bigint"))
     jumps, jump_length = successors.select("node", "next_node"), 1
     while True:
-        # `reached` holds all nodes fewer than `jump_length` steps away, and `jumps` leads exactly that far.
-        further = lookup_join(reached, jumps, "node", "inner").select(*keys, "next_node", F.col("steps") + jump_length)
-        reached = reached.union(further).groupBy(*keys, "node").agg(F.min("steps").alias("steps"))
-        doubled = lookup_join(jumps.toDF("node", "via"), jumps.toDF("via", "next_node"), "via", "inner").drop("via")
-        # Tables and not checkpoints: a checkpoint keeps the plan's size estimate, which every self-join squares.
+        # Tables and not checkpoints: a checkpoint keeps the plan's size estimate, which every self-join multiplies.
         reached, jumps = side_by_side(
             spark,
             partial(store_table, reached, f"{folder}/reached-{jump_length}"),
-            partial(store_table, doubled, f"{folder}/jumps-{jump_length}"),
+            partial(store_table, jumps, f"{folder}/jumps-{jump_length}"),
         )
-        jump_length *= 2
+        # `reached` holds all nodes fewer than `jump_length` steps away, and `jumps` leads exactly that far.
         if reached.where(F.col("steps") == jump_length - 1).isEmpty():
             return reached
+
+        layers, longer = [reached], jumps.toDF("origin", "node")
+        for _ in range(JUMP_GROWTH - 1):
+            layers.append(_jump(layers[-1], jumps).withColumn("steps", F.col("steps") + jump_length))
+            longer = _jump(longer, jumps)
+        reached = union_all(layers).groupBy(*keys, "node").agg(F.min("steps").alias("steps"))
+        jumps, jump_length = longer.toDF("node", "next_node"), jump_length * JUMP_GROWTH
+
+
+def _jump(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Move every row's `node` on by one jump. Rows whose chain ends before that are left out."""
+    return lookup_join(rows, jumps, "node", "inner").drop("node").withColumnRenamed("next_node", "node")

@@ -61,8 +61,9 @@ def frequent_values(frame: DataFrame, value: str, min_share: float) -> DataFrame
         .where(F.isnotnull("item"))
         .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
         .agg(F.expr(f"approx_top_k_accumulate(item, {size}) AS sketch"), F.count("*").alias("n"))
+        # Without a key, an empty task would send a sketch that has no item type yet, which Spark cannot serialise.
+        .groupBy(F.lit("everything"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("n").alias("n_total"))
-        .where(F.col("n_total") > 0)
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed}))", "n_total")
         .toDF(value, "approx_count", "n_total")
         .where(F.col("approx_count") >= cut_off * F.col("n_total"))

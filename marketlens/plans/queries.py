@@ -1,9 +1,11 @@
 """The commerce reports over a folder of Parquet tables, with their usual settings.
 
-For other years, cities or limits, call the report of the same name with a `Facts`. Jobs that write take an
+For all the settings of a report, call the function of the same name with a `Facts`. Jobs that write take an
 `output`, or else use scratch space.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import analysis, categories, customers, delivery, maps, payments, revenue, traffic
@@ -38,14 +40,14 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_growth(_facts(spark, data_dir))
 
 
-def daily_revenue_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and revenue per day of the peak month."""
-    return revenue.daily_revenue_in_month(_facts(spark, data_dir))
+def daily_revenue_in_month(spark: SparkSession, data_dir: str, month: str = revenue.PEAK_MONTH) -> DataFrame:
+    """Orders and revenue per day of one month."""
+    return revenue.daily_revenue_in_month(_facts(spark, data_dir), month)
 
 
-def record_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day of the peak month with most revenue."""
-    return revenue.record_day(_facts(spark, data_dir))
+def record_day(spark: SparkSession, data_dir: str, month: str = revenue.PEAK_MONTH) -> DataFrame:
+    """The day of one month with most revenue."""
+    return revenue.record_day(_facts(spark, data_dir), month)
 
 
 def daily_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +105,11 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.approx_category_reach(_facts(spark, data_dir))
 
 
-def city_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly orders and revenue of the three largest cities."""
-    return customers.city_revenue_by_year(_facts(spark, data_dir))
+def city_revenue_by_year(
+    spark: SparkSession, data_dir: str, cities: Sequence[str] = customers.LARGEST_CITIES, first_year: int = 2017
+) -> DataFrame:
+    """Yearly orders and revenue of chosen cities."""
+    return customers.city_revenue_by_year(_facts(spark, data_dir), cities, first_year)
 
 
 def purchase_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +177,9 @@ def worst_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.worst_sellers(_facts(spark, data_dir))
 
 
-def payment_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments per payment method."""
-    return payments.payment_type_share(_facts(spark, data_dir))
+def payment_type_share(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Payments per payment method. If `strict`, a method without a label is an error."""
+    return payments.payment_type_share(_facts(spark, data_dir), strict)
 
 
 def payments_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """What was sold, and when."""
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from marketlens.operators.joins import lookup_join
 from marketlens.operators.ranking import group_total
 from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_date, revenue_k, sales_by
 
-PEAK_MONTH = datetime.date(2017, 11, 1)
+PEAK_MONTH = "2017-11"
 
 SALES_LINE_COLUMNS = (
     "order_id",
@@ -90,19 +88,19 @@ def revenue_growth(facts: Facts, base_year: int = 2017, year: int = 2018, last_m
     )
 
 
-def _days_of_month(facts: Facts, month: datetime.date) -> DataFrame:
-    first_day = F.lit(month.replace(day=1))
+def _days_of_month(facts: Facts, month: str) -> DataFrame:
+    first_day = F.to_date(F.lit(month), "yyyy-MM")
     start, end = first_day.cast("timestamp_ntz"), F.add_months(first_day, 1).cast("timestamp_ntz")
     in_month = (F.col(PURCHASED_AT) >= start) & (F.col(PURCHASED_AT) < end)
     return sales_by(facts.sold_orders.where(in_month), purchase_date())
 
 
-def daily_revenue_in_month(facts: Facts, month: datetime.date = PEAK_MONTH) -> DataFrame:
-    """Orders and revenue in thousands for each day with sales in the month that `month` lies in."""
+def daily_revenue_in_month(facts: Facts, month: str = PEAK_MONTH) -> DataFrame:
+    """Orders and revenue in thousands for each day with sales in a month, given like '2017-11'."""
     return _days_of_month(facts, month).select("purchase_date", "n_orders", revenue_k())
 
 
-def record_day(facts: Facts, month: datetime.date = PEAK_MONTH) -> DataFrame:
+def record_day(facts: Facts, month: str = PEAK_MONTH) -> DataFrame:
     """One row: the month's day with most revenue, the earliest on ties, and that revenue."""
     return _days_of_month(facts, month).agg(
         F.min_by("purchase_date", F.struct(-F.col("revenue"), "purchase_date")).alias("record_date"),

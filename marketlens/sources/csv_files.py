@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators.joins import union_all
 from marketlens.runtime import small_table
-from marketlens.sources.files import FileSystem, escape_glob
+from marketlens.sources.files import FileSystem, escape_glob, replacing_writer
 from marketlens.sources.parquet_files import store_table
 
 MAX_HEADER_BYTES = 1 << 16
@@ -111,10 +111,10 @@ def _scan(
     return rows.select(*columns)
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of UTF-8 part files, each with a header."""
-    options = {**_QUOTING, "partitionOverwriteMode": "STATIC", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    frame.write.options(**options).partitionBy(*partition_by).csv(path, mode=mode, encoding="UTF-8", lineSep="\n")
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), append: bool = False) -> None:
+    """Write a folder of UTF-8 part files, each with a header. Unless appending, an earlier output is replaced."""
+    writer = replacing_writer(frame, path, partition_by).mode("append" if append else "overwrite")
+    writer.options(**_QUOTING, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, lineSep="\n")
 
 
 def store_csv(frame: DataFrame, path: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Looks at files on any file system that Spark can read. Only names and first bytes are ever fetched."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What a Spark write leaves in its folder: part files and their checksums, work folders and partitions.
+_OUTPUT_ENTRY = re.compile(r"\.?part-|\._SUCCESS|_temporary|\.spark-staging|\w+=")
+
 
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark's readers take it literally and not as a pattern."""
@@ -38,6 +42,15 @@ class FileSystem:
         """Whether a Spark job has finished writing `folder`."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def require_replaceable(self, path: str) -> None:
+        """Raise unless `path` is free or holds a whole or partial Spark output, so that a typo wipes nothing."""
+        system, location = self._locate(path)
+        if not system.exists(location) or self.is_complete(path):
+            return
+        for status in system.listStatus(location):
+            if not _OUTPUT_ENTRY.match(name := status.getPath().getName()):
+                raise FileExistsError(f"{path} is not an earlier output: replacing it would delete {name!r}")
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of `path`."""
         system, location = self._locate(path)
@@ -61,3 +74,13 @@ class FileSystem:
                 finally:
                     stream.close()
         return b""
+
+
+def replacing_writer(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces all of an earlier output at `path`, whatever the session's settings.
+
+    The success marker, written last, tells resumed jobs that the output is complete.
+    """
+    FileSystem(frame.sparkSession).require_replaceable(path)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "STATIC"}
+    return frame.write.mode("overwrite").options(**options).partitionBy(*partition_by)

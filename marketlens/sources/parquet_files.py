@@ -1,16 +1,13 @@
 """Parquet outputs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from marketlens.sources.files import escape_glob
+from marketlens.sources.files import escape_glob, replacing_writer
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at `path`. The success marker, written last, tells resumed jobs that it is complete."""
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "STATIC"}
-    frame.write.options(**options).partitionBy(*partition_by).parquet(path, mode="overwrite")
+def write_table(frame: DataFrame, path: str) -> None:
+    """Replace the table at `path`."""
+    replacing_writer(frame, path).parquet(path)
 
 
 def store_table(frame: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import CLEANING_RULES, CleaningRule, clean, lowercase
+from marketlens.functions.text import CLEANING_RULES, SINGLE_SPACES, CleaningRule, clean, lowercase
 
 MAX_RULES = 10_000
 MIN_TERM_LENGTH = 2
@@ -67,7 +67,9 @@ class TextRules:
 
     def words(self, text: Column) -> Column:
         """The lowercase words of the cleaned text, without stop words. Null text gives null."""
-        split = F.split(lowercase(clean(text, self.cleaning)), " ")
+        # Empty words are dropped below, so tidying the spaces at the end would be wasted work.
+        cleaning = self.cleaning[:-1] if self.cleaning[-1:] == (SINGLE_SPACES,) else self.cleaning
+        split = F.split(lowercase(clean(text, cleaning)), " ")
         return _for_each_word("filter", split, _is_none_of(["", *self.stop_words]))
 
     def stems(self, text: Column) -> Column:
@@ -86,20 +88,33 @@ class TextRules:
 
     def _changed_by(self, step: str) -> str:
         """SQL for what `step` makes of `word`, or null if it leaves the word as it is."""
-        branches = " ".join(_branch(rule) for rule in self.suffix_rules if rule.step == step)
-        if not branches:
-            return "NULL"
-        if step in REQUIRED_ENDING:
-            branches = f"WHEN NOT endswith(word, {_literal(REQUIRED_ENDING[step])}) THEN NULL {branches}"
-        return f"CASE {branches} END"
+        rules = [rule for rule in self.suffix_rules if rule.step == step]
+        # A word is tried only against the rules for its last letter. An empty suffix fits any, and so goes last.
+        last_letters = REQUIRED_ENDING.get(step) or sorted({rule.suffix[-1:] for rule in rules}, reverse=True)
+        return _case(
+            (_ends_with(letter), _case(_branch(rule) for rule in rules if rule.suffix[-1:] in (letter, "")))
+            for letter in last_letters
+        )
 
 
 # The rules are spelt as SQL because building hundreds of Column objects would take longer than most jobs run.
-def _branch(rule: SuffixRule) -> str:
-    fits = f"endswith(word, {_literal(rule.suffix)}) AND length(word) >= {rule.min_stem + len(rule.suffix)}"
-    changed = f"concat(left(word, length(word) - {len(rule.suffix)}), {_literal(rule.replacement)})"
-    result = "NULL" if rule.replacement == rule.suffix else changed
-    return f"WHEN {fits} AND {_is_none_of(rule.exceptions)} THEN {result}"
+def _branch(rule: SuffixRule) -> tuple[str, str]:
+    """When the rule fits `word`, and what it then gives."""
+    long_enough = f"length(word) >= {rule.min_stem + len(rule.suffix)}"
+    fits = f"{_ends_with(rule.suffix)} AND {long_enough} AND {_is_none_of(rule.exceptions)}"
+    if rule.replacement == rule.suffix:
+        return fits, "NULL"
+    stem = f"left(word, length(word) - {len(rule.suffix)})"
+    return fits, f"concat({stem}, {_literal(rule.replacement)})" if rule.replacement else stem
+
+
+def _case(branches: Iterable[tuple[str, str]]) -> str:
+    spelt = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {spelt} END" if spelt else "NULL"
+
+
+def _ends_with(suffix: str) -> str:
+    return f"endswith(word, {_literal(suffix)})"
 
 
 def _is_none_of(words: Iterable[str | None]) -> str:

@@ -30,9 +30,10 @@ def run(spark, capsys):
 
 
 def test_queries_are_listed_run_and_stored(spark, run, data, tmp_path):
-    assert "monthly_revenue: Delivered orders and revenue per month." in run("list")
+    assert "record_day(month): The day of one month with most revenue." in run("list")
     assert "Nov-17" in run(f"run monthly_revenue --data {data} --output {tmp_path}/months")
     assert not spark.read.parquet(f"{tmp_path}/months").isEmpty()
+    assert "2018-03-" in run(f"run record_day --data {data} --set month=2018-03")
     run(f"run order_payment_matrix --data {data} --output {tmp_path}/payments")
     assert list(tmp_path.glob("payments/*.csv"))
 

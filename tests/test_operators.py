@@ -121,6 +121,12 @@ def test_kernel_density(values, groups, span):
     assert_same_rows(distributions.kernel_density(values, ["key"], "v", 30, span), expected)
 
 
+def test_distributions_of_a_whole_table_need_no_key(values):
+    hot = values.where("key = 'hot'")
+    for summary in (distributions.kernel_density, quantiles.box_stats, quantiles.letter_values):
+        assert_same_rows(summary(hot, [], "v"), summary(hot, ["key"], "v").drop("key"))
+
+
 def test_duplicates(spark):
     frame = small_table(spark, [("a", None), ("a", None), ("b", 2), ("b", 1)], "key string, v int")
     assert_same_rows(duplicates.drop_all_copies(frame), [("b", 1), ("b", 2)])
@@ -187,7 +193,7 @@ def test_correlations_use_the_rows_that_both_columns_have(spark):
     assert_same_rows(correlation.correlation_matrix(frame, frame.columns), cells)
 
 
-def test_frequent_values_are_found_among_many_rare_ones(spark):
+def test_frequent_values_are_found_among_many_rare_ones(spark, many_slices):
     key = F.col("id")
     value = F.when(key % 3 == 0, -1).when(key % 999 == 1, -2).when(key % 2400 == 2, -3).otherwise(key).cast("string")
     found = frequencies.frequent_values(spark.range(0, 600_000, numPartitions=6).select(value.alias("v")), "v", 0.001)

@@ -61,7 +61,7 @@ def test_the_record_day_is_the_earliest_on_ties(facts_of):
         order_items=[item("a"), item("b"), item("december", 99)],
     )
     assert_same_rows(revenue.record_day(facts), [(day(1).date(), Decimal("10.00"))])
-    assert_same_rows(revenue.daily_revenue_in_month(facts, datetime.date(2017, 12, 31)), [(day(25).date(), 1, 0.099)])
+    assert_same_rows(revenue.daily_revenue_in_month(facts, "2017-12"), [(day(25).date(), 1, 0.099)])
 
 
 def test_the_heatmap_cuts_means_down_and_skips_days_without_orders(facts_of):

@@ -33,6 +33,14 @@ def test_written_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp
     assert_same_rows(store_csv(small_table(spark, awkward_rows, TEXT_ROWS), path), awkward_rows)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            store_csv(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_foreign_csv_with_a_byte_order_mark_is_ingested_unchanged(spark, tmp_path, awkward_rows, line_end):
     def field(value) -> str:

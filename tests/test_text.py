@@ -50,6 +50,12 @@ def test_stemming_steps_and_their_conditions(spark):
     assert applied(spark, RULES.stems, list(stems)) == list(stems.values())
 
 
+def test_a_rule_with_an_empty_suffix_fits_any_word_in_its_turn(spark):
+    rules = [SuffixRule("noun", "a", 4, "1"), SuffixRule("noun", "", 3, "2"), SuffixRule("noun", "o", 0, "3")]
+    stems = applied(spark, TextRules(suffix_rules=tuple(rules)).stems, ["caixa asa aro xo luz xi"])
+    assert stems == [["caix1", "asa2", "aro2", "x3", "luz2", "xi"]]
+
+
 def test_terms_leave_out_short_stems_and_stems_that_are_stop_words(spark):
     assert applied(spark, RULES.words, ["DE casinha, la LA livro"]) == [["casinha", "la", "la", "livro"]]
     assert applied(spark, RULES.terms, ["DE casinha, la LA livro"]) == [["livr"]]
