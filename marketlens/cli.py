@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.harvest import queries as harvest_queries
-from marketlens.harvest.reviews import as_external_reviews, read_harvest
+from marketlens.harvest.reviews import as_external_reviews, read_harvest, read_payload_arrays
 from marketlens.models import queries as model_queries
 from marketlens.models import scoring
 from marketlens.models.sentiment_model import SentimentModel
@@ -130,6 +130,8 @@ def _combine_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _import_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.payloads:
+        return store_table(read_payload_arrays(spark, args.folder), args.output)
     if args.manifest:
         return store_table(read_listed_reviews(spark, args.folder, args.manifest), args.output)
     return store_table(read_review_files(spark, args.folder), args.output)
@@ -209,7 +211,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("combine-reviews", _combine_reviews, "join competitor files into one", folder=review_folder, output=output)
     imported = command("import-reviews", _import_reviews, "store competitor files", folder=review_folder, output=output)
-    imported.add_argument("--manifest", help="JSON object of the categories to read and their URLs")
+    which = imported.add_mutually_exclusive_group()
+    which.add_argument("--manifest", help="JSON object of the categories to read and their URLs")
+    which.add_argument("--payloads", action="store_true", help="read <category>.json arrays of responses instead")
     command("import-harvest", _import_harvest, "store a harvest for scoring", harvest="its folder", output=output)
     command("score", _score, "score own and competitor reviews", data=data, model=model, output=output)
     command("sentiment-share", _sentiment_share, "report the competitor's sentiment", data=data, model=model)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketlens.operators.columns import named
 from marketlens.operators.joins import union_all
 from marketlens.runtime import small_table
 from marketlens.sources.files import FileSystem, escape_glob, replacing_writer
@@ -68,14 +69,14 @@ def read_csv(
     paths_by_header = defaultdict(list)
     for path in [paths] if isinstance(paths, str) else paths:
         if header := read_header(files, path, csv_format):
-            names = tuple((renames or {}).get(name, name) for name in header.names)
-            paths_by_header[Header(names, header.line_end)].append(escape_glob(path))
+            paths_by_header[header].append(escape_glob(path))
 
     if not paths_by_header:
         extra = [StructField(path_column, StringType())] if path_column else []
         return small_table(spark, [], StructType([*schema, *extra]))
     return union_all(
-        _scan(spark, alike, header, schema, csv_format, path_column) for header, alike in paths_by_header.items()
+        _scan(spark, alike, header, schema, csv_format, renames or {}, path_column)
+        for header, alike in paths_by_header.items()
     )
 
 
@@ -85,25 +86,31 @@ def _scan(
     header: Header,
     schema: StructType,
     csv_format: CsvFormat,
+    renames: Mapping[str, str],
     path_column: str | None,
 ) -> DataFrame:
     types = {field.name: field.dataType for field in schema}
-    by_position = [StructField(f"_{no}", types.get(name, StringType())) for no, name in enumerate(header.names)]
+    # Spark reads `""` as null unless null has a spelling of its own. An empty field stays null regardless.
+    null_spelling = uuid.uuid4().hex
+    spelt = {renames.get(name, name): name or null_spelling for name in header.names}
+    if len(spelt) < len(header.names):
+        raise ValueError(f"{paths[0]} repeats a column name")
     rows = spark.read.options(**_QUOTING).csv(
         paths,
-        StructType(by_position),
+        StructType([StructField(in_file, types.get(name, StringType())) for name, in_file in spelt.items()]),
+        # Have Spark check the header of every part file, which it can do only if all columns have names.
+        enforceSchema=not all(header.names),
         sep=csv_format.separator,
         encoding=csv_format.encoding,
         multiLine=csv_format.multi_line,
         # Left to detect the line end, the parser would rewrite the line breaks inside quoted text.
         lineSep=header.line_end if csv_format.multi_line else None,
         charToEscapeQuoteEscaping='"',
-        # Spark reads `""` as null unless null has a spelling of its own. An empty field stays null regardless.
-        nullValue=uuid.uuid4().hex,
+        nullValue=null_spelling,
         mode="FAILFAST",
     )
     columns = [
-        (F.col(f"_{header.names.index(name)}") if name in header.names else F.lit(None).cast(data_type)).alias(name)
+        (named(spelt[name]) if name in spelt else F.lit(None).cast(data_type)).alias(name)
         for name, data_type in types.items()
     ]
     if path_column:

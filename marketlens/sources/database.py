@@ -58,8 +58,8 @@ class Database:
         rows = reader.load()
         if SLICE_COLUMN in rows.columns:
             rows = reader.load(partitionColumn=SLICE_COLUMN, lowerBound=0, upperBound=N_SLICES)
-        stored = [column for column in schema if column.name in rows.columns]
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in stored]).to(schema)
+        absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+        return rows.withColumns(absent).select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         if self.floats_as_text:

@@ -64,6 +64,15 @@ def test_a_value_that_does_not_fit_its_type_fails_the_read(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/raw.csv", TEXT_ROWS).collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_part_files_must_share_their_header(spark, tmp_path, multi_line):
+    (tmp_path / "part-0.csv").write_text("first,number,last\na,1,b\n", encoding="utf-8-sig")
+    assert_same_rows(read_csv(spark, str(tmp_path), TEXT_ROWS, CsvFormat(multi_line=multi_line)).select("first"), ["a"])
+    (tmp_path / "part-1.csv").write_text("last,number,first\nb,1,a\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path), TEXT_ROWS, CsvFormat(multi_line=multi_line)).collect()
+
+
 def test_compact_read_narrows_numbers_and_widens_where_later_values_need_it(spark, tmp_path):
     header = " Small Int ,PRICE,Grows,turns real,turns text,huge,late,Hex Id"
     lines = [header, *["1,2.50,3,4,5,6.5,,12e4f"] * 60, "7,8,3000000000,0.1,5d,1e300,9,77"]
