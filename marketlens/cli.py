@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -237,6 +238,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name}({', '.join(parameters)}): {inspect.getdoc(query)}")
         return
     if spark is None:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("marketlens").setLevel(logging.INFO)
         spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     result = args.run(spark, args)
     if result is not None:

@@ -1,5 +1,6 @@
 """Searches for good settings by cross-validation, and the learning curve."""
 
+import logging
 import random
 import statistics
 from collections.abc import Sequence
@@ -17,6 +18,9 @@ from marketlens.models.trainer import Recipe, Trainer, Trial
 from marketlens.runtime import in_parallel, small_table
 from marketlens.text.vocabulary import VocabularyLimits
 
+log = logging.getLogger(__name__)
+
+# The settings and vocabulary limits that are searched by default.
 LOGISTIC_SETTINGS = tuple(
     Logistic(c, penalty, balanced)
     for c, penalty, balanced in product(np.linspace(0.1, 10, 20).tolist(), ("l1", "l2"), (True, False))
@@ -36,6 +40,7 @@ def search(trainer: Trainer, recipes: Sequence[Recipe]) -> Search:
     """Cross-validate the recipes and refit the best; the first on ties."""
     trials = trainer.cross_validate(recipes)
     best = max(trials, key=lambda trial: trial.accuracy)
+    log.info("best of %d recipes, with accuracy %.4f: %s", len(trials), best.accuracy, best.recipe)
     return Search(trials, best, trainer.fit(best.recipe))
 
 

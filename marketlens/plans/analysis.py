@@ -1,5 +1,6 @@
 """The full commerce analysis: one run that writes every report as a table of its own."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,11 @@ from marketlens.plans.facts import Facts
 from marketlens.runtime import in_parallel
 from marketlens.sources.parquet_files import store_table
 
+log = logging.getLogger(__name__)
+
 Report = Callable[[Facts], DataFrame]
 
+# The slowest reports come first, so that the quick ones fill the gaps beside them.
 ANALYSIS_REPORTS: dict[str, Report] = {
     "delivery_days_by_category": delivery.delivery_days_by_category,
     "delivery_days_histogram": delivery.delivery_days_histogram,
@@ -39,7 +43,9 @@ def write_reports(facts: Facts, reports: Mapping[str, Report], output: str) -> d
     """Replace `<output>/<name>.parquet` for each report, several at a time, and return the stored tables."""
 
     def write(name: str) -> DataFrame:
-        return store_table(reports[name](facts), f"{output}/{name}.parquet")
+        stored = store_table(reports[name](facts), f"{output}/{name}.parquet")
+        log.info("wrote %s", name)
+        return stored
 
     return dict(zip(reports, in_parallel(facts.tables.spark, write, reports)))
 

@@ -73,7 +73,7 @@ def _needed_widths(text: DataFrame) -> dict[str, Width | None]:
 
 
 def _choose(proposed: Width | None, needed: Width | None) -> Width:
-    proposed = proposed or Width.FLOAT
+    proposed = proposed or needed or Width.FLOAT
     if needed is None or needed <= proposed:
         return proposed
     return Width.DOUBLE if needed is Width.FLOAT else needed

@@ -52,7 +52,7 @@ class KeyedTable:
             version = max(self._versions("changes"), default=-1) + 1
         write_table(rows.select(*self.schema.names), self._folder("changes", version))
         if len(self._live_versions()[1]) >= self.compact_every:
-            write_table(self.read(), self._folder("snapshots", version))
+            write_table(self.read().sortWithinPartitions(*self.keys), self._folder("snapshots", version))
         return self._scan("changes", [version]).drop("version")
 
     def _live_versions(self) -> tuple[int | None, list[int]]:

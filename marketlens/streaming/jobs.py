@@ -81,11 +81,12 @@ class DailyRevenue(_Job):
         delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id", purchase_date())
 
         def update(changed_orders: DataFrame, batch_no: int) -> None:
-            # Only the days that the batch touches are summed again, from one stored row per order.
-            touched = self._orders.upsert(changed_orders.join(delivered, "order_id"), batch_no)
+            sold = changed_orders.join(delivered, "order_id").sortWithinPartitions("purchase_date")
+            # Only the span of days that the batch touches is summed again; the Parquet reader skips the others.
+            span = self._orders.upsert(sold, batch_no).agg(F.min("purchase_date"), F.max("purchase_date")).first()
             days = (
                 self._orders.read()
-                .join(touched.select("purchase_date").distinct(), "purchase_date", "left_semi")
+                .where(F.col("purchase_date").between(*span))
                 .groupBy("purchase_date")
                 .agg(
                     F.sum("n_lines").alias("n_lines"),

@@ -1,5 +1,6 @@
 """The warehouse: typed Parquet tables that grow by checked loads."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from marketlens.sources.tables import Tables
 from marketlens.warehouse.constraints import REASONS, require_unique, with_reasons
 from marketlens.warehouse.orders import with_calendar
 
+log = logging.getLogger(__name__)
+
 LOAD_SUMMARY = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
 
@@ -64,6 +67,7 @@ class Warehouse:
         accepted_path = f"{self._accepted_path(spec)}/load_id={load_id}"
         rejected_path = f"{self._rejected_path(spec)}/load_id={load_id}"
         if self._files.is_complete(accepted_path):
+            log.info("%s already holds load %s", spec.name, load_id)
             return spec.name, rows.count(), self._count(accepted_path), self._count(rejected_path)
 
         rows.persist()
@@ -77,6 +81,7 @@ class Warehouse:
             write_table(with_calendar(accepted) if spec is MARKET_ORDERS else accepted, accepted_path)
         finally:
             rows.unpersist()
+        log.info("loaded %s", spec.name)
         return spec.name, rows_read, self._count(accepted_path), self._count(rejected_path)
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:

@@ -75,12 +75,12 @@ def test_part_files_must_share_their_header(spark, tmp_path, multi_line):
 
 def test_compact_read_narrows_numbers_and_widens_where_later_values_need_it(spark, tmp_path):
     header = " Small Int ,PRICE,Grows,turns real,turns text,huge,late,Hex Id"
-    lines = [header, *["1,2.50,3,4,5,6.5,,12e4f"] * 60, "7,8,3000000000,0.1,5d,1e300,9,77"]
+    lines = [header, *["1,2.50,3,4,5,6.5,,12e4f"] * 60, "7,8,3000000000,0.1,5d,1e300,16777217,77"]
     (tmp_path / "raw.csv").write_text("\n".join(lines))
     table = read_compact_csv(spark, f"{tmp_path}/raw.csv")
     assert table.columns == ["small_int", "price", "grows", "turns_real", "turns_text", "huge", "late", "hex_id"]
-    assert [kind for _, kind in table.dtypes] == "int float bigint double string double float string".split()
-    assert tuple(table.collect()[-1]) == (7, 8.0, 3_000_000_000, 0.1, "5d", 1e300, 9.0, "77")
+    assert [kind for _, kind in table.dtypes] == "int float bigint double string double int string".split()
+    assert tuple(table.collect()[-1]) == (7, 8.0, 3_000_000_000, 0.1, "5d", 1e300, 16_777_217, "77")
     assert read_compact_csv(spark, f"{tmp_path}/raw.csv", ["price", "small_int"]).columns == ["price", "small_int"]
 
 
