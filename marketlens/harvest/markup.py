@@ -7,6 +7,7 @@ several times as fast as `html.parser`, and reading pages is most of what a harv
 import html
 import re
 import sys
+from collections import defaultdict
 from html.entities import html5 as named_entities
 from typing import NamedTuple
 
@@ -74,33 +75,45 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
-def _close(open_elements: list[tuple], tag: str) -> None:
-    """End the innermost open `tag` and everything inside it. A list item is looked for only in the innermost list."""
-    for depth in range(len(open_elements) - 1, 0, -1):
-        open_tag = open_elements[depth][0]
-        if open_tag == tag:
-            del open_elements[depth:]
-            return
-        if tag == "li" and open_tag in ("ol", "ul"):
+class _OpenElements:
+    """The elements that are open at a point in a page, outermost first. Ending one takes no search.
+
+    Each is its tag, its path from the root if that can still lead to a link, and whether it is the next button.
+    """
+
+    def __init__(self):
+        self.stack = [("", None, False)]
+        self._depths = defaultdict(lambda: [0])
+
+    def start(self, tag: str, path: str | None, is_next_button: bool) -> None:
+        self._depths[tag].append(len(self.stack))
+        self.stack.append((tag, path, is_next_button))
+
+    def end(self, tag: str) -> None:
+        """End the innermost open `tag` and all inside it. A list item is looked for only in the innermost list."""
+        depth = self._depths[tag][-1]
+        if tag == "li" and depth < max(self._depths["ol"][-1], self._depths["ul"][-1]):
             return
+        while 0 < depth < len(self.stack):
+            self._depths[self.stack.pop()[0]].pop()
 
 
 def read_listing(markup: str) -> Listing:
     """Read one listing page."""
     links, next_url = {path: [] for path in LINK_PATHS}, None
     longest_path = max(map(len, LINK_PATHS))
-    # For each open element: its tag, its path from the root if that can lead to a link, and if it is the next button.
-    open_elements = [("", None, False)]
+    elements = _OpenElements()
     for _, is_end, tag, attributes in _MARKUP.findall(markup):
         tag = tag.lower()
         if is_end or tag == "li":
-            _close(open_elements, tag)
+            elements.end(tag)
         if is_end or not tag or tag in VOID_TAGS:
             continue
-        if open_elements[-1][0] == tag == "a" or (open_elements[-1][0] == "p" and tag in BLOCK_TAGS):
-            open_elements.pop()
+        innermost = elements.stack[-1][0]
+        if innermost == tag == "a" or (innermost == "p" and tag in BLOCK_TAGS):
+            elements.end(innermost)
 
-        _, parent_path, in_next_button = open_elements[-1]
+        _, parent_path, in_next_button = elements.stack[-1]
         path = f"{parent_path}/{tag}" if parent_path is not None and len(parent_path) < longest_path else None
         if path in links and (href := _attribute(attributes, "href")) is not None:
             links[path].append(href)
@@ -109,8 +122,8 @@ def read_listing(markup: str) -> Listing:
         if ROOT_ID in attributes and _attribute(attributes, "id") == ROOT_ID:
             path = ""
         if not attributes.endswith("/"):
-            is_button = tag == "li" and NEXT_BUTTON_CLASS in attributes
-            open_elements.append((tag, path, is_button and _attribute(attributes, "class") == NEXT_BUTTON_CLASS))
+            may_be_button = tag == "li" and NEXT_BUTTON_CLASS in attributes
+            elements.start(tag, path, may_be_button and _attribute(attributes, "class") == NEXT_BUTTON_CLASS)
     return Listing(next(filter(None, links.values()), []), next_url)
 
 

@@ -4,6 +4,7 @@ import datetime
 import html
 import json
 import re
+import time
 from collections import defaultdict
 from html.parser import HTMLParser
 from itertools import count
@@ -73,6 +74,12 @@ def test_links_are_found_in_untidy_markup(items, links):
     assert read_listing(listing(items)).links == links
 
 
+def test_stray_end_tags_in_a_deeply_nested_page_do_not_stall_the_reader():
+    started = time.perf_counter()
+    assert read_listing("<div>" * 40_000 + "</span>" * 40_000 + listing(cards(1234))).links == ["/MLB-1234-x"]
+    assert time.perf_counter() - started < 10
+
+
 def test_the_next_link_needs_its_exact_button_as_parent():
     decoys = f"""
         <li class="{NEXT_BUTTON_CLASS} off"><a href="/no">x</a></li>
