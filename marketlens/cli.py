@@ -21,6 +21,7 @@ from marketlens.plans.dashboard import refresh_dashboard
 from marketlens.plans.facts import Facts
 from marketlens.plans.sentiment import ScoredReviews, sentiment_benchmark
 from marketlens.profiling import queries as profiling_queries
+from marketlens.runtime import small_table
 from marketlens.session import build_session
 from marketlens.sources.csv_files import CsvFormat, ingest_csv, read_csv
 from marketlens.sources.database import Database
@@ -153,6 +154,11 @@ def _sentiment_share(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.external_sentiment_share(model, Tables.from_parquet(spark, args.data))
 
 
+def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    texts = small_table(spark, [(text,) for text in args.texts], "text string")
+    return SentimentModel.load(spark, args.model).score(texts, "text")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     job_class, needs = STREAMS[args.job]
     options = {"--model": args.model, "--data": args.data and Tables.from_parquet(spark, args.data).market_orders}
@@ -218,6 +224,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("import-harvest", _import_harvest, "store a harvest for scoring", harvest="its folder", output=output)
     command("score", _score, "score own and competitor reviews", data=data, model=model, output=output)
     command("sentiment-share", _sentiment_share, "report the competitor's sentiment", data=data, model=model)
+    classify = command("classify", _classify, "try a saved model on a few phrases", model=model)
+    classify.add_argument("texts", nargs="+", metavar="TEXT")
 
     stream = command("stream", _stream, "run a streaming job", arrivals="folder of <table>.parquet folders to watch")
     stream.add_argument("job", choices=STREAMS)

@@ -5,20 +5,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from marketlens.functions.numbers import nan_to_null
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it, even if it holds spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
-def present_value(field: StructField) -> Column:
-    """A column in which everything missing is null, NaN included."""
-    column = named(field.name)
-    return nan_to_null(column) if isinstance(field.dataType, FloatType | DoubleType) else column
+def without_nan(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN into null in the given columns, or in all, so that everything missing is null."""
+    floats = [name for name, kind in frame.dtypes if kind in ("float", "double")]
+    return frame.withColumns({name: nan_to_null(named(name)) for name in floats if columns is None or name in columns})
 
 
 def tidy_names(names: Sequence[str]) -> list[str]:
@@ -46,8 +51,8 @@ def fill_missing(frame: DataFrame, value: object = 0, columns: Sequence[str] | N
     Unlike `fillna`, this does not silently skip a column whose type differs from that of `value`.
     """
     fields = [frame.schema[name] for name in (frame.columns if columns is None else columns)]
-    filled = {field.name: F.coalesce(present_value(field), F.lit(value).cast(field.dataType)) for field in fields}
-    return frame.withColumns(filled)
+    filled = {field.name: F.coalesce(named(field.name), F.lit(value).cast(field.dataType)) for field in fields}
+    return without_nan(frame, columns).withColumns(filled)
 
 
 def melt(frame: DataFrame, features: Sequence[str], as_type: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import union_all
@@ -17,11 +17,11 @@ class PrimaryKeyError(ValueError):
 
 
 class RowRule(NamedTuple):
-    """A rule that a row can break on its own."""
+    """A rule that a row can break on its own, and the SQL condition under which it does."""
 
     column: str
     name: str
-    broken: Column
+    broken: str
 
 
 def row_rules(spec: TableSpec) -> list[RowRule]:
@@ -29,9 +29,9 @@ def row_rules(spec: TableSpec) -> list[RowRule]:
     rules = []
     for field in spec.fields:
         if field.required:
-            rules.append(RowRule(field.name, "required", F.isnull(field.name)))
+            rules.append(RowRule(field.name, "required", f"{field.name} IS NULL"))
         if field.max_length is not None:
-            rules.append(RowRule(field.name, "length", F.length(field.name) > field.max_length))
+            rules.append(RowRule(field.name, "length", f"length({field.name}) > {field.max_length}"))
     return rules
 
 
@@ -43,8 +43,8 @@ def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_reasons(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply the defaults and add `rejection_reasons`: the row rules that a row breaks, or null if it breaks none."""
-    reasons = F.concat_ws("; ", *[F.when(rule.broken, f"{rule.column}: {rule.name}") for rule in row_rules(spec)])
-    return with_defaults(rows, spec).withColumn(REASONS, F.nullif(reasons, F.lit("")))
+    reasons = [F.when(F.expr(rule.broken), f"{rule.column}: {rule.name}") for rule in row_rules(spec)]
+    return with_defaults(rows, spec).withColumn(REASONS, F.nullif(F.concat_ws("; ", *reasons), F.lit("")))
 
 
 def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
@@ -73,19 +73,17 @@ def count_violations(tables: Tables) -> DataFrame:
 
 
 def _table_violations(tables: Tables, spec: TableSpec) -> DataFrame:
-    def finding(column: str, rule: str, violations: Column) -> list[Column]:
-        labels = {"table_name": spec.name, "column_name": column, "rule": rule}
-        return [*[F.lit(text).alias(name) for name, text in labels.items()], violations.alias("violations")]
-
     rows = with_defaults(tables[spec.name], spec)
-    per_rule = [F.struct(*finding(rule.column, rule.name, F.count_if(rule.broken))) for rule in row_rules(spec)]
-    findings = [rows.agg(F.array(*per_rule).alias("findings")).select(F.inline("findings"))]
+    per_rule = ", ".join(f"('{rule.column}', '{rule.name}', count_if({rule.broken}))" for rule in row_rules(spec))
+    findings = rows.selectExpr(f"array({per_rule}) AS counts").selectExpr("inline(counts)")
+
+    def offenders(keys: DataFrame, column: str, rule: str) -> DataFrame:
+        return keys.agg(F.lit(column), F.lit(rule), F.zeroifnull(F.sum("n_rows")))
 
-    offenders = F.zeroifnull(F.sum("n_rows"))
     if key := spec.primary_key:
-        findings.append(repeated_keys(rows, key).agg(*finding(key, "primary_key", offenders)))
+        findings = findings.union(offenders(repeated_keys(rows, key), key, "primary_key"))
     for field in spec.fields:
         if field.parent:
             orphans = orphan_keys(rows, tables[field.parent], field.name)
-            findings.append(orphans.agg(*finding(field.name, "foreign_key", offenders)))
-    return union_all(findings)
+            findings = findings.union(offenders(orphans, field.name, "foreign_key"))
+    return findings.select(F.lit(spec.name), "*").toDF("table_name", "column_name", "rule", "violations")

@@ -67,6 +67,7 @@ def test_a_saved_model_scores_imported_reviews_without_training_data(spark, run,
     assert "Gostei muito" in run(f"combine-reviews --folder {folder} --output {tmp_path}/combined")
     run(f"import-reviews --folder {folder} --output {imported}/external_reviews.parquet")
     assert "abajures" in run(f"sentiment-share --data {imported} --model {model}")
+    assert "positive" in run(f"classify --model {model} Adorei!")
     assert "external_sentiment" in run(f"score --data {data} --model {model} --output {tmp_path}/scored")
 
 

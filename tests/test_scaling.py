@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large and lopsided data."""
 
 import re
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from marketlens import runtime
 from marketlens.cli import named_queries
 from marketlens.operators.joins import lookup_join
-from marketlens.plans import queries
+from marketlens.plans import queries, sql
 from marketlens.text import queries as text_queries
-from tests.support import sample_folder, settings
+from tests.support import assert_matches_sql, sample_folder, settings
 
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -77,6 +78,26 @@ def test_each_text_is_cleaned_once(spark, sample, name):
     assert plan_of(getattr(text_queries, name)(spark, sample)).count("https?://") == n_sources
 
 
+def test_results_survive_the_loss_of_shuffle_outputs(spark, sample):
+    """Forgetting an executor's shuffle outputs is what Spark does when it loses that executor."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_outputs() -> None:
+        # Spark gives up on a stage after four failures in a row.
+        for _ in range(3):
+            if not finished.wait(0.4):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose_outputs)
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        losses.start()
+        try:
+            assert_matches_sql(queries.purchase_sequence(spark, sample), sample, sql.PURCHASE_SEQUENCE)
+        finally:
+            finished.set()
+            losses.join()
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
