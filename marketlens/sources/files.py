@@ -42,6 +42,10 @@ class FileSystem:
         """Whether a Spark job has finished writing `folder`."""
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
 
+    def complete_folders(self, parent: str, pattern: str) -> list[str]:
+        """The folders in `parent` that match `pattern` and that a Spark job has finished writing."""
+        return [marker.rpartition("/")[0] for marker in self.glob(parent, f"{pattern}/{SUCCESS_MARKER}")]
+
     def require_replaceable(self, path: str) -> None:
         """Raise unless `path` is free or holds a whole or partial Spark output, so that a typo wipes nothing."""
         system, location = self._locate(path)
@@ -51,6 +55,11 @@ class FileSystem:
             if not _OUTPUT_ENTRY.match(name := status.getPath().getName()):
                 raise FileExistsError(f"{path} is not an earlier output: replacing it would delete {name!r}")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of `path`."""
         system, location = self._locate(path)

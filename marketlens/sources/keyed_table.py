@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.runtime import small_table
-from marketlens.sources.files import SUCCESS_MARKER, FileSystem, escape_glob
-from marketlens.sources.parquet_files import write_table
+from marketlens.sources.files import FileSystem, escape_glob
+from marketlens.sources.parquet_files import store_table, write_table
 
 
 class KeyedTable:
-    """Rows kept as numbered change sets on top of a snapshot; the highest version of a key wins.
+    """Rows kept as numbered change sets on top of a base; the highest version of a key wins.
 
     An upsert writes only its own rows, so its cost does not grow with the table. A version counts once its folder
-    is complete: a stop leaves the table as it was, and writing the same version again replaces it. Every
-    `compact_every` versions the changes are folded into a new snapshot. Folders numbered below the newest snapshot
-    are never read again and can be left to the storage's retention rules. There must be one writer at a time.
+    is complete: a stop leaves the table as it was, and writing the same version again replaces it. There must be
+    one writer at a time.
+
+    Every `compact_every` versions, changes that have grown to a quarter of the base are folded into a snapshot,
+    which becomes the new base. Older folders are never read again and can be left to the storage's expiry rules.
     """
 
     def __init__(
@@ -32,16 +34,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, pending = self._live_versions()
-        changed = self._scan("changes", pending)
-        if len(pending) > 1:
+        layers = self._layers()
+        if len(layers) <= 1:
+            return self._scan(layers).drop("version")
+        base, changed = self._scan(layers[:1]), self._scan(layers[1:])
+        unchanged = base.join(changed, self.keys, "left_anti").select(*self.schema.names)
+        if len(layers) > 2:
             values = F.struct(*[name for name in self.schema.names if name not in self.keys])
             changed = changed.groupBy(*self.keys).agg(F.max_by(values, "version").alias("row")).select("*", "row.*")
-        changed = changed.select(*self.schema.names)
-        if snapshot is None:
-            return changed
-        unchanged = self._scan("snapshots", [snapshot]).join(changed, self.keys, "left_anti")
-        return changed.unionByName(unchanged.drop("version"))
+        return unchanged.union(changed.select(*self.schema.names))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace `rows`, which have one row per key, and return them as stored.
@@ -49,27 +50,29 @@ class KeyedTable:
         Streams pass their batch number as `version`; by default it is the next free one.
         """
         if version is None:
-            version = max(self._versions("changes"), default=-1) + 1
-        write_table(rows.select(*self.schema.names), self._folder("changes", version))
-        if len(self._live_versions()[1]) >= self.compact_every:
-            write_table(self.read().sortWithinPartitions(*self.keys), self._folder("snapshots", version))
-        return self._scan("changes", [version]).drop("version")
-
-    def _live_versions(self) -> tuple[int | None, list[int]]:
-        """The newest snapshot, if any, and the change sets after it."""
-        snapshot = max(self._versions("snapshots"), default=None)
-        return snapshot, [version for version in self._versions("changes") if snapshot is None or version > snapshot]
+            version = max([*self._complete("snapshots"), *self._complete("changes")], default=-1) + 1
+        stored = store_table(rows.select(*self.schema.names), f"{self.path}/changes/version={version}")
+        if (version + 1) % self.compact_every == 0:
+            base_bytes, *changed_bytes = map(self._files.size, self._layers())
+            if 4 * sum(changed_bytes) >= base_bytes:
+                write_table(self.read().sortWithinPartitions(*self.keys), f"{self.path}/snapshots/version={version}")
+        return stored
 
-    def _versions(self, kind: str) -> list[int]:
-        markers = self._files.glob(f"{self.path}/{kind}", f"version=*/{SUCCESS_MARKER}")
-        return [int(marker.split("/")[-2].removeprefix("version=")) for marker in markers]
+    def _layers(self) -> list[str]:
+        """The folders that make up the table, oldest first: the newest snapshot, if any, and all later changes."""
+        snapshots, changes = self._complete("snapshots"), self._complete("changes")
+        newest = max(snapshots, default=-1)
+        later = [changes[version] for version in sorted(changes) if version > newest]
+        return [snapshots[newest], *later] if snapshots else later
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+    def _complete(self, kind: str) -> dict[int, str]:
+        folders = self._files.complete_folders(f"{self.path}/{kind}", "version=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of sibling folders, with their `version`."""
         schema = StructType([*self.schema, StructField("version", LongType())])
-        if not versions:
+        if not folders:
             return small_table(self.spark, [], schema)
-        folders = [escape_glob(self._folder(kind, version)) for version in versions]
-        return self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}").parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", folders[0].rpartition("/")[0])
+        return reader.parquet(*map(escape_glob, folders))

@@ -23,6 +23,7 @@ from marketlens.models.sentiment_model import SentimentModel
 from marketlens.operators.joins import union_all
 from marketlens.plans.facts import DELIVERED, purchase_date
 from marketlens.sources.keyed_table import KeyedTable
+from marketlens.sources.parquet_files import store_table
 from marketlens.sources.schemas import ENRICHED_ORDERS
 from marketlens.streaming.connectors import append_rows, apply_updates
 from marketlens.text.corpus import MESSAGE
@@ -81,7 +82,9 @@ class DailyRevenue(_Job):
         delivered = orders.where(F.col("order_status") == DELIVERED).select("order_id", purchase_date())
 
         def update(changed_orders: DataFrame, batch_no: int) -> None:
-            sold = changed_orders.join(delivered, "order_id").sortWithinPartitions("purchase_date")
+            # Once stored, the batch has a known size, so Spark can broadcast a small one and not shuffle all orders.
+            sized = store_table(changed_orders, f"{self.output}/last-batch")
+            sold = sized.join(delivered, "order_id").sortWithinPartitions("purchase_date")
             # Only the span of days that the batch touches is summed again; the Parquet reader skips the others.
             span = self._orders.upsert(sold, batch_no).agg(F.min("purchase_date"), F.max("purchase_date")).first()
             days = (

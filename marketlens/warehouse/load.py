@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from marketlens.runtime import in_parallel, small_table
-from marketlens.sources.files import SUCCESS_MARKER, FileSystem, escape_glob
+from marketlens.sources.files import FileSystem, escape_glob
 from marketlens.sources.parquet_files import write_table
 from marketlens.sources.schemas import COMMERCE_TABLES, ENRICHED_ORDERS, MARKET_ORDERS, TABLE_SPECS, TableSpec
 from marketlens.sources.tables import Tables
@@ -86,9 +86,9 @@ class Warehouse:
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:
         keys = accepted.select(spec.primary_key)
-        markers = self._files.glob(self._accepted_path(spec), f"load_id=*/{SUCCESS_MARKER}")
-        if earlier_loads := [escape_glob(marker.removesuffix(SUCCESS_MARKER)) for marker in markers]:
-            keys = keys.union(self.spark.read.schema(keys.schema).parquet(*earlier_loads))
+        if earlier_loads := self._files.complete_folders(self._accepted_path(spec), "load_id=*"):
+            stored = self.spark.read.schema(keys.schema).parquet(*map(escape_glob, earlier_loads))
+            keys = keys.union(stored.join(keys, spec.primary_key, "left_semi"))
         require_unique(keys, spec.primary_key, f"loading {spec.name}")
 
     def _count(self, path: str) -> int:

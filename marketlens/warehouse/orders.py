@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import purchase_calendar
+from marketlens.runtime import materialize
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.schemas import ENRICHED_ORDERS, MARKET_ORDERS
 from marketlens.warehouse.constraints import require_unique
@@ -27,14 +28,10 @@ def merge_orders(table: KeyedTable, export: DataFrame) -> DataFrame:
     key = MARKET_ORDERS.primary_key
     require_unique(export, key, "the export")
     whole_row = F.struct(*MARKET_ORDERS.columns)
-    before = table.read()
-    paired = export.join(before.select(key, whole_row.alias("stored")), key, "left")
-    changes = table.upsert(paired.where(~whole_row.eqNullSafe(F.col("stored"))))
-
-    action = F.when(F.isnull("new"), "unchanged").when(F.isnull("stored"), "inserted").otherwise("updated")
-    return (
-        before.select(key, whole_row.alias("stored"))
-        .join(changes.select(key, whole_row.alias("new")), key, "full")
-        .select(F.coalesce("new", "stored").alias("current"), action.alias("action"))
-        .select("current.*", "action")
-    )
+    # With a small export, the semi join only scans the stored orders, where the outer join alone would shuffle them.
+    known = table.read().join(export, key, "left_semi").select(key, whole_row.alias("stored"))
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
+    differing = export.join(known, key, "left").where(~whole_row.eqNullSafe(F.col("stored")))
+    changes = materialize(differing.withColumn("action", action).drop("stored"))
+    table.upsert(changes)
+    return table.read().join(changes.select(key, "action"), key, "left").fillna({"action": "unchanged"})

@@ -173,6 +173,14 @@ def test_keyed_table_keeps_the_latest_row_through_compaction(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=2", "version=5"]
 
 
+def test_keyed_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, v string"), ["key"], compact_every=1)
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS v"))
+    table.upsert(small_table(spark, [(7, "changed")], table.schema))
+    assert not (tmp_path / "snapshots").exists()
+    assert table.read().count() == 20_000 and table.read().where("key = 7").first().v == "changed"
+
+
 def test_keyed_table_ignores_a_version_that_was_cut_short_and_replaces_a_repeated_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, v string"), ["key"])
     table.upsert(small_table(spark, [(1, "kept")], table.schema))
