@@ -22,8 +22,8 @@ _MATCH = pa.struct(
     dict.fromkeys(["item_id", "first_word", "n_words", "distance"], pa.int64()) | {"similarity": pa.float64()}
 )
 
-# The bit counts of this many windows fit the processor's cache.
-_WINDOWS_PER_STEP = 8192
+# Bit counts take 64 bytes or more per window, so only this many are held at a time.
+_WINDOWS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,8 @@ class _ItemIndex:
             first, stop = max(start, words.bounds[row]), min(start + self._lengths[item], words.bounds[row + 1])
             passage = self._shingle_counts(shingles, first, stop)
             original = self._shingle_counts(self._shingles, self._starts[item], self._starts[item + 1])
-            similarity = (passage & original).total() / (passage | original).total()
+            shared = passage.total() if passage.items() == original.items() else (passage & original).total()
+            similarity = shared / (passage.total() + original.total() - shared)
             if similarity >= self._matching.threshold and similarity > to_beat:
                 best[row][item] = (self._ids[item], first - words.bounds[row], stop - first, distance, similarity)
         return pa.array([list(best[row].values()) for row in range(len(texts))], pa.list_(_MATCH))

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from marketlens.llm.arrays import bounds_of, expand
+from marketlens.llm.arrays import bounds_of
 
 _N_BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
@@ -33,25 +33,29 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _N_BLOCKS)
-        slots = (_slots(fingerprints)[:, None] ^ flips).ravel()
-        self._entries = (np.argsort(slots, kind="stable") // (_N_BLOCKS * len(flips))).astype(np.int32)
-        sizes = np.bincount(slots, minlength=_N_BLOCKS * _BLOCK_VALUES)
-        self._occupied, self._bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self._tables = []
+        for values in _blocks(fingerprints):
+            nearby = (values[:, None] ^ flips).ravel()
+            sizes = np.bincount(nearby, minlength=_BLOCK_VALUES)
+            entries = np.argsort(nearby, kind="stable") // len(flips)
+            self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), entries.astype(np.int32)))
+
+    def search(self, probes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The probe, the stored fingerprint and the distance of each match. A match can be listed once per block."""
-        slots = _slots(probes)
-        hits = np.flatnonzero(self._occupied[slots])
-        first = self._bounds[slots[hits]]
-        owners, places = expand(self._bounds[slots[hits] + 1] - first)
-        asked, stored = hits[owners] // _N_BLOCKS, self._entries[first[owners] + places]
-        distances = np.bitwise_count(probes[asked] ^ self._fingerprints[stored])
-        near = np.flatnonzero(distances <= self._radius)
-        return asked[near], stored[near], distances[near]
-
-
-def _slots(fingerprints: np.ndarray) -> np.ndarray:
-    slots = fingerprints.view(np.uint16).astype(np.intp)
-    for block in range(1, _N_BLOCKS):
-        slots[block::_N_BLOCKS] += block * _BLOCK_VALUES
-    return slots
+        matches = []
+        for values, (occupied, bounds, entries) in zip(_blocks(probes), self._tables):
+            hits = occupied.take(values).nonzero()[0]
+            slots = values.take(hits)
+            stops = bounds.take(slots + 1)
+            sizes = stops - bounds.take(slots)
+            asked = hits.repeat(sizes)
+            stored = entries.take(np.arange(len(asked)) + (stops - sizes.cumsum()).repeat(sizes))
+            distances = np.bitwise_count(probes.take(asked) ^ self._fingerprints.take(stored))
+            near = (distances <= self._radius).nonzero()[0]
+            matches.append((asked[near], stored[near], distances[near]))
+        return tuple(map(np.concatenate, zip(*matches)))
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    """A row per block and a column per fingerprint."""
+    return fingerprints.view(np.uint16).reshape(-1, _N_BLOCKS).T.astype(np.intp, order="C")

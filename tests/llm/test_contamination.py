@@ -53,7 +53,7 @@ def test_copies_are_found_anywhere_in_any_case_and_layout(spark, matching, index
     halves = texts[2].split(" ")
     rows = [
         (0, texts[0]),
-        (1, f"{prose(dice, 8185)} {texts[1]} {prose(dice, 20_000)} {texts[4]}"),
+        (1, f"{prose(dice, 32_761)} {texts[1]} {prose(dice, 20_000)} {texts[4]}"),
         (2, f"{prose(dice, 3)} “{texts[3].upper().replace(' ', ' — ')}”!!"),
         (3, " ".join(halves[:15])),
         (4, " ".join(halves[15:])),
@@ -65,7 +65,7 @@ def test_copies_are_found_anywhere_in_any_case_and_layout(spark, matching, index
     found = find_benchmark_items(frame, items(spark, benchmark), matching, index_bytes)
     assert {row.doc_id: [match[:3] for match in row.matches] for row in found.where("contaminated").collect()} == {
         0: [(0, 0, 5)],
-        1: [(1, 8185, 14), (4, 28_199, 300)],
+        1: [(1, 32_761, 14), (4, 52_775, 300)],
         2: [(3, 3, 59)],
         18: [(None, 0, 9)],
         None: [(0, 0, 5)],
