@@ -1,6 +1,6 @@
 """Reads a CSV whose schema nobody has declared, with tidy names and numbers as narrow as their values allow."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +32,14 @@ def read_compact_csv(
     columns: Sequence[str] | None = None,
     sample_rows: int = 50,
     csv_format: CsvFormat = CsvFormat(),
+    default_types: Mapping[str, Width] | None = None,
 ) -> DataFrame:
     """Read the given columns, by their tidied names, or all of them.
 
     The first `sample_rows` rows propose 32-bit integers, 32-bit floats or text. One pass then checks the whole
     file, and a column with a value that does not fit gets a 64-bit type or text. No value turns null or overflows.
+    The whole file also decides for a column that is empty in those rows. One that is empty throughout takes its
+    entry in `default_types`, or else is text.
     """
     header = read_header(FileSystem(spark), path, csv_format)
     if header is None:
@@ -48,7 +51,9 @@ def read_compact_csv(
     as_text = StructType([StructField(name, StringType()) for name in columns or names])
     text = read_csv(spark, path, as_text, csv_format, renames=dict(zip(header.names, names)))
     proposed, needed = _needed_widths(text.limit(sample_rows)), _needed_widths(text)
-    return text.select(*[_convert(name, _choose(proposed[name], needed[name])) for name in text.columns])
+    defaults = dict.fromkeys(text.columns, Width.STRING) | dict(default_types or {})
+    widths = {name: _choose(proposed[name], needed[name] or defaults[name]) for name in text.columns}
+    return text.select(*[named(name).try_cast(width.name).alias(name) for name, width in widths.items()])
 
 
 def _width_of(text: Column) -> Column:
@@ -72,12 +77,6 @@ def _needed_widths(text: DataFrame) -> dict[str, Width | None]:
     return {name: width and Width(width) for name, width in zip(text.columns, widest)}
 
 
-def _choose(proposed: Width | None, needed: Width | None) -> Width:
-    proposed = proposed or needed or Width.FLOAT
-    if needed is None or needed <= proposed:
-        return proposed
-    return Width.DOUBLE if needed is Width.FLOAT else needed
-
-
-def _convert(name: str, width: Width) -> Column:
-    return named(name).try_cast(width.name).alias(name)
+def _choose(proposed: Width | None, needed: Width) -> Width:
+    """Whole numbers that turn out to have fractions get 64 bits, since 32 would round the larger of them."""
+    return Width.DOUBLE if needed is Width.FLOAT and proposed in (Width.INT, Width.BIGINT) else needed

@@ -10,6 +10,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators.columns import named
 from marketlens.operators.joins import union_all
-from marketlens.runtime import small_table
+from marketlens.runtime import in_parallel, small_table
 from marketlens.sources.files import FileSystem, escape_glob, replacing_writer
 from marketlens.sources.parquet_files import store_table
 
-MAX_HEADER_BYTES = 1 << 16
-
+_FIRST_READ_BYTES = 1 << 12
+_BYTEWISE_ENCODINGS = ("UTF-8", "US-ASCII", "ISO-8859-1")
 _QUOTING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How files are spelt. A file whose records may span lines cannot be split, so one task reads all of it."""
+    """How files are spelt.
+
+    A file whose records span lines cannot be split, so one task reads all of it. Unless `multi_line` says which is the
+    case, a quick pass over each table's files finds out.
+    """
 
     separator: str = ","
     encoding: str = "UTF-8"
-    multi_line: bool = True
+    multi_line: bool | None = None
+
+
+# Each part file that `write_csv` makes was written by one task, so one task can read it.
+_OWN_FORMAT = CsvFormat(multi_line=True)
 
 
 class Header(NamedTuple):
@@ -44,12 +53,18 @@ class Header(NamedTuple):
 
 
 def read_header(files: FileSystem, path: str, csv_format: CsvFormat) -> Header | None:
-    """The first line of `path` without any byte-order mark, or None if it is empty."""
-    text = files.head(path, MAX_HEADER_BYTES).decode(csv_format.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
-    if not text:
-        return None
-    names = next(csv.reader(io.StringIO(text, newline=""), delimiter=csv_format.separator))
-    return Header(tuple(names), "\r\n" if text.partition("\n")[0].endswith("\r") else "\n")
+    """The first record of `path`, however long, without any byte-order mark; None if there is no data."""
+    n_bytes = _FIRST_READ_BYTES
+    while True:
+        head = files.head(path, n_bytes)
+        text = head.decode(csv_format.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
+        if not text:
+            return None
+        lines = io.StringIO(text, newline="")
+        names = next(csv.reader(lines, delimiter=csv_format.separator))
+        if len(head) < n_bytes or lines.tell() < len(text):
+            return Header(tuple(names), "\r\n" if text.endswith("\r\n", 0, lines.tell()) else "\n")
+        n_bytes *= 4
 
 
 def read_csv(
@@ -66,18 +81,37 @@ def read_csv(
     `path_column` adds the URI of each row's file.
     """
     files = FileSystem(spark)
-    paths_by_header = defaultdict(list)
-    for path in [paths] if isinstance(paths, str) else paths:
-        if header := read_header(files, path, csv_format):
+    paths = [paths] if isinstance(paths, str) else paths
+    scan = partial(_scan, spark, schema=schema, csv_format=csv_format, renames=renames or {}, path_column=path_column)
+    scans, paths_by_header = [], defaultdict(list)
+    for path, header in zip(paths, in_parallel(spark, lambda path: read_header(files, path, csv_format), paths)):
+        if header is None:
+            continue
+        if (readable := files.readable(path)) == path:
             paths_by_header[header].append(escape_glob(path))
-
-    if not paths_by_header:
-        extra = [StructField(path_column, StringType())] if path_column else []
-        return small_table(spark, [], StructType([*schema, *extra]))
-    return union_all(
-        _scan(spark, alike, header, schema, csv_format, renames or {}, path_column)
-        for header, alike in paths_by_header.items()
-    )
+        else:
+            copied = scan([escape_glob(readable)], header)
+            scans.append(copied.withColumn(path_column, F.lit(files.uri(path))) if path_column else copied)
+    scans += [scan(alike, header) for header, alike in paths_by_header.items()]
+
+    extra = [StructField(path_column, StringType())] if path_column else []
+    return union_all(scans or [small_table(spark, [], StructType([*schema, *extra]))])
+
+
+def _may_span_lines(spark: SparkSession, paths: list[str], header: Header, csv_format: CsvFormat) -> bool:
+    """Whether any line is not a whole record by itself. Unlike parsing such records, this search can be split."""
+    if csv_format.multi_line is not None:
+        return csv_format.multi_line
+    # Lines of other encodings cannot be found by their bytes, and Spark drops a line of nothing but white space.
+    is_searchable = csv_format.encoding.upper() in _BYTEWISE_ENCODINGS and csv_format.separator.isascii()
+    if not is_searchable or len(header.names) < 2:
+        return True
+    separator = rf"\x{ord(csv_format.separator):02x}"
+    field = rf'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    line = F.col("value")
+    is_broken_off = line.contains('"') & ~line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    lines = spark.read.text(paths, lineSep=header.line_end)
+    return not lines.where(is_broken_off | line.rlike(r"\A[\x00-\x20]++\z")).isEmpty()
 
 
 def _scan(
@@ -102,9 +136,10 @@ def _scan(
         enforceSchema=not all(header.names),
         sep=csv_format.separator,
         encoding=csv_format.encoding,
-        multiLine=csv_format.multi_line,
+        multiLine=_may_span_lines(spark, paths, header, csv_format),
+        maxColumns=max(20_480, len(header.names)),
         # Left to detect the line end, the parser would rewrite the line breaks inside quoted text.
-        lineSep=header.line_end if csv_format.multi_line else None,
+        lineSep=header.line_end,
         charToEscapeQuoteEscaping='"',
         nullValue=null_spelling,
         mode="FAILFAST",
@@ -127,7 +162,18 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = (), app
 def store_csv(frame: DataFrame, path: str) -> DataFrame:
     """Replace the CSV output at `path` and return its rows as they read back."""
     write_csv(frame, path)
-    return read_csv(frame.sparkSession, path, frame.schema)
+    return read_csv(frame.sparkSession, path, frame.schema, _OWN_FORMAT)
+
+
+def store_csv_per_category(frame: DataFrame, path: str) -> DataFrame:
+    """Like `store_csv`, with a subfolder `name=<category>` for each `category`. The files keep that column."""
+    write_csv(frame.withColumn("name", F.col("category")), path, partition_by=["name"])
+    return read_csv_per_category(frame.sparkSession, path, frame.schema)
+
+
+def read_csv_per_category(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `store_csv_per_category` wrote."""
+    return read_csv(spark, FileSystem(spark).glob(path, "name=*"), schema, _OWN_FORMAT)
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: StructType, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looks at files on any file system that Spark can read. Only names and first bytes are ever fetched."""
+"""Looks at files on any file system that Spark can read."""
 
 import re
 from collections.abc import Sequence
@@ -6,8 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.runtime import scratch_folder
+
 SUCCESS_MARKER = "_SUCCESS"
 
+# Spark's readers pass over files whose names begin so, even if they are asked for by name.
+_HIDDEN = ("_", ".")
+
 # What a Spark write leaves in its folder: part files and their checksums, work folders and partitions.
 _OUTPUT_ENTRY = re.compile(r"\.?part-|\._SUCCESS|_temporary|\.spark-staging|\w+=")
 
@@ -26,6 +31,7 @@ class FileSystem:
     """The Hadoop file system calls that readers and resumable writers need."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
@@ -70,12 +76,27 @@ class FileSystem:
         system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
         return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
+    def uri(self, path: str) -> str:
+        """A path as Spark spells it in a row's file metadata."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toString()
+
+    def readable(self, path: str) -> str:
+        """`path` itself or, for a file that Spark would take for hidden, a copy under another name in scratch space."""
+        system, location = self._locate(path)
+        if not (location.getName().startswith(_HIDDEN) and system.getFileStatus(location).isFile()):
+            return path
+        copy = scratch_folder(self._spark, "copy") + location.getName()
+        self._hadoop.fs.FileUtil.copy(system, location, *self._locate(copy), False, self._settings)
+        return copy
+
     def head(self, path: str, n_bytes: int) -> bytes:
         """The first bytes, decompressed, of a file or of a data file in a folder; none if there is no data."""
         system, location = self._locate(path)
+        is_folder = system.getFileStatus(location).isDirectory()
         for status in system.listStatus(location):
             file = status.getPath()
-            if status.isFile() and status.getLen() and not file.getName().startswith(("_", ".")):
+            if status.isFile() and status.getLen() and not (is_folder and file.getName().startswith(_HIDDEN)):
                 codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(file)
                 stream = codec.createInputStream(system.open(file)) if codec else system.open(file)
                 try:

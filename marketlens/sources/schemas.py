@@ -195,6 +195,8 @@ FETCHED_PAGES = TableSpec(
     ),
 )
 
+PAYLOAD_FILES = TableSpec("payload_files", (Field("file_id", BIGINT), Field("category", TEXT), Field("body", TEXT)))
+
 WORD_RULES = TableSpec(
     "word_rules",
     (
@@ -209,5 +211,6 @@ WORD_RULES = TableSpec(
 
 COMMERCE_TABLES = (MARKET_ORDERS, ORDER_ITEMS, CUSTOMERS, SELLERS, PRODUCTS, PAYMENTS, ORDER_REVIEWS, GEOLOCATION)
 TABLE_SPECS = {
-    spec.name: spec for spec in (*COMMERCE_TABLES, CATEGORY_TRANSLATION, EXTERNAL_REVIEWS, FETCHED_PAGES, WORD_RULES)
+    spec.name: spec
+    for spec in (*COMMERCE_TABLES, CATEGORY_TRANSLATION, EXTERNAL_REVIEWS, FETCHED_PAGES, PAYLOAD_FILES, WORD_RULES)
 }

@@ -42,6 +42,8 @@ SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timesta
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

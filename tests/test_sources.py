@@ -7,14 +7,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from marketlens.runtime import small_table
-from marketlens.sources.compact_csv import read_compact_csv
-from marketlens.sources.csv_files import CsvFormat, ingest_csv, read_csv, store_csv
+from marketlens.sources.compact_csv import Width, read_compact_csv
+from marketlens.sources.csv_files import CsvFormat, ingest_csv, read_csv, store_csv, write_csv
 from marketlens.sources.database import Database, embedded_database
 from marketlens.sources.json_files import read_state_features
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.review_files import combine_review_files, read_listed_reviews, read_review_files
 from marketlens.sources.tables import Tables
-from tests.support import ODD_TEXTS, assert_same_rows
+from tests.support import ODD_TEXTS, assert_same_rows, settings
 
 TEXT_ROWS = StructType().add("first", "string").add("number", "integer").add("last", "string")
 
@@ -53,11 +53,27 @@ def test_a_foreign_csv_with_a_byte_order_mark_is_ingested_unchanged(spark, tmp_p
 
 def test_other_separators_encodings_and_compression(spark, tmp_path):
     (tmp_path / "raw.csv.gz").write_bytes(gzip.compress("number;extra;first\n1;x;ação\n".encode("latin-1")))
-    for multi_line in (True, False):
+    for multi_line in (True, False, None):
         rows = read_csv(spark, f"{tmp_path}/raw.csv.gz", TEXT_ROWS, CsvFormat(";", "ISO-8859-1", multi_line))
         assert_same_rows(rows, [("ação", 1, None)])
 
 
+def test_only_files_whose_records_span_lines_are_left_to_one_task(spark, tmp_path, awkward_rows):
+    single_lines = [row for row in awkward_rows if "\n" not in f"{row[0]}{row[2]}"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for name, rows, is_split in [("single", single_lines, True), ("spanning", awkward_rows, False)]:
+            write_csv(small_table(spark, rows, TEXT_ROWS).coalesce(1), f"{tmp_path}/{name}")
+            table = read_csv(spark, f"{tmp_path}/{name}", TEXT_ROWS)
+            assert (table.rdd.getNumPartitions() > 1) == is_split
+            assert_same_rows(table, rows)
+
+
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    names = [f"{'é' * 40} {number}" for number in range(2000)]
+    (tmp_path / "wide.csv").write_text(f"{','.join(names)}\n{','.join(map(str, range(2000)))}\n")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/wide.csv", StructType().add(names[-1], "integer")), [(1999,)])
+
+
 def test_a_value_that_does_not_fit_its_type_fails_the_read(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("first,number,last\na,many,b\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -84,6 +100,12 @@ def test_compact_read_narrows_numbers_and_widens_where_later_values_need_it(spar
     assert read_compact_csv(spark, f"{tmp_path}/raw.csv", ["price", "small_int"]).columns == ["price", "small_int"]
 
 
+def test_only_a_column_without_any_value_takes_its_default_type(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("filled,empty,other\n1,,\n")
+    table = read_compact_csv(spark, f"{tmp_path}/raw.csv", default_types={"filled": Width.FLOAT, "empty": Width.FLOAT})
+    assert table.dtypes == [("filled", "int"), ("empty", "float"), ("other", "string")]
+
+
 def test_compact_read_refuses_colliding_and_unknown_names(spark, tmp_path):
     (tmp_path / "twice.csv").write_text("Unit Price,unit_price\n1,2\n")
     (tmp_path / "once.csv").write_text("a\n1\n")
@@ -101,6 +123,9 @@ def review_folder(tmp_path):
     (folder / "parts.csv" / "part-1.csv").write_text(",score,comment\n1,2,b\n")
     (folder / "café + 100% [x].csv").write_text(',score,comment\n0,5,"two\nlines"\n3,1,""\n')
     (folder / "reordered.csv").write_text("comment,score\nno index,4\n")
+    (folder / "_outros é.csv").write_text(",score,comment\n0,3,looks hidden\n")
+    (folder / "_parts.csv").mkdir()
+    (folder / "_parts.csv" / "part-0.csv").write_text(",score,comment\n0,3,so does this\n")
     (folder / "nothing.csv").write_text("")
     (folder / "notes.txt").write_text("score,comment\n1,not a review\n")
     return folder
@@ -113,6 +138,8 @@ def test_review_files_are_matched_by_header_and_tagged_by_name(spark, tmp_path,
         ("café + 100% [x]", 0, 5, "two\nlines"),
         ("café + 100% [x]", 3, 1, ""),
         ("reordered", None, 4, "no index"),
+        ("_outros é", 0, 3, "looks hidden"),
+        ("_parts", 0, 3, "so does this"),
     ]
     assert_same_rows(read_review_files(spark, str(review_folder)), expected)
     assert_same_rows(combine_review_files(spark, str(review_folder), f"{tmp_path}/all"), [row[1:] for row in expected])
