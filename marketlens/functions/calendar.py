@@ -1,5 +1,9 @@
 """Calendar labels and day counts. None of them depends on the session's time zone or the machine's language."""
 
+from collections.abc import Iterable
+from datetime import date, datetime
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +11,33 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 DAY_PERIODS = ("Morning", "Afternoon", "Evening", "Night")
 
 
+def local_time(moment: datetime) -> Column:
+    """A constant time without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def is_among_days(day: Column, days: Iterable[date]) -> Column:
+    """Like `isin`, spelt as ranges of consecutive days, by which a Parquet reader can skip all that lies between."""
+
+    def in_any(runs: list[list[date]]) -> Column:
+        if len(runs) > 1:
+            return in_any(runs[: len(runs) // 2]) | in_any(runs[len(runs) // 2 :])
+        return day.between(runs[0][0], runs[0][-1]) if runs else F.lit(False)
+
+    consecutive = groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0])
+    return in_any([[one for _, one in run] for _, run in consecutive])
+
+
+def compact_day(moment: Column | str) -> Column:
+    """The day in a form that sorts as text, like '20171124'."""
+    return F.date_format(F.to_date(moment), "yyyyMMdd")
+
+
+def compact_month(moment: Column | str) -> Column:
+    """The month in a form that sorts as text, like '201711'."""
+    return F.date_format(F.to_date(moment), "yyyyMM")
+
+
 def month_label(moment: Column | str) -> Column:
     """The English month and two-digit year, like 'Nov-17'."""
     return F.date_format(F.to_date(moment), "MMM-yy")

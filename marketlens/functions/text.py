@@ -47,6 +47,11 @@ def lowercase(text: Column) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
+def uppercase(text: Column) -> Column:
+    """Upper case by the rules of Unicode."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def ngrams(terms: Column, n: int) -> Column:
     """Every run of `n` consecutive terms, joined by spaces. `terms` is read often, so pass a plain column."""
     if n == 1:

@@ -1,13 +1,12 @@
 """Follows chains of nodes in which each node has at most one successor."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_join, union_all
-from marketlens.runtime import scratch_folder, side_by_side
+from marketlens.runtime import scratch_folder
 from marketlens.sources.parquet_files import store_table
 
 JUMP_GROWTH = 4
@@ -19,21 +18,17 @@ def follow_chains(starts: DataFrame, successors: DataFrame, keys: Sequence[str])
     `starts` has the keys and `node`; `successors` has `node` and `next_node`. Chains may merge and loop, and there
     is no depth limit. Jumps get four times as long in every pass, so a chain of a million nodes takes ten passes.
     """
-    spark = starts.sparkSession
-    folder = scratch_folder(spark, "chains")
+    folder = scratch_folder(starts.sparkSession, "chains")
     reached = starts.select(*keys, "node").distinct().withColumn("steps", F.lit(0).cast("bigint"))
     jumps, jump_length = successors.select("node", "next_node"), 1
     while True:
         # Tables and not checkpoints: a checkpoint keeps the plan's size estimate, which every self-join multiplies.
-        reached, jumps = side_by_side(
-            spark,
-            partial(store_table, reached, f"{folder}/reached-{jump_length}"),
-            partial(store_table, jumps, f"{folder}/jumps-{jump_length}"),
-        )
+        reached = store_table(reached, f"{folder}/reached-{jump_length}")
         # `reached` holds all nodes fewer than `jump_length` steps away, and `jumps` leads exactly that far.
         if reached.where(F.col("steps") == jump_length - 1).isEmpty():
             return reached
 
+        jumps = store_table(jumps, f"{folder}/jumps-{jump_length}")
         layers, longer = [reached], jumps.toDF("origin", "node")
         for _ in range(JUMP_GROWTH - 1):
             layers.append(_jump(layers[-1], jumps).withColumn("steps", F.col("steps") + jump_length))

@@ -16,12 +16,14 @@ from marketlens.runtime import materialize, small_table
 DIRECTIONS = ("positive", "negative")
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(frame: DataFrame, columns: Sequence[str], involving: str | None = None) -> DataFrame:
     """One row (`feature_a`, `feature_b`, `correlation`) per ordered pair of `columns`, from a single pass.
 
     The correlation is null if either side is constant or missing on the rows that the two have in common.
+    `involving` names a column that every pair must have.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    all_pairs = combinations_with_replacement(range(len(columns)), 2)
+    pairs = [(a, b) for a, b in all_pairs if involving in (None, columns[a], columns[b])]
     numbers = frame.select(*[named(name).cast("double").alias(f"_{no}") for no, name in enumerate(columns)])
     correlations = _correlate(materialize(_partial_moments(numbers, pairs)))
     cells = {(no, columns[i], columns[j]) for no, (a, b) in enumerate(pairs) for i, j in ((a, b), (b, a))}

@@ -11,7 +11,6 @@ from marketlens.operators.ranking import number_rows
 from marketlens.runtime import small_table
 
 NULL_LEVEL = "nan"
-MAX_INDICATOR_COLUMNS = 1000
 
 
 def find_levels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,10 +47,10 @@ def sparse_features(
     return numbers.union(matched.select(*keep, F.col("level_no") + len(numeric), "feature", F.lit(1.0)))
 
 
-def with_indicators(frame: DataFrame, levels: DataFrame) -> DataFrame:
-    """Replace the encoded columns by one 0/1 column per row of `levels`."""
-    rows = levels.orderBy("level_no").limit(MAX_INDICATOR_COLUMNS + 1).collect()
-    if len(rows) > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"more than {MAX_INDICATOR_COLUMNS} levels make too wide a table; use sparse_features")
+def with_indicators(frame: DataFrame, levels: DataFrame, max_columns: int = 1000) -> DataFrame:
+    """Replace the encoded columns by one 0/1 column per row of `levels`. More than `max_columns` are refused."""
+    rows = levels.orderBy("level_no").limit(max_columns + 1).collect()
+    if len(rows) > max_columns:
+        raise ValueError(f"more than {max_columns} levels; raise max_columns or use sparse_features")
     indicators = [named(row.column).cast("string").eqNullSafe(row.level).cast("int").alias(row.feature) for row in rows]
     return frame.select("*", *indicators).drop(*{row.column for row in rows})

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import percent, ratio
-from marketlens.operators.columns import melt
-from marketlens.operators.ranking import group_total, top_k_per_group
+from marketlens.operators.columns import melt, named
+from marketlens.operators.joins import with_summary
+from marketlens.operators.ranking import group_total, top_k, top_k_per_group
+from marketlens.runtime import materialize
 
 # Tasks' sketches are merged in this many groups first, so that no single task has to read them all.
 SKETCH_MERGERS = 256
@@ -39,6 +41,21 @@ def top_values(values: DataFrame, top: int = 10, drop_rarest: int = 0) -> DataFr
     )
 
 
+def top_values_by_hue(frame: DataFrame, value: str, hue: str, top: int = 10) -> DataFrame:
+    """The `top` most frequent non-null values of one column, each split by the non-null values of a second.
+
+    A value is ranked by all its rows, whatever their hue, and ties go to the smaller. `pct_of_all` is taken over all
+    rows, nulls included.
+    """
+    pairs = frame.groupBy(named(value).alias("value"), named(hue).alias("hue"))
+    counts = materialize(pairs.agg(F.count("*").alias("n_rows")))
+    totals = counts.dropna(subset="value").groupBy("value").agg(F.sum("n_rows").alias("value_rows"))
+    kept = counts.dropna().join(F.broadcast(top_k(totals, [F.desc("value_rows"), "value"], top)), "value")
+    share = percent(F.col("n_rows"), F.col("n_all")).alias("pct_of_all")
+    with_total = with_summary(kept, counts.agg(F.sum("n_rows").alias("n_all")))
+    return with_total.select("value", "hue", "rank_no", "value_rows", "n_rows", share)
+
+
 def crosstab_shares(frame: DataFrame, features: Sequence[str], by: str, count: str = "n_rows") -> DataFrame:
     """Count each value of each feature against the classes of `by`, with shares that add up to 1 within a value."""
     pairs = melt(frame, features, "string", keep=[by]).dropna()

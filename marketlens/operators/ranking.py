@@ -25,6 +25,11 @@ def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int,
     return ranked.where(F.col(rank) <= k)
 
 
+def in_reading_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a finished report, whose size does not follow the data's, into one partition and so one file."""
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
 def group_total(amount: Column | str, *keys: str) -> Column:
     """The sum of `amount` over the rows that share `keys`. Meant for report rows, which are already aggregated."""
     return F.sum(amount).over(Window.partitionBy(*keys))

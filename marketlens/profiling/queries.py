@@ -58,6 +58,16 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.top_values(values)
 
 
+def top_values_by_hue(
+    spark: SparkSession, data_dir: str, value: str = "customer_city", hue: str = "order_status", top: int = 10
+) -> DataFrame:
+    """The orders of the most frequent values of one order or customer column, split by a second."""
+    tables = Tables.from_parquet(spark, data_dir)
+    of_customer = sorted({value, hue}.difference(tables.market_orders.columns))
+    orders = Facts(tables).with_customer(tables.market_orders, *of_customer, how="left")
+    return frequencies.top_values_by_hue(orders, value, hue, top)
+
+
 def crosstab_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stars are spread within each order status and each customer state."""
     tables = Tables.from_parquet(spark, data_dir)

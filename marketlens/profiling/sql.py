@@ -184,3 +184,16 @@ SELECT order_id, unnest([0, 1, 1 + state_no])::INT AS feature_index,
        unnest([paid, installments, 1])::DOUBLE AS value, target
 FROM wide
 """
+
+TOP_VALUES_BY_HUE = """
+WITH pairs AS (
+    SELECT customer_city AS value, order_status AS hue
+    FROM market_orders LEFT JOIN (SELECT DISTINCT customer_id, customer_city FROM customers) USING (customer_id)
+),
+ranked AS (
+    SELECT value, count(*) AS value_rows, row_number() OVER (ORDER BY count(*) DESC, value)::INT AS rank_no
+    FROM pairs WHERE value IS NOT NULL GROUP BY 1
+)
+SELECT value, hue, rank_no, value_rows, count(*) AS n_rows, 100 * n_rows / (SELECT count(*) FROM pairs) AS pct_of_all
+FROM pairs JOIN ranked USING (value) WHERE rank_no <= 10 AND hue IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

@@ -39,6 +39,12 @@ def test_calendar_labels_ignore_the_time_zone(apply):
     assert tuple(row) == (datetime.date(2017, 10, 15), 2017, 10, "Oct-17", "Sunday", 0, "Night", "weekends")
 
 
+def test_compact_labels_are_padded_with_zeros(apply):
+    moments = [datetime.datetime(2017, 3, 4, 23, 59), None]
+    assert apply(calendar.compact_day, "at timestamp_ntz", moments) == ["20170304", None]
+    assert apply(calendar.compact_month, "at timestamp_ntz", moments) == ["201703", None]
+
+
 def test_days_between_counts_midnights(apply):
     span = (datetime.datetime(2018, 1, 1, 23, 59), datetime.datetime(2018, 1, 2, 0, 1))
     assert apply(calendar.days_between, "a timestamp_ntz, b timestamp_ntz", [span, span[::-1]]) == [1, -1]
