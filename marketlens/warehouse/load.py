@@ -3,13 +3,13 @@
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from marketlens.runtime import in_parallel, small_table
+from marketlens.runtime import in_parallel, scratch_folder, small_table
 from marketlens.sources.files import FileSystem, escape_glob
-from marketlens.sources.parquet_files import write_table
+from marketlens.sources.parquet_files import store_table, write_table
 from marketlens.sources.schemas import COMMERCE_TABLES, ENRICHED_ORDERS, MARKET_ORDERS, TABLE_SPECS, TableSpec
 from marketlens.sources.tables import Tables
 from marketlens.warehouse.constraints import REASONS, require_unique, with_reasons
@@ -48,7 +48,7 @@ class Warehouse:
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
             raise ValueError(f"load id {load_id!r} is not usable as a folder name")
-        counts = in_parallel(self.spark, lambda spec: self._load_table(spec, raw[spec.name], load_id), COMMERCE_TABLES)
+        counts = in_parallel(self.spark, lambda spec: self._load_table(spec, raw, load_id), COMMERCE_TABLES)
         return small_table(self.spark, counts, LOAD_SUMMARY)
 
     def table(self, name: str) -> DataFrame:
@@ -63,26 +63,26 @@ class Warehouse:
         schema = _rejected_schema(spec)
         return self.spark.read.schema(schema).parquet(escape_glob(self._rejected_path(spec))).to(schema)
 
-    def _load_table(self, spec: TableSpec, rows: DataFrame, load_id: str) -> tuple[str, int, int, int]:
+    def _load_table(self, spec: TableSpec, raw: Tables, load_id: str) -> tuple[str, int, int, int]:
         accepted_path = f"{self._accepted_path(spec)}/load_id={load_id}"
         rejected_path = f"{self._rejected_path(spec)}/load_id={load_id}"
         if self._files.is_complete(accepted_path):
             log.info("%s already holds load %s", spec.name, load_id)
-            return spec.name, rows.count(), self._count(accepted_path), self._count(rejected_path)
-
-        rows.persist()
-        try:
-            rows_read = rows.count()
-            checked = with_reasons(rows, spec)
-            accepted = checked.where(F.isnull(REASONS)).drop(REASONS)
-            if spec.primary_key:
-                self._check_primary_key(spec, accepted)
-            write_table(checked.where(F.isnotnull(REASONS)), rejected_path)
-            write_table(with_calendar(accepted) if spec is MARKET_ORDERS else accepted, accepted_path)
-        finally:
-            rows.unpersist()
+            n_loaded, n_rejected = self._count(accepted_path), self._count(rejected_path)
+            return spec.name, n_loaded + n_rejected, n_loaded, n_rejected
+
+        # The raw rows are read once. Keys are checked on this copy, so that a failed load never shows in the table.
+        seen = Observation()
+        checked = with_reasons(raw[spec.name], spec)
+        counted = checked.observe(seen, F.count("*").alias("read"), F.count(REASONS).alias("rejected"))
+        staged = store_table(counted, scratch_folder(self.spark, f"load-{spec.name}"))
+        accepted = staged.where(F.isnull(REASONS)).drop(REASONS)
+        if spec.primary_key:
+            self._check_primary_key(spec, accepted)
+        write_table(staged.where(F.isnotnull(REASONS)), rejected_path)
+        write_table(with_calendar(accepted) if spec is MARKET_ORDERS else accepted, accepted_path)
         log.info("loaded %s", spec.name)
-        return spec.name, rows_read, self._count(accepted_path), self._count(rejected_path)
+        return spec.name, seen.get["read"], self._count(accepted_path), seen.get["rejected"]
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:
         keys = accepted.select(spec.primary_key)

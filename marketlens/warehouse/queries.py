@@ -38,6 +38,12 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output: str | None = None
     return with_person.select("order_id", "order_key", "customer_unique_id", "customer_key")
 
 
+def warehouse_remodel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write seven commerce tables linked by integer keys, and read the order lines back through those keys."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return remodel.remodel_warehouse(tables, output or scratch_folder(spark, "remodelled")).lines_with_ids()
+
+
 def collapse_item_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with a quantity in place of one row per unit."""
     return remodel.order_lines(Tables.from_parquet(spark, data_dir).order_items)

@@ -1,5 +1,7 @@
 """A tidier model of the commerce tables: integer keys, lines with quantities and totals per order."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from marketlens.functions.hashing import DEFAULT_SEED
 from marketlens.functions.numbers import MONEY_TOTAL, money_sum
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.ranking import shuffled_running_total
+from marketlens.runtime import side_by_side
 from marketlens.sources.parquet_files import store_table
+from marketlens.sources.tables import Tables
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
@@ -57,3 +61,55 @@ def order_balances(orders: DataFrame, items: DataFrame, payments: DataFrame) ->
         .fillna(0)
         .withColumn("balance", (F.col("paid") - F.col("goods") - F.col("freight")).cast(MONEY_TOTAL))
     )
+
+
+class Remodelled(NamedTuple):
+    """The commerce tables linked by integer keys."""
+
+    customers: DataFrame
+    orders: DataFrame
+    sellers: DataFrame
+    products: DataFrame
+    order_lines: DataFrame
+    payments: DataFrame
+    reviews: DataFrame
+
+    def lines_with_ids(self) -> DataFrame:
+        """Every order line with its keys, and the ids and order total that these lead to."""
+        lines = lookup_join(self.order_lines, self.orders, "order_key")
+        for parent, kind in [(self.customers, "customer"), (self.products, "product"), (self.sellers, "seller")]:
+            lines = lookup_join(lines, parent, f"{kind}_key")
+        keys = ["order_key", "customer_key", "product_key", "seller_key"]
+        ids = ["order_id", "customer_unique_id", "product_id", "seller_id"]
+        return lines.select(*keys, *ids, "shipping_limit_date", "price", "quantity", "line_freight", "order_total")
+
+
+def remodel_warehouse(tables: Tables, output: str) -> Remodelled:
+    """Replace the seven tables of `Remodelled` under `output`. A row without a parent stays, with a null key."""
+
+    def store_parent(name: str, kind: str) -> DataFrame:
+        keyed = with_integer_key(tables[name], f"{kind}_id", f"{kind}_key")
+        return store_table(keyed.select(f"{kind}_key", *tables[name].columns), f"{output}/{name}.parquet")
+
+    def store_child(name: str, rows: DataFrame, **parents: DataFrame) -> DataFrame:
+        details = rows.drop(*[f"{kind}_id" for kind in parents]).columns
+        for kind, parent in parents.items():
+            rows = lookup_join(rows, parent.select(f"{kind}_id", f"{kind}_key"), f"{kind}_id")
+        return store_table(rows.select(*[f"{kind}_key" for kind in parents], *details), f"{output}/{name}.parquet")
+
+    charge = money_sum(F.col("price") + F.zeroifnull("freight_value")).alias("order_total")
+    totalled = tables.market_orders.join(tables.order_items.groupBy("order_id").agg(charge), "order_id", "left")
+    (customers, orders), sellers, products = side_by_side(
+        tables.spark,
+        lambda: rekey(totalled.fillna({"order_total": 0}), tables.customers, output),
+        lambda: store_parent("sellers", "seller"),
+        lambda: store_parent("products", "product"),
+    )
+    lines = order_lines(tables.order_items)
+    children = side_by_side(
+        tables.spark,
+        lambda: store_child("order_lines", lines, order=orders, product=products, seller=sellers),
+        lambda: store_child("payments", tables.payments, order=orders),
+        lambda: store_child("reviews", tables.order_reviews, order=orders),
+    )
+    return Remodelled(customers, orders, sellers, products, *children)

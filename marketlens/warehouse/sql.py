@@ -107,3 +107,15 @@ FROM (
     FROM market_orders o
 )
 """
+
+# The remodelled order lines without their key numbers, which are free.
+REMODELLED_LINES = f"""
+SELECT totals.order_id, customer_unique_id, products.product_id, sellers.seller_id, shipping_limit_date, price,
+       quantity, line_freight, (goods + freight)::DECIMAL(22, 2) AS order_total
+FROM ({COLLAPSE_ITEM_QUANTITY}) AS lines
+LEFT JOIN ({ORDER_TOTALS}) AS totals ON totals.order_id = lines.order_id
+LEFT JOIN market_orders ON market_orders.order_id = lines.order_id
+LEFT JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM customers) USING (customer_id)
+LEFT JOIN products ON products.product_id = lines.product_id
+LEFT JOIN sellers ON sellers.seller_id = lines.seller_id
+"""

@@ -9,11 +9,11 @@ from marketlens.runtime import in_parallel
 from marketlens.sources.csv_files import write_csv
 from marketlens.sources.schemas import COMMERCE_TABLES, ENRICHED_ORDERS
 from marketlens.sources.tables import Tables
-from marketlens.warehouse import load, queries
+from marketlens.warehouse import load, queries, sql
 from marketlens.warehouse.constraints import PrimaryKeyError
 from marketlens.warehouse.load import Warehouse
 from marketlens.warehouse.orders import merge_orders, stored_orders
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
 NOON = datetime.datetime(2018, 3, 1, 12)
 
@@ -115,3 +115,18 @@ def test_surrogate_keys_stand_for_exactly_the_natural_ones(spark, odd, tmp_path)
     for name in ("market_orders", "customers"):
         source[name].repartition(3).sortWithinPartitions(F.rand(1)).write.parquet(f"{tmp_path}/{name}.parquet")
     assert_same_rows(queries.surrogate_keys(spark, str(tmp_path)), keyed)
+
+
+def test_the_remodelled_tables_keep_every_row_and_their_keys_lead_back_to_the_ids(spark, odd, empty, tmp_path):
+    kinds = {"order": "order_id", "customer": "customer_unique_id", "product": "product_id", "seller": "seller_id"}
+    for folder in (odd, empty):
+        lines = queries.warehouse_remodel(spark, folder, str(tmp_path))
+        assert_matches_sql(lines.drop(*[f"{kind}_key" for kind in kinds]), folder, sql.REMODELLED_LINES)
+        rows = lines.collect()
+        for kind, name in kinds.items():
+            pairs = {(row[f"{kind}_key"], row[name]) for row in rows}
+            assert len(pairs) == len(dict(pairs)) == len({natural for _, natural in pairs})
+        for stored, source in [("payments", "payments"), ("reviews", "order_reviews")]:
+            counts = spark.read.parquet(f"{tmp_path}/{stored}.parquet").agg(F.count("*"), F.count("order_key"))
+            known = f"SELECT count(*), count(customer_id) FROM {source} LEFT JOIN market_orders USING (order_id)"
+            assert_same_rows(counts, sql_rows(folder, known))
