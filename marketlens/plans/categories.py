@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import MONEY_TOTAL, money_sum
-from marketlens.operators.ranking import Order, group_total, top_k, top_k_per_group
+from marketlens.operators.ranking import Order, group_total, in_reading_order, top_k, top_k_per_group
 from marketlens.plans.facts import Facts, purchase_year, revenue_k, sales_by
 
 # 2**14 registers give the distinct-count sketches a standard error of about 0.8%.
@@ -24,12 +24,13 @@ def top_categories(facts: Facts, n: int = 20) -> DataFrame:
 def top_categories_by_year(facts: Facts, n: int = 5, n_years: int = 2) -> DataFrame:
     """The `n` categories with most revenue in each of the latest `n_years` years with sales."""
     yearly = sales_by(facts.sold_categories, purchase_year(), "category")
-    return (
+    leaders = (
         top_k_per_group(yearly, ["purchase_year"], _by_revenue(), n)
         .withColumn("recency", F.dense_rank().over(Window.orderBy(F.desc("purchase_year"))))
         .where(F.col("recency") <= n_years)
         .select("purchase_year", "category", "rank_no", "revenue")
     )
+    return in_reading_order(leaders, "purchase_year", "rank_no")
 
 
 def top_states_categories(facts: Facts, n_states: int = 3, n_categories: int = 5) -> DataFrame:
@@ -41,13 +42,13 @@ def top_states_categories(facts: Facts, n_states: int = 3, n_categories: int = 5
         .agg(money_sum("revenue").alias("revenue"), F.sum("n_lines").alias("n_lines"))
     )
     state_rank = F.dense_rank().over(Window.orderBy(F.desc("state_revenue"), "customer_state"))
-    return (
+    leaders = (
         top_k_per_group(cells, ["customer_state"], _by_revenue(), n_categories)
         .withColumn("state_revenue", group_total("revenue", "customer_state").cast(MONEY_TOTAL))
         .withColumn("state_rank", state_rank)
         .where(F.col("state_rank") <= n_states)
-        .drop("rank_no", "state_rank")
     )
+    return in_reading_order(leaders, "state_rank", "rank_no").drop("rank_no", "state_rank")
 
 
 def category_worst_score(facts: Facts, n: int = 20) -> DataFrame:

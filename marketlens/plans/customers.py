@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import month_label
 from marketlens.functions.numbers import count_text, rounded_percent
-from marketlens.operators.ranking import group_total, number_rows
+from marketlens.operators.ranking import group_total, in_reading_order, number_rows
 from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_year, revenue_k, sales_by
 
 LARGEST_CITIES = ("sao paulo", "rio de janeiro", "belo horizonte")
@@ -17,7 +17,7 @@ def city_revenue_by_year(facts: Facts, cities: Sequence[str] = LARGEST_CITIES, f
     """Yearly orders and revenue in thousands of the cities with exactly these names."""
     recent = facts.sold_orders.where(F.col(PURCHASED_AT) >= F.lit(f"{first_year}-01-01").cast("timestamp_ntz"))
     in_cities = facts.with_customer(recent, "customer_city").where(F.col("customer_city").isin(*cities))
-    yearly = sales_by(in_cities, purchase_year(), "customer_city")
+    yearly = in_reading_order(sales_by(in_cities, purchase_year(), "customer_city"), "purchase_year", "customer_city")
     return yearly.select("purchase_year", "customer_city", "n_orders", revenue_k())
 
 

@@ -10,6 +10,9 @@ from marketlens.operators.joins import with_summary
 from marketlens.plans import categories, customers, delivery, maps, payments, revenue, sentiment, traffic
 from marketlens.plans.analysis import Report, write_reports
 from marketlens.plans.facts import Facts
+from marketlens.plans.labels import with_labels
+
+CATEGORY_PANELS = ("top_states_categories", "top_categories_by_year", "sentiment_benchmark")
 
 
 def headline(facts: Facts) -> DataFrame:
@@ -21,11 +24,16 @@ def headline(facts: Facts) -> DataFrame:
 
 
 def refresh_dashboard(
-    facts: Facts, state_features: DataFrame, output: str, scored_reviews: sentiment.ScoredReviews | None = None
+    facts: Facts,
+    state_features: DataFrame,
+    output: str,
+    scored_reviews: sentiment.ScoredReviews | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Replace every panel's table under `output` and return the headline row.
 
-    The sentiment panel is written only if `scored_reviews` from an earlier scoring job are given.
+    The sentiment panel is written only if `scored_reviews` from an earlier scoring job are given. With a table
+    of `labels`, which may be empty, the panels by category also get each category's `label`.
     """
     panels: dict[str, Report] = {
         "headline": headline,
@@ -40,5 +48,11 @@ def refresh_dashboard(
     }
     if scored_reviews:
         panels["sentiment_benchmark"] = partial(sentiment.sentiment_benchmark, scored=scored_reviews)
+    if labels is not None:
+        panels |= {name: partial(_labelled, panels[name], labels) for name in CATEGORY_PANELS if name in panels}
     facts.store("sold_orders", "sold_categories", "place_scores")
     return write_reports(facts, panels, output)["headline"]
+
+
+def _labelled(report: Report, labels: DataFrame, facts: Facts) -> DataFrame:
+    return with_labels(report(facts), labels).drop("derived")

@@ -22,7 +22,7 @@ from marketlens.functions.numbers import percent
 from marketlens.operators.distributions import histogram
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.quantiles import box_stats
-from marketlens.operators.ranking import group_total, top_k
+from marketlens.operators.ranking import group_total, in_reading_order, top_k
 from marketlens.plans.categories import top_categories
 from marketlens.plans.facts import PURCHASED_AT, Facts
 from marketlens.runtime import materialize
@@ -86,7 +86,7 @@ def delivery_working_days(facts: Facts) -> DataFrame:
 def delivery_days_histogram(facts: Facts, width: int = 5) -> DataFrame:
     """Orders with exactly one clean line, binned by the days that their delivery took."""
     days = _dated(facts.shipments).where(F.col("n_lines") == 1).select(delivered_days().alias("days"))
-    bins = histogram(days, [], "days", width, count="n_orders")
+    bins = in_reading_order(histogram(days, [], "days", width, count="n_orders"), "bin_no")
     return bins.select(F.col("bin_no").cast("int"), F.col("bin_start").cast("int"), "n_orders")
 
 

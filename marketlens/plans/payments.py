@@ -7,7 +7,7 @@ from marketlens.functions.lookup import map_values
 from marketlens.functions.numbers import money_sum, percent, ratio
 from marketlens.operators.joins import lookup_join, with_summary
 from marketlens.operators.quantiles import box_stats
-from marketlens.operators.ranking import group_total
+from marketlens.operators.ranking import group_total, in_reading_order
 from marketlens.plans.facts import Facts
 
 # The payment types and the labels that they are shown under.
@@ -23,7 +23,7 @@ PAYMENT_LABELS = {
 def payment_type_share(facts: Facts, strict: bool = False) -> DataFrame:
     """Payments per type, with percentages. A type without a label gets null, or fails the job if `strict`."""
     counts = facts.tables.payments.dropna(subset="payment_type").groupBy("payment_type").count()
-    return counts.select(
+    return in_reading_order(counts, F.desc("count"), "payment_type").select(
         "payment_type",
         map_values(F.col("payment_type"), PAYMENT_LABELS, strict).alias("label"),
         F.col("count").alias("n_payments"),

@@ -4,17 +4,20 @@ For all the settings of a report, call the function of the same name with a `Fac
 `output`, or else use scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import analysis, categories, customers, delivery, maps, payments, revenue, traffic
 from marketlens.plans.facts import Facts
-from marketlens.runtime import scratch_folder
+from marketlens.plans.labels import LABEL_COLUMNS, label_categories
+from marketlens.runtime import scratch_folder, small_table
 from marketlens.sources.csv_files import store_csv
 from marketlens.sources.parquet_files import store_table
 from marketlens.sources.tables import Tables
 
+CATEGORY_LABELS = {"hair_care": "Hair & Scalp", "trail_and_camping": "Outdoors", "garden_gnomes": "Gnomes"}
+
 
 def _facts(spark: SparkSession, data_dir: str) -> Facts:
     return Facts(Tables.from_parquet(spark, data_dir))
@@ -100,6 +103,13 @@ def category_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_review_coverage(_facts(spark, data_dir))
 
 
+def category_display_labels(
+    spark: SparkSession, data_dir: str, labels: Mapping[str, str] = CATEGORY_LABELS
+) -> DataFrame:
+    """The label that panels show for each category: the one given, or else one derived from its name."""
+    return label_categories(_facts(spark, data_dir), small_table(spark, labels.items(), LABEL_COLUMNS))
+
+
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and buyers per category and year."""
     return categories.approx_category_reach(_facts(spark, data_dir))

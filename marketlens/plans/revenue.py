@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.calendar import month_label, purchase_calendar, weekend_label
 from marketlens.functions.numbers import money_sum, percent, rounded_percent
 from marketlens.operators.joins import lookup_join
-from marketlens.operators.ranking import group_total
+from marketlens.operators.ranking import group_total, in_reading_order
 from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_date, revenue_k, sales_by
 
 PEAK_MONTH = "2017-11"
@@ -54,18 +54,20 @@ def status_share_by_year(facts: Facts) -> DataFrame:
     )
     n_orders = F.sum(F.when(F.col("year") == F.col("purchase_year"), F.col("count")).otherwise(0))
     pct = rounded_percent(F.col("n_orders"), group_total("n_orders", "purchase_year"))
-    return (
+    shares = (
         counts.withColumn("years", F.collect_set("year").over(Window.partitionBy()))
         .withColumn("purchase_year", F.explode("years"))
         .groupBy("purchase_year", "order_status")
         .agg(n_orders.alias("n_orders"))
         .withColumn("pct", pct.cast("decimal(5,2)"))
     )
+    return in_reading_order(shares, "purchase_year", "order_status")
 
 
 def monthly_revenue(facts: Facts) -> DataFrame:
-    """Orders and revenue in thousands for each month with sales."""
-    return sales_by(facts.sold_orders, F.trunc(F.to_date(PURCHASED_AT), "month").alias("month")).select(
+    """Orders and revenue in thousands for each month with sales, in date order."""
+    months = sales_by(facts.sold_orders, F.trunc(F.to_date(PURCHASED_AT), "month").alias("month"))
+    return in_reading_order(months, "month").select(
         F.year("month").alias("purchase_year"),
         F.month("month").alias("purchase_month"),
         month_label("month").alias("month_label"),
@@ -82,22 +84,27 @@ def revenue_growth(facts: Facts, base_year: int = 2017, year: int = 2018, last_m
 
     base, total = F.col("base_revenue"), F.col("total_revenue")
     return (
-        facts.sold_orders.where(F.year(PURCHASED_AT).isin(base_year, year) & (F.month(PURCHASED_AT) <= last_month))
+        facts.sold_orders.where(_in_months(f"{base_year}-01", last_month) | _in_months(f"{year}-01", last_month))
         .agg(revenue_of(base_year).alias("base_revenue"), revenue_of(year).alias("total_revenue"))
         .withColumn("growth_pct", percent(total - base, base))
     )
 
 
+def _in_months(first_month: str, n_months: int = 1) -> Column:
+    """Whether the purchase lies in these months, as a range that reaches the scan."""
+    first_day = F.to_date(F.lit(first_month), "yyyy-MM")
+    start, end = first_day.cast("timestamp_ntz"), F.add_months(first_day, n_months).cast("timestamp_ntz")
+    return (F.col(PURCHASED_AT) >= start) & (F.col(PURCHASED_AT) < end)
+
+
 def _days_of_month(facts: Facts, month: str) -> DataFrame:
-    first_day = F.to_date(F.lit(month), "yyyy-MM")
-    start, end = first_day.cast("timestamp_ntz"), F.add_months(first_day, 1).cast("timestamp_ntz")
-    in_month = (F.col(PURCHASED_AT) >= start) & (F.col(PURCHASED_AT) < end)
-    return sales_by(facts.sold_orders.where(in_month), purchase_date())
+    return sales_by(facts.sold_orders.where(_in_months(month)), purchase_date())
 
 
 def daily_revenue_in_month(facts: Facts, month: str = PEAK_MONTH) -> DataFrame:
     """Orders and revenue in thousands for each day with sales in a month, given like '2017-11'."""
-    return _days_of_month(facts, month).select("purchase_date", "n_orders", revenue_k())
+    days = _days_of_month(facts, month).select("purchase_date", "n_orders", revenue_k())
+    return in_reading_order(days, "purchase_date")
 
 
 def record_day(facts: Facts, month: str = PEAK_MONTH) -> DataFrame:

@@ -73,9 +73,10 @@ def sentiment_benchmark(
 
 
 def gap_summary(benchmark: DataFrame) -> DataFrame:
-    """One row: the number of eligible categories and their least, greatest and mean gap."""
+    """One row: the eligible categories, their reviews, and their least, greatest and unweighted mean gap."""
     return benchmark.where("eligible").agg(
         F.count("*").alias("n_categories"),
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("own_rows", "external_rows")],
         F.min("gap").alias("min_gap"),
         F.max("gap").alias("max_gap"),
         F.avg("gap").alias("mean_gap"),

@@ -11,13 +11,14 @@ from marketlens.functions.numbers import snap
 from marketlens.operators.columns import melt
 from marketlens.operators.distributions import histogram
 from marketlens.operators.quantiles import box_stats
+from marketlens.operators.ranking import in_reading_order
 from marketlens.plans.facts import PURCHASED_AT, Facts, purchase_date, sales_by
 from marketlens.runtime import small_table
 
 
 def daily_order_size(facts: Facts) -> DataFrame:
     """Orders, revenue and revenue per order for every day."""
-    return sales_by(facts.sold_orders, purchase_date()).select(
+    return in_reading_order(sales_by(facts.sold_orders, purchase_date()), "purchase_date").select(
         "purchase_date", weekend_label("purchase_date").alias("weekday"), "n_orders", "revenue", "order_size"
     )
 
@@ -27,7 +28,8 @@ def daily_order_histograms(facts: Facts, orders_width: float = 50, size_width: f
     widths = {"orders": orders_width, "order_size": size_width}
     days = daily_order_size(facts).withColumnRenamed("n_orders", "orders")
     values = melt(days, list(widths), "double").withColumnRenamed("feature", "metric")
-    return histogram(values, ["metric"], "value", map_values(F.col("metric"), widths), count="n_days")
+    bins = histogram(values, ["metric"], "value", map_values(F.col("metric"), widths), count="n_days")
+    return in_reading_order(bins, "metric", "bin_no")
 
 
 def workday_vs_weekend(facts: Facts) -> DataFrame:
@@ -59,7 +61,7 @@ def traffic_heatmap(facts: Facts) -> DataFrame:
     )
     cells = [(*cell, position) for position, cell in enumerate(product(DAY_PERIODS, DAY_NAMES), start=1)]
     grid = small_table(facts.tables.spark, cells, "purchase_time string, purchase_day string, position int")
-    return grid.join(means, ["purchase_time", "purchase_day"], "left")
+    return in_reading_order(grid.join(means, ["purchase_time", "purchase_day"], "left"), "position")
 
 
 def period_order_spread(facts: Facts) -> DataFrame:

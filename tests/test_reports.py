@@ -1,6 +1,7 @@
 """Hand-made cases for the rules that define the reports' numbers, and the jobs that write many reports."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,11 @@ from pyspark.errors import SparkRuntimeException
 from marketlens.plans import categories, customers, delivery, maps, payments, queries, revenue, sentiment, sql, traffic
 from marketlens.plans.dashboard import refresh_dashboard
 from marketlens.plans.facts import Facts
+from marketlens.plans.labels import LABEL_COLUMNS
+from marketlens.profiling import queries as profiling
 from marketlens.runtime import in_parallel, small_table
 from marketlens.sources.tables import Tables
+from marketlens.warehouse import queries as warehouse
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
 MONDAY = datetime.datetime(2017, 11, 6, 9)
@@ -147,6 +151,115 @@ def test_maps_use_one_point_per_place(spark, facts_of):
     assert_same_rows(maps.review_density_grid(facts), [(-1, 2, 2, 7, 3.5)])
 
 
+def catalogue(*names: str) -> dict:
+    """Tables in which each name is a product, its category and that category's translation."""
+    return {
+        "products": [{"product_id": name, "product_category_name": name} for name in names],
+        "category_translation": [
+            {"product_category_name": name, "product_category_name_english": name} for name in names
+        ],
+    }
+
+
+def review(order_id: str, score: int | None) -> dict:
+    return {"order_id": order_id, "review_score": score}
+
+
+def test_small_reports_come_in_reading_order(spark, sample):
+    for report in (queries.monthly_revenue, queries.status_share_by_year, queries.daily_order_size):
+        rows = report(spark, sample).collect()
+        assert len(rows) > 10 and rows == sorted(rows)
+
+
+def test_a_status_that_a_year_lacks_has_share_zero_and_a_null_status_does_not_count(facts_of):
+    facts = facts_of(market_orders=[order("a"), order("b"), order("c", 0, "lost"), order("d", 0, None), order("e", 99)])
+    assert [(*row[:3], str(row.pct)) for row in revenue.status_share_by_year(facts).collect()] == [
+        (2017, "delivered", 2, "66.67"),
+        (2017, "lost", 1, "33.33"),
+        (2018, "delivered", 1, "100.00"),
+        (2018, "lost", 0, "0.00"),
+    ]
+
+
+def test_worst_sellers_need_the_mean_volume_and_tie_by_id(facts_of):
+    limits = {"small": [19], "y": [19, 20], "x": [20, 19], "large": [20, 20, 20]}
+    items = [item(f"o{n}", seller=seller, limit=limit) for seller in limits for n, limit in enumerate(limits[seller])]
+    facts = facts_of(market_orders=[order(f"o{n}") for n in range(3)], order_items=items)
+    expected = [("x", 1, 2, 1, 50.0), ("y", 2, 2, 1, 50.0), ("large", 3, 3, 0, 0.0)]
+    assert_same_rows(delivery.worst_sellers(facts), expected)
+
+
+def test_churn_percentages_are_of_all_people_even_those_not_listed(facts_of):
+    people = dict(enumerate("abccddd"))
+    facts = facts_of(
+        market_orders=[order(f"o{n}", customer=f"c{n}") for n in [*people, "unknown"]],
+        customers=[{"customer_id": f"c{n}", "customer_unique_id": person} for n, person in people.items()],
+        order_items=[item(f"o{n}") for n in [*people, "unknown"]],
+    )
+    expected = [(1, 2, Decimal("50.00"), "2"), (2, 1, Decimal("25.00"), "1")]
+    assert_same_rows(customers.churn_distribution(facts, n_rows=2), expected)
+
+
+def test_category_scores_are_order_means_and_coverage_counts_a_review_per_unit(facts_of):
+    facts = facts_of(
+        market_orders=[order("a"), order("b")],
+        customers=[{"customer_id": "c", "customer_unique_id": "person"}],
+        order_items=[item("a", product="y"), item("a", product="y"), item("b", product="x"), item("b", product="y")],
+        order_reviews=[review("a", 1), review("a", 4), review("a", None)],
+        **catalogue("x", "y"),
+    )
+    assert_same_rows(categories.category_worst_score(facts), [("x", 1, None, 1), ("y", 2, 2.5, 1)])
+    assert_same_rows(categories.category_review_coverage(facts, min_reviews=6), [("y", 6, 4, 1, False)])
+
+
+def test_order_totals_and_line_quantities_with_repeats_and_missing_freight(spark, tmp_path):
+    units = [{**item("a"), "freight_value": Decimal(2)}] * 2 + [item("a")] * 3
+    paid = [payment(1, "voucher", 30)] * 2
+    folder = write_tables(tmp_path, market_orders=[order("a"), order("b")], order_items=units, payments=paid)
+    assert sorted(warehouse.order_totals(spark, folder).collect()) == [("a", 5, 50, 4, 60, 6), ("b", 0, 0, 0, 0, 0)]
+    lines = warehouse.collapse_item_quantity(spark, folder).select("price", "quantity", "line_freight")
+    assert sorted(lines.collect()) == [(10, 2, 4), (10, 3, None)]
+
+
+def test_crosstabs_skip_nulls_and_hues_do_not_decide_which_values_lead(spark, tmp_path):
+    statuses = {"a": ("y", "sent"), "b": ("y", "lost"), "c": ("x", None), "d": ("x", "sent"), "e": ("nobody", "sent")}
+    folder = write_tables(
+        tmp_path,
+        market_orders=[order(key, status=status, customer=buyer) for key, (buyer, status) in statuses.items()],
+        customers=[{"customer_id": name, "customer_city": name} for name in "xyy"],
+        order_reviews=[review("a", 5), review("d", 5), review("e", 5), review("e", 1), review("b", None)],
+    )
+    shares = [("order_status", "sent", 5, 3, 0.75), ("order_status", "sent", 1, 1, 0.25)]
+    assert_same_rows(profiling.crosstab_share(spark, folder), shares)
+    assert_same_rows(profiling.top_values_by_hue(spark, folder, top=1), [("x", "sent", 1, 2, 1, 20.0)])
+
+
+def test_samples_and_estimated_quartiles_are_made_of_real_rows(spark, sample):
+    drawn = Counter(map(tuple, profiling.sample_rows(spark, sample).collect()))
+    assert drawn.total() == 3 and drawn <= Counter(sql_rows(sample, "FROM order_items"))
+
+    priced = "SELECT product_category_name AS name, price FROM order_items JOIN products USING (product_id)"
+    prices = Counter(sql_rows(sample, f"{priced} WHERE name IS NOT NULL"))
+    strips = Counter(map(tuple, profiling.category_price_strips(spark, sample).collect()))
+    sizes, strip_sizes = (Counter(name for name, _ in rows.elements()) for rows in (prices, strips))
+    assert strips <= prices and strip_sizes == {name: min(size, 200) for name, size in sizes.items()}
+
+    by_seller = dict(sql_rows(sample, "SELECT seller_id, list(price ORDER BY price) FROM order_items GROUP BY 1"))
+    for row in profiling.approx_price_quartiles(spark, sample).collect():
+        own = by_seller.pop(row.seller_id)
+        assert (row.n_values, row.min_price, row.max_price) == (len(own), own[0], own[-1])
+        for share, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
+            misses = [abs(place - share * len(own)) for place, price in enumerate(own, 1) if price == estimate]
+            assert min(misses) <= 0.001 * len(own) + 1
+    assert not by_seller
+
+
+def test_a_category_without_a_given_label_gets_one_from_its_name(spark, tmp_path):
+    derived = {"kites_and_tops": "Kites & Tops", "_inks__And_band_é2_tV": "Inks And Band É2 TV", "__": ""}
+    labels = queries.category_display_labels(spark, write_tables(tmp_path, **catalogue("hair_care", *derived, "__")))
+    assert_same_rows(labels, [("hair_care", "Hair & Scalp", False), *[(*entry, True) for entry in derived.items()]])
+
+
 def test_estimated_reach_is_close_to_the_exact_one(spark, sample, odd):
     for folder in (sample, odd):
         exact = {row[:3]: row[3:] for row in sql_rows(folder, sql.EXACT_CATEGORY_REACH)}
@@ -181,7 +294,8 @@ def test_the_sentiment_benchmark_names_best_and_worst_among_eligible_categories(
             ("few", 1, False, -1.0, None),
         ],
     )
-    assert_same_rows(sentiment.gap_summary(benchmark), [(4, -0.5, 0.5, 1 / 12)])
+    assert_same_rows(sentiment.gap_summary(benchmark), [(4, 8, 6, -0.5, 0.5, 1 / 12)])
+    assert_same_rows(sentiment.gap_summary(benchmark.where("NOT eligible")), [(0, 0, 0, None, None, None)])
 
 
 def assert_stored_reports_match(spark, output: str, names: list[str], folder: str) -> None:
@@ -214,3 +328,14 @@ def test_the_dashboard_stores_its_panels_and_headline(spark, sample, tmp_path):
     assert panels - set(stated) == {"headline", "state_review_scores", "sentiment_benchmark"}
     assert len(stated) == 7
     assert_stored_reports_match(spark, str(tmp_path), stated, sample)
+
+
+def test_labels_are_added_to_category_panels_and_change_nothing_else(spark, odd, tmp_path):
+    leader = sql_rows(odd, sql.TOP_CATEGORIES_BY_YEAR)[0][1]
+    labels = small_table(spark, [(leader, "Shown"), (leader, "Shown twice")], LABEL_COLUMNS)
+    states = small_table(spark, [], "state string, map_id bigint")
+    refresh_dashboard(Facts(Tables.from_parquet(spark, odd)), states, str(tmp_path), labels=labels)
+    for name in ("top_categories_by_year", "top_states_categories"):
+        panel = spark.read.parquet(f"{tmp_path}/{name}.parquet")
+        assert_matches_sql(panel.drop("label"), odd, getattr(sql, name.upper()))
+        assert all(row.label and (row.label == "Shown") == (row.category == leader) for row in panel.collect())
