@@ -1,26 +1,34 @@
 """K-means over numeric columns, on the rows where all of them are finite.
 
-Equal points are counted first, and each Lloyd step is one aggregation that serves every k at once. MLlib's `KMeans`
-is not used because its seeding ignores such counts, depends on the partitioning and cannot be given centres; on
-product sizes it often ends 50% above the least cost.
+Equal points are counted first. Seeding by greedy k-means++ (Arthur and Vassilvitskii, SODA 2007) and Lloyd's steps
+then both pass over all the weighted points, and each pass serves every k and every restart at once. Only centres and
+their sums are collected. MLlib's `KMeans` is not used because its seeding ignores such counts, depends on the
+partitioning and cannot be given centres; on product sizes it often ends 50% above the least cost.
 """
 
 import json
-from collections.abc import Sequence
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.hashing import DEFAULT_SEED
+from marketlens.functions.hashing import DEFAULT_SEED, seeded_hash
 from marketlens.functions.numbers import is_finite
-from marketlens.models.seeding import starting_centres
 from marketlens.runtime import materialize, small_table
 
-MAX_STEPS = 100
+N_STARTS = 12
+N_CANDIDATES = 4
+
+# This module travels inside the tasks that use it, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Clustering(NamedTuple):
@@ -32,28 +40,27 @@ class Clustering(NamedTuple):
 
 
 def fit_kmeans(
-    frame: DataFrame, columns: Sequence[str], ks: Sequence[int], tolerance: float = 1e-9, seed: int = DEFAULT_SEED
+    frame: DataFrame,
+    columns: Sequence[str],
+    ks: Sequence[int],
+    tolerance: float = 1e-9,
+    seed: int = DEFAULT_SEED,
+    max_steps: int = 1000,
 ) -> dict[int, Clustering]:
-    """A clustering for each k. Steps end once moving the centres would save less than `tolerance` of the cost."""
-    coordinates = [F.col(name).cast("double").alias(name) for name in columns]
-    points = materialize(_finite(frame, columns).groupBy(*coordinates).agg(F.count("*").alias("weight")))
-    fitted = {k: Clustering(np.empty((0, len(columns))), 0, 0.0) for k in ks}
-    moving = starting_centres(points, columns, ks, seed)
-    for _ in range(MAX_STEPS):
-        if not moving:
-            break
-        clusters = _summarise_clusters(points, columns, moving).collect()
-        for k, centres in list(moving.items()):
-            own = sorted(row for row in clusters if row.k == k)
-            fitted[k] = Clustering(centres, sum(row.weight for row in own), sum(row.cost for row in own))
-            means = centres.copy()
-            means[[row.cluster for row in own]] = [row.mean for row in own]
-            saving = sum(row.weight * np.sum((means - centres)[row.cluster] ** 2) for row in own)
-            if fitted[k].cost == 0 or saving <= tolerance * fitted[k].cost:
-                del moving[k]
-            else:
-                moving[k] = means
-    return fitted
+    """The best of `N_STARTS` clusterings for each k.
+
+    A start ends once moving its centres would save less than `tolerance` of its cost. It is an error if one has not
+    ended after `max_steps`.
+    """
+    point = F.array(*[F.col(name).cast("double") for name in columns]).alias("point")
+    counted = _finite(frame, columns).groupBy(point).agg(F.count("*").alias("weight"))
+    points = materialize(counted.withColumn("hash", seeded_hash(seed, "point")))
+    starts = _seed(points, len(columns), max(ks), seed)
+    if not len(starts[0]):
+        return {k: Clustering(starts[0], 0, 0.0) for k in ks}
+    # The first k centres of a k-means++ sequence are a seeding for k.
+    settled = iter(_settle(points, [start[:k] for k in ks for start in starts], tolerance, max_steps))
+    return {k: min((next(settled) for _ in starts), key=lambda fit: fit.cost) for k in ks}
 
 
 def elbow(frame: DataFrame, columns: Sequence[str], k_min: int = 1, k_max: int = 8) -> DataFrame:
@@ -65,8 +72,14 @@ def elbow(frame: DataFrame, columns: Sequence[str], k_min: int = 1, k_max: int =
 
 def assign_clusters(frame: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """Fit up to `k` clusters, and add each row's `cluster` and that cluster's `centre` as an array."""
-    centres = _constant(fit_kmeans(frame, columns, [k])[k].centres.tolist(), "array<array<double>>")
-    assigned = _finite(frame, columns).withColumn("cluster", _nearest(columns, centres).cluster)
+    fitted = fit_kmeans(frame, columns, [k])[k]
+    centres = F.from_json(F.lit(json.dumps(fitted.centres.tolist())), "array<array<double>>")
+
+    def measured(centre: Column, cluster: Column) -> Column:
+        distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(columns))
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    assigned = _finite(frame, columns).withColumn("cluster", F.array_min(F.transform(centres, measured)).cluster)
     return assigned.withColumn("centre", centres[F.col("cluster")])
 
 
@@ -74,29 +87,96 @@ def _finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(reduce(and_, [is_finite(F.col(name)) for name in columns]))
 
 
-def _constant(value: list, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def _seed(points: DataFrame, n_axes: int, k: int, seed: int) -> list[np.ndarray]:
+    """Up to `k` centres per start. Each is the most useful of a few points that were drawn by their cost so far."""
+    random = np.random.default_rng(seed)
+    starts = [np.empty((0, n_axes))] * N_STARTS
+    options = list(enumerate(starts))
+    while options:
+        costs, candidates = _price_and_draw(points, [centres for _, centres in options], random)
+        best = {options[option][0]: option for option in sorted(costs, key=lambda one: (-costs[one], one))}
+        for start, option in best.items():
+            starts[start] = options[option][1]
+        growing = [start for start in sorted(best) if len(starts[start]) < k]
+        options = [(start, np.vstack([starts[start], new])) for start in growing for new in candidates[best[start]]]
+    return starts
+
+
+def _price_and_draw(
+    points: DataFrame, options: Sequence[np.ndarray], random: np.random.Generator
+) -> tuple[dict[int, float], dict[int, list]]:
+    """The cost of each set of centres, and points drawn in proportion to what they add to it.
+
+    Every point waits an exponential time, at the rate of its cost and fixed by its hash, and the earliest is drawn.
+    """
+    multipliers = random.integers(0, 2**64, (len(options), N_CANDIDATES), np.uint64) | 1
+
+    def race(coordinates: np.ndarray, weights: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
+        for option, centres in enumerate(options):
+            costs = weights * (_distances(coordinates, centres).min(axis=0) if len(centres) else 1.0)
+            for draw, multiplier in enumerate(multipliers[option]):
+                speeds = costs / -np.log(((hashes * multiplier >> 12) + 0.5) / 2**52)
+                yield option, draw, costs.sum(), speeds.max(), coordinates[:, speeds.argmax()].tolist()
+
+    partial = _map_points(points, race, "option long, draw long, cost double, speed double, point array<double>")
+    totals = partial.groupBy("option", "draw").agg(F.sum("cost"), F.max(F.struct("speed", "point")))
+    costs, candidates = {}, defaultdict(list)
+    for option, _, cost, winner in sorted(totals.collect()):
+        costs[option] = cost
+        if winner.speed > 0:
+            candidates[option].append(winner.point)
+    return costs, candidates
+
+
+def _settle(points: DataFrame, seedings: Sequence[np.ndarray], tolerance: float, max_steps: int) -> list[Clustering]:
+    """Move every seeding's centres to their members' means, at least once and then for as long as it pays."""
+    moving, settled = dict(enumerate(seedings)), {}
+    for step in range(max_steps):
+        for run, (weights, costs, *sums) in _cluster_sums(points, moving).items():
+            centres = moving.pop(run)
+            means = np.divide(sums, weights, out=centres.T.copy(), where=weights > 0).T
+            saving = weights @ np.sum((means - centres) ** 2, axis=1)
+            if costs.sum() == 0 or (step > 0 and saving <= tolerance * costs.sum()):
+                settled[run] = Clustering(centres, int(weights.sum()), float(costs.sum()))
+            else:
+                moving[run] = means
+        if not moving:
+            return [settled[run] for run in range(len(seedings))]
+    raise RuntimeError(f"k-means has not converged after {max_steps} steps")
+
+
+def _cluster_sums(points: DataFrame, runs: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Per run, a column for each cluster: its weight, its cost and its weighted sum along each axis."""
 
+    def summarise(coordinates: np.ndarray, weights: np.ndarray, _: np.ndarray) -> Iterator[tuple]:
+        weighted = weights * coordinates
+        for run, centres in runs.items():
+            distances = _distances(coordinates, centres)
+            nearest, amounts = distances.argmin(axis=0), [weights, weights * distances.min(axis=0), *weighted]
+            sums = [np.bincount(nearest, amount, len(centres)).tolist() for amount in amounts]
+            yield from ((run, cluster, *own) for cluster, own in enumerate(zip(*sums)))
+
+    figures = ["weight", "cost", *[f"axis_{axis}" for axis in range(next(iter(runs.values())).shape[1])]]
+    schema = ", ".join(["run long, cluster long", *[f"{name} double" for name in figures]])
+    clusters = defaultdict(list)
+    for row in sorted(_map_points(points, summarise, schema).groupBy("run", "cluster").sum(*figures).collect()):
+        clusters[row.run].append(row[2:])
+    return {run: np.array(sums).T for run, sums in clusters.items()}
+
+
+def _map_points(points: DataFrame, rows_of: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that a function makes of each batch's coordinates (a row per axis), weights and hashes."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+            weights, hashes = batch["weight"].to_numpy().astype(float), batch["hash"].to_numpy().view(np.uint64)
+            yield pa.record_batch(list(map(pa.array, zip(*rows_of(coordinates, weights, hashes)))), names)
+
+    return points.mapInArrow(by_batch, schema)
 
-def _nearest(columns: Sequence[str], centres: Column) -> Column:
-    def measured(centre: Column, cluster: Column) -> Column:
-        distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(columns))
-        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
 
-    return F.array_min(F.transform(centres, measured))
-
-
-def _summarise_clusters(points: DataFrame, columns: Sequence[str], centres: dict[int, np.ndarray]) -> DataFrame:
-    """Per k and cluster: the `weight`, `cost` and `mean` of the points nearest to its centre."""
-    solutions = [{"k": k, "centres": of_k.tolist()} for k, of_k in centres.items()]
-    weight = F.col("weight")
-    return (
-        points.select("*", F.inline(_constant(solutions, "array<struct<k: int, centres: array<array<double>>>>")))
-        .withColumn("nearest", _nearest(columns, F.col("centres")))
-        .groupBy("k", "nearest.cluster")
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.sum(weight * F.col("nearest.distance")).alias("cost"),
-            F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in columns]).alias("mean"),
-        )
-    )
+def _distances(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, one row per centre."""
+    return sum(np.subtract.outer(of_centres, of_points) ** 2 for of_centres, of_points in zip(centres.T, coordinates))

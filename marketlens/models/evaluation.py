@@ -2,16 +2,17 @@
 
 import math
 import statistics
+import sys
 import time
 from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import local_time
 from marketlens.functions.numbers import ratio
 from marketlens.models.learners import predicted_class
 from marketlens.models.splits import TEST, TRAIN
@@ -21,6 +22,8 @@ from marketlens.runtime import materialize, small_table
 from marketlens.sources.csv_files import write_csv
 
 CLASSES = (0, 1)
+RATES = ("acc", "precision", "recall", "f1", "auc")
+BANDS_PER_LOG_ODDS = 256
 
 
 class Metrics(NamedTuple):
@@ -37,38 +40,56 @@ class Metrics(NamedTuple):
     total_time: float
 
 
+def class_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, from one table of counts per score: the counts behind `RATES`, and the rates, 0 where undefined.
+
+    The AUC is the exact share of pairs in which the positive example scores higher, ties counting half. Pairs are
+    counted within narrow bands of log odds and then between bands, so no task sorts a whole group.
+    """
+
+    def pairs_won(*within: str, order: str) -> Column:
+        up_to_here = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return positive.cast("double") * (F.sum(negative).over(up_to_here) - negative)
+
+    positive, negative, score = F.col("n_positive"), F.col("n_negative"), F.col("probability")
+    counts = ["n_positive", "n_negative", "n_predicted", "n_true_positive", "wins"]
+    totals = [F.sum(name).alias(name) for name in counts]
+    odds = F.greatest(score, F.lit(sys.float_info.min)) / F.greatest(1 - score, F.lit(sys.float_info.min))
+    per_score = scores.groupBy(*keys, score).agg(
+        F.sum(F.col("copies") * F.col("target")).alias("n_positive"),
+        F.sum(F.col("copies") * (1 - F.col("target"))).alias("n_negative"),
+    )
+    per_band = (
+        per_score.withColumn("band", F.floor(BANDS_PER_LOG_ODDS * F.log(odds)))
+        .withColumn("wins", pairs_won(*keys, "band", order="probability") + positive * (negative / 2))
+        .withColumn("n_predicted", predicted_class() * (positive + negative))
+        .withColumn("n_true_positive", predicted_class() * positive)
+        .groupBy(*keys, "band")
+        .agg(*totals)
+    )
+    per_group = per_band.withColumn("wins", F.col("wins") + pairs_won(*keys, order="band")).groupBy(*keys).agg(*totals)
+
+    hits, predicted = F.col("n_true_positive"), F.col("n_predicted")
+    rates = [
+        ratio(2 * hits + negative - predicted, positive + negative),
+        ratio(hits, predicted),
+        ratio(hits, positive),
+        ratio(2 * hits, predicted + positive),
+        ratio(F.col("wins"), positive.cast("double") * negative),
+    ]
+    named_rates = [F.zeroifnull(rate).alias(name) for name, rate in zip(RATES, rates)]
+    return per_group.select(*keys, (positive + negative).alias("n_examples"), positive, predicted, hits, *named_rates)
+
+
 def measure(scores: DataFrame, model: str, approach: str, by_fold: bool = False, fit_seconds: float = 0) -> Metrics:
     """Metrics with four decimals, 0 where undefined. `by_fold` averages them over folds, but the AUC is pooled."""
     started = time.perf_counter()
-    keys = ["fold"] if by_fold else []
-    scores = materialize(scores.select(*keys, "target", "copies", "probability"))
-
-    def examples_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("copies"))))
-
-    actual, predicted = F.col("target") == 1, predicted_class() == 1
-    n, hits = examples_where(F.lit(True)), examples_where(actual & predicted)
-    rates = {
-        "acc": ratio(examples_where(actual == predicted), n),
-        "precision": ratio(hits, examples_where(predicted)),
-        "recall": ratio(hits, examples_where(actual)),
-        "f1": ratio(2 * hits, examples_where(predicted) + examples_where(actual)),
-    }
-    figures = {"n": n, "n_positive": examples_where(actual), **rates}
-    groups = scores.groupBy(*keys).agg(*[F.zeroifnull(value).alias(name) for name, value in figures.items()]).collect()
-    means = [statistics.fmean(group[name] for group in groups) if groups else 0.0 for name in rates]
-    n_examples, n_positive = (sum(group[name] for group in groups) for name in ("n", "n_positive"))
-    auc = area_under_roc(scores) if 0 < n_positive < n_examples else 0.0
-    seconds = fit_seconds + time.perf_counter() - started
-    return Metrics(model, approach, n_examples, *[round(value, 4) for value in (*means, auc)], round(seconds, 3))
-
-
-def area_under_roc(scores: DataFrame) -> float:
-    """The exact area under the ROC curve."""
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="probability", labelCol="target", weightCol="copies", numBins=0
-    )
-    return evaluator.evaluate(scores)
+    pools = F.array(F.lit(None).cast("int"), *(["fold"] if by_fold else []))
+    groups = {row.pool: row for row in class_metrics(scores.withColumn("pool", F.explode(pools)), ["pool"]).collect()}
+    pooled = groups.pop(None, {"n_examples": 0} | dict.fromkeys(RATES, 0.0))
+    means = [statistics.fmean(fold[rate] for fold in groups.values() or [pooled]) for rate in RATES[:-1]]
+    rates = [round(value, 4) for value in (*means, pooled["auc"])]
+    return Metrics(model, approach, pooled["n_examples"], *rates, round(fit_seconds + time.perf_counter() - started, 3))
 
 
 def metrics_table(spark: SparkSession, metrics: Sequence[Metrics]) -> DataFrame:
@@ -80,7 +101,7 @@ def metrics_table(spark: SparkSession, metrics: Sequence[Metrics]) -> DataFrame:
 
 def log_metrics(metrics: DataFrame, path: str, overwrite: bool = False, run_at: datetime | None = None) -> None:
     """Stamp metrics with the date and time of the run, and append them to a CSV log or replace the log by them."""
-    moment = F.lit((run_at or datetime.now()).isoformat()).cast("timestamp_ntz")
+    moment = local_time(run_at or datetime.now())
     stamped = metrics.select(F.to_date(moment).alias("run_date"), moment.alias("run_at"), "*")
     write_csv(stamped.coalesce(1), path, append=not overwrite)
 

@@ -1,6 +1,5 @@
 """The classifiers that can be fitted to term features, as settings for MLlib's estimators."""
 
-import math
 import warnings
 from dataclasses import dataclass
 from functools import reduce
@@ -13,9 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every step of a fit is a Spark job, and a task with fewer rows than this spends its time starting up.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ITERATIONS = 200
 
 
 class TrainingRows(NamedTuple):
@@ -29,20 +26,14 @@ class TrainingRows(NamedTuple):
     def size(self) -> int:
         return self.n_negative + self.n_positive
 
-    @property
-    def n_tasks(self) -> int:
-        """How many tasks the rows are worth, sharing the cores with other fits unless tasks would get too large."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism // 2
-        return max(1, min(math.ceil(self.size / MIN_ROWS_PER_TASK), cores), math.ceil(self.size / MAX_ROWS_PER_TASK))
-
 
 class Learner(Protocol):
     """Hashable settings that fit a probabilistic MLlib classifier."""
 
     name: ClassVar[str]
 
-    def fit(self, training: TrainingRows, quick: bool) -> Model:
-        """A `quick` fit is one of dozens that only serve to compare settings, and may stop a little early."""
+    def fit(self, training: TrainingRows) -> Model:
+        """Learn from all the rows."""
 
 
 def predicted_class() -> Column:
@@ -60,11 +51,11 @@ class Classifier(NamedTuple):
     positive_share: float
 
     @classmethod
-    def fit(cls, learner: Learner, training: TrainingRows, quick: bool = False) -> Self:
+    def fit(cls, learner: Learner, training: TrainingRows) -> Self:
         if not training.size:
             warnings.warn("there are no examples to learn from, so every probability will be 0.5", stacklevel=2)
             return cls(None, 0.5)
-        return cls(learner.fit(training, quick), training.n_positive / training.size)
+        return cls(learner.fit(training), training.n_positive / training.size)
 
     def with_probability(self, features: DataFrame) -> DataFrame:
         """Add the `probability` of the positive class to rows with `features`."""
@@ -95,7 +86,7 @@ class Logistic:
     penalty: Literal["l1", "l2"] = "l2"
     balanced: bool = False
 
-    def fit(self, training: TrainingRows, quick: bool) -> Model:
+    def fit(self, training: TrainingRows) -> Model:
         weight = F.col("copies")
         if self.balanced and training.n_negative and training.n_positive:
             class_size = F.when(F.col("target") == 1, training.n_positive).otherwise(training.n_negative)
@@ -108,11 +99,14 @@ class Logistic:
             elasticNetParam={"l1": 1.0, "l2": 0.0}[self.penalty],
             standardization=False,
             family="binomial",
-            # These leave the objective within about 0.1% and 0.005% of its minimum.
-            tol=5e-3 if quick else 1e-4,
-            maxIter=200,
+            # This leaves the objective within about 0.005% of its minimum.
+            tol=1e-4,
+            maxIter=MAX_ITERATIONS,
         )
-        return estimator.fit(training.rows.coalesce(training.n_tasks).withColumn("weight", weight))
+        model = estimator.fit(training.rows.withColumn("weight", weight))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            warnings.warn(f"{self} has not converged after {MAX_ITERATIONS} iterations", stacklevel=2)
+        return model
 
 
 @dataclass(frozen=True)
@@ -121,21 +115,26 @@ class GaussianBayes:
 
     name: ClassVar[str] = "Naive Bayes"
 
-    def fit(self, training: TrainingRows, quick: bool) -> Model:
+    def fit(self, training: TrainingRows) -> Model:
         return NaiveBayes(labelCol="target", weightCol="copies", modelType="gaussian").fit(training.rows)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Few bins are enough, since most of a term's signal is whether it occurs at all."""
+    """A random forest. Few bins are enough, since most of a term's signal is whether it occurs at all.
+
+    Bagging goes by a row's partition and position. Rows are therefore hashed to `n_partitions` and sorted, so that the
+    same settings give the same forest on any cluster. Raise the number for a large corpus.
+    """
 
     name: ClassVar[str] = "RandomForest"
 
     n_trees: int = 20
     max_depth: int = 8
     seed: int = 42
+    n_partitions: int = 16
 
-    def fit(self, training: TrainingRows, quick: bool) -> Model:
+    def fit(self, training: TrainingRows) -> Model:
         estimator = RandomForestClassifier(
             labelCol="target",
             weightCol="copies",
@@ -145,5 +144,4 @@ class Forest:
             featureSubsetStrategy="0.2",
             seed=self.seed,
         )
-        # Bagging goes by position, so the rows are put in an order that is the same in every run.
-        return estimator.fit(training.rows.repartition(training.n_tasks, "draw").sortWithinPartitions("draw"))
+        return estimator.fit(training.rows.repartition(self.n_partitions, "draw").sortWithinPartitions("draw"))

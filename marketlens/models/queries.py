@@ -3,10 +3,12 @@
 Jobs that write take an `output`, or else use scratch space.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.models import clustering, evaluation, inspection, scoring, training, tuning
+from marketlens.models import clustering, evaluation, inspection, monitoring, scoring, training, tuning
 from marketlens.models.learners import Forest, GaussianBayes
 from marketlens.models.sentiment_model import SentimentModel
 from marketlens.models.splits import TRAIN, with_split
@@ -18,6 +20,7 @@ from marketlens.runtime import scratch_folder
 from marketlens.sources.parquet_files import store_table, write_table
 from marketlens.sources.tables import Tables
 from marketlens.text.corpus import labelled_examples
+from marketlens.text.rules import TextRules
 
 PRODUCT_SIZE = ("product_length_cm", "product_height_cm")
 
@@ -51,16 +54,18 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
     return inspection.term_importances(spark, forest)
 
 
-def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of ten random settings of the logistic model."""
-    trainer = review_trainer(Tables.from_parquet(spark, data_dir), validate=True).on_split(TRAIN)
-    return tuning.logistic_trials(spark, tuning.random_search(trainer))
+def random_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cross-validated accuracy of ten random settings of the logistic model. The best is refitted and saved."""
+    found = tuning.random_search(review_trainer(Tables.from_parquet(spark, data_dir), validate=True).on_split(TRAIN))
+    found.model.save(spark, output or scratch_folder(spark, "sentiment-model"))
+    return tuning.logistic_trials(spark, found)
 
 
-def vocabulary_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of eight sets of vocabulary limits."""
-    trainer = review_trainer(Tables.from_parquet(spark, data_dir), validate=True)
-    return tuning.vocabulary_trials(spark, tuning.vocabulary_search(trainer))
+def vocabulary_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cross-validated accuracy of eight sets of vocabulary limits. The best is refitted and saved."""
+    found = tuning.vocabulary_search(review_trainer(Tables.from_parquet(spark, data_dir), validate=True))
+    found.model.save(spark, output or scratch_folder(spark, "sentiment-model"))
+    return tuning.vocabulary_trials(spark, found)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +134,32 @@ def sentiment_benchmark(spark: SparkSession, data_dir: str, output: str | None =
     return benchmark
 
 
+def sentiment_gap_summary(spark: SparkSession, data_dir: str, scored_reviews: str | None = None) -> DataFrame:
+    """The least, greatest and mean sentiment gap to the competitor. With stored `scored_reviews`, nothing is fitted."""
+    tables = Tables.from_parquet(spark, data_dir)
+    if scored_reviews:
+        scored = sentiment.ScoredReviews.read(spark, scored_reviews)
+    else:
+        model = review_trainer(tables, lenient=True).fit()
+        scored = scoring.score_both_sides(model, tables, scratch_folder(spark, "scored-reviews"))
+    return sentiment.gap_summary(sentiment.sentiment_benchmark(Facts(tables), scored))
+
+
+def sentiment_model_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_off: str = "2018-01-01",
+    run_at: str = "2019-01-05 00:00",
+) -> DataFrame:
+    """Save a model of the reviews before the cut-off, and log how the reloaded copy does in each later month."""
+    tables, output = Tables.from_parquet(spark, data_dir), output or scratch_folder(spark, "monitoring")
+    since, now = datetime.fromisoformat(cut_off), datetime.fromisoformat(run_at)
+    model = monitoring.fit_before(tables.order_reviews, TextRules.from_table(tables.word_rules), since)
+    model.save(spark, f"{output}/model")
+    return monitoring.monitor_model(f"{output}/model", tables.order_reviews, since, f"{output}/metrics.csv", now)
+
+
 def external_sentiment_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model at `output`, and report the competitor's positive and negative shares by the reloaded copy."""
     tables, model_path = Tables.from_parquet(spark, data_dir), output or scratch_folder(spark, "sentiment-model")

@@ -9,7 +9,7 @@ from marketlens.models.sentiment_model import SentimentModel
 from marketlens.operators.joins import lookup_join
 from marketlens.plans.facts import Facts
 from marketlens.plans.sentiment import ScoredReviews
-from marketlens.runtime import small_table, spread
+from marketlens.runtime import small_table
 from marketlens.sources.tables import Tables
 from marketlens.text.corpus import MESSAGE, target_from_stars
 
@@ -17,7 +17,7 @@ from marketlens.text.corpus import MESSAGE, target_from_stars
 def score_own_reviews(model: SentimentModel, tables: Tables) -> DataFrame:
     """Every review with stars and a message, once per unit of its order that has an English `category`."""
     reviews = tables.order_reviews.select("review_id", "order_id", F.col("review_score").cast("int"), MESSAGE)
-    scored = model.score(spread(reviews).where(F.isnotnull("review_score") & F.isnotnull(MESSAGE)), MESSAGE)
+    scored = model.score(reviews.where(F.isnotnull("review_score") & F.isnotnull(MESSAGE)), MESSAGE)
     units = Facts(tables).with_category(tables.order_items)
     return lookup_join(units, scored, "order_id", "inner").select(
         "review_id", "order_id", "order_item_id", "category", "review_score", MESSAGE, "sentiment", "sentiment_label"
@@ -26,7 +26,7 @@ def score_own_reviews(model: SentimentModel, tables: Tables) -> DataFrame:
 
 def score_external_reviews(model: SentimentModel, tables: Tables) -> DataFrame:
     """Every competitor review with its predicted sentiment and the confidence in it."""
-    reviews = spread(tables.external_reviews).withColumnRenamed("score", "review_score")
+    reviews = tables.external_reviews.withColumnRenamed("score", "review_score")
     return model.score(reviews, "comment").drop("comment")
 
 
@@ -43,7 +43,7 @@ def external_sentiment_share(model: SentimentModel, tables: Tables) -> DataFrame
     target = target_from_stars(F.col("score")).alias("target")
     scopes = F.create_map(F.lit("category"), "category", F.lit("all"), F.lit("all"))
     distinct_reviews = (
-        model.score(spread(tables.external_reviews).select("category", "comment", target).dropna(), "comment")
+        model.score(tables.external_reviews.select("category", "comment", target).dropna(), "comment")
         .select(F.explode(scopes).alias("scope", "category"), "comment", "target", "sentiment")
         .distinct()
     )
@@ -62,7 +62,7 @@ def external_sentiment_share(model: SentimentModel, tables: Tables) -> DataFrame
 
 def sentiment_by_lateness(model: SentimentModel, tables: Tables) -> DataFrame:
     """Per lateness band: reviews with a message, their mean stars and the share that is predicted positive."""
-    reviews = spread(tables.order_reviews.select("order_id", "review_score", MESSAGE)).where(F.isnotnull(MESSAGE))
+    reviews = tables.order_reviews.select("order_id", "review_score", MESSAGE).where(F.isnotnull(MESSAGE))
     bands = (
         Facts(tables)
         .delivered_orders.where(slack_days().isNotNull())

@@ -18,7 +18,14 @@ from marketlens.models.splits import N_FOLDS
 from marketlens.operators.joins import union_all
 from marketlens.runtime import in_parallel, materialize
 from marketlens.text.rules import TextRules
-from marketlens.text.vocabulary import Vocabulary, VocabularyLimits, choose_terms, count_terms
+from marketlens.text.vocabulary import (
+    STORED_COUNTS,
+    Vocabulary,
+    VocabularyLimits,
+    choose_terms,
+    count_terms,
+    term_counter,
+)
 
 # Holding out this fold, which no example has, means learning from all of them.
 NO_FOLD = -1
@@ -43,9 +50,9 @@ class Trial(NamedTuple):
 class Trainer:
     """Learns from stored `examples` with `message`, `terms`, `target`, `copies` and `fold`.
 
-    Texts are tokenised once. One pass counts the terms for the vocabularies of all folds and limits, and each
-    vocabulary's vectors are computed once for all the learners that use them. Nothing about a held-out fold, not
-    even its vocabulary, reaches the model that is scored on it.
+    Texts are tokenised once, and one pass counts the terms for the vocabularies of all folds and limits. The examples'
+    counts of all these terms are stored once, and each fit picks and weighs its own terms as it reads them. Nothing
+    about a held-out fold, not even its vocabulary, reaches the model that is scored on it.
     """
 
     def __init__(self, examples: DataFrame, rules: TextRules, n_folds: int = N_FOLDS):
@@ -56,6 +63,8 @@ class Trainer:
         sizes = examples.groupBy("fold", "target").sum("copies").collect()
         self._sizes = Counter({(fold, target): copies for fold, target, copies in sizes})
         self._vocabularies: dict[tuple[VocabularyLimits, int], Vocabulary] = {}
+        self._counted_terms: Sequence[str] = ()
+        self._counts: DataFrame | None = None
         self._features: dict[Vocabulary, DataFrame] = {}
 
     @classmethod
@@ -97,7 +106,7 @@ class Trainer:
         def run(task: tuple[Learner, Vocabulary, int]) -> tuple[SentimentModel, float, float, float]:
             _, vocabulary, fold = task
             started = time.perf_counter()
-            model = self._fit(*task, quick=True)
+            model = self._fit(*task)
             [score] = model.classifier.accuracies(self._features[vocabulary], F.col("fold") == fold)
             return model, score, started, time.perf_counter()
 
@@ -123,6 +132,9 @@ class Trainer:
         if any(pair not in self._vocabularies for pair in pairs):
             # A search ends with a fit on all examples, whose vocabulary comes from the same pass.
             self._choose_vocabularies(sorted(set(grid)), {*held_out, NO_FOLD})
+        terms = {term for vocabulary in self._vocabularies.values() for term in vocabulary.feature_terms}
+        if not terms.issubset(self._counted_terms):
+            self._store_counts(sorted(terms))
         needed = list({self._vocabularies[pair] for pair in pairs} - self._features.keys())
         self._features.update(zip(needed, in_parallel(self.spark, self._vectorize, needed)))
 
@@ -151,12 +163,17 @@ class Trainer:
         for pair in product(grid, corpus_sizes):
             self._vocabularies[pair] = Vocabulary.from_rows(chosen[pair])
 
-    def _vectorize(self, vocabulary: Vocabulary) -> DataFrame:
+    def _store_counts(self, terms: Sequence[str]) -> None:
         draw = seeded_uniform(DEFAULT_SEED, F.lit("draw"), "message", "target")
-        vectors = vocabulary.vectorizer.transform(self.examples)
-        return materialize(vectors.select("fold", "target", "copies", draw.alias("draw"), "features"))
+        counted = term_counter(terms, STORED_COUNTS).transform(self.examples)
+        self._counts = materialize(counted.select("fold", "target", "copies", draw.alias("draw"), STORED_COUNTS))
+        self._counted_terms, self._features = terms, {}
+
+    def _vectorize(self, vocabulary: Vocabulary) -> DataFrame:
+        vectors = vocabulary.reweigher(self._counted_terms).transform(self._counts)
+        return vectors.select("fold", "target", "copies", "draw", "features")
 
-    def _fit(self, learner: Learner, vocabulary: Vocabulary, held_out: int, quick: bool = False) -> SentimentModel:
+    def _fit(self, learner: Learner, vocabulary: Vocabulary, held_out: int) -> SentimentModel:
         rows = self._features[vocabulary].where(F.col("fold") != held_out)
-        classifier = Classifier.fit(learner, TrainingRows(rows, *self._class_sizes(held_out)), quick)
+        classifier = Classifier.fit(learner, TrainingRows(rows, *self._class_sizes(held_out)))
         return SentimentModel(self.rules, vocabulary, classifier)

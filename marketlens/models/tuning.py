@@ -99,7 +99,7 @@ def learning_curve(
         fitted = ~held_out & (percentile <= size_pct)
         used = [cell for cell in cells if cell.fold != fold and cell.percentile <= size_pct]
         class_sizes = [sum(cell.n for cell in used if cell.target == target) for target in (0, 1)]
-        classifier = Classifier.fit(recipe.learner, TrainingRows(features.where(fitted), *class_sizes), quick=True)
+        classifier = Classifier.fit(recipe.learner, TrainingRows(features.where(fitted), *class_sizes))
         return sum(class_sizes), *classifier.accuracies(features, fitted, held_out)
 
     points = list(product(size_pcts, trainer.folds))

@@ -64,18 +64,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give every core an equal share of a small input before costly per-row work.
-
-    Size is judged by the `scan` that the rows come from, by default the rows themselves. A scan with more splits
-    than cores is large, and is never shuffled for this.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or (scan or rows).rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
-
-
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

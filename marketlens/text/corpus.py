@@ -26,9 +26,9 @@ def sentiment_label(sentiment: Column) -> Column:
 
 
 def labelled_examples(
-    reviews: DataFrame, positive_from: int = STRICT_POSITIVE, keep_repeats: bool = False
+    reviews: DataFrame, positive_from: int = STRICT_POSITIVE, keep_repeats: bool = False, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per distinct `message` and `target`, from the reviews that have both.
+    """One row per distinct `message` and `target` within each group of `keys`, from the reviews that have both.
 
     `copies` is the number of examples that the row stands for: 1, or with `keep_repeats` the number of its reviews.
     A stock phrase that fills a third of the reviews is thus tokenised once and weighted, not repeated.
@@ -36,9 +36,9 @@ def labelled_examples(
     target = target_from_stars(F.col("review_score"), positive_from)
     copies = F.count("*") if keep_repeats else F.lit(1).cast("bigint")
     return (
-        reviews.select(F.col(MESSAGE).alias("message"), target.alias("target"))
+        reviews.select(*keys, F.col(MESSAGE).alias("message"), target.alias("target"))
         .where(F.isnotnull("message") & F.isnotnull("target"))
-        .groupBy("message", "target")
+        .groupBy(*keys, "message", "target")
         .agg(copies.alias("copies"))
     )
 
@@ -53,6 +53,12 @@ def all_reviews(own: DataFrame, external: DataFrame) -> DataFrame:
     return stacked.select("source", "review_id", "category", "review_score", "message")
 
 
+def labelled_reviews(own: DataFrame, external: DataFrame) -> DataFrame:
+    """All reviews with a message. Their `sentiment_label` is positive from three stars, and null without stars."""
+    label = sentiment_label(target_from_stars(F.col("review_score"), LENIENT_POSITIVE))
+    return all_reviews(own, external).where(F.isnotnull("message")).withColumn("sentiment_label", label)
+
+
 def search(reviews: DataFrame, text: str) -> DataFrame:
     """The reviews whose raw `message` contains `text`, taken literally."""
     return reviews.where(F.col("message").contains(text))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import clean
-from marketlens.runtime import materialize, spread
+from marketlens.functions.text import CLEANING_RULES, clean
+from marketlens.runtime import materialize, scratch_folder
 from marketlens.sources.tables import Tables
-from marketlens.text import corpus, phrases
+from marketlens.text import corpus, corpus_report, custom_steps, phrases
 from marketlens.text.corpus import MESSAGE
 from marketlens.text.rules import TextRules
 from marketlens.text.vocabulary import Vocabulary, vocabulary_table
@@ -15,7 +15,7 @@ ANGRY_FACE = " \N{POUTING FACE} "
 
 
 def _messages(tables: Tables) -> DataFrame:
-    return spread(tables.order_reviews.select("review_id", "order_id", MESSAGE))
+    return tables.order_reviews.select("review_id", "order_id", MESSAGE)
 
 
 def _review_terms(tables: Tables) -> DataFrame:
@@ -24,8 +24,7 @@ def _review_terms(tables: Tables) -> DataFrame:
 
 
 def _training_documents(tables: Tables, rules: TextRules) -> DataFrame:
-    examples = spread(corpus.labelled_examples(tables.order_reviews), tables.order_reviews)
-    return examples.withColumn("terms", rules.terms(F.col("message")))
+    return corpus.labelled_examples(tables.order_reviews).withColumn("terms", rules.terms(F.col("message")))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def external_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document-term matrix of the competitor's reviews, over the vocabulary of the marketplace's own."""
     tables = Tables.from_parquet(spark, data_dir)
     rules = TextRules.from_table(tables.word_rules)
-    commented = spread(tables.external_reviews).where(F.isnotnull("comment"))
+    commented = tables.external_reviews.where(F.isnotnull("comment"))
     documents = commented.withColumn("terms", rules.terms(F.col("comment")))
     return Vocabulary.fit(_training_documents(tables, rules)).term_matrix(documents, ["category", "row_index"])
 
@@ -94,16 +93,26 @@ def approx_frequent_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_ngrams_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words, pairs and triples of positive and of negative reviews, own and external."""
     tables = Tables.from_parquet(spark, data_dir)
-    label = corpus.sentiment_label(corpus.target_from_stars(F.col("review_score"), corpus.LENIENT_POSITIVE))
-    documents = (
-        corpus.all_reviews(spread(tables.order_reviews), spread(tables.external_reviews))
-        .withColumn("sentiment_label", label)
-        .where(F.isnotnull("sentiment_label") & F.isnotnull("message"))
-        .withColumn("terms", TextRules.from_table(tables.word_rules).terms(F.col("message")))
-    )
+    reviews = corpus.labelled_reviews(tables.order_reviews, tables.external_reviews).dropna(subset="sentiment_label")
+    documents = reviews.withColumn("terms", TextRules.from_table(tables.word_rules).terms(F.col("message")))
     return phrases.top_ngrams(documents, keys=["source", "sentiment_label"])
 
 
+def review_corpus_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the prepared corpus of all reviews with its leading phrases, and report its stars and labels."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return corpus_report.write_corpus_report(tables, output or scratch_folder(spark, "review-corpus"))
+
+
+def custom_text_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competitor reviews prepared with Unicode normalisation before the usual cleaning, and a light stemmer."""
+    tables = Tables.from_parquet(spark, data_dir)
+    steps = [custom_steps.normalize_compatibility, *CLEANING_RULES]
+    stop_words = TextRules.from_table(tables.word_rules).stop_words
+    prepared = custom_steps.prepare_text(tables.external_reviews, "comment", steps, stop_words, custom_steps.light_stem)
+    return prepared.select("category", "row_index", "cleaned", F.array_join("stems", " ").alias("stems"))
+
+
 def review_search(spark: SparkSession, data_dir: str, text: str = ANGRY_FACE) -> DataFrame:
     """Own and competitor reviews that contain `text`."""
     tables = Tables.from_parquet(spark, data_dir)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import CLEANING_RULES, SINGLE_SPACES, CleaningRule, clean, lowercase
 
-MAX_RULES = 10_000
 MIN_TERM_LENGTH = 2
 
 # Every stage works on the result of the one before. Within a stage, the first step that changes the word wins.
@@ -44,9 +43,7 @@ class TextRules:
     @classmethod
     def from_table(cls, word_rules: DataFrame) -> Self:
         """Read the table `word_rules`, which describes a language and so does not grow with the data."""
-        rows = word_rules.orderBy("rule_no").limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"word_rules has more than {MAX_RULES} rows")
+        rows = sorted(word_rules.collect(), key=lambda row: row.rule_no)
         return cls(
             tuple(row.entry for row in rows if row.kind == "stop"),
             tuple(
@@ -69,17 +66,27 @@ class TextRules:
         """The lowercase words of the cleaned text, without stop words. Null text gives null."""
         # Empty words are dropped below, so tidying the spaces at the end would be wasted work.
         cleaning = self.cleaning[:-1] if self.cleaning[-1:] == (SINGLE_SPACES,) else self.cleaning
-        split = F.split(lowercase(clean(text, cleaning)), " ")
-        return _for_each_word("filter", split, _is_none_of(["", *self.stop_words]))
+        return self.words_of(clean(text, cleaning))
 
     def stems(self, text: Column) -> Column:
         """The non-empty stems of `words`."""
-        return _for_each_word("filter", self._stem(self.words(text)), "word != ''")
+        return self.stems_of(self.words(text))
 
     def terms(self, text: Column) -> Column:
         """The stems that are long enough to be features and have not themselves become stop words."""
-        is_term = f"length(word) >= {MIN_TERM_LENGTH} AND {_is_none_of(self.stop_words)}"
-        return _for_each_word("filter", self._stem(self.words(text)), is_term)
+        return self.terms_of(self._stem(self.words(text)))
+
+    def words_of(self, cleaned: Column) -> Column:
+        """`words`, from a text that is already clean."""
+        return _for_each_word("filter", F.split(lowercase(cleaned), " "), _is_none_of(["", *self.stop_words]))
+
+    def stems_of(self, words: Column) -> Column:
+        """`stems`, from a text's words."""
+        return _for_each_word("filter", self._stem(words), "word != ''")
+
+    def terms_of(self, stems: Column) -> Column:
+        """`terms`, from a text's stems."""
+        return _for_each_word("filter", stems, f"length(word) >= {MIN_TERM_LENGTH} AND {_is_none_of(self.stop_words)}")
 
     def _stem(self, words: Column) -> Column:
         for steps in STEMMING_STAGES:

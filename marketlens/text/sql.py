@@ -142,4 +142,18 @@ SELECT source, if(review_score >= 3, 'positive', 'negative') AS sentiment_label,
 FROM phrases WHERE review_score BETWEEN 1 AND 5 GROUP BY source, sentiment_label, n, ngram QUALIFY rank_no <= 10
 """
 
+REVIEW_CORPUS_REPORT = f"""
+WITH {TEXTS},
+corpus AS MATERIALIZED (
+    SELECT source, review_score, stems,
+           CASE WHEN review_score IN (1, 2) THEN 'negative' WHEN review_score IN (3, 4, 5) THEN 'positive' END AS label
+    FROM ({_ALL_REVIEWS}) JOIN texts USING (message)
+)
+SELECT source, review_score, label AS sentiment_label, count(*) AS n_reviews,
+       100 * count(*) / (SELECT count(*) FROM corpus WHERE source = own.source) AS score_pct,
+       (SELECT 100 * avg((label = own.label)::INT) FROM corpus WHERE source = own.source) AS label_pct,
+       sum(len(stems))::BIGINT AS n_stems, len(list_distinct(flatten(list(stems)))) AS n_distinct_stems
+FROM corpus AS own WHERE review_score IS NOT NULL GROUP BY source, review_score, label
+"""
+
 REVIEW_SEARCH = f"SELECT * FROM ({_ALL_REVIEWS}) WHERE contains(message, ' ' || chr(128545) || ' ')"

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from marketlens.operators.ranking import top_k_per_group
 # MLlib needs at least one feature, so an empty vocabulary is given this term, which no text can hold.
 ABSENT_TERM = " "
 
+STORED_COUNTS = "stored_counts"
+
 
 class VocabularyLimits(NamedTuple):
     """Keep the `max_terms` most frequent of the terms that are neither too rare nor too common."""
@@ -77,6 +79,11 @@ def vocabulary_table(documents: DataFrame, limits: VocabularyLimits = Vocabulary
     return choose_terms(counts, [limits]).drop("limits_no")
 
 
+def term_counter(terms: Sequence[str], output: str) -> Transformer:
+    """An MLlib stage that adds a sparse vector of how often each of `terms` occurs in a document."""
+    return CountVectorizerModel.from_vocabulary(list(terms), "terms", output)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A frozen list of terms and their inverse document frequencies. `max_terms` bounds its size."""
@@ -95,17 +102,26 @@ class Vocabulary:
         """The vocabulary of a whole corpus."""
         return cls.from_rows(vocabulary_table(documents, limits).collect())
 
+    @property
+    def feature_terms(self) -> tuple[str, ...]:
+        """The term behind each position of a feature vector."""
+        return self.terms or (ABSENT_TERM,)
+
     @cached_property
     def vectorizer(self) -> PipelineModel:
         """MLlib stages that add the sparse vectors `term_counts` and, TF-IDF weighted, `features` to documents."""
+        return self._weighing(term_counter(self.feature_terms, "term_counts"))
+
+    def reweigher(self, counted_terms: Sequence[str]) -> PipelineModel:
+        """Like `vectorizer`, for rows whose vector `STORED_COUNTS` counts a wider list of terms."""
+        places = {term: place for place, term in enumerate(counted_terms)}
+        indices = [places[term] for term in self.feature_terms]
+        return self._weighing(VectorSlicer(inputCol=STORED_COUNTS, outputCol="term_counts", indices=indices))
+
+    def _weighing(self, counter: Transformer) -> PipelineModel:
         idf = Vectors.dense(self.idf or [1.0])
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(list(self.terms or [ABSENT_TERM]), "terms", "term_counts"),
-                ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="term_weights"),
-                Normalizer(inputCol="term_weights", outputCol="features"),
-            ]
-        )
+        weigh = ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="term_weights")
+        return PipelineModel([counter, weigh, Normalizer(inputCol="term_weights", outputCol="features")])
 
     def term_matrix(self, documents: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The non-zero cells of the document-term matrix: `term`, `term_index`, `n_occurrences` and `weight`."""

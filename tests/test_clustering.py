@@ -3,9 +3,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from marketlens.models import clustering, queries, seeding
+from marketlens.models import clustering, queries
 from marketlens.runtime import small_table
-from tests.support import sql_rows
+from tests.support import settings, sql_rows
 
 
 def frame_of(spark, points):
@@ -24,9 +24,9 @@ def least_cost_on_a_line(values: np.ndarray, k_max: int) -> list[float]:
     return costs
 
 
-def test_costs_are_near_the_optimum_with_a_hot_point_far_outliers_and_more_points_than_the_seeding_sees(spark):
+def test_costs_are_near_the_optimum_with_a_hot_point_and_far_outliers(spark):
     dice = np.random.default_rng(1)
-    values = np.concatenate([dice.lognormal(3, 0.6, seeding.SAMPLE_SIZE + 2000), np.full(3000, 11.0), [4e3, 9e4]])
+    values = np.concatenate([dice.lognormal(3, 0.6, 6096), np.full(3000, 11.0), [4e3, 9e4]])
     costs = clustering.elbow(frame_of(spark, [(x, 5.0) for x in values]).repartition(4), ["x", "y"]).collect()
     optimum = least_cost_on_a_line(values, 8)
     assert [row[:2] for row in costs] == [(k, len(values)) for k in range(1, 9)]
@@ -68,3 +68,29 @@ def test_products_lie_nearest_to_their_own_centre_which_is_their_mean(spark, odd
     clusters = np.array([row.cluster for row in assigned])
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == clusters).all()
     assert np.allclose([points[clusters == cluster].mean(axis=0) for cluster in range(3)], centres)
+
+
+def test_a_small_far_cluster_is_found_among_many_distinct_points_on_several_partitions(spark):
+    dice = np.random.default_rng(3)
+    blobs = [dice.normal(centre, 1, (size, 2)) for centre, size in [(0, 70_000), (30, 50_000), (5000, 5)]]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fitted = clustering.fit_kmeans(frame_of(spark, np.vstack(blobs).tolist()), ["x", "y"], [3], tolerance=1e-6)[3]
+    assert fitted.n_points == 120_005
+    assert fitted.cost == pytest.approx(sum(blob.var(axis=0).sum() * len(blob) for blob in blobs))
+    assert np.allclose(sorted(fitted.centres.tolist()), [blob.mean(axis=0) for blob in blobs])
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        clustering.fit_kmeans(frame_of(spark, [(0.0, 0.0), (1.0, 0.0)]), ["x", "y"], [1], max_steps=1)
+
+
+def test_the_elbow_of_product_sizes_starts_at_their_variance_and_never_rises(spark, odd):
+    about_the_mean = """
+        SELECT count(*), count(*) * (var_pop(product_length_cm) + var_pop(product_height_cm)) FROM products
+        WHERE isfinite(product_length_cm) AND isfinite(product_height_cm)
+    """
+    costs = sorted(queries.kmeans_elbow(spark, odd).collect())
+    assert [row.k for row in costs] == list(range(1, 9))
+    assert costs[0][1:] == pytest.approx(sql_rows(odd, about_the_mean)[0])
+    assert all(more.cost < fewer.cost for fewer, more in zip(costs, costs[1:]))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.models import evaluation, queries, tuning
+from marketlens.models import evaluation, inspection, monitoring, queries, tuning
 from marketlens.models.learners import Forest, GaussianBayes, Logistic
 from marketlens.models.sentiment_model import SentimentModel
 from marketlens.models.splits import with_folds, with_split
@@ -20,7 +20,7 @@ from marketlens.sources.tables import Tables
 from marketlens.text import sql as text_sql
 from marketlens.text.rules import TextRules
 from marketlens.text.vocabulary import Vocabulary, VocabularyLimits
-from tests.support import ODD_TEXTS, assert_same_rows, sql_rows
+from tests.support import ODD_TEXTS, assert_same_rows, settings, sql_rows
 
 EXAMPLES = "message string, target int, copies bigint"
 
@@ -36,7 +36,9 @@ def read_log(folder) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def trainer(spark, sample) -> Trainer:
-    return review_trainer(Tables.from_parquet(spark, sample), validate=True)
+    """The sample's examples, stored in several partitions."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 3}):
+        return review_trainer(Tables.from_parquet(spark, sample), validate=True)
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +93,7 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(trainer, matri
         best, ahead = moved, moved + iteration / (iteration + 3) * (moved - best)
 
     fitted = trainer.fit(Recipe(learner)).classifier.model
+    assert trainer.features(VocabularyLimits()).rdd.getNumPartitions() == 3
     assert objective(np.append(fitted.coefficients.toArray(), fitted.intercept)) == pytest.approx(objective(best), 1e-4)
 
 
@@ -142,6 +145,22 @@ def test_held_out_scores_cover_every_example_separate_the_classes_and_repeat(spa
     assert_same_rows(queries.cross_val_scores(spark, sample), scores)
 
 
+def test_the_diagnostic_reports_describe_the_same_held_out_scores(spark, sample):
+    jobs = [queries.cross_val_scores, queries.confusion_matrix, queries.score_bins, queries.roc_curve]
+    scores, cells, bins, roc, curves = in_parallel(
+        spark, lambda job: job(spark, sample).collect(), [*jobs, queries.score_distribution]
+    )
+    expected = Counter((row.split, row.target, row.probability > 0.5) for row in scores)
+    assert {row[:3]: row.n_examples for row in cells} == expected
+    assert sum((Counter({(b.split, b.target, b.bin_no > 5): b.n_examples}) for b in bins), Counter()) == expected
+    for split in ("train", "test"):
+        fpr, tpr = zip((0, 0), *sorted((row.fpr, row.tpr) for row in roc if row.split == split))
+        area = auc(*zip(*[(row.target, row.probability) for row in scores if row.split == split]))
+        assert np.diff(fpr) @ np.convolve(tpr, [0.5, 0.5], "valid") == pytest.approx(area, abs=1e-3)
+        peaks = [max((row.density, row.score) for row in curves if row[:2] == (split, target))[1] for target in (0, 1)]
+        assert peaks[0] < 0.5 < peaks[1]
+
+
 class TestEvaluation:
     @pytest.fixture
     def rows(self) -> list[tuple]:
@@ -204,14 +223,40 @@ class TestEvaluation:
             assert [row["run_date"] for row in read_log(tmp_path / "log")] == ["2020-02-03"] * n_rows
 
 
-def test_random_search_tries_different_settings_and_refits_the_best(spark, trainer):
+def test_random_search_tries_different_settings_and_saves_the_best(spark, sample, trainer, tmp_path):
     assert len(set(tuning.LOGISTIC_SETTINGS)) == 80
-    found = tuning.random_search(trainer)
-    trials = tuning.logistic_trials(spark, found).collect()
+    trials = queries.random_search(spark, sample, str(tmp_path)).collect()
     assert len({row[1:4] for row in trials}) == 10
     [best] = [row for row in trials if row.is_best]
     assert best.cv_accuracy == max(row.cv_accuracy for row in trials) > 0.75
-    assert found.model.classifier.model.getRegParam() == pytest.approx(1 / (best.c * trainer.examples.count()))
+    saved, n_examples = SentimentModel.load(spark, str(tmp_path)), trainer.examples.where("split = 'train'").count()
+    assert saved.classifier.model.getRegParam() == pytest.approx(1 / (best.c * n_examples))
+
+
+def test_the_vocabulary_grid_stores_its_features_once_and_saves_the_best(spark, sample, trainer, tmp_path, monkeypatch):
+    stores, store_counts = [], Trainer._store_counts
+    monkeypatch.setattr(Trainer, "_store_counts", lambda *arguments: stores.append(store_counts(*arguments)))
+    trials = queries.vocabulary_grid_search(spark, sample, str(tmp_path)).collect()
+    assert len(stores) == 1 and {row[:3] for row in trials} == set(tuning.VOCABULARY_GRID)
+    [best] = [row for row in trials if row.is_best]
+    assert best.cv_accuracy == max(row.cv_accuracy for row in trials) > 0.75
+    saved = SentimentModel.load(spark, str(tmp_path))
+    assert saved.vocabulary == Vocabulary.fit(trainer.examples, VocabularyLimits(*best[:3]))
+
+
+def test_a_forest_does_not_depend_on_how_its_examples_are_partitioned(spark, sample, trainer):
+    in_one_piece = Trainer(trainer.examples.coalesce(1), trainer.rules)
+    one, other = (inspection.term_importances(spark, own.fit(Recipe(Forest()))) for own in (trainer, in_one_piece))
+    assert_same_rows(one, other)
+
+
+def test_gaussian_parameters_worked_out_by_hand(spark):
+    examples = small_table(spark, [("bom", 1, 3), ("mau", 1, 1), ("mau", 0, 1)], EXAMPLES)
+    model = Trainer.of(examples, TextRules()).fit(Recipe(GaussianBayes(), VocabularyLimits(2, 1, 100)))
+    smoothing = 1e-9 * 0.6 * 0.4
+    expected = [(0, "bom", 0.2, 0.0, smoothing), (0, "mau", 0.2, 1.0, smoothing)]
+    expected += [(1, "bom", 0.8, 0.75, 3 / 16 + smoothing), (1, "mau", 0.8, 0.25, 3 / 16 + smoothing)]
+    assert_same_rows(inspection.bayes_parameters(spark, model, [0, 1]), expected)
 
 
 def test_vocabulary_search_prefers_a_useful_vocabulary(spark, trainer):
@@ -289,6 +334,38 @@ def test_the_benchmark_stores_both_sides_scored_by_one_model(spark, sample, tmp_
         sentiments = [review.sentiment for review in own if review.category == row.category]
         assert row.own_sentiment == pytest.approx(np.mean(sentiments))
 
+    assert_same_rows(queries.score_own_reviews(spark, sample), own)
+    assert_same_rows(queries.score_external_reviews(spark, sample), external)
+    summary = spark.read.parquet(f"{tmp_path}/gap_summary.parquet")
+    assert_same_rows(queries.sentiment_gap_summary(spark, sample), summary)
+    assert_same_rows(queries.sentiment_gap_summary(spark, sample, scored_reviews=str(tmp_path)), summary)
+
+
+def test_monitoring_measures_each_later_month_with_the_saved_model_and_appends_to_its_log(spark, sample, tmp_path):
+    months = queries.sentiment_model_monitoring(spark, sample, str(tmp_path)).collect()
+    reviews, model = Tables.from_parquet(spark, sample).order_reviews, SentimentModel.load(spark, f"{tmp_path}/model")
+    usable = reviews.where("review_score BETWEEN 1 AND 5 AND review_comment_message IS NOT NULL")
+    by_month, earlier = defaultdict(list), set()
+    for row in model.score(usable, "review_comment_message").collect():
+        if row.review_answer_timestamp.year < 2018:
+            earlier.add((row.review_comment_message, row.review_score >= 4))
+        else:
+            by_month[f"{row.review_answer_timestamp:%Y%m}"].append((row.review_score >= 4, row.probability))
+    assert model.classifier.positive_share == pytest.approx(np.mean([target for _, target in earlier]))
+
+    assert [row[:2] for row in months] == [("20190105", month) for month in sorted(by_month)]
+    for row in months:
+        actual, scores = map(np.array, zip(*by_month[row.answer_month]))
+        predicted = scores > 0.5
+        assert row[2:6] == (len(actual), actual.sum(), predicted.sum(), (actual & predicted).sum())
+        area = auc(actual, scores) if 0 < actual.sum() < len(actual) else 0
+        assert (row.acc, row.auc) == pytest.approx((np.mean(actual == predicted), area), abs=5.1e-5)
+
+    cut_off, now = datetime.datetime(2018, 1, 1), datetime.datetime(2019, 2, 1)
+    monitoring.monitor_model(f"{tmp_path}/model", reviews, cut_off, f"{tmp_path}/metrics.csv", now)
+    runs = Counter(row["run_date"] for row in read_log(tmp_path / "metrics.csv"))
+    assert runs == {"2019-01-05": len(months), "2019-02-01": len(months)}
+
 
 def test_external_shares_count_distinct_reviews_in_each_scope(spark, odd):
     shares = queries.external_sentiment_share(spark, odd).collect()

@@ -69,11 +69,13 @@ STATEMENTS = {
     text.external_term_matrix: text_sql.EXTERNAL_TERM_MATRIX,
     text.ngram_counts: text_sql.NGRAM_COUNTS,
     text.top_ngrams_by_label: text_sql.TOP_NGRAMS_BY_LABEL,
+    text.review_corpus_report: text_sql.REVIEW_CORPUS_REPORT,
     text.review_search: text_sql.REVIEW_SEARCH,
     models.fit_gaussian_nb: models_sql.FIT_GAUSSIAN_NB,
     profiling.data_overview: profiling_sql.DATA_OVERVIEW,
     profiling.line_feature_overview: profiling_sql.LINE_FEATURE_OVERVIEW,
     profiling.category_frequencies: profiling_sql.CATEGORY_FREQUENCIES,
+    profiling.top_values_by_hue: profiling_sql.TOP_VALUES_BY_HUE,
     profiling.crosstab_share: profiling_sql.CROSSTAB_SHARE,
     profiling.density_by_class: profiling_sql.DENSITY_BY_CLASS,
     profiling.letter_values: profiling_sql.LETTER_VALUES,

@@ -1,14 +1,17 @@
 import json
 import math
+import unicodedata
 
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import CleaningRule
 from marketlens.runtime import small_table
 from marketlens.text import queries, sql
 from marketlens.text.corpus import labelled_examples
+from marketlens.text.custom_steps import prepare_text
 from marketlens.text.rules import SuffixRule, TextRules
 from marketlens.text.vocabulary import Vocabulary, VocabularyLimits, vocabulary_table
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
 RULES = TextRules(
     stop_words=("de", "cas", "it's ${odd}\\"),
@@ -98,3 +101,26 @@ def test_frequent_trigrams_agree_with_exact_counts(spark, sample, odd, empty):
         for row in reported:
             assert row.n_total == total
             assert exact[row.ngram] >= 0.0005 * total >= abs(row.approx_count - exact[row.ngram])
+
+
+def test_the_corpus_is_stored_with_every_step_and_its_phrases_come_from_there(spark, odd, tmp_path):
+    queries.review_corpus_report(spark, odd, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/corpus.parquet").select("message", "words", "stems").distinct()
+    assert_same_rows(stored, sql_rows(odd, f"WITH {sql.TEXTS} SELECT message, words, stems FROM texts"))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top_ngrams_by_label.parquet"), odd, sql.TOP_NGRAMS_BY_LABEL)
+
+
+def test_a_callers_functions_run_in_the_callers_order(spark):
+    frame = small_table(spark, [("ab cd EF g",), ("",), (None,)], "text string")
+    steps = [lambda text: text[::-1], CleaningRule("mark", "ba", "xyz"), str.swapcase]
+    prepared = prepare_text(frame, "text", steps, ["dc"], lambda word: word[1:])
+    assert prepared.select("cleaned", "stems").collect() == [("G fe DC XYZ", ["e", "yz"]), ("", []), (None, None)]
+
+
+def test_composed_and_decomposed_accents_get_the_same_light_stems(spark, tmp_path):
+    text = "Ótimos botões, não é boa"
+    comments = [text, unicodedata.normalize("NFD", text), "!", None]
+    reviews = [{"category": "c", "row_index": number, "comment": comment} for number, comment in enumerate(comments)]
+    folder = write_tables(tmp_path, external_reviews=reviews, word_rules=[{"rule_no": 1, "kind": "stop", "entry": "é"}])
+    expected = [("Ótimos botões negação é boa", "otim bot negac boa")] * 2 + [("", ""), (None, None)]
+    assert_same_rows(queries.custom_text_steps(spark, folder), [("c", n, *row) for n, row in enumerate(expected)])
