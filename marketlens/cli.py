@@ -6,19 +6,24 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlens.harvest import queries as harvest_queries
-from marketlens.harvest.reviews import as_external_reviews, read_harvest, read_payload_arrays
+from marketlens.harvest.payload_files import convert_payload_files, read_payload_folder
+from marketlens.harvest.reviews import as_external_reviews, read_harvest
 from marketlens.models import queries as model_queries
 from marketlens.models import scoring
+from marketlens.models.monitoring import monitor_model
 from marketlens.models.sentiment_model import SentimentModel
 from marketlens.plans import queries as report_queries
 from marketlens.plans.analysis import write_analysis
 from marketlens.plans.dashboard import refresh_dashboard
 from marketlens.plans.facts import Facts
+from marketlens.plans.labels import LABEL_COLUMNS
 from marketlens.plans.sentiment import ScoredReviews, sentiment_benchmark
 from marketlens.profiling import queries as profiling_queries
 from marketlens.runtime import small_table
@@ -98,7 +103,7 @@ def _setup_warehouse(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
-    raw = Tables.from_csv(spark, args.csv, CsvFormat(multi_line=not args.single_line))
+    raw = Tables.from_csv(spark, args.csv, CsvFormat(multi_line=False if args.single_line else None))
     return Warehouse(spark, args.warehouse).load(raw, args.load_id)
 
 
@@ -124,7 +129,9 @@ def _analysis(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     scored = ScoredReviews.read(spark, args.scored_reviews) if args.scored_reviews else None
-    return refresh_dashboard(Facts(_tables(spark, args)), read_state_features(spark, args.states), args.output, scored)
+    labels = read_csv(spark, args.labels, StructType.fromDDL(LABEL_COLUMNS)) if args.labels is not None else None
+    states = read_state_features(spark, args.states)
+    return refresh_dashboard(Facts(_tables(spark, args)), states, args.output, scored, labels)
 
 
 def _combine_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,13 +139,15 @@ def _combine_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _import_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.payloads:
-        return store_table(read_payload_arrays(spark, args.folder), args.output)
     if args.manifest:
         return store_table(read_listed_reviews(spark, args.folder, args.manifest), args.output)
     return store_table(read_review_files(spark, args.folder), args.output)
 
 
+def _convert_payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    return convert_payload_files(read_payload_folder(spark, args.folder), args.output)
+
+
 def _import_harvest(spark: SparkSession, args: Namespace) -> DataFrame:
     return store_table(as_external_reviews(read_harvest(spark, args.harvest)), args.output)
 
@@ -154,6 +163,11 @@ def _sentiment_share(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.external_sentiment_share(model, Tables.from_parquet(spark, args.data))
 
 
+def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    reviews = Tables.from_parquet(spark, args.data).order_reviews
+    return monitor_model(args.model, reviews, datetime.fromisoformat(args.since), args.log, datetime.now())
+
+
 def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
     texts = small_table(spark, [(text,) for text in args.texts], "text string")
     return SentimentModel.load(spark, args.model).score(texts, "text")
@@ -201,7 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("setup-warehouse", _setup_warehouse, "drop and recreate the warehouse tables", warehouse=warehouse)
     load = command("load-warehouse", _load_warehouse, "check and append raw CSV files", csv=raw, warehouse=warehouse)
     load.add_argument("--load-id", required=True, help="name of this load; use it again to resume")
-    load.add_argument("--single-line", action="store_true", help="no record spans lines, so files can be split")
+    load.add_argument("--single-line", action="store_true", help="skip the search for records that span lines")
     ingest = command("ingest-csv", _ingest_csv, "convert one CSV to a typed table", csv="the CSV", data=data)
     ingest.add_argument("table", choices=TABLE_SPECS, metavar="TABLE")
     merge = command("merge-orders", _merge_orders, "merge an order export", csv="the export", orders="stored orders")
@@ -211,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     analysis = command("analysis", _analysis, "write all commerce reports", output=output)
     dashboard = command("dashboard", _dashboard, "write the dashboard's tables", states="GeoJSON file", output=output)
     dashboard.add_argument("--scored-reviews", help="output of 'score', for the sentiment panel")
+    dashboard.add_argument("--labels", nargs="*", help="label the categories, by any CSV files of category and label")
     for report in (analysis, dashboard):
         source = report.add_mutually_exclusive_group(required=True)
         for option, meaning in {"--data": data, "--csv": raw, "--database": database}.items():
@@ -218,12 +233,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("combine-reviews", _combine_reviews, "join competitor files into one", folder=review_folder, output=output)
     imported = command("import-reviews", _import_reviews, "store competitor files", folder=review_folder, output=output)
-    which = imported.add_mutually_exclusive_group()
-    which.add_argument("--manifest", help="JSON object of the categories to read and their URLs")
-    which.add_argument("--payloads", action="store_true", help="read <category>.json arrays of responses instead")
+    imported.add_argument("--manifest", help="JSON object of the categories to read and their URLs")
+    arrays = "folder of <category>.json"
+    command("convert-payloads", _convert_payloads, "turn saved responses into CSV", folder=arrays, output=output)
     command("import-harvest", _import_harvest, "store a harvest for scoring", harvest="its folder", output=output)
     command("score", _score, "score own and competitor reviews", data=data, model=model, output=output)
     command("sentiment-share", _sentiment_share, "report the competitor's sentiment", data=data, model=model)
+    monitor = command("monitor", _monitor, "measure a saved model month by month", data=data, model=model)
+    monitor.add_argument("--since", required=True, help="the first day whose reviews the model has not seen")
+    monitor.add_argument("--log", required=True, help="the CSV log to append to")
     classify = command("classify", _classify, "try a saved model on a few phrases", model=model)
     classify.add_argument("texts", nargs="+", metavar="TEXT")
 

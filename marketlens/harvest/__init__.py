@@ -1 +1,8 @@
 """Competitor reviews from stored HTTP fetches: listing pages, their product links and review responses."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The readers of HTML and JSON travel inside their tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

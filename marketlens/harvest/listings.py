@@ -15,18 +15,24 @@ from marketlens.operators.sampling import draw_with_replacement
 HTTP_OK = 200
 
 
+def usable_pages(fetches: DataFrame) -> DataFrame:
+    """The `links` and `next_url` of every `url` whose latest fetch succeeded.
+
+    Bodies are read where they are scanned, and only what is found in them is shuffled. A chain can run through a
+    review URL too, but product links count only on listing pages.
+    """
+    is_listing, succeeded = ~is_review_url(F.col("url")), F.col("status") == HTTP_OK
+    # A next button is a list item, so a review response without one need not be read.
+    worth_reading = succeeded & (is_listing | F.col("body").rlike("(?i)<li"))
+    read = fetches.withColumn("page", markup.listing(F.when(worth_reading, F.col("body"))))
+    found = F.struct("status", F.when(is_listing, F.col("page.links")).alias("links"), "page.next_url")
+    latest = read.groupBy("url").agg(F.max_by(found, F.struct("fetched_at", "fetch_id")).alias("fetch"))
+    return latest.select("url", "fetch.*").where(succeeded).drop("status")
+
+
 def listing_pages(fetches: DataFrame) -> DataFrame:
-    """The `links` and `next_url` of every listing `url` whose latest fetch succeeded."""
-    latest = F.max_by(F.struct("status", "body"), F.struct("fetched_at", "fetch_id"))
-    current = fetches.where(~is_review_url(F.col("url"))).groupBy("url").agg(latest.alias("fetch"))
-    # Reading a page costs far more than its size suggests, so tasks are not left to be merged by size.
-    n_tasks = max(fetches.sparkSession.sparkContext.defaultParallelism, fetches.rdd.getNumPartitions())
-    return (
-        current.where(F.col("fetch.status") == HTTP_OK)
-        .repartition(n_tasks, "url", "fetch.status")
-        .select("url", markup.listing(F.col("fetch.body")).alias("page"))
-        .select("url", "page.*")
-    )
+    """The `usable_pages` that are not review responses."""
+    return usable_pages(fetches.where(~is_review_url(F.col("url"))))
 
 
 def product_links(pages: DataFrame) -> DataFrame:

@@ -1,18 +1,12 @@
-"""The two things that are read from HTML. Spark's XPath functions need well-formed XML, which these pages are not.
+"""The two things that are read from HTML. Spark's XPath functions need well-formed XML, which these pages are not."""
 
-Tags are found with one regular expression, and attributes are looked at only on the few tags that matter. That is
-several times as fast as `html.parser`, and reading pages is most of what a harvest costs.
-"""
-
-import html
 import re
-import sys
 from collections import defaultdict
 from html.entities import html5 as named_entities
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,22 +22,9 @@ BLOCK_TAGS = frozenset(
     " pre section table ul".split()
 )
 
-_ATTRIBUTE = re.compile(r"""([^\s/=]+) (?: \s*=\s* (?: "([^"]*)" | '([^']*)' | (\S*) ) )?""", re.ASCII | re.VERBOSE)
-_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ ) )*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (script|style|textarea|title) (?=[\s/>]) {_ATTRIBUTES} > .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )  # raw text
-      | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) >     # a start or end tag
-      | /?[a-z] .*                                  # a tag that the page ends in
-      | !-- (?: -?> | .*? (?: --!?> | \Z ) )        # a comment
-      | [!?/] [^>]*+ >?                             # a doctype, or anything else that browsers skip
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ENTITY = re.compile(r"&(?:#[0-9]{1,20}(?![0-9])|#[xX][0-9a-fA-F]+|[0-9a-zA-Z]+);?")
-
-# This module travels inside the tasks that use it, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_LONGEST_PATH = max(map(len, LINK_PATHS))
+_NAMED_ENTITY = re.compile(r"&([a-zA-Z][0-9a-zA-Z]*[;=]?)")
+_ABSURD_ENTITY = re.compile(r"&(?=#[0-9]{21})")
 
 
 class Listing(NamedTuple):
@@ -53,92 +34,79 @@ class Listing(NamedTuple):
     next_url: str | None
 
 
-def _decode_text(text: str) -> str:
-    return _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
-
-
-def _decode_value(value: str) -> str:
-    """In an attribute, `&copy=1` is a query parameter and not an entity."""
+class _ListingReader(HTMLParser):
+    """Keeps for each open element its tag, its path if that can lead to a link, and whether it is the next button."""
 
-    def decode(entity: re.Match) -> str:
-        is_parameter = not entity[0].endswith(";") and value.startswith("=", entity.end())
-        is_known = entity[0][1:] in named_entities and not is_parameter
-        return html.unescape(entity[0]) if is_known or entity[0].startswith("&#") else entity[0]
-
-    return _ENTITY.sub(decode, value)
+    def __init__(self):
+        super().__init__()
+        self.links, self.next_url = {path: [] for path in LINK_PATHS}, None
+        self._open, self._depths = [("", None, False)], defaultdict(lambda: [0])
 
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in VOID_TAGS:
+            return
+        innermost = self._open[-1][0]
+        if tag == "li" or tag == innermost == "a":
+            self.handle_endtag(tag)
+        if self._open[-1][0] == "p" and tag in BLOCK_TAGS:
+            self.handle_endtag("p")
+
+        attributes = dict(reversed(attrs))
+        _, parent_path, in_next_button = self._open[-1]
+        path = f"{parent_path}/{tag}" if parent_path is not None and len(parent_path) < _LONGEST_PATH else None
+        if tag == "a" and "href" in attributes:
+            if path in self.links:
+                self.links[path].append(attributes["href"] or "")
+            if in_next_button and self.next_url is None:
+                self.next_url = attributes["href"] or ""
+        is_next_button = tag == "li" and attributes.get("class") == NEXT_BUTTON_CLASS
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, "" if attributes.get("id") == ROOT_ID else path, is_next_button))
+
+    def handle_endtag(self, tag: str) -> None:
+        """End the innermost open `tag` and all inside it. A list item is looked for only in the innermost list."""
+        depth = self._depths[tag][-1]
+        if tag != "li" or depth > max(self._depths["ol"][-1], self._depths["ul"][-1]):
+            while 0 < depth < len(self._open):
+                self._depths[self._open.pop()[0]].pop()
 
-def _attribute(attributes: str, wanted: str) -> str | None:
-    for name, *spellings in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return _decode_value("".join(spellings))
-    return None
 
+class _ParagraphReader(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.pieces, self._inside = None, False
 
-class _OpenElements:
-    """The elements that are open at a point in a page, outermost first. Ending one takes no search.
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.handle_endtag(tag)
+        if tag == "p" and self.pieces is None:
+            self.pieces, self._inside = [], True
 
-    Each is its tag, its path from the root if that can still lead to a link, and whether it is the next button.
-    """
+    def handle_endtag(self, tag: str) -> None:
+        self._inside = self._inside and tag not in BLOCK_TAGS
 
-    def __init__(self):
-        self.stack = [("", None, False)]
-        self._depths = defaultdict(lambda: [0])
+    def handle_data(self, data: str) -> None:
+        if self._inside:
+            self.pieces.append(data)
 
-    def start(self, tag: str, path: str | None, is_next_button: bool) -> None:
-        self._depths[tag].append(len(self.stack))
-        self.stack.append((tag, path, is_next_button))
 
-    def end(self, tag: str) -> None:
-        """End the innermost open `tag` and all inside it. A list item is looked for only in the innermost list."""
-        depth = self._depths[tag][-1]
-        if tag == "li" and depth < max(self._depths["ol"][-1], self._depths["ul"][-1]):
-            return
-        while 0 < depth < len(self.stack):
-            self._depths[self.stack.pop()[0]].pop()
+def _read(reader: HTMLParser, markup: str) -> None:
+    # Python refuses to convert a number of thousands of digits, so such an entity is kept as text.
+    reader.feed(_ABSURD_ENTITY.sub("&amp;", markup))
+    reader.close()
 
 
 def read_listing(markup: str) -> Listing:
-    """Read one listing page."""
-    links, next_url = {path: [] for path in LINK_PATHS}, None
-    longest_path = max(map(len, LINK_PATHS))
-    elements = _OpenElements()
-    for _, is_end, tag, attributes in _MARKUP.findall(markup):
-        tag = tag.lower()
-        if is_end or tag == "li":
-            elements.end(tag)
-        if is_end or not tag or tag in VOID_TAGS:
-            continue
-        innermost = elements.stack[-1][0]
-        if innermost == tag == "a" or (innermost == "p" and tag in BLOCK_TAGS):
-            elements.end(innermost)
-
-        _, parent_path, in_next_button = elements.stack[-1]
-        path = f"{parent_path}/{tag}" if parent_path is not None and len(parent_path) < longest_path else None
-        if path in links and (href := _attribute(attributes, "href")) is not None:
-            links[path].append(href)
-        if in_next_button and tag == "a" and next_url is None:
-            next_url = _attribute(attributes, "href")
-        if ROOT_ID in attributes and _attribute(attributes, "id") == ROOT_ID:
-            path = ""
-        if not attributes.endswith("/"):
-            may_be_button = tag == "li" and NEXT_BUTTON_CLASS in attributes
-            elements.start(tag, path, may_be_button and _attribute(attributes, "class") == NEXT_BUTTON_CLASS)
-    return Listing(next(filter(None, links.values()), []), next_url)
+    """Read one listing page. In a link, `&copy=1` is a query parameter and not an entity, as it is for a browser."""
+    reader = _ListingReader()
+    _read(reader, _NAMED_ENTITY.sub(lambda name: name[0] if name[1] in named_entities else f"&amp;{name[1]}", markup))
+    return Listing(next(filter(None, reader.links.values()), []), reader.next_url)
 
 
 def read_first_paragraph(markup: str) -> str | None:
     """The text of the first paragraph with entities decoded, or None without a paragraph."""
-    pieces, text_start = [], None
-    for token in _MARKUP.finditer(markup):
-        tag = (token[3] or "").lower()
-        if text_start is not None:
-            pieces.append(markup[text_start : token.start()])
-            if tag in BLOCK_TAGS:
-                return "".join(map(_decode_text, pieces))
-        if text_start is not None or (tag == "p" and not token[2]):
-            text_start = token.end()
-    return None if text_start is None else "".join(map(_decode_text, [*pieces, markup[text_start:]]))
+    reader = _ParagraphReader()
+    _read(reader, markup)
+    return None if reader.pieces is None else "".join(reader.pieces)
 
 
 def listing(body: Column) -> Column:
@@ -147,20 +115,6 @@ def listing(body: Column) -> Column:
     @F.arrow_udf("links array<string>, next_url string")
     def read_listings(bodies: pa.Array) -> pa.Array:
         fields = pa.struct([("links", pa.list_(pa.string())), ("next_url", pa.string())])
-        return pa.array([read_listing(markup or "") for markup in bodies.to_pylist()], fields)
-
-    # Marked so that the optimiser does not copy the call into filters and read each page twice.
-    return read_listings.asNondeterministic()(body)
-
-
-def first_paragraph(body: Column) -> Column:
-    """`read_first_paragraph` as a column. A null body gives null."""
-
-    @F.arrow_udf("string")
-    def read_paragraphs(bodies: pa.Array) -> pa.Array:
-        # Error pages and end markers repeat a lot, so each distinct body of a batch is read once.
-        encoded = bodies.dictionary_encode()
-        texts = [read_first_paragraph(markup) for markup in encoded.dictionary.to_pylist()]
-        return pa.array(texts, pa.string()).take(encoded.indices)
+        return pa.array([read_listing(markup) if markup else ([], None) for markup in bodies.to_pylist()], fields)
 
-    return read_paragraphs(body)
+    return read_listings(body)

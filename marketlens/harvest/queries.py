@@ -1,8 +1,8 @@
-"""The steps of the review harvest over a folder that holds the table `fetched_pages`. Nothing is fetched."""
+"""The steps of the review harvest over a folder of Parquet tables. Nothing is fetched."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.harvest import listings, responses, reviews
+from marketlens.harvest import listings, payload_files, responses, reviews
 from marketlens.runtime import materialize, scratch_folder
 from marketlens.sources.tables import Tables
 
@@ -19,18 +19,18 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that 'next' links lead to from every category's start pages."""
     fetches = _fetches(spark, data_dir)
-    return listings.page_chains(fetches, materialize(listings.listing_pages(fetches).drop("links")))
+    return listings.page_chains(fetches, materialize(listings.usable_pages(fetches).drop("links")))
 
 
 def product_draws_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """110 product links per category, drawn with replacement."""
     fetches = _fetches(spark, data_dir)
-    return listings.draw_products(listings.category_links(fetches, materialize(listings.listing_pages(fetches))))
+    return listings.draw_products(listings.category_links(fetches, materialize(listings.usable_pages(fetches))))
 
 
 def decode_review_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the current response for each product and offset turns out to be."""
-    return responses.decode(responses.current_responses(_fetches(spark, data_dir))).drop("payload")
+    return responses.current_responses(_fetches(spark, data_dir))
 
 
 def pending_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,9 @@ def pending_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_harvest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every category's reviews as JSON and CSV under `output`, or else in scratch space."""
     return reviews.harvest_reviews(_fetches(spark, data_dir), output or scratch_folder(spark, "harvest"))
+
+
+def payload_array_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert the JSON arrays that earlier harvests saved into CSV files of scores and comments."""
+    files = Tables.from_parquet(spark, data_dir).payload_files
+    return payload_files.convert_payload_files(files, output or scratch_folder(spark, "converted-payloads"))

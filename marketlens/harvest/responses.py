@@ -1,71 +1,34 @@
-"""Decoding of stored review responses. Both steps work on a stream of fetches as well as on a table."""
+"""Decoding of stored review responses, from a stream of fetches as well as from a table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.harvest import payloads
 from marketlens.harvest.listings import HTTP_OK
-from marketlens.harvest.markup import first_paragraph
 from marketlens.harvest.urls import is_review_url, review_request
 
 REQUEST = ("product_id", "review_offset")
 
-# What a response turns out to be: a review, a hidden review to pass over, the end of the product, or unusable.
-REVIEW, SKIP, END, BROKEN = "review", "skip", "end", "broken"
 
+def current_responses(fetches: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Per product and offset: whether it `used_fallback`, and the `outcome`, `score` and `comment` that count.
 
-def current_responses(fetches: DataFrame) -> DataFrame:
-    """Per product and offset, the `body` that counts and whether it `used_fallback`.
-
-    That is the latest fetch of the primary URL if it succeeded, and otherwise the latest fetch of the fallback.
+    They are those of the latest fetch of the primary URL if it succeeded, and otherwise of the latest fetch of the
+    fallback. Bodies are decoded where they are read, so they reach neither a shuffle nor a stream's state.
     """
-    fetch = F.struct("fetched_at", "fetch_id", "status", "body")
+    decoded = F.col("decoded") if keep_payload else F.col("decoded").dropFields("payload")
+    fetch = F.struct("fetched_at", "fetch_id", "status", decoded.alias("decoded"))
     is_primary = F.col("is_primary")
     latest = (
         fetches.where(is_review_url(F.col("url")))
-        .withColumns(review_request(F.col("url")))
+        .withColumns({**review_request(F.col("url")), "decoded": payloads.response(F.col("body"))})
         .groupBy(*REQUEST)
         .agg(F.max(F.when(is_primary, fetch)).alias("primary"), F.max(F.when(~is_primary, fetch)).alias("fallback"))
     )
     used_fallback = ~F.col("primary.status").eqNullSafe(HTTP_OK)
-    body = F.when(used_fallback, F.col("fallback.body")).otherwise(F.col("primary.body"))
-    return latest.select(*REQUEST, used_fallback.alias("used_fallback"), body.alias("body"))
-
-
-def decode(responses: DataFrame) -> DataFrame:
-    """Replace each `body` by the JSON text `payload` in it, and add what `interpret` finds there."""
-    body = F.col("body")
-    is_markup = body.startswith("<")
-    payload = F.when(is_markup, first_paragraph(F.when(is_markup, body))).otherwise(body)
-    return interpret(responses.withColumn("payload", payload).drop("body"))
-
-
-def interpret(payloads: DataFrame) -> DataFrame:
-    """Add the `outcome` of each JSON `payload` and, for a review, its `score` and `comment`."""
-    # Spark ignores whatever follows a JSON value. Parsing the payload as the first of two elements exposes that.
-    pair = F.col("_pair")
-    parsed = payloads.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(', "whole"]'))))
-    first_review = F.when(_text_at(pair, "$[1]") == "whole", F.try_variant_get(pair, "$[0].reviews[0]", "variant"))
-
-    review = F.col("_review")
-    n_keys = F.array_size(F.map_keys(review.try_cast("map<string, variant>")))
-    marker = F.when(_text_at(pair, "$[0].message") != "", SKIP).otherwise(END)
+    chosen = F.when(used_fallback, F.col("fallback.decoded")).otherwise(F.col("primary.decoded"))
     return (
-        parsed.withColumn("_review", first_review)
-        .withColumn("_is_marker", n_keys == 1)
-        .withColumn("outcome", F.when(F.col("_is_marker"), marker).when(~F.col("_is_marker"), REVIEW).otherwise(BROKEN))
-        .withColumns(review_fields(F.when(F.col("outcome") == REVIEW, review)))
-        .drop("_pair", "_review", "_is_marker")
+        latest.withColumn("chosen", chosen)
+        .select(*REQUEST, used_fallback.alias("used_fallback"), "chosen.*")
+        .fillna({"outcome": payloads.BROKEN})
     )
-
-
-def review_fields(review: Column) -> dict[str, Column]:
-    """The `score` and `comment` of a review given as a variant; null where they are missing or of the wrong kind."""
-    rating = F.try_variant_get(review, "$.rating", "variant")
-    kind, spelt = F.schema_of_variant(rating), rating.cast("string")
-    is_whole = (kind == "BIGINT") | ((kind == "STRING") & spelt.rlike(r"\A[0-9]+\z"))
-    return {"score": F.when(is_whole, spelt.try_cast("int")), "comment": _text_at(review, "$.comment.content.text")}
-
-
-def _text_at(value: Column, path: str) -> Column:
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))

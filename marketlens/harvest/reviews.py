@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.harvest.listings import category_links, listing_pages
-from marketlens.harvest.responses import END, REQUEST, REVIEW, SKIP, current_responses, decode, interpret, review_fields
+from marketlens.harvest.listings import category_links, usable_pages
+from marketlens.harvest.payloads import END, REVIEW, SKIP
+from marketlens.harvest.responses import REQUEST, current_responses
 from marketlens.harvest.urls import review_url
 from marketlens.operators.joins import lookup_join, union_all
 from marketlens.operators.ranking import number_rows
 from marketlens.runtime import materialize, side_by_side
-from marketlens.sources.csv_files import read_csv, write_csv
-from marketlens.sources.files import FileSystem, decode_uri_part, escape_glob, replacing_writer
+from marketlens.sources.csv_files import read_csv_per_category, store_csv_per_category
+from marketlens.sources.files import escape_glob, replacing_writer
 
 MISSING = "missing"
 
-PAYLOAD_FILES = "category string, product_id string, review_offset int, payload string"
 REVIEW_FILES = "category string, product_id string, review_offset int, score int, comment string"
 
 
@@ -61,35 +61,27 @@ def pending_requests(products: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def kept_payloads(category_products: DataFrame, responses: DataFrame) -> DataFrame:
-    """The payload of every review that a product's walk passes, once for each category that lists the product."""
+    """Every review that a product's walk passes, with its payload, once for each category that lists the product."""
     ends = walk_ends(category_products, responses).where(F.col("stop_offset") > 0)
     walks = category_products.join(ends, "product_id")
     return (
         lookup_join(responses.where(F.col("outcome") == REVIEW), walks, "product_id", "inner")
         .where(F.col("review_offset") < F.col("stop_offset"))
-        .select("category", *REQUEST, "payload")
+        .select("category", *REQUEST, "score", "comment", "payload")
     )
 
 
-def read_payload_arrays(spark: SparkSession, folder: str) -> DataFrame:
-    """`category`, `score` and `comment` from files `<category>.json` that each hold a JSON array of payloads."""
-    reader = spark.read.schema("reviews variant").options(multiLine=True, pathGlobFilter="*.json", mode="FAILFAST")
-    fields = review_fields(F.try_variant_get("reviews", "$[0]", "variant"))
-    category = decode_uri_part(F.regexp_replace("_metadata.file_name", r"\.json$", ""))
-    return reader.json(escape_glob(folder)).withColumns({"category": category, **fields}).drop("reviews")
-
-
 def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
     """Harvest all categories, and return the reviews as they read back from the CSV files.
 
-    Replaces `<output>/payloads`, the kept responses as JSON lines, and `<output>/reviews`, their scores and comments
-    as CSV. Both have a subfolder `name=<category>` per category.
+    Replaces `<output>/payloads`, the kept responses as JSON lines beside what they say, and `<output>/reviews`, their
+    scores and comments as CSV. Both have a subfolder `name=<category>` per category.
     """
     spark = fetches.sparkSession
-    decoded = decode(current_responses(fetches)).select(*REQUEST, "outcome", "payload")
+    decoded = current_responses(fetches, keep_payload=True).drop("used_fallback")
 
     def listed_products() -> DataFrame:
-        links = category_links(fetches, materialize(listing_pages(fetches)))
+        links = category_links(fetches, materialize(usable_pages(fetches)))
         return materialize(links.select("category", "product_id").dropna().distinct())
 
     products, responses = side_by_side(spark, listed_products, lambda: materialize(decoded))
@@ -98,15 +90,13 @@ def harvest_reviews(fetches: DataFrame, output: str) -> DataFrame:
     payload_folder = f"{output}/payloads"
     replacing_writer(payloads, payload_folder, ["name"]).json(payload_folder)
 
-    reader = spark.read.schema(PAYLOAD_FILES).options(recursiveFileLookup=True, mode="FAILFAST")
-    reviews = interpret(reader.json(escape_glob(payload_folder))).drop("payload", "outcome")
-    write_csv(reviews.withColumn("name", F.col("category")), f"{output}/reviews", partition_by=["name"])
-    return read_harvest(spark, output)
+    reader = spark.read.schema(REVIEW_FILES).options(recursiveFileLookup=True, mode="FAILFAST")
+    return store_csv_per_category(reader.json(escape_glob(payload_folder)), f"{output}/reviews")
 
 
 def read_harvest(spark: SparkSession, output: str) -> DataFrame:
     """The reviews that `harvest_reviews` wrote under `output`."""
-    return read_csv(spark, FileSystem(spark).glob(f"{output}/reviews", "name=*"), StructType.fromDDL(REVIEW_FILES))
+    return read_csv_per_category(spark, f"{output}/reviews", StructType.fromDDL(REVIEW_FILES))
 
 
 def as_external_reviews(harvest: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     # Hash instead of sort when the measured partitions of one join side are all small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    # A review response that repeats a JSON key is then read by the last value instead of being called broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep one state row per order, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

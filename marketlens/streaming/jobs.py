@@ -4,7 +4,7 @@
 stopped; without one it ends when it has caught up. Starting again with the same folder resumes. `table` gives the
 stored result at any time.
 
-No job has a watermark, because no row may be dropped for being late. Keyed state therefore stays, as one small row
+No job has a watermark, because no row may be dropped for being late. Keyed state therefore stays, as one row
 per key, and is combined within each task before the shuffle, so a hot key costs no more than any other.
 """
 
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
+from marketlens.functions.calendar import is_among_days
 from marketlens.functions.delivery import delivery_status, slack_days
 from marketlens.functions.numbers import money_sum
-from marketlens.harvest.responses import REQUEST, current_responses, decode
+from marketlens.harvest.responses import REQUEST, current_responses
 from marketlens.models.sentiment_model import SentimentModel
 from marketlens.operators.joins import union_all
 from marketlens.plans.facts import DELIVERED, purchase_date
@@ -85,11 +86,11 @@ class DailyRevenue(_Job):
             # Once stored, the batch has a known size, so Spark can broadcast a small one and not shuffle all orders.
             sized = store_table(changed_orders, f"{self.output}/last-batch")
             sold = sized.join(delivered, "order_id").sortWithinPartitions("purchase_date")
-            # Only the span of days that the batch touches is summed again; the Parquet reader skips the others.
-            span = self._orders.upsert(sold, batch_no).agg(F.min("purchase_date"), F.max("purchase_date")).first()
+            # Only the days that the batch touches are summed again. The calendar bounds their number.
+            [touched] = self._orders.upsert(sold, batch_no).agg(F.collect_set("purchase_date")).first()
             days = (
                 self._orders.read()
-                .where(F.col("purchase_date").between(*span))
+                .where(is_among_days(F.col("purchase_date"), touched))
                 .groupBy("purchase_date")
                 .agg(
                     F.sum("n_lines").alias("n_lines"),
@@ -168,8 +169,7 @@ class ReviewResponses(_Job):
         return self._keyed_table("responses", f"product_id string, review_offset int, {decoded}", *REQUEST)
 
     def start(self, fetches: DataFrame) -> StreamingQuery:
-        decoded = decode(current_responses(fetches)).drop("payload")
-        return apply_updates(decoded, self._responses.upsert, self.output, self.interval)
+        return apply_updates(current_responses(fetches), self._responses.upsert, self.output, self.interval)
 
     def table(self) -> DataFrame:
         return self._responses.read()

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
-from marketlens.session import build_session
 from marketlens.sources.schemas import TABLE_SPECS
 from tests.support import ODD_TEXTS, sample_folder, write_tables
 
@@ -31,16 +31,20 @@ HOT_KEYS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session without the command line's settings, since the library must not depend on them."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
         "spark.checkpoint.dir": str(scratch / "shared"),
         # A zone with daylight saving time, so that any shift of a local time shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

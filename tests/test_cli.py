@@ -48,7 +48,7 @@ def test_from_raw_files_through_the_warehouse_and_a_database_to_reports(spark, r
     run(f"setup-warehouse --warehouse {warehouse}")
     assert "rows_rejected" in run(f"load-warehouse --csv {raw} --warehouse {warehouse} --load-id 2018-10-31")
     run(f"ingest-csv category_translation --csv {raw}/category_translation.csv --data {warehouse}")
-    assert "growth_text" in run(f"dashboard --data {warehouse} --states {states} --output {tmp_path}/d")
+    assert "growth_text" in run(f"dashboard --data {warehouse} --states {states} --output {tmp_path}/d --labels")
     assert "inserted" in run(f"merge-orders --csv {raw}/market_orders.csv --orders {tmp_path}/orders")
 
     with embedded_database(spark) as database:
@@ -67,6 +67,9 @@ def test_a_saved_model_scores_imported_reviews_without_training_data(spark, run,
     assert "Gostei muito" in run(f"combine-reviews --folder {folder} --output {tmp_path}/combined")
     run(f"import-reviews --folder {folder} --output {imported}/external_reviews.parquet")
     assert "abajures" in run(f"sentiment-share --data {imported} --model {model}")
+    assert "201803" in run(f"monitor --data {data} --model {model} --since 2018-01-01 --log {tmp_path}/log")
+    (folder / "abajures.json").write_text('[{"reviews": [{"rating": 5}]}]')
+    assert "abajures" in run(f"convert-payloads --folder {folder} --output {tmp_path}/converted")
     assert "positive" in run(f"classify --model {model} Adorei!")
     assert "external_sentiment" in run(f"score --data {data} --model {model} --output {tmp_path}/scored")
 

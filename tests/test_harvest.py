@@ -13,7 +13,8 @@ import pytest
 
 from marketlens.harvest import queries, sql
 from marketlens.harvest.markup import NEXT_BUTTON_CLASS, read_first_paragraph, read_listing
-from marketlens.harvest.reviews import as_external_reviews, read_harvest, read_payload_arrays
+from marketlens.harvest.payload_files import convert_payload_files, read_payload_folder
+from marketlens.harvest.reviews import as_external_reviews, read_harvest
 from marketlens.harvest.urls import REVIEW_URL
 from marketlens.runtime import in_parallel
 from tests.support import ODD_TEXTS, assert_same_rows, sql_rows, write_tables
@@ -67,6 +68,7 @@ def stored(folder, fetches: list[dict]) -> str:
         (card('<div><a href="/deeper">x</a></div>'), ["/deeper"]),
         (card('<div><a href="/deeper">x</a></div><a href="/a">x</a>'), ["/a"]),
         (card('<span><a href="/no">x</a></span>'), []),
+        ("<li data-base=/c/><div><div><a href=/a/>x</a></div></div></li>", ["/a/"]),
         (card('<a href="/a">x</a><script>') + card('<a href="/no">x</a>'), ["/a"]),
     ],
 )
@@ -123,16 +125,38 @@ def test_bodies_are_decoded_by_their_json_types(spark, tmp_path):
         ],
         (json.dumps({"reviews": {"rating": 1, "likes": 0}}), "broken", None, None),
         (payload(None), "broken", None, None),
+        ('{"reviews": [{"rating": 1, "likes": 0, "likes": 1, "rating": 4}]}', "review", 4, None),
+        ('{"reviews": [{"rating": 2, "likes": %s}]}' % ("9" * 5000), "review", 2, None),
+        (review(3, "half a pair \ud83d"), "review", 3, "half a pair \N{REPLACEMENT CHARACTER}"),
+        *[(body, "broken", None, None) for body in (review() + ', "whole"] junk', review(float("nan")), "[" * 99_999)],
     ]
     folder = stored(tmp_path, [response(1000, offset, case[0]) for offset, case in enumerate(cases)])
     expected = [("1000", offset, False, *case[1:]) for offset, case in enumerate(cases)]
     assert_same_rows(queries.decode_review_responses(spark, folder), expected)
 
 
-def test_payload_arrays_are_read_per_category(spark, tmp_path):
-    (tmp_path / "casa e jardim.json").write_text(f"[{review('4', 'a')},\n{review(None, None)}, {payload()}]")
-    expected = [("casa e jardim", 4, "a"), *[("casa e jardim", None, None)] * 2]
-    assert_same_rows(read_payload_arrays(spark, str(tmp_path)), expected)
+def test_payload_files_give_a_row_per_element_and_unreadable_ones_are_listed(spark, tmp_path):
+    elements = [review("4", "a"), "null", '"text"', payload(), review(2**31, 7), payload({"rating": 3}, {"rating": 1})]
+    texts = json.dumps([json.loads(review(text=text)) for text in ODD_TEXTS], indent=2, ensure_ascii=False)
+    bodies = [f" [{', '.join(elements)}]\n", texts, "[]", None, "", f"[{review()}", "[1][2]", review()]
+    files = [{"file_id": number, "category": "a/b", "body": body} for number, body in enumerate(bodies)]
+    reviews = queries.payload_array_read(spark, write_tables(tmp_path, payload_files=files), f"{tmp_path}/out")
+
+    expected = [(0, "a/b", n, *found) for n, found in enumerate([(4, "a"), *[(None, None)] * 4, (3, None)])]
+    assert_same_rows(reviews, expected + [(1, "a/b", n, 5, text) for n, text in enumerate(ODD_TEXTS)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/unreadable.parquet"), [(n, "a/b") for n in range(3, 8)])
+
+
+def test_a_folder_of_payload_files_is_read_by_name_and_replaces_an_earlier_output(spark, sample, empty, tmp_path):
+    folder, output = tmp_path / "saved", f"{tmp_path}/out"
+    folder.mkdir()
+    assert read_payload_folder(spark, str(folder)).isEmpty() and queries.payload_array_read(spark, empty).isEmpty()
+    assert not queries.payload_array_read(spark, sample, output).isEmpty()
+    for name, body in {"_outros": f"[{review(1)}]", "casa + jardim": f"[{review(2)},\n{review(3)}]", "x": ""}.items():
+        (folder / f"{name}.json").write_text(body)
+    expected = [(0, "_outros", 0, 1, "bom"), (1, "casa + jardim", 0, 2, "bom"), (1, "casa + jardim", 1, 3, "bom")]
+    assert_same_rows(convert_payload_files(read_payload_folder(spark, str(folder)), output), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/unreadable.parquet"), [(2, "x")])
 
 
 class PlainPage(HTMLParser):
@@ -161,7 +185,7 @@ def crawl(folder: str) -> dict[str, list[tuple]]:
     """What the harvest's steps should return, by query name, and the pool that links are drawn from."""
     oldest_first = "SELECT url, status, body, start_category FROM fetched_pages ORDER BY fetched_at, fetch_id"
     fetches = sql_rows(folder, oldest_first)
-    current = {url: (status, body) for url, status, body, _ in fetches if "/reviews/MLB" not in url}
+    current = {url: (status, body) for url, status, body, _ in fetches}
     pages = {url: PlainPage(body or "") for url, (status, body) in current.items() if status == 200}
     responses = {row[:2]: row[3:] for row in sql_rows(folder, sql.DECODE_REVIEW_RESPONSES)}
     results = defaultdict(list)
@@ -212,6 +236,9 @@ def tangled(tmp_path) -> str:
             fetch("/c1", listing(cards(1006), "/c2"), category="c"),
             fetch("/c2", listing(cards(9998))),
             fetch("/c2", "error", status=503),
+            fetch("/e1", listing("", REVIEW_URL % (1008, "true", 0)), category="e"),
+            response(1008, 0, listing("", "/e3")),
+            fetch("/e3", listing()),
             fetch("/down", None, status=None, category="d"),
             fetch("/unreached", listing(cards(1007))),
             *[response(1001, offset, review(text=text)) for offset, text in enumerate([None, *ODD_TEXTS])],

@@ -2,6 +2,7 @@
 
 import re
 import threading
+from collections.abc import Callable
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens import runtime
 from marketlens.cli import named_queries
+from marketlens.harvest.reviews import kept_payloads
 from marketlens.operators.joins import lookup_join
 from marketlens.plans import queries, sql
 from marketlens.text import queries as text_queries
@@ -72,6 +74,43 @@ def test_filters_and_column_lists_reach_the_scans(spark, sample):
         assert pushed in plan
 
 
+def test_both_years_of_the_growth_reach_the_scan_as_ranges(spark, sample):
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        plan = plan_of(queries.revenue_growth(spark, sample))
+    assert all(f"LessThan(order_purchase_timestamp,{year}-09" in plan for year in (2017, 2018))
+
+
+@pytest.mark.parametrize("name", ["extract_links", "decode_review_responses"])
+def test_bodies_are_read_once_and_before_any_shuffle(spark, sample, name):
+    plan = plan_of(named_queries()[name](spark, sample))
+    assert plan.count("ArrowEvalPython") == plan.count("Exchange") == 1
+    assert "Exchange" in plan.partition("ArrowEvalPython")[0] and "body#" not in plan.partition("ArrowEvalPython")[0]
+
+
+def test_the_hot_seller_and_the_hot_product_of_real_jobs_are_split(spark, tmp_path):
+    hot = "string(if(id % 3 = 0, 0, id % 5000))"
+    rows, keys = spark.range(0, 90_000, numPartitions=16), spark.range(5000)
+    items = rows.selectExpr(f"{hot} AS seller_id", "CAST(hash(id) / 100 AS decimal(12,2)) AS freight_value")
+    items.write.parquet(f"{tmp_path}/order_items.parquet")
+    keys.selectExpr("string(id) AS seller_id", "'AA' AS seller_state").write.parquet(f"{tmp_path}/sellers.parquet")
+    responses = rows.selectExpr(
+        f"{hot} AS product_id", "int(id / 3) AS review_offset", "'review' AS outcome", "md5(string(id)) AS payload"
+    ).withColumns({"score": F.lit(5), "comment": F.lit("")})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def splits_a_join(job: Callable[[], DataFrame]) -> bool:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().last().executionId()
+        job().collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        numbers = range(latest + 1, history.executionsList().last().executionId() + 1)
+        return any("skew=true" in history.execution(number).get().physicalPlanDescription() for number in numbers)
+
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        assert splits_a_join(lambda: named_queries()["group_mean_sum"](spark, str(tmp_path)))
+        assert splits_a_join(lambda: kept_payloads(keys.selectExpr("'c' category", "string(id) product_id"), responses))
+
+
 @pytest.mark.parametrize("name", ["remove_stopwords", "ngram_counts", "top_ngrams_by_label", "external_term_matrix"])
 def test_each_text_is_cleaned_once(spark, sample, name):
     n_sources = 2 if name == "top_ngrams_by_label" else 1

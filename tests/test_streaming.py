@@ -1,6 +1,8 @@
 """Every job gets shuffled rows in several batches, with a stop in between that makes it repeat a batch."""
 
+import datetime
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from marketlens.sources.tables import Tables
 from marketlens.streaming import jobs
 from marketlens.streaming.connectors import arriving_tables
 from marketlens.warehouse.sql import ENRICH_ORDERS
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_rows, write_tables
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -64,6 +66,20 @@ def test_an_order_whose_lines_come_in_different_batches_counts_once(spark, feed,
     assert_same_rows(job.table(), sql_rows(odd, days))
 
 
+def test_a_very_late_line_rewrites_only_the_days_of_its_batch(spark, tmp_path):
+    bought = {f"o{n}": datetime.datetime(2018, 1, 1) + datetime.timedelta(n) for n in range(100)}
+    orders = [{"order_id": key, "order_status": "delivered", "order_purchase_timestamp": bought[key]} for key in bought]
+    fixed = Tables.from_parquet(spark, write_tables(tmp_path / "fixed", market_orders=orders)).market_orders
+    job = jobs.DailyRevenue(spark, f"{tmp_path}/out")
+    for batch_no, keys in enumerate([bought, ["o0", "o98", "o99"]]):
+        lines = [{"order_id": key, "price": Decimal(1)} for key in keys]
+        write_rows(tmp_path / "in" / "order_items.parquet" / f"{batch_no}.parquet", "order_items", lines)
+        assert job.start(arriving_tables(spark, f"{tmp_path}/in").order_items, fixed).awaitTermination(300)
+    rewritten = spark.read.parquet(f"{tmp_path}/out/days/changes/version=1")
+    assert_same_rows(rewritten, [(bought[key].date(), 2, 1, Decimal("2.00")) for key in ("o0", "o98", "o99")])
+    assert job.table().count() == 100
+
+
 def test_repeated_payments_count_but_a_repeated_batch_does_not(feed, odd):
     totals = "SELECT order_id, count(*), max(payment_sequential), sum(payment_value) FROM payments GROUP BY 1"
     assert_same_rows(feed(jobs.PaymentTotals, ["payments"]).table(), sql_rows(odd, totals))
@@ -81,8 +97,10 @@ def test_reviews_meet_their_orders_whichever_comes_first(feed, odd):
     assert_same_rows(feed(jobs.OrderScores, ["market_orders", "order_reviews"]).table(), sql_rows(odd, scores))
 
 
-def test_streamed_responses_end_as_if_decoded_at_once(feed, odd):
+def test_streamed_responses_end_as_if_decoded_at_once_and_no_body_is_kept(spark, feed, odd, tmp_path):
     assert_matches_sql(feed(jobs.ReviewResponses, ["fetched_pages"]).table(), odd, DECODE_REVIEW_RESPONSES)
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").schema.simpleString()
+    assert "outcome" in state and "body" not in state and "payload" not in state
 
 
 def test_streamed_reviews_get_the_scores_of_the_saved_model(spark, feed, odd, tmp_path):
