@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Groups, run_starts
-from marketlens.llm.blocks import BLOCK_BYTES, Blocks, counts_elsewhere
+from marketlens.llm.blocks import Blocks, counts_elsewhere
 from marketlens.llm.columns import text_column
 from marketlens.llm.words import Words
 
@@ -24,7 +24,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     counted: Column | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Say how well the other documents predict each document's words. Junk gets a high `perplexity`.
 

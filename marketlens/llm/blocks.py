@@ -1,10 +1,10 @@
 """Joins keys that occur about once per word, such as n-grams, to their aggregates over the whole corpus.
 
-One Spark row per key would shuffle many times the corpus. So documents are dealt into blocks of a few megabytes,
+One Spark row per key would shuffle many times the corpus. So documents are dealt into blocks of bounded size,
 and the key space is cut into as many partitions. A block aggregates its own keys and sends each partition one row,
 which holds its keys in that range as compressed columns. The partition aggregates what all blocks sent and returns
-one value per key. A key therefore travels once per block, however often it occurs, and both kinds of task keep
-their size as the corpus grows.
+one value per key. A key therefore travels once per block, however often it occurs, and a partition gets
+about as many keys as a block sends.
 """
 
 import math
@@ -25,28 +25,36 @@ from marketlens.llm.arrays import Groups, bounds_of, run_starts
 from marketlens.llm.columns import ROW_BYTES
 from marketlens.operators.joins import union_all
 
-BLOCK_BYTES = 4 << 20
+# Every block sends a row to every partition. So that a row stands for about a kilobyte of text, blocks grow with the
+# square root of the corpus within these bounds: 4 MB up to 16 GB of text, 32 MB at 1 TB, and 128 MB from 16 TB on.
+_TEXT_BYTES_PER_ROW = 1024
+_LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 << 20, 128 << 20
 
 
 @dataclass(frozen=True)
 class Blocks:
     """Documents in blocks, with the results of the lookups made so far.
 
-    A document's block depends on its values alone, so a task that is run again sees the same documents.
+    A document's block depends on its values alone, so a task that is run again sees the same documents. A task
+    works through its blocks, or its partitions, one at a time.
     """
 
     documents: DataFrame
     count: int
     n_bytes: int
+    n_tasks: int
     replies: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def deal(cls, documents: DataFrame, id_column: str, block_bytes: int = BLOCK_BYTES) -> Self:
+    def deal(cls, documents: DataFrame, id_column: str, block_bytes: int | None = None) -> Self:
         """Deal rows into blocks with about `block_bytes` of `text`. A task needs about fifty times that in memory."""
         n_bytes = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 1
-        count = max(2, documents.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
+        fitting = min(max(math.isqrt(n_bytes * _TEXT_BYTES_PER_ROW), _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
+        spark = documents.sparkSession
+        count = max(2, spark.sparkContext.defaultParallelism, math.ceil(n_bytes / (block_bytes or fitting)))
+        n_tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
         placed = documents.withColumn("block", F.pmod(F.xxhash64(id_column, "text"), F.lit(count)).cast("int"))
-        return cls(placed.repartitionById(count, "block"), count, n_bytes)
+        return cls(placed.repartitionById(n_tasks, "block"), count, n_bytes, n_tasks)
 
     def look_up(
         self, entries: Callable[..., Sequence[np.ndarray]], answer: Callable[..., np.ndarray], key_space: int
@@ -87,11 +95,11 @@ class Blocks:
 
         replies = (
             self.apply(send, "partition int, block int, columns array<binary>")
-            .repartitionById(self.count, "partition")
+            .repartitionById(self.n_tasks, "partition")
             .groupBy("partition")
             .applyInArrow(reply, "partition int, block int, answers binary")
             .withColumn("lookup", F.lit(len(self.replies)))
-            .repartitionById(self.count, "block")
+            .repartitionById(self.n_tasks, "block")
         )
         return replace(self, replies=(*self.replies, replies))
 
@@ -109,7 +117,7 @@ class Blocks:
 
         if not self.replies:
             return blocks.applyInArrow(alone, schema)
-        replies = union_all(self.replies).repartitionById(self.count, "block").groupBy("block")
+        replies = union_all(self.replies).repartitionById(self.n_tasks, "block").groupBy("block")
         return blocks.cogroup(replies).applyInArrow(with_answers, schema)
 
 

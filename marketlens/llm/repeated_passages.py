@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import Groups, bounds_of, mix
-from marketlens.llm.blocks import BLOCK_BYTES, Blocks
+from marketlens.llm.blocks import Blocks
 from marketlens.llm.words import Words
 
 WINDOW_WORDS = 50
@@ -30,7 +30,7 @@ def remove_repeated_passages(
     window_words: int = WINDOW_WORDS,
     sketch_depth: int = SKETCH_DEPTH,
     sketch_width: int | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word in a window of `window_words` words that a document with a smaller `doc_id` also has.
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(
 
 
 def without_repeated_passages(
-    documents: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int | None = None
 ) -> DataFrame:
     """The rows with their `text` cut as by `remove_repeated_passages`, and no column added or replaced."""
     return _remove(documents, (), window_words, SKETCH_DEPTH, None, block_bytes)
