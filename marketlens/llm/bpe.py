@@ -20,6 +20,7 @@ from marketlens.llm.columns import broadcast_model, map_texts, text_column, with
 from marketlens.llm.pieces import PieceSplitter
 
 CACHED_PIECES = 400_000
+LONGEST_CACHED_PIECE = 64
 
 # Vocabularies spell a printable byte as itself, and the others in order as the characters from 256 up.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -118,7 +119,8 @@ class BpeTokenizer:
 
     def _text_ids(self, text: str) -> bytes:
         if not self._around_added.search(text):
-            return b"".join(map(self._cached_piece_ids, self._splitter.pieces(text)))
+            cached, pieces = self._cached_piece_ids, self._splitter.pieces(text)
+            return b"".join([(cached if len(one) <= LONGEST_CACHED_PIECE else self._piece_ids)(one) for one in pieces])
         return b"".join(
             array("i", [self._added[part]]).tobytes() if part in self._added else self._text_ids(part)
             for part in self._around_added.split(text)
@@ -136,7 +138,7 @@ def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, decode: bool
 
     No token is added, cut or padded, and a special token written out in a text becomes its id. A null text is empty
     and has no tokens. Each row is encoded alone, without a shuffle. The vocabulary is broadcast, and each worker
-    remembers the tokens of its `CACHED_PIECES` most recent pieces.
+    remembers the tokens of its `CACHED_PIECES` most recent short pieces.
     """
     shared = broadcast_model(documents.sparkSession, tokenizer)
 

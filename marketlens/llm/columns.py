@@ -19,8 +19,8 @@ ROW_BYTES = 64
 
 
 def text_column(name: str = "text") -> Column:
-    """A text column as a string, also where it holds only nulls and has no type."""
-    return F.col(name).cast("string")
+    """A text column as a string, also where it has no type. Bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

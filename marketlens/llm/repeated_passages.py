@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import Groups, bounds_of, mix
 from marketlens.llm.blocks import Blocks
+from marketlens.llm.columns import text_column
 from marketlens.llm.words import Words
 
 WINDOW_WORDS = 50
@@ -66,7 +67,7 @@ def _remove(
     text, doc_id = places[names.index("text")], places[names.index("doc_id")]
     inputs = documents.toDF(*places).select(
         F.col(doc_id).cast("long").alias("doc_id"),
-        F.col(text).cast("string").alias("text"),
+        text_column(text).alias("text"),
         F.struct(*[place for place in places if place != text]).alias("others"),
     )
 

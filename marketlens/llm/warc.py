@@ -96,7 +96,7 @@ class WebArchive:
         folder = absolute(folder)
         date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         page = F.struct(F.col("page_id").cast("long").alias("page_id"), text_column("url").alias("url"))
-        payload = F.coalesce(text_column("html"), F.lit("")).cast("binary")
+        payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
         # Different payloads can be made to share a SHA-1 digest, so equality is judged by SHA-256.
         rows = pages.select(page.alias("page"), payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("key"))
         originals = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("key")

@@ -58,3 +58,11 @@ def test_every_stage_takes_odd_rows_and_columns(spark, folder, n_copies, n_rows)
         return len(result.collect())
 
     assert in_parallel(spark, apply, [stage for _, stage in corpus_pipeline.STAGES]) == n_rows
+
+
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, folder):
+    # Deliberately corrupted for the test.
+    table = documents(spark, [(1, prose(random.Random(17), 60))])
+    table = table.withColumn("text", F.concat("text", F.lit(b" \xff\xc3").cast("string")))
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    assert in_parallel(spark, lambda stage: len(stage(spark, table, folder).collect()), stages) == [1] * 5
