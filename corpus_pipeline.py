@@ -14,7 +14,7 @@ from marketlens.llm.quality import drop_low_quality
 from marketlens.llm.queries import load_tokenizer, read_table
 from marketlens.llm.repeated_passages import without_repeated_passages
 from marketlens.runtime import scratch_folder
-from marketlens.sources.parquet_files import store_table
+from marketlens.sources.files import escape_glob
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result under `output`, by default the shared folder."""
+    """Apply the stages to the table `documents`, storing each result in a new folder, by default a shared one."""
     folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
     return docs

@@ -1,4 +1,4 @@
-"""The command line of the training-data operators. Each command reads one Parquet table and writes another."""
+"""The command line of the training-data operators. Each command reads one Parquet table and writes a new one."""
 
 import argparse
 from argparse import Namespace
@@ -17,7 +17,7 @@ from marketlens.llm.repeated_passages import remove_repeated_passages
 from marketlens.llm.url_filter import judge_urls
 from marketlens.llm.warc import WebArchive
 from marketlens.session import build_session
-from marketlens.sources.parquet_files import store_table
+from marketlens.sources.files import escape_glob
 
 # Each command's operator, its purpose, and the options that give its further arguments.
 COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, Sequence[str]]] = {
@@ -35,11 +35,16 @@ COMMANDS: dict[str, tuple[Callable[..., DataFrame], str, Sequence[str]]] = {
 }
 
 
+def _store(result: DataFrame, path: str) -> DataFrame:
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(escape_glob(path))
+
+
 def _apply(spark: SparkSession, args: Namespace) -> DataFrame:
     operator, _, options = COMMANDS[args.command]
     readers = {"tokenizer": BpeTokenizer.from_file}
     arguments = [readers.get(option, spark.read.parquet)(getattr(args, option)) for option in ("input", *options)]
-    return store_table(operator(*arguments), args.output)
+    return _store(operator(*arguments), args.output)
 
 
 def _write_archive(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -47,7 +52,7 @@ def _write_archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _read_archive(spark: SparkSession, args: Namespace) -> DataFrame:
-    return store_table(WebArchive(spark, args.input).read(args.where), args.output)
+    return _store(WebArchive(spark, args.input).read(args.where), args.output)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
