@@ -44,7 +44,8 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Order, amounts:
     # Range boundaries come from a sample, so the slices are stored to give both their readers the same ones.
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     one_per_task = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
-    return _add_up(one_per_task, _split_groups(sliced, keys, amounts), keys, order, amounts)
+    # At most two rows per task are broadcast.
+    return _add_up(one_per_task, F.broadcast(_split_groups(sliced, keys, amounts)), keys, order, amounts)
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -101,10 +102,10 @@ def _add_up(
         within_part[total] = F.sum(name).over(whole_part)
         within_group[running] = F.col(running) + F.zeroifnull(f"_before_{name}")
         within_group[total] = F.coalesce(f"_total_{name}", total)
-    same_part = [F.col(name).eqNullSafe(F.col(f"_split{name}")) for name in part]
+    same_group = [F.col(name).eqNullSafe(F.col(f"_split{name}")) for name in keys]
     return (
         sliced.withColumns(within_part)
-        .join(F.broadcast(split_groups), same_part, "left")
+        .join(split_groups, [F.col("_slice") == F.col("_split_slice"), *same_group], "left")
         .withColumns(within_group)
         .drop("_slice", *split_groups.columns)
     )

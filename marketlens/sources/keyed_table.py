@@ -1,6 +1,7 @@
 """A Parquet table with a primary key, for jobs that insert and replace rows."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class KeyedTable:
         Streams pass their batch number as `version`; by default it is the next free one.
         """
         if version is None:
-            version = max([*self._complete("snapshots"), *self._complete("changes")], default=-1) + 1
+            version = max(map(_version_of, self._layers()), default=-1) + 1
         stored = store_table(rows.select(*self.schema.names), f"{self.path}/changes/version={version}")
         if (version + 1) % self.compact_every == 0:
             base_bytes, *changed_bytes = map(self._files.size, self._layers())
@@ -60,14 +61,15 @@ class KeyedTable:
 
     def _layers(self) -> list[str]:
         """The folders that make up the table, oldest first: the newest snapshot, if any, and all later changes."""
-        snapshots, changes = self._complete("snapshots"), self._complete("changes")
-        newest = max(snapshots, default=-1)
-        later = [changes[version] for version in sorted(changes) if version > newest]
-        return [snapshots[newest], *later] if snapshots else later
+        snapshots = filter(self._files.is_complete, reversed(self._versions("snapshots")))
+        base = list(islice(snapshots, 1))
+        newest = _version_of(base[0]) if base else -1
+        later = [folder for folder in self._versions("changes") if _version_of(folder) > newest]
+        return [*base, *filter(self._files.is_complete, later)]
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        folders = self._files.complete_folders(f"{self.path}/{kind}", "version=*")
-        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+    def _versions(self, kind: str) -> list[str]:
+        """One listing of names. Superseded folders are never looked into."""
+        return sorted(self._files.glob(f"{self.path}/{kind}", "version=*"), key=_version_of)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of sibling folders, with their `version`."""
@@ -76,3 +78,7 @@ class KeyedTable:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", folders[0].rpartition("/")[0])
         return reader.parquet(*map(escape_glob, folders))
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
