@@ -1,7 +1,6 @@
-"""Each operator applied to the whole of its table in a data folder, with a compact row per document or page."""
+"""The operators applied to whole tables in a data folder, with a compact row per document or page."""
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,30 +14,12 @@ from marketlens.llm.languages import identify_languages, learn_profiles
 from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.quality import judge_quality
 from marketlens.llm.repeated_passages import remove_repeated_passages
-from marketlens.llm.url_filter import ALLOW, BLOCK, judge_urls
 from marketlens.llm.warc import WebArchive
 from marketlens.llm.words import SPACE_PATTERN
-from marketlens.runtime import scratch_folder, small_table
+from marketlens.runtime import scratch_folder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# The default URL policy: rules of host, path and verdict, and example domains of gambling, spam and the like.
-URL_RULES = (
-    ("org", "/", ALLOW),
-    ("example.org", "/es/", BLOCK),
-    ("example.org", "/en/1", BLOCK),
-    ("com", "/fr/", ALLOW),
-    ("com", "/de/", BLOCK),
-)
-BLOCKED_DOMAINS = (
-    "ads-track.example.com",
-    "adult-x.example.net",
-    "casino-win.example.com",
-    "cheap-pills.example.com",
-    "free-bets.example.com",
-    "spam-farm.example.com",
-)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -124,20 +105,6 @@ def archived_pages(spark: SparkSession, data_dir: str, archive: str | None = Non
     return written.read().select("page_id", *payload, "record_type", "refers_to")
 
 
-def url_verdicts(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Sequence[Sequence[str]] = URL_RULES,
-    blocked_domains: Sequence[str] = BLOCKED_DOMAINS,
-) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule or listed domain."""
-    return judge_urls(
-        read_table(spark, data_dir, "pages"),
-        small_table(spark, rules, "host string, path string, verdict string"),
-        small_table(spark, zip(blocked_domains), "domain string"),
-    ).select("page_id", "host", "path", "rule", "verdict", "blocked_domain")
-
-
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of their decoded text."""
     encoded = encode_documents(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer), decode=True)

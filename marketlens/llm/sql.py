@@ -1,7 +1,5 @@
 """Some of the queries stated in DuckDB SQL, on the words themselves. Tests hold the Spark jobs to these statements."""
 
-from marketlens.llm.queries import BLOCKED_DOMAINS, URL_RULES
-
 _SPLIT = r"""
 split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)"""
@@ -59,24 +57,3 @@ FROM (
     FROM pages
 )
 """
-
-URL_VERDICTS = f"""
-WITH urls AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
-    FROM pages
-),
-matched AS (
-    SELECT *,
-        (SELECT arg_max([domain || prefix, verdict], length(domain || prefix))
-         FROM (VALUES {", ".join(map(repr, URL_RULES))}) AS rules (domain, prefix, verdict)
-         WHERE ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)) AS longest,
-        (SELECT max(domain) FROM unnest({list(BLOCKED_DOMAINS)}) AS listed (domain)
-         WHERE ends_with('.' || host, '.' || domain)) AS blocked_domain
-    FROM urls
-)
-SELECT page_id, host, path, longest[1] AS rule,
-       coalesce(longest[2], if(blocked_domain IS NULL, 'allow', 'block')) AS verdict, blocked_domain
-FROM matched
-"""

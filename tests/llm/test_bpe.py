@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows
 
 WORD_FILE, BYTE_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "ΟΔΟΣ", "İ", "'S", "'ll", " ", "\n", "\x1f", "\x85", "12"]
+TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "ΟΔΟΣ", "İ", "'S", "'ll", " ", "\n", "\x1f\x85", "12"]
 
 
 def path_of(name):

@@ -10,7 +10,6 @@ STATEMENTS = {
     queries.language_model_scores: sql.LANGUAGE_MODEL_SCORES,
     queries.repeated_passages: sql.REPEATED_PASSAGES,
     queries.archived_pages: sql.ARCHIVED_PAGES,
-    queries.url_verdicts: sql.URL_VERDICTS,
 }
 
 

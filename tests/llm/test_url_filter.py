@@ -3,13 +3,20 @@ from itertools import product
 
 import pytest
 
-from marketlens.llm import queries
 from marketlens.llm.digest_index import DigestIndex
 from marketlens.llm.url_filter import judge_urls
 from marketlens.runtime import small_table
 from tests.llm.support import plan_of, with_clashes
 from tests.support import assert_same_rows
 
+RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def pages(spark, urls):
     return small_table(spark, enumerate(urls), "page_id long, url string")
@@ -24,19 +31,18 @@ def plain_verdict(url):
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
     fitting = [
         (len(domain + prefix), domain + prefix, verdict)
-        for domain, prefix, verdict in queries.URL_RULES
+        for domain, prefix, verdict in RULES
         if (host == domain or host.endswith(f".{domain}")) and path.startswith(prefix)
     ]
     return host, path, *max(fitting, default=(0, None, "allow"))[1:]
 
 
-def test_the_longest_rule_decides_as_in_a_plain_search(spark, tmp_path):
-    hosts = ["org", ".org", "Example.ORG", "a.b.example.org", "badexample.org", "x.com", "xcom", "x.org:80", "É.net", ""]
+def test_the_longest_rule_decides_as_in_a_plain_search(spark):
+    hosts = ["org", ".org", "Example.ORG", "a.b.example.org", "xexample.org", "x.com", "xcom", "x.org:80", "É.net", ""]
     paths = ["", "/", "/es", "/es/", "/ES/", "/en/12?x", "/en/2", "/fr/#/de/", "?/de/", "/de/\n", "/x://y.org/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.org/es/", "://", urls[3], f"http://{'a.' * 50_000}com/de/{'b' * 50_000}"]
-    pages(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
-    judged = queries.url_verdicts(spark, str(tmp_path))
+    judged = judge_urls(pages(spark, urls), rules(spark, RULES)).drop("url")
     assert_same_rows([row[:5] for row in judged.collect()], [(n, *plain_verdict(url)) for n, url in enumerate(urls)])
     assert "Exchange" not in plan_of(judged)
 
@@ -68,7 +74,7 @@ def test_the_index_is_exact_over_several_files_and_with_colliding_digests(spark,
 
 def test_empty_tables_and_unsound_rules(spark):
     assert judge_urls(pages(spark, ["http://a.test/"]), rules(spark, [])).first().verdict == "allow"
-    assert judge_urls(pages(spark, []), rules(spark, queries.URL_RULES)).collect() == []
+    assert judge_urls(pages(spark, []), rules(spark, RULES)).collect() == []
     for rule in [("a.test", "/", None), ("a.test", "docs", "block"), ("a.test/docs", "", "block")]:
         with pytest.raises(ValueError, match="a rule needs"):
             judge_urls(pages(spark, []), rules(spark, [rule]))
