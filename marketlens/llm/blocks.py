@@ -72,10 +72,9 @@ class Blocks:
             keys, *values = entries(block, *results)
             partitions = keys // partition_width
             starts = run_starts(partitions)
-            runs = [
-                [_pack(np.diff(keys[start:stop], prepend=np.uint64(0))), *(_pack(v[start:stop]) for v in values)]
-                for start, stop in pairwise([*starts, len(keys)])
-            ]
+            gaps = np.diff(keys, prepend=np.uint64(0))
+            gaps[starts] = keys[starts]
+            runs = list(zip(*(_pack(column, [*starts, len(keys)]) for column in (gaps, *values))))
             return pa.table(
                 {
                     "partition": pa.array(partitions[starts], pa.int32()),
@@ -89,8 +88,7 @@ class Blocks:
             keys = [np.cumsum(_unpack(run)) for run in gaps]
             bounds = bounds_of(np.array([len(run) for run in keys]))
             keys = np.concatenate(keys)
-            answers = answer(keys, *map(_unpack_all, values))
-            packed = [_pack(answers[start:stop]) for start, stop in pairwise(bounds)]
+            packed = _pack(answer(keys, *map(_unpack_all, values)), bounds)
             return received.select(["partition", "block"]).append_column("answers", pa.array(packed, pa.binary()))
 
         replies = (
@@ -128,9 +126,15 @@ def counts_elsewhere(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return by_key.spread(count_table) - counts
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, so that their unused high bytes cost nothing."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _pack(values: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+    """Compress each run of 64-bit integers byte plane by byte plane, so that unused high bits cost next to nothing."""
+    compressor, planes = zstandard.ZstdCompressor(level=1), values.view(np.uint8).reshape(-1, 8).T.copy()
+    runs = []
+    for start, stop in pairwise(map(int, bounds)):
+        frame = compressor.compressobj(size=8 * (stop - start))
+        parts = [frame.compress(one[start:stop]) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for one in planes]
+        runs.append(b"".join(parts) + frame.flush())
+    return runs
 
 
 def _unpack(packed: bytes) -> np.ndarray:
