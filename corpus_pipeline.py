@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, drop copies, cut repeated passages, decontaminate and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns that they were given, whatever their names. An empty table passes through as an empty table.
+columns that they were given, whatever their names. Texts of any length are read whole, and an empty table passes
+through as an empty table. Repeated rows are treated alike, except that removing copies keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that a document with a smaller id has, and update `n_chars`. An emptied document stays."""
+    """Cut out passages that a document with a smaller id has, and update `n_chars`. Null and emptied texts stay."""
     cut = without_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 

@@ -38,8 +38,9 @@ def score_documents(
     is joined to the n-grams that fall into it, and the word scores are summed per document. No n-gram is pruned, and
     nothing is broadcast.
 
-    Returns one row of `SCORES` per input row; other columns are ignored. Repeated rows count as separate documents
-    and a null `doc_id` stays null. A null or blank text has no words, a score of 0 and no perplexity.
+    Returns one row of `SCORES` per input row, so none for an empty table; other columns are ignored. Repeated rows
+    count as separate documents, and a null `doc_id` stays null. A text of any length is scored whole. A null or blank
+    one has no words, a score of 0 and no perplexity.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

@@ -137,8 +137,8 @@ def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, decode: bool
     """Add or replace `token_ids`, the tokens of each whole `text`, and on request their text again as `decoded`.
 
     No token is added, cut or padded, and a special token written out in a text becomes its id. A null text is empty
-    and has no tokens. Each row is encoded alone, without a shuffle. The vocabulary is broadcast, and each worker
-    remembers the tokens of its `CACHED_PIECES` most recent short pieces.
+    and has no tokens. Each row is encoded alone, without a shuffle, so repeated rows get equal results and an empty
+    table stays empty. The vocabulary is broadcast, and each worker remembers its `CACHED_PIECES` latest short pieces.
     """
     shared = broadcast_model(documents.sparkSession, tokenizer)
 

@@ -86,7 +86,8 @@ def format_conversations(
     `turns_per_part` turn numbers, which for nearly all is one row; a runaway conversation spreads over many tasks.
 
     Rows come in order of `turn`, nulls last, then of role and text. Repeated rows are all written. A null text or role
-    is empty, rows without `conv_id` form one conversation, and other columns are ignored.
+    is empty, and no text is cut. Rows without `conv_id` form one conversation, other columns are ignored, and an
+    empty table gives no rows.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(

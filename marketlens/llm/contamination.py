@@ -55,9 +55,10 @@ def find_benchmark_items(
     candidate, the passage of exactly the item's length is verified: the weighted Jaccard similarity of the two's
     shingle counts must reach the threshold. A copy that differs only in case, punctuation or layout is always found.
 
-    Documents are not shuffled, and each row is judged alone; a null or blank text matches nothing. `items` has
-    `item_id` and `text`. Items with equal texts count once, under their least id, and one shorter than a shingle
-    matches nothing. Items are measured first, then indexed and broadcast in parts of about `index_bytes` of text.
+    Each row is judged alone and whole, without a shuffle, so repeated rows get equal results and an empty table stays
+    empty. A null or blank text matches nothing, and of equally good passages the first found is given. `items` has
+    `item_id` and `text`. Items with equal texts count once, under their least id, and one that is null or shorter than
+    a shingle matches nothing. Items are measured, then indexed and broadcast in parts of about `index_bytes` of text.
     """
     found = with_fields(documents, F.struct(_matches(items, matching, index_bytes).alias("matches")))
     return found.withColumn("contaminated", F.size("matches") > 0)

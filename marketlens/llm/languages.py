@@ -48,8 +48,8 @@ def identify_languages(
     The distance sums how far each of the text's most frequent n-grams is from its rank in the language, with
     `profile_size` for one that the language lacks. The score is 1 less the distance's share of the greatest possible.
     Ties go to the first language by name. A null text, a text without a letter, and any text if there is no profile,
-    is `und` with score 0. Each row is judged alone, by its text only. The profiles are broadcast, and more than
-    `max_profile_rows` are refused.
+    is `und` with score 0. Each row is judged alone, by its text only, so repeated rows get equal results and an empty
+    table stays empty. The profiles are broadcast, and more than `max_profile_rows` are refused.
     """
     table = profiles.where(F.col("rank") < profile_size).limit(max_profile_rows + 1).toArrow()
     if len(table) > max_profile_rows:

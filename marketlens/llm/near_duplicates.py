@@ -53,7 +53,8 @@ def near_duplicate_classes(
 
     Returns a row per input row: `doc_id`, `class_id` (the class's least `doc_id`) and `is_duplicate` (the two
     differ). Other columns are ignored. Repeated rows get equal results. A null or blank text is like no other and
-    has a class of its own. A row without `doc_id` joins its text's class and never names one that has an id.
+    has a class of its own. A text shorter than a shingle is one shingle, and a long one is compared whole. A row
+    without `doc_id` joins its text's class and never names one that has an id. An empty table gives no rows.
     """
     classes = _classes(documents, similarity, tile_bytes)
     keyed = documents.select(_identity().alias("identity")).select("identity.*")

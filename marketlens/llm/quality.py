@@ -74,7 +74,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     ratios per line, and the others per word; a stutter is a word equal to the one before it.
 
     A null or blank text has counts of 0 and null ratios, and a null ratio breaks no rule. Each row is judged alone, in
-    one projection without a shuffle or Python, and a long text costs no more than sorting its windows.
+    one projection without a shuffle or Python, so repeated rows get equal results and an empty table stays empty. A
+    long text costs no more than sorting its windows.
     """
     return with_fields(documents, _report(rules))
 

@@ -43,7 +43,8 @@ def remove_repeated_passages(
 
     Returns every input row with its `text` cut, and adds or replaces `n_words` (before the cut), `n_removed` and
     `removed_spans`. A span goes with the white space after it; all else stays byte for byte, and null stays null.
-    Repeats within a text, or between rows with the same `doc_id`, stay. A null `doc_id` comes after all others.
+    Texts of any length are searched whole, and one shorter than a window loses nothing. Repeats within a text, or
+    between rows with the same `doc_id`, stay. A null `doc_id` comes after all others. An empty table stays empty.
     """
     others = documents.drop(*ADDED_COLUMNS)
     return _remove(others, ADDED_COLUMNS, window_words, sketch_depth, sketch_width, block_bytes)

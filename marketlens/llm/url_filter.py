@@ -31,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame |
     page is blocked if its host, less any user, port or final dot, is or lies under a `domain` of `blocked_domains`.
     All else is allowed. Entries without a host are ignored, and a null path is empty.
 
-    Pages are not shuffled, so a hot host costs nothing extra, and each row is judged alone.
+    Pages are not shuffled, so a hot host costs nothing extra. Each row is judged alone, by a URL of any length, so
+    repeated rows get equal results and an empty table stays empty.
     """
     host = _lower(F.regexp_extract(F.coalesce(text_column("url"), F.lit("")), _HOST_AND_PATH, 1))
     path = F.regexp_extract(F.coalesce(text_column("url"), F.lit("")), _HOST_AND_PATH, 2)

@@ -91,7 +91,8 @@ class WebArchive:
         The payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of at least `min_revisit_bytes`,
         that with the largest id, then the largest URL, is a response and the others revisit it; nulls are smallest.
         Repeated rows give equal records. Headers percent-encode a URL's spaces and control characters and show a
-        missing URL as about:blank, while the index keeps it as it was. Other columns are ignored.
+        missing URL as about:blank, while the index keeps it as it was. No payload is cut, other columns are ignored,
+        and an empty table gives an empty archive.
         """
         folder = absolute(folder)
         date = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -188,8 +189,7 @@ def _fetch(entries: Iterator[dict], folder: str, reads: RangeReads) -> Iterator[
 
 def _map_rows(frame: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Stream each task's rows through a generator of rows, holding few payloads at a time."""
-    large_types = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
