@@ -3,7 +3,7 @@
 import logging
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -72,17 +72,14 @@ class Warehouse:
             return spec.name, n_loaded + n_rejected, n_loaded, n_rejected
 
         # The raw rows are read once. Keys are checked on this copy, so that a failed load never shows in the table.
-        seen = Observation()
-        checked = with_reasons(raw[spec.name], spec)
-        counted = checked.observe(seen, F.count("*").alias("read"), F.count(REASONS).alias("rejected"))
-        staged = store_table(counted, scratch_folder(self.spark, f"load-{spec.name}"))
+        staged = store_table(with_reasons(raw[spec.name], spec), scratch_folder(self.spark, f"load-{spec.name}"))
         accepted = staged.where(F.isnull(REASONS)).drop(REASONS)
         if spec.primary_key:
             self._check_primary_key(spec, accepted)
         write_table(staged.where(F.isnotnull(REASONS)), rejected_path)
         write_table(with_calendar(accepted) if spec is MARKET_ORDERS else accepted, accepted_path)
         log.info("loaded %s", spec.name)
-        return spec.name, seen.get["read"], self._count(accepted_path), seen.get["rejected"]
+        return spec.name, staged.count(), self._count(accepted_path), self._count(rejected_path)
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:
         keys = accepted.select(spec.primary_key)
