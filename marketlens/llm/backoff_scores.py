@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import Groups, run_starts
-from marketlens.llm.blocks import Blocks, counts_elsewhere
+from marketlens.llm.blocks import Blocks
 from marketlens.llm.columns import text_column
 from marketlens.llm.words import Words
 
@@ -50,7 +50,7 @@ def score_documents(
     key_bits = min(64, blocks.n_bytes.bit_length() + SPARE_KEY_BITS)
     explode = partial(_Ngrams, order=order, key_bits=key_bits)
 
-    joined = blocks.look_up(lambda block: explode(block).partial_counts(), counts_elsewhere, 2**key_bits)
+    joined = blocks.look_up(lambda block: explode(block).partial_counts(), _join_count_table, 2**key_bits)
     return joined.apply(lambda block, counts: _sum_scores(block, explode(block), counts, backoff), SCORES)
 
 
@@ -83,6 +83,13 @@ class _Ngrams:
         return counts
 
 
+def _join_count_table(ngrams: np.ndarray, partial_counts: np.ndarray) -> np.ndarray:
+    """Sum one hash partition of the count table and join it to each block's n-grams, less that block's own counts."""
+    by_ngram = Groups(ngrams)
+    count_table = by_ngram.reduce(np.add, partial_counts)
+    return by_ngram.spread(count_table) - partial_counts
+
+
 def _sum_scores(block: pa.Table, ngrams: _Ngrams, other_blocks: np.ndarray, backoff: float) -> pa.Table:
     counts = ngrams.counts_in_other_documents(other_blocks)
     positions = np.arange(counts.shape[1])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.arrays import Groups, bounds_of, run_starts
+from marketlens.llm.arrays import bounds_of, run_starts
 from marketlens.llm.columns import ROW_BYTES
 from marketlens.operators.joins import union_all
 
@@ -30,6 +30,9 @@ from marketlens.operators.joins import union_all
 _TEXT_BYTES_PER_ROW = 1024
 _LEAST_BLOCK_BYTES, _MOST_BLOCK_BYTES = 4 << 20, 128 << 20
 
+# Beyond this many, blocks share tasks, unless the session asks for more shuffle partitions.
+_MOST_TASKS = 20_000
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -52,7 +55,7 @@ class Blocks:
         fitting = min(max(math.isqrt(n_bytes * _TEXT_BYTES_PER_ROW), _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
         spark = documents.sparkSession
         count = max(2, spark.sparkContext.defaultParallelism, math.ceil(n_bytes / (block_bytes or fitting)))
-        n_tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = min(count, max(_MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
         placed = documents.withColumn("block", F.pmod(F.xxhash64(id_column, "text"), F.lit(count)).cast("int"))
         return cls(placed.repartitionById(n_tasks, "block"), count, n_bytes, n_tasks)
 
@@ -119,13 +122,6 @@ class Blocks:
         return blocks.cogroup(replies).applyInArrow(with_answers, schema)
 
 
-def counts_elsewhere(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum the blocks' counts into a count table and join it back: what the other blocks counted for each entry."""
-    by_key = Groups(keys)
-    count_table = by_key.reduce(np.add, counts)
-    return by_key.spread(count_table) - counts
-
-
 def _pack(values: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
     """Compress each run of 64-bit integers byte plane by byte plane, so that unused high bits cost next to nothing."""
     compressor, planes = zstandard.ZstdCompressor(level=1), values.view(np.uint8).reshape(-1, 8).T.copy()

@@ -19,15 +19,13 @@ from marketlens.llm.arrays import bounds_of
 from marketlens.llm.columns import broadcast_model, map_texts, text_column, with_fields
 from marketlens.llm.pieces import PieceSplitter
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 LONGEST_CACHED_PIECE = 64
 
 # Vocabularies spell a printable byte as itself, and the others in order as the characters from 256 up.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = [chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
-# Each distinct word of a slice is encoded once, so larger slices save work.
-_SLICE_BYTES = 4 << 20
 _GONE = -1
 
 
@@ -149,7 +147,7 @@ def encode_documents(documents: DataFrame, tokenizer: BpeTokenizer, decode: bool
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
     result_type = "token_ids array<int>" + (", decoded string" if decode else "")
-    return with_fields(documents, map_texts(text_column(), encode, result_type, _SLICE_BYTES))
+    return with_fields(documents, map_texts(text_column(), encode, result_type))
 
 
 def decode_documents(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:

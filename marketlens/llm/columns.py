@@ -33,16 +33,16 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def map_texts(
-    texts: Column, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function of Arrow arrays slice by slice, so that its memory does not follow Spark's batch size."""
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(batch, slice_bytes):
+            for rows in slices(batch):
                 yield function(batch[rows])
+            # A worker outlives its task, and would otherwise hold Arrow's freed memory through later stages.
+            pa.default_memory_pool().release_unused()
 
     return by_slice(texts)
 

@@ -5,6 +5,7 @@ shingles that they share, so a text drops out if too little of it occurs in any
 as heavily edited members of a large family, are compared in tiles of bounded size.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,7 @@ from marketlens.runtime import scratch_folder
 from marketlens.sources.parquet_files import store_table
 
 TILE_BYTES = 1 << 20
+_LEAST_TILE_BYTES = 1 << 17
 
 # A text counts for at least this much of a tile, which bounds the texts in a tile and so the matrices over them.
 _LEAST_TEXT_BYTES = 2048
@@ -47,8 +49,9 @@ def links_between_groups(
     def link_tiles(texts_of_tiles: pa.Table) -> pa.Table:
         return _spanning_links(texts_of_tiles, shingle_words, threshold)
 
-    tiled = _pair_tiles(anchored.join(contenders, "text_id"), tile_bytes)
-    return tiled.groupBy("anchor", "tile", "other_tile").applyInArrow(link_tiles, "group_id long, other_id long")
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = _pair_tiles(anchored.join(contenders, "text_id"), tile_bytes, n_tasks).repartitionById(n_tasks, "task")
+    return tiled.groupBy("task", "anchor", "pair").applyInArrow(link_tiles, "group_id long, other_id long")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -85,23 +88,29 @@ def _mostly_shared(texts: DataFrame, shingle_words: int, threshold: float) -> Da
     return Blocks.deal(texts, "text_id").look_up(group_ranges, in_several_groups, 2**64).apply(keep, texts.schema)
 
 
-def _pair_tiles(texts: DataFrame, tile_bytes: int) -> DataFrame:
-    """Deal each anchor's texts into tiles, and repeat a text for every pair of tiles that it must be compared in.
+def _pair_tiles(texts: DataFrame, tile_bytes: int, n_tasks: int) -> DataFrame:
+    """Deal each anchor's texts into tiles, and repeat a text for every `pair` of tiles that it must be compared in.
 
-    Texts outside the anchor group get the tiles from 0 up. Its own texts get negative tiles, which never meet.
+    Texts outside the anchor group get the tiles from 0 up. Its own texts get negative tiles, which never meet. A large
+    anchor gets tiles small enough to give every `task` a pair, and its pairs are dealt to the tasks in turn.
     """
     inside = F.col("group_id") == F.col("anchor")
     share = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
+    fitting = F.least(F.greatest(F.sum(share) / math.sqrt(n_tasks), F.lit(_LEAST_TILE_BYTES)), F.lit(tile_bytes))
     counts = texts.groupBy("anchor").agg(
-        F.ceil(F.sum(F.when(inside, share)) / tile_bytes).alias("n_inside"),
-        F.ceil(F.sum(F.when(~inside, share)) / tile_bytes).alias("n_outside"),
+        F.ceil(F.sum(F.when(inside, share)) / fitting).alias("n_inside"),
+        F.ceil(F.sum(F.when(~inside, share)) / fitting).alias("n_outside"),
+    )
+    n_inside, n_outside, draw = F.col("n_inside"), F.col("n_outside"), partial(F.pmod, F.xxhash64("text_id"))
+    own = F.when(inside, -1 - draw(n_inside)).otherwise(draw(n_outside))
+    partners = F.sequence(F.when(inside, 0).otherwise(-n_inside), n_outside - 1)
+    return (
+        lookup_join(texts, counts, "anchor", "inner")
+        .withColumn("partner", F.explode(partners))
+        .withColumn("pair", F.greatest(own, "partner") * (n_inside + n_outside) + F.least(own, "partner"))
+        .withColumn("task", F.pmod(F.hash("anchor") + F.col("pair"), F.lit(n_tasks)).cast("int"))
+        .select("task", "anchor", "pair", "group_id", "text")
     )
-    draw = partial(F.pmod, F.xxhash64("text_id"))
-    own = F.when(inside, -1 - draw("n_inside")).otherwise(draw("n_outside"))
-    partners = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inside")), F.col("n_outside") - 1)
-    paired = lookup_join(texts, counts, "anchor", "inner").withColumn("partner", F.explode(partners))
-    tiles = [F.least(own, "partner").alias("tile"), F.greatest(own, "partner").alias("other_tile")]
-    return paired.select("anchor", *tiles, "group_id", "text")
 
 
 def _spanning_links(texts: pa.Table, shingle_words: int, threshold: float) -> pa.Table:

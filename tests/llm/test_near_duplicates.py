@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlens.llm.mixed_buckets import _mostly_shared, _similarity_bounds
+from marketlens.llm.mixed_buckets import _mostly_shared, _pair_tiles, _similarity_bounds
 from marketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from marketlens.llm.probminhash import probability_jaccard, shingle, signatures
 from marketlens.runtime import small_table
@@ -90,5 +90,16 @@ def test_texts_that_share_only_boilerplate_are_never_compared(spark):
     assert [row.text_id for row in _mostly_shared(texts, 5, 0.8).collect()] == [52]
 
 
+def test_every_outsider_meets_every_other_text_and_a_large_family_spreads_over_tasks(spark):
+    rows = [(0, n, 0 if n < 600 else n, str(n)) for n in range(1000)]
+    tiled = _pair_tiles(small_table(spark, rows, "anchor long, text_id long, group_id long, text string"), 1 << 20, 64)
+    pairs_of, per_task = defaultdict(set), Counter()
+    for row in tiled.collect():
+        pairs_of[int(row.text)].add((row.task, row.pair))
+        per_task[row.task] += 1
+    assert all(pairs_of[one] & pairs_of[outsider] for one in range(1000) for outsider in range(600, 1000))
+    assert max(per_task.values()) < 0.05 * per_task.total()
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -1,6 +1,8 @@
 import hashlib
 import math
 import random
+import threading
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,3 +84,17 @@ def test_digests_of_the_sample(spark, sample):
         for doc_id, n_words, kept in plain_removal(rows, 50)
     ]
     assert_same_rows(queries.repeated_passages(spark, sample), expected)
+
+
+def test_the_result_survives_the_loss_of_shuffle_outputs(spark):
+    """Forgetting an executor's shuffle outputs is what Spark does when it loses that executor."""
+    result = remove_repeated_passages(documents(spark, corpus()), block_bytes=12_000)
+    environment = spark.sparkContext._jsc.sc().env()
+    lose_outputs = partial(environment.mapOutputTracker().removeOutputsOnExecutor, environment.executorId())
+    losses = [threading.Timer(seconds, lose_outputs) for seconds in (0.6, 1.4)]
+    for loss in losses:
+        loss.start()
+    rows = result.collect()
+    for loss in losses:
+        loss.join()
+    assert_same_rows([(row.doc_id, row.n_words, words_of(row.text)) for row in rows], plain_removal(corpus(), 50))
