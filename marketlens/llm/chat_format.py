@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.columns import text_column
+from marketlens.operators.ranking import running_totals
+from marketlens.runtime import scratch_folder
+from marketlens.sources.parquet_files import store_table
 
 ROLE_SLOT = "{role}"
 REJECTED = "rejected"
 TURNS_PER_PART = 1024
 
+_TURN = ("turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class Markers:
@@ -82,22 +87,20 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `n_parts`, `segments` (each a `text` with its `loss` flag), `formatted` (their texts
     joined), `valid_order` (the state machine took every turn) and `complete` (it ended in a final state). Invalid
-    conversations are written too, so that the caller decides. A conversation has one row per range of
-    `turns_per_part` turn numbers, which for nearly all is one row; a runaway conversation spreads over many tasks.
+    conversations are written too, so that the caller decides. A part holds at most `turns_per_part` rows, from one
+    range of as many turn numbers. Nearly all conversations are one part, and a runaway one spreads over many tasks.
 
     Rows come in order of `turn`, nulls last, then of role and text. Repeated rows are all written. A null text or role
     is empty, and no text is cut. Rows without `conv_id` form one conversation, other columns are ignored, and an
     empty table gives no rows.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         "conv_id",
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("range"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         *[F.coalesce(text_column(name), F.lit("")).alias(name) for name in ("role", "text")],
     )
-    parts = rows.groupBy(F.struct("conv_id", "range").alias("key"))
-    written = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    parts = _in_parts(rows, turns_per_part).groupBy("key")
+    written = parts.agg(F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"))
     roles = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles"))
 
     beginning = F.array(_segment(F.when(F.col("part") == 0, template.beginning).otherwise(""), False))
@@ -152,6 +155,37 @@ def text_under_loss(segments: Column) -> Column:
     return unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each row the `key` of its part: its conversation, its range of turn numbers and a piece of that range.
+
+    A range has several pieces only if repeated turn numbers crowd more rows into it than a part holds. Equal rows are
+    then counted, put in order slice by slice, and written out again by the tasks that get their pieces.
+    """
+
+    def full_parts(n_rows: Column) -> Column:
+        return F.call_function("div", n_rows, F.lit(turns_per_part))
+
+    key = F.struct("conv_id", full_parts(F.col("turn")).alias("range"), F.lit(0).cast("long").alias("piece"))
+    keyed = rows.select(key.alias("key"), *_TURN)
+    crowded = keyed.groupBy("key").count().where(F.col("count") > turns_per_part).select("key")
+    if crowded.isEmpty():
+        return keyed
+
+    crowded = store_table(crowded, scratch_folder(rows.sparkSession, "crowded-turns"))
+    counted = keyed.join(crowded, "key", "left_semi").groupBy("key", *_TURN).agg(F.count("*").alias("copies"))
+    piece, stop = F.col("piece"), F.col("copies_running")
+    start = stop - F.col("copies")
+    in_piece = F.least(stop, (piece + 1) * turns_per_part) - F.greatest(start, piece * turns_per_part)
+    pieces = (
+        running_totals(counted, ["key"], _TURN, ["copies"])
+        .withColumn("piece", F.explode(F.sequence(full_parts(start), full_parts(stop - 1))))
+        .withColumn("key", F.col("key").withField("piece", piece))
+        .repartition("key")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), in_piece)))
+    )
+    return keyed.join(crowded, "key", "left_anti").union(pieces.select(keyed.columns))
+
+
 def _literal(text: str) -> str:
     """A Java pattern that matches just `text`."""
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)

@@ -90,6 +90,16 @@ def test_a_runaway_conversation_comes_in_bounded_parts(spark):
     assert "".join(part.formatted for part in parts) == "<s>" + "[INST]hi[/INST][REPLY]hi</s>" * 2500
 
 
+def test_parts_stay_bounded_where_many_rows_share_a_turn_number(spark):
+    rows = [(None, 0, "user", "hi")] * 250 + [(None, 1, "assistant", f"{n:03}") for n in range(180)]
+    rows += [(None, 100, "user", "bye"), (7, 0, "user", "hi")]
+    parts = format_conversations(turns(spark, rows), turns_per_part=100).orderBy("conv_id", "part").collect()
+    assert [len(part.segments) // 3 for part in parts] == [100, 100, 100, 100, 30, 1, 1]
+    assert [part.valid_order for part in parts] == [False] * 6 + [True]
+    replies = "".join(f"[REPLY]{n:03}</s>" for n in range(180))
+    assert "".join(part.formatted for part in parts[:-1]) == f"<s>{'[INST]hi[/INST]' * 250}{replies}[INST]bye[/INST]"
+
+
 def test_a_template_that_texts_could_imitate_is_refused():
     with pytest.raises(ValueError, match="imitate"):
         replace(INSTRUCTION_TEMPLATE, markers={"user": Markers("User: ", "\n")})
