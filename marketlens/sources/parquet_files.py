@@ -1,13 +1,15 @@
 """Parquet outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marketlens.sources.files import escape_glob, replacing_writer
 
 
-def write_table(frame: DataFrame, path: str) -> None:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at `path`."""
-    replacing_writer(frame, path).parquet(path)
+    replacing_writer(frame, path, partition_by).parquet(path)
 
 
 def store_table(frame: DataFrame, path: str) -> DataFrame:

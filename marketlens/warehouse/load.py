@@ -24,7 +24,8 @@ class Warehouse:
     """A folder with `<table>.parquet` for accepted rows and `rejected/<table>.parquet` for the others.
 
     Every load adds one partition, named after its id, to both. That makes loads repeatable: a table whose partition
-    is complete is skipped, and one whose partition was cut short is written again.
+    is complete is skipped, and one whose partition was cut short is written again. Within a load, accepted orders are
+    partitioned by `purchase_year`, so that a query about one year opens no file of another.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,14 +78,18 @@ class Warehouse:
         if spec.primary_key:
             self._check_primary_key(spec, accepted)
         write_table(staged.where(F.isnotnull(REASONS)), rejected_path)
-        write_table(with_calendar(accepted) if spec is MARKET_ORDERS else accepted, accepted_path)
+        if spec is MARKET_ORDERS:
+            write_table(with_calendar(accepted), accepted_path, ["purchase_year"])
+        else:
+            write_table(accepted, accepted_path)
         log.info("loaded %s", spec.name)
         return spec.name, staged.count(), self._count(accepted_path), self._count(rejected_path)
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:
         keys = accepted.select(spec.primary_key)
         if earlier_loads := self._files.complete_folders(self._accepted_path(spec), "load_id=*"):
-            stored = self.spark.read.schema(keys.schema).parquet(*map(escape_glob, earlier_loads))
+            reader = self.spark.read.schema(keys.schema).option("recursiveFileLookup", True)
+            stored = reader.parquet(*map(escape_glob, earlier_loads))
             keys = keys.union(stored.join(keys, spec.primary_key, "left_semi"))
         require_unique(keys, spec.primary_key, f"loading {spec.name}")
 

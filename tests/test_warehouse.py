@@ -63,15 +63,27 @@ def test_rejects_keep_their_reasons_and_later_loads_must_bring_new_keys(spark, t
     assert_same_rows(stored, [(*entry, "Afternoon") for entry in statuses.items()])
 
 
+def test_a_query_about_one_year_skips_the_orders_of_other_years(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    for name in ("one", "two", "three"):
+        orders = [order(f"{name}-new"), order(f"{name}-old", order_purchase_timestamp=NOON.replace(year=2017))]
+        warehouse.load(tables_with(spark, tmp_path / name, market_orders=orders), name)
+    old = warehouse.table("market_orders").where("purchase_year = 2017").select("order_id")
+    assert_same_rows(old, [("one-old",), ("two-old",), ("three-old",)])
+    scan = old._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 3
+
+
 def test_a_load_that_stopped_midway_is_resumed_without_doubling(spark, tmp_path, monkeypatch):
     raw = tables_with(spark, tmp_path / "raw", market_orders=[order("a"), order("b")], products=[{"product_id": "p"}])
     warehouse, write_table = Warehouse(spark, f"{tmp_path}/warehouse"), load.write_table
 
-    def stop_during_orders(frame, path):
+    def stop_during_orders(frame, path, partition_by=()):
         if "warehouse/market_orders" in path:
-            frame.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+            unmarked = frame.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked.partitionBy(*partition_by).parquet(path)
             raise InterruptedError
-        write_table(frame, path)
+        write_table(frame, path, partition_by)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(load, "write_table", stop_during_orders)
