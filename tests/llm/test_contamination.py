@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 
+from marketlens.llm import queries
 from marketlens.llm.contamination import Matching, drop_contaminated, find_benchmark_items
 from marketlens.llm.simhash import HammingIndex, SlidingSimHash
 from marketlens.runtime import small_table
@@ -90,6 +92,18 @@ def test_edited_copies_are_found_with_their_exact_similarity(spark):
         assert similarity == plain_similarity(bare_words(row.text)[first : first + n_words], bare_words(texts[item_id]))
 
 
+def test_the_sample_is_marked_exactly_where_it_quotes_an_item(spark, sample):
+    def spaced(table):
+        rows = pq.read_table(f"{sample}/{table}.parquet")
+        return zip(rows[0].to_pylist(), (f" {' '.join(bare_words(text))} " for text in rows["text"].to_pylist()))
+
+    quotes = {text for _, text in spaced("benchmark")}
+    n_quoted = {doc_id: sum(quote in text for quote in quotes) for doc_id, text in spaced("documents")}
+    expected = [(doc_id, n > 0, n, float(n > 0)) for doc_id, n in n_quoted.items()]
+    assert any(n_quoted.values())
+    assert_same_rows(queries.benchmark_contamination(spark, sample), expected)
+
+
 def test_empty_tables_hold_no_contamination(spark):
     assert find_benchmark_items(documents(spark, [(1, "a b c d e")]), items(spark, [])).first()[2:] == ([], False)
     assert find_benchmark_items(documents(spark, []), items(spark, [(1, "a b c d e")])).collect() == []

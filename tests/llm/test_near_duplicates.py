@@ -5,8 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from marketlens.llm import queries
 from marketlens.llm.mixed_buckets import _mostly_shared, _pair_tiles, _similarity_bounds
 from marketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from marketlens.llm.probminhash import probability_jaccard, shingle, signatures
@@ -72,6 +74,13 @@ def test_classes_equal_those_of_all_pairs(spark, tile_bytes):
     assert_same_rows(near_duplicate_classes(frame, tile_bytes=tile_bytes), plain_classes(rows))
 
 
+def test_classes_of_the_sample_equal_those_of_all_pairs(spark, sample):
+    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()]
+    expected = plain_classes(rows)
+    assert any(is_duplicate for *_, is_duplicate in expected)
+    assert_same_rows(queries.near_duplicates(spark, sample), expected)
+
+
 def test_one_whole_row_of_each_class_is_kept(spark):
     text = prose(random.Random(6), 100)
     rows = [(None, text), (5, f"{text} more"), (5, f"{text} more"), (9, text), (None, "alone"), (1, None), (2, None)]
