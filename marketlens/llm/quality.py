@@ -1,6 +1,6 @@
 """Judges documents by a table of thresholds, compiled into one Spark expression per row."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,12 +90,14 @@ def _report(rules: QualityRules) -> Column:
     split = F.struct(
         F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
+        # Most of a text is small letters and white space, so capitals and symbols are counted in what is left.
+        F.regexp_replace(text, r"[\p{Ll}\x20\x09-\x0D]+", "").alias("marks"),
     )
-    counts = let(split, lambda parts: _counts(text, parts["words"], parts["lines"], rules))
+    counts = let(split, lambda parts: _counts(parts["words"], parts["lines"], parts["marks"], rules))
     return let(counts, lambda counted: _verdict(_signals(counted), rules.thresholds))
 
 
-def _counts(text: Column, words: Column, lines: Column, rules: QualityRules) -> Column:
+def _counts(words: Column, lines: Column, marks: Column, rules: QualityRules) -> Column:
     def among(candidates: Column, vocabulary: Collection[str]) -> Column:
         return F.filter(candidates, lambda word: F.lower(word).isin(sorted(vocabulary)))
 
@@ -103,9 +105,9 @@ def _counts(text: Column, words: Column, lines: Column, rules: QualityRules) ->
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL_PATTERN)),
+            "n_non_letters": F.length(F.regexp_replace(marks, r"\p{L}+", "")),
+            "n_capitals": F.length(F.regexp_replace(marks, r"\P{Lu}+", "")),
+            "n_symbols": F.regexp_count(marks, F.lit(SYMBOL_PATTERN)),
             "n_stop_words": F.size(among(listed, rules.stop_words)),
             "n_insults": F.size(among(listed, rules.insults)),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
@@ -126,26 +128,41 @@ def _trails_off(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure what the repeated ones cover."""
+    """The words covered by repeated windows. Only windows whose hash repeats are spelt out and compared."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def hashed(start: Column) -> Column:
+        return F.hash(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def measure(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def measure(hashes: Column) -> Column:
+        # Numbers sort much faster than structs, so a window's start is kept in the bits below its hash.
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32) + start)
+        suspects = _with_twin(tagged, lambda tag: F.shiftright(tag, 32))
+        windows = F.transform(suspects, lambda tag: spelt(tag.bitwiseAND(2**32 - 1).cast("int")))
+        starts = F.sort_array(_with_twin(windows, lambda entry: entry["window"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
+
+    all_starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(all_starts, hashed), measure)).otherwise(0)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another has too. Sorting the entries must make equal keys neighbours."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, measure)).otherwise(0)
+    return let(F.sort_array(entries), among_neighbours)
 
 
 def _signals(counts: Column) -> dict[str, Column]:
@@ -157,7 +174,7 @@ def _signals(counts: Column) -> dict[str, Column]:
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "n_words"),
         "capital_ratio": ratio("n_capitals", "word_chars"),
-        "letter_ratio": ratio("n_letters", "word_chars"),
+        "letter_ratio": F.try_divide(counts["word_chars"] - counts["n_non_letters"], counts["word_chars"]),
         "stop_word_ratio": ratio("n_stop_words", "n_words"),
         "repeat_word_ratio": ratio("n_repeat_words", "n_words"),
         "stutter_ratio": ratio("n_stutters", "n_words"),

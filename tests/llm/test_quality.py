@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import queries
 from marketlens.llm.quality import QualityRules, Threshold, drop_low_quality, judge_quality
@@ -30,6 +31,13 @@ def test_counts_equal_plain_counting(spark):
     assert_same_rows(judged.select("doc_id", *COUNTS), [(doc_id, *plain_counts(text)) for doc_id, text in rows])
 
 
+def test_windows_that_only_share_their_hash_are_no_repeats(spark):
+    windows = ["word27d14732 a b c d", "word538f792a a b c d"]
+    judged = judge_quality(documents(spark, [(1, " ".join(windows))]))
+    hashes = [F.hash(*map(F.lit, window.split())) for window in windows]
+    assert judged.select(hashes[0] == hashes[1], "n_repeat_words").first() == (True, 0)
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     dice = random.Random(12)
     words = prose(dice, 100).split(" ")
