@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from marketlens.sources.files import escape_glob, replacing_writer
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at `path`."""
-    replacing_writer(frame, path, partition_by).parquet(path)
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
+    """Replace the table at `path`. Without a `compression`, the session's codec is used."""
+    replacing_writer(frame, path, partition_by).parquet(path, compression=compression)
 
 
-def store_table(frame: DataFrame, path: str) -> DataFrame:
+def store_table(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Replace the table at `path` and return the stored rows."""
-    write_table(frame, path)
+    write_table(frame, path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))

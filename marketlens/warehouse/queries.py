@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.joins import lookup_join
 from marketlens.runtime import materialize, scratch_folder
 from marketlens.sources.csv_files import store_csv
 from marketlens.sources.database import Database, embedded_database
@@ -34,8 +33,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str, output: str | None = None
     """Write customers and orders with integer keys, and list each order's keys beside the ids they stand for."""
     tables = Tables.from_parquet(spark, data_dir)
     people, keyed = remodel.rekey(tables.market_orders, tables.customers, output or scratch_folder(spark, "rekeyed"))
-    with_person = lookup_join(keyed, people, "customer_key")
-    return with_person.select("order_id", "order_key", "customer_unique_id", "customer_key")
+    return remodel.with_person(keyed, people).select("order_id", "order_key", "customer_unique_id", "customer_key")
 
 
 def warehouse_remodel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

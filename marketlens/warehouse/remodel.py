@@ -1,5 +1,6 @@
 """A tidier model of the commerce tables: integer keys, lines with quantities and totals per order."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,33 @@ from marketlens.sources.tables import Tables
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 
+def _store(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Ids take most of the space. They seldom repeat, so Snappy leaves them as they are; Zstandard shortens them."""
+    return store_table(rows, f"{output}/{name}.parquet", compression="zstd")
+
+
+def _large(lookup: DataFrame) -> DataFrame:
+    """Have `lookup` joined partition by partition at every size.
+
+    Spark judges it by a share of its compressed files, and would broadcast several times the bytes that it expects.
+    """
+    return lookup.hint("merge")
+
+
 def with_integer_key(rows: DataFrame, natural_key: str, name: str) -> DataFrame:
     """Number rows from 1 by their unique `natural_key`. The same keys get the same numbers in any row order."""
     return shuffled_running_total(rows, [natural_key], F.lit(1), name, DEFAULT_SEED)
 
 
+def with_parent_keys(rows: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Add the `<kind>_key` of each parent in turn. `<kind>_id` is kept only where it has no key to stand for it."""
+    for kind, parent in parents.items():
+        natural_key, key = f"{kind}_id", f"{kind}_key"
+        keyed = lookup_join(rows, parent.select(natural_key, key), natural_key)
+        rows = keyed.withColumn(natural_key, F.when(F.isnull(key), F.col(natural_key)))
+    return rows
+
+
 def people(customers: DataFrame) -> DataFrame:
     """One row per person, with `customer_key` and the address of the person's least `customer_id`."""
     first = F.min(F.struct("customer_id", *ADDRESS)).alias("first")
@@ -29,20 +52,37 @@ def people(customers: DataFrame) -> DataFrame:
     return keyed.select("customer_key", "customer_unique_id", *[f"first.{name}" for name in ADDRESS])
 
 
-def rekey(orders: DataFrame, customers: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write `customers.parquet` with a row per person and `orders.parquet` that points to it, and return both."""
-    persons = store_table(people(customers), f"{output}/customers.parquet")
-    customer_keys = lookup_join(
-        customers.select("customer_id", "customer_unique_id").distinct(), persons, "customer_unique_id", "inner"
-    ).select("customer_id", "customer_key")
-    keyed = lookup_join(with_integer_key(orders, "order_id", "order_key"), customer_keys, "customer_id")
+def rekey(
+    orders: DataFrame, customers: DataFrame, output: str, totals: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write `customers.parquet` with a row per person and `orders.parquet` that points to it, and return both.
+
+    `totals` has one row of sums per `order_id`. They are stored with the orders, as 0 for an order without a row.
+    """
+    persons = _store(people(customers), output, "customers")
+    buyers = lookup_join(customers, _large(persons), "customer_unique_id", "inner")
+    customer_keys = buyers.select("customer_id", "customer_key").distinct()
+    keyed = lookup_join(with_integer_key(orders, "order_id", "order_key"), _large(customer_keys), "customer_id")
     details = [name for name in orders.columns if name != "customer_id"]
-    return persons, store_table(keyed.select("order_key", "customer_key", *details), f"{output}/orders.parquet")
+    if totals is not None:
+        # Joined last, when the orders no longer carry `customer_id`.
+        sums = totals.drop("order_id").columns
+        keyed = keyed.join(_large(totals), "order_id", "left").fillna(0, sums)
+        details += sums
+    return persons, _store(keyed.select("order_key", "customer_key", *details), output, "orders")
+
+
+def with_person(orders: DataFrame, persons: DataFrame) -> DataFrame:
+    """Rekeyed orders, each with the person that its `customer_key` leads to."""
+    return lookup_join(orders, _large(persons), "customer_key")
+
 
+def order_lines(items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Merge equal units into one line with a `quantity`, the unit price and the freight of all its units.
 
-def order_lines(items: DataFrame) -> DataFrame:
-    """Merge equal units into one line with a `quantity`, the unit price and the freight of all its units."""
-    line = ["order_id", "product_id", "seller_id", "shipping_limit_date", "price"]
+    `keys` are further columns in which the units of a line agree.
+    """
+    line = [*keys, "order_id", "product_id", "seller_id", "shipping_limit_date", "price"]
     counted = items.groupBy(*line, "freight_value").agg(F.count("*").alias("quantity"))
     line_freight = (F.col("freight_value") * F.col("quantity")).cast(MONEY_TOTAL)
     return counted.select(*line, "quantity", line_freight.alias("line_freight"))
@@ -76,9 +116,10 @@ class Remodelled(NamedTuple):
 
     def lines_with_ids(self) -> DataFrame:
         """Every order line with its keys, and the ids and order total that these lead to."""
-        lines = lookup_join(self.order_lines, self.orders, "order_key")
-        for parent, kind in [(self.customers, "customer"), (self.products, "product"), (self.sellers, "seller")]:
-            lines = lookup_join(lines, parent, f"{kind}_key")
+        # Every join widens the lines. Sellers come last, since they are often few enough to need no shuffle.
+        lines = lookup_join(self.order_lines, _large(self.products), "product_key")
+        lines = lookup_join(lines, _large(with_person(self.orders, self.customers)), "order_key")
+        lines = lookup_join(lines, self.sellers, "seller_key")
         keys = ["order_key", "customer_key", "product_key", "seller_key"]
         ids = ["order_id", "customer_unique_id", "product_id", "seller_id"]
         return lines.select(*keys, *ids, "shipping_limit_date", "price", "quantity", "line_freight", "order_total")
@@ -89,27 +130,28 @@ def remodel_warehouse(tables: Tables, output: str) -> Remodelled:
 
     def store_parent(name: str, kind: str) -> DataFrame:
         keyed = with_integer_key(tables[name], f"{kind}_id", f"{kind}_key")
-        return store_table(keyed.select(f"{kind}_key", *tables[name].columns), f"{output}/{name}.parquet")
+        return _store(keyed.select(f"{kind}_key", *tables[name].columns), output, name)
 
-    def store_child(name: str, rows: DataFrame, **parents: DataFrame) -> DataFrame:
-        details = rows.drop(*[f"{kind}_id" for kind in parents]).columns
-        for kind, parent in parents.items():
-            rows = lookup_join(rows, parent.select(f"{kind}_id", f"{kind}_key"), f"{kind}_id")
-        return store_table(rows.select(*[f"{kind}_key" for kind in parents], *details), f"{output}/{name}.parquet")
+    def store_child(name: str, rows: DataFrame, *kinds: str) -> DataFrame:
+        keys = [f"{kind}_key" for kind in kinds]
+        details = rows.drop(*keys, *[f"{kind}_id" for kind in kinds]).columns
+        return _store(rows.select(*keys, *details), output, name)
 
     charge = money_sum(F.col("price") + F.zeroifnull("freight_value")).alias("order_total")
-    totalled = tables.market_orders.join(tables.order_items.groupBy("order_id").agg(charge), "order_id", "left")
+    totals = tables.order_items.groupBy("order_id").agg(charge)
     (customers, orders), sellers, products = side_by_side(
         tables.spark,
-        lambda: rekey(totalled.fillna({"order_total": 0}), tables.customers, output),
+        lambda: rekey(tables.market_orders, tables.customers, output, totals),
         lambda: store_parent("sellers", "seller"),
         lambda: store_parent("products", "product"),
     )
-    lines = order_lines(tables.order_items)
+    # Units get their keys before they are merged, so that each shuffle carries one id fewer than the one before.
+    units = with_parent_keys(tables.order_items, seller=sellers, product=_large(products), order=_large(orders))
+    lines = order_lines(units, ["order_key", "product_key", "seller_key"])
     children = side_by_side(
         tables.spark,
-        lambda: store_child("order_lines", lines, order=orders, product=products, seller=sellers),
-        lambda: store_child("payments", tables.payments, order=orders),
-        lambda: store_child("reviews", tables.order_reviews, order=orders),
+        lambda: store_child("order_lines", lines, "order", "product", "seller"),
+        lambda: store_child("payments", with_parent_keys(tables.payments, order=_large(orders)), "order"),
+        lambda: store_child("reviews", with_parent_keys(tables.order_reviews, order=_large(orders)), "order"),
     )
     return Remodelled(customers, orders, sellers, products, *children)

@@ -3,6 +3,8 @@
 import re
 import threading
 from collections.abc import Callable
+from hashlib import md5
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,8 +16,10 @@ from marketlens.cli import named_queries
 from marketlens.harvest.reviews import kept_payloads
 from marketlens.operators.joins import lookup_join
 from marketlens.plans import queries, sql
+from marketlens.sources.parquet_files import store_table
 from marketlens.text import queries as text_queries
-from tests.support import assert_matches_sql, sample_folder, settings
+from marketlens.warehouse import remodel
+from tests.support import assert_matches_sql, sample_folder, settings, write_tables
 
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -117,6 +121,51 @@ def test_each_text_is_cleaned_once(spark, sample, name):
     assert plan_of(getattr(text_queries, name)(spark, sample)).count("https?://") == n_sources
 
 
+def remodelling_steps(spark, folder: Path, monkeypatch, n_orders: int) -> list[DataFrame]:
+    """The seven tables that a remodelling writes and the lines that it reads back, for orders of two units each."""
+
+    def rows(n: int, **n_distinct: int) -> list[dict]:
+        return [
+            {f"{kind}_id": md5(f"{kind}{i % n_ids}".encode()).hexdigest() for kind, n_ids in n_distinct.items()}
+            for i in range(n)
+        ]
+
+    def record(frame: DataFrame, path: str, **options) -> DataFrame:
+        steps.append(frame)
+        return store_table(frame, path, **options)
+
+    steps = []
+    monkeypatch.setattr(remodel, "store_table", record)
+    data = write_tables(
+        folder,
+        market_orders=rows(n_orders, order=n_orders, customer=n_orders),
+        customers=rows(n_orders, customer=n_orders, customer_unique=n_orders),
+        order_items=rows(2 * n_orders, order=n_orders, product=701, seller=101),
+        products=rows(701, product=701),
+        sellers=rows(101, seller=101),
+    )
+    lines = named_queries()["warehouse_remodel"](spark, data)
+    return [*steps, lines]
+
+
+def test_remodelling_does_not_carry_ids_through_more_shuffles_than_need_them(spark, tmp_path, monkeypatch):
+    def shuffled_bytes(node) -> int:
+        own = node.metrics().apply("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        steps = remodelling_steps(spark, tmp_path, monkeypatch, 3000)
+        runtime.in_parallel(spark, lambda step: step.collect(), steps)
+    assert sum(shuffled_bytes(step._jdf.queryExecution().executedPlan()) for step in steps) / 3000 < 1750
+
+
+def test_remodelling_broadcasts_no_ids_but_those_of_sellers(spark, tmp_path, monkeypatch, capsys):
+    for step in remodelling_steps(spark, tmp_path, monkeypatch, 10):
+        step.explain("formatted")
+    broadcast = re.findall(r"\) BroadcastExchange\nInput (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+_id)#", " ".join(broadcast))) == {"seller_id"}
+
+
 def test_results_survive_the_loss_of_shuffle_outputs(spark, sample):
     """Forgetting an executor's shuffle outputs is what Spark does when it loses that executor."""
     environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()

@@ -1,4 +1,5 @@
 import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -142,3 +143,21 @@ def test_the_remodelled_tables_keep_every_row_and_their_keys_lead_back_to_the_id
             counts = spark.read.parquet(f"{tmp_path}/{stored}.parquet").agg(F.count("*"), F.count("order_key"))
             known = f"SELECT count(*), count(customer_id) FROM {source} LEFT JOIN market_orders USING (order_id)"
             assert_same_rows(counts, sql_rows(folder, known))
+
+
+def test_units_of_different_unknown_parents_stay_different_lines(spark, tmp_path):
+    unit = {"order_id": "a", "product_id": "p", "seller_id": "s", "price": Decimal(2), "freight_value": Decimal(1)}
+    references = ["order_id", "product_id", "seller_id"]
+    orphans = [{**unit, name: unknown} for name in references for unknown in ("x", "x", "y", None)]
+    folder = write_tables(
+        tmp_path / "raw",
+        market_orders=[order("a"), order("without items")],
+        order_items=[unit] * 3 + orphans,
+        products=[{"product_id": "p"}],
+        sellers=[{"seller_id": "s"}],
+    )
+    lines = queries.warehouse_remodel(spark, folder, f"{tmp_path}/keyed")
+    expected = [(*ids, n) for ids in [(None, "p", "s"), ("a", None, "s"), ("a", "p", None)] for n in (2, 1, 1)]
+    assert_same_rows(lines.select(*references, "quantity"), [("a", "p", "s", 3), *expected])
+    totals = spark.read.parquet(f"{tmp_path}/keyed/orders.parquet").select("order_id", "order_total")
+    assert_same_rows(totals, [("a", Decimal("33.00")), ("without items", Decimal("0.00"))])
