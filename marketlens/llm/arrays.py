Stop repeating sketch work in passage removal

Symptom: Substring dedup (op2, repeated_passages) took 462 CPU seconds per GB, 355 of them in Python.
Evidence: The sketch merge ran as two equal stages, since the last pass asked for its answers again. That pass then hashed and sorted every window a third time and took 63 task seconds on 0.51 GB.
Fix: The second pass hands the places of its suspect windows to the last one, which now only cuts, so the sketch is merged once. Word hashing, key sorting and the merge skip steps that cannot change their result.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 880 -> 681 s, shuffle 1.67 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11197 -> 7952 s, shuffle 23.81 -> 22.04 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 422 -> 332 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -39,15 +39,16 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     """A stable `argsort` of unsigned keys.
 
     Sorting values is several times faster than sorting indexes, so the leading bits of each key are sorted with its
-    index attached. That leaves the exact sort almost nothing to do.
+    index attached. That leaves the exact sort almost nothing to do, and nothing if the whole keys fit.
     """
     index_bits = len(keys).bit_length()
-    tagged = keys >> max(0, int(keys.max(initial=0)).bit_length() + index_bits - 64) << index_bits
+    dropped_bits = max(0, int(keys.max(initial=0)).bit_length() + index_bits - 64)
+    tagged = keys >> dropped_bits << index_bits
     tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
     tagged &= (1 << index_bits) - 1
     order = tagged.view(np.int64)
-    return order[np.argsort(keys[order], kind="stable")]
+    return order[np.argsort(keys[order], kind="stable")] if dropped_bits else order
 
 
 class Groups:

@@ -15,7 +15,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import bounds_of, run_starts
 from marketlens.llm.columns import ROW_BYTES
-from marketlens.operators.joins import union_all
 
 # Every block sends a row to every partition. So that a row stands for about a kilobyte of text, blocks grow with the
 # square root of the corpus within these bounds: 4 MB up to 16 GB of text, 32 MB at 1 TB, and 128 MB from 16 TB on.
@@ -36,7 +34,7 @@ _MOST_TASKS = 20_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents in blocks, with the results of the lookups made so far.
+    """Documents in blocks, with the results of the latest lookup.
 
     A document's block depends on its values alone, so a task that is run again sees the same documents. A task
     works through its blocks, or its partitions, one at a time.
@@ -46,7 +44,8 @@ class Blocks:
     count: int
     n_bytes: int
     n_tasks: int
-    replies: tuple[DataFrame, ...] = ()
+    replies: DataFrame | None = None
+    carried: Sequence[str] = ()
 
     @classmethod
     def deal(cls, documents: DataFrame, id_column: str, block_bytes: int | None = None) -> Self:
@@ -60,31 +59,45 @@ class Blocks:
         return cls(placed.repartitionById(n_tasks, "block"), count, n_bytes, n_tasks)
 
     def look_up(
-        self, entries: Callable[..., Sequence[np.ndarray]], answer: Callable[..., np.ndarray], key_space: int
+        self,
+        entries: Callable[..., Sequence[np.ndarray]],
+        answer: Callable[..., np.ndarray],
+        key_space: int,
+        carried: Sequence[str] = (),
     ) -> Self:
         """Let every block look up a value for each of its keys.
 
-        `entries` takes a block and the results of its earlier lookups, and returns columns of 64-bit integers. The
+        `entries` takes a block and the results of the lookup before, and returns columns of 64-bit integers. The
         first holds the keys, ascending and spread evenly below `key_space`. The columns must not depend on the
         order of the block's rows. `answer` takes these columns, as unsigned numbers, from all blocks for one range
         of keys, and returns a 64-bit integer per entry.
+
+        `carried` names further columns, of any length, that `entries` returns last. They come back to the block
+        unchanged after the answers, so that its next pass need not work them out again.
         """
         partition_width = -(-key_space // self.count)
 
         def send(block: pa.Table, *results: np.ndarray) -> pa.Table:
             keys, *values = entries(block, *results)
+            n_sent = len(values) - len(carried)
             partitions = keys // partition_width
             starts = run_starts(partitions)
             gaps = np.diff(keys, prepend=np.uint64(0))
             gaps[starts] = keys[starts]
-            runs = list(zip(*(_pack(column, [*starts, len(keys)]) for column in (gaps, *values))))
-            return pa.table(
-                {
-                    "partition": pa.array(partitions[starts], pa.int32()),
-                    "block": pa.repeat(block["block"][0], len(runs)),
-                    "columns": pa.array(runs, pa.list_(pa.binary())),
-                }
-            )
+            targets, bounds = partitions[starts].tolist(), [*starts, len(keys)]
+            if carried:
+                # They go in a row without keys to the partition of the block's own number, which spreads them evenly.
+                targets.append(block["block"][0].as_py())
+                bounds.append(len(keys))
+            runs = list(zip(*(_pack(column, bounds) for column in (gaps, *values[:n_sent]))))
+            rows = {
+                "partition": pa.array(targets, pa.int32()),
+                "block": pa.repeat(block["block"][0], len(runs)),
+                "columns": pa.array(runs, pa.list_(pa.binary())),
+            }
+            for name, column in zip(carried, values[n_sent:]):
+                rows[name] = pa.array([None] * len(starts) + _pack(column, [0, len(column)]), pa.binary())
+            return pa.table(rows)
 
         def reply(received: pa.Table) -> pa.Table:
             gaps, *values = zip(*received["columns"].to_pylist())
@@ -92,34 +105,32 @@ class Blocks:
             bounds = bounds_of(np.array([len(run) for run in keys]))
             keys = np.concatenate(keys)
             packed = _pack(answer(keys, *map(_unpack_all, values)), bounds)
-            return received.select(["partition", "block"]).append_column("answers", pa.array(packed, pa.binary()))
+            return received.drop_columns("columns").append_column("answers", pa.array(packed, pa.binary()))
 
+        passed_on = "".join(f", {name} binary" for name in carried)
         replies = (
-            self.apply(send, "partition int, block int, columns array<binary>")
+            self.apply(send, f"partition int, block int, columns array<binary>{passed_on}")
             .repartitionById(self.n_tasks, "partition")
             .groupBy("partition")
-            .applyInArrow(reply, "partition int, block int, answers binary")
-            .withColumn("lookup", F.lit(len(self.replies)))
+            .applyInArrow(reply, f"partition int, block int{passed_on}, answers binary")
             .repartitionById(self.n_tasks, "block")
         )
-        return replace(self, replies=(*self.replies, replies))
+        return replace(self, replies=replies, carried=carried)
 
     def apply(self, function: Callable[..., pa.Table], schema: str | StructType) -> DataFrame:
-        """Call `function` with each block and, per lookup, the answers in the order of the block's entries."""
-        blocks, n_lookups = self.documents.groupBy("block"), len(self.replies)
+        """Call `function` with each block and, after a lookup, the answers to its entries and the carried columns."""
+        blocks, results = self.documents.groupBy("block"), ["answers", *self.carried]
 
         def alone(block: pa.Table) -> pa.Table:
             return function(block)
 
         def with_answers(block: pa.Table, replies: pa.Table) -> pa.Table:
             ordered = replies.sort_by("partition")
-            lookups = [ordered["answers"].filter(pc.equal(ordered["lookup"], n)) for n in range(n_lookups)]
-            return function(block, *(_unpack_all(answers.to_pylist()) for answers in lookups))
+            return function(block, *(_unpack_all(ordered[name].drop_null().to_pylist()) for name in results))
 
-        if not self.replies:
+        if self.replies is None:
             return blocks.applyInArrow(alone, schema)
-        replies = union_all(self.replies).repartitionById(self.n_tasks, "block").groupBy("block")
-        return blocks.cogroup(replies).applyInArrow(with_answers, schema)
+        return blocks.cogroup(self.replies.groupBy("block")).applyInArrow(with_answers, schema)
 
 
 def _pack(values: np.ndarray, bounds: Sequence[int]) -> list[bytes]:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.arrays import Groups, bounds_of, mix
+from marketlens.llm.arrays import Groups, bounds_of, mix, sort_order
 from marketlens.llm.blocks import Blocks
 from marketlens.llm.columns import text_column
-from marketlens.llm.words import Words
+from marketlens.llm.words import WordPlaces, Words
 
 WINDOW_WORDS = 50
 SKETCH_DEPTH = 2
@@ -75,7 +75,7 @@ def _remove(
     blocks = Blocks.deal(inputs, "doc_id", block_bytes)
     search = _Search(window_words, depth, width or blocks.n_bytes)
     estimated = blocks.look_up(search.block_sketch, _merge_sketches, search.width * search.depth)
-    grouped = estimated.look_up(search.block_suspects, _earlier_elsewhere, 2**64)
+    grouped = estimated.look_up(search.block_suspects, _earlier_elsewhere, 2**64, ["steps", "entries", "earlier_here"])
     result = grouped.apply(search.cut_block, StructType([inputs.schema["others"], *StructType.fromDDL(_RESULT)]))
     restored = ["text" if place == text else f"others.{place}" for place in places]
     return result.select(*restored, *added).toDF(*names, *added)
@@ -95,15 +95,29 @@ class _Search:
         return cells, np.minimum(counts, _REPEATED)
 
     def block_suspects(self, block: pa.Table, counters: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The fingerprint of each distinct window estimated to repeat, and the block's first document with it."""
-        _, doc_ids, by_window = self._suspects(block, Words(block["text"]), counters)
-        return *by_window.keys, by_window.reduce(np.minimum, doc_ids)
-
-    def cut_block(self, block: pa.Table, counters: np.ndarray, earlier_elsewhere: np.ndarray) -> pa.Table:
-        words = Words(block["text"])
-        first, doc_ids, by_window = self._suspects(block, words, counters)
-        earlier_here = by_window.spread(by_window.reduce(np.minimum, doc_ids)) < doc_ids
-        repeats = first[earlier_here | by_window.spread(earlier_elsewhere > 0)]
+        """An entry per distinct window estimated to repeat: its fingerprint and the block's first document with it.
+
+        Then come, for `cut_block`, all places of such windows: the step in words from the place before, the number of
+        the window's entry, and whether an earlier document of this block has it.
+        """
+        block = _in_fixed_order(block.select(["doc_id", "text"]))
+        first, doc_ids, by_window = self._suspects(block, Words(block["text"]), counters)
+        first_ids = by_window.reduce(np.minimum, doc_ids)
+        entries = by_window.spread(np.arange(len(first_ids)))
+        earlier_here = (first_ids[entries] < doc_ids).astype(np.uint64)
+        return *by_window.keys, first_ids, np.diff(first, prepend=0), entries, earlier_here
+
+    def cut_block(
+        self,
+        block: pa.Table,
+        earlier_elsewhere: np.ndarray,
+        steps: np.ndarray,
+        entries: np.ndarray,
+        earlier_here: np.ndarray,
+    ) -> pa.Table:
+        block = _in_fixed_order(block)
+        repeats = np.cumsum(steps, dtype=np.int64)[(earlier_here | earlier_elsewhere[entries]) > 0]
+        words = WordPlaces(block["text"])
         return pa.table({"others": block["others"], **_cut(block["text"], words, repeats, self.window_words)})
 
     def _cells(self, words: Words, first: np.ndarray) -> np.ndarray:
@@ -114,15 +128,24 @@ class _Search:
     def _suspects(self, block: pa.Table, words: Words, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray, Groups]:
         """The first word and the document of each window estimated to repeat, and their groups by fingerprint."""
         rows, first = words.windows(self.window_words)
-        estimates = Groups(self._cells(words, first)).spread(counters).reshape(self.depth, -1).min(axis=0)
-        rows, first = rows[estimates >= _REPEATED], first[estimates >= _REPEATED]
+        full = Groups(self._cells(words, first)).spread(counters >= _REPEATED)
+        may_repeat = full.reshape(self.depth, -1).all(axis=0)
+        rows, first = rows[may_repeat], first[may_repeat]
         by_window = Groups(*(words.hash_runs(first, self.window_words, seed) for seed in (1, 2)))
         return first, block["doc_id"].fill_null(_LAST_ID).to_numpy()[rows], by_window
 
 
+def _in_fixed_order(block: pa.Table) -> pa.Table:
+    """A shuffle delivers rows in any order. Sorted, their words get the same numbers in every pass."""
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _merge_sketches(cells: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    by_cell = Groups(cells)
-    return by_cell.spread(np.minimum(by_cell.reduce(np.add, counters), _REPEATED))
+    """A block sends each occupied cell once, so a cell that arrives twice has reached `_REPEATED`."""
+    order, merged = sort_order(cells), counters.copy()
+    shared = np.flatnonzero(np.diff(cells[order]) == 0)
+    merged[order[shared]] = merged[order[shared + 1]] = _REPEATED
+    return merged
 
 
 def _earlier_elsewhere(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -130,7 +153,7 @@ def _earlier_elsewhere(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -
     return (by_window.spread(by_window.reduce(np.minimum, doc_ids)) < doc_ids).astype(np.uint64)
 
 
-def _cut(texts: pa.ChunkedArray, words: Words, repeats: np.ndarray, window_words: int) -> dict:
+def _cut(texts: pa.ChunkedArray, words: WordPlaces, repeats: np.ndarray, window_words: int) -> dict:
     """Merge the windows that begin at the ascending `repeats` into spans, and cut these out of the texts."""
     rows = np.searchsorted(words.bounds, repeats, "right") - 1
     apart = np.ones(len(repeats) + 1, bool)

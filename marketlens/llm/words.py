@@ -10,18 +10,18 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 
-_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_NOT_PUNCTUATION = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
+_NOT_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
 
-class Words:
-    """The words of some texts, numbered through from the first text to the last. A null text has none.
+class WordPlaces:
+    """Where the words of some texts lie, numbered through from the first text to the last. A null text has none.
 
     `data` holds the UTF-8 bytes of all texts and `offsets` says where each text lies in it. `starts` and `ends` do
     so for each word. `counts` gives the words per text and `bounds` the number of each text's first word.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = _NOT_SPACE):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, word_bytes: bytes = _NOT_SPACE):
         texts = texts.cast(pa.large_string()).fill_null("")
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
@@ -30,7 +30,7 @@ class Words:
         self.data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
 
-        inside = word_bytes[self.data]
+        inside = np.frombuffer(self.data.tobytes().translate(word_bytes), bool)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.offsets] = False
@@ -38,6 +38,13 @@ class Words:
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.bounds)
+
+
+class Words(WordPlaces):
+    """The words of some texts, with their 64-bit `hashes`."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, word_bytes: bytes = _NOT_SPACE):
+        super().__init__(texts, word_bytes)
         self.hashes = _hash_bytes(self.data, self.starts, self.ends - self.starts)
 
     @classmethod
@@ -70,8 +77,15 @@ def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     """Hash non-empty byte ranges, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    n_chunks = (lengths + 7) >> 3
-    ranges, places = expand(n_chunks)
-    left = (lengths[ranges] - 8 * places).view(np.uint64)
-    chunks = eight_from[starts[ranges] + 8 * places] << (64 - 8 * np.minimum(left, 8))
-    return np.add.reduceat(mix(mix(chunks) + left * GOLDEN_GAMMA), bounds_of(n_chunks)[:-1])
+
+    def hash_chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return mix(mix(eight_from[at] << (64 - 8 * np.minimum(left, 8))) + left * GOLDEN_GAMMA)
+
+    # Most words end within their first chunk, so only the others are expanded.
+    hashes = hash_chunks(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    ranges, places = expand((lengths[longer] - 1) >> 3)
+    ranges, places = longer[ranges], 8 * (places + 1)
+    np.add.at(hashes, ranges, hash_chunks(starts[ranges] + places, lengths[ranges] - places))
+    return hashes

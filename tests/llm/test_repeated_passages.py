@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+import re
 import threading
 from functools import partial
 
@@ -73,6 +74,27 @@ def test_the_sketch_lets_few_unique_windows_through():
     assert 0 < len(suspects) < 0.03 * 20_000
 
 
+def test_every_pass_and_every_merge_runs_once(spark):
+    result = remove_repeated_passages(documents(spark, corpus()))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FlatMap\w+InArrow", plan)) == 5
+
+
+def test_cutting_hashes_nothing_and_takes_the_rows_in_any_order(monkeypatch):
+    ids, texts = [2, None, 1, 2, 3, 1], ["x a b", "a b z", "a b", "a b y", None, "a b"]
+    block, search = pa.table({"doc_id": ids, "text": texts, "others": range(6)}), _Search(2, 2, 1000)
+    keys, _, _, *places = search.block_suspects(block, search.block_sketch(block)[1].astype(np.uint64))
+    monkeypatch.delattr("marketlens.llm.words._hash_bytes")
+    cut = search.cut_block(block.take([5, 4, 3, 2, 1, 0]), np.zeros_like(keys), *places)
+    assert cut.sort_by("others")["text"].to_pylist() == ["x ", "z", "a b", "y", None, "a b"]
+
+
+def test_texts_without_any_window_stay_as_they_are(spark):
+    rows = [(1, None), (1, None), (2, ""), (None, "too short"), (3, "too short")]
+    assert_same_rows(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text"), rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
