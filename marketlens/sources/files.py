@@ -1,7 +1,9 @@
 """Looks at files on any file system that Spark can read."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,29 @@ class FileSystem:
             if not _OUTPUT_ENTRY.match(name := status.getPath().getName()):
                 raise FileExistsError(f"{path} is not an earlier output: replacing it would delete {name!r}")
 
+    @contextmanager
+    def work_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in `parent` that Spark's readers pass over, and remove it after the block."""
+        folder = f"{parent}/_temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
+    def move_output(self, source: str, target: str) -> bool:
+        """Make the folder `source` a complete output at `target`; False if it is missing or `target` is taken."""
+        system, location = self._locate(target)
+        if system.exists(location) or not self.exists(source):
+            return False
+        system.mkdirs(location.getParent())
+        if not system.rename(self._path(source), location):
+            return False
+        # The marker comes last, since an object store moves a folder file by file.
+        system.create(self._path(location, SUCCESS_MARKER)).close()
+        return True
+
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder."""
         system, location = self._locate(path)

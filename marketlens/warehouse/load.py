@@ -2,12 +2,14 @@
 
 import logging
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from marketlens.runtime import in_parallel, scratch_folder, small_table
+from marketlens.runtime import in_parallel, small_table
 from marketlens.sources.files import FileSystem, escape_glob
 from marketlens.sources.parquet_files import store_table, write_table
 from marketlens.sources.schemas import COMMERCE_TABLES, ENRICHED_ORDERS, MARKET_ORDERS, TABLE_SPECS, TableSpec
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 
 LOAD_SUMMARY = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
 
+_REJECTED = "is_rejected"
+
 
 class Warehouse:
     """A folder with `<table>.parquet` for accepted rows and `rejected/<table>.parquet` for the others.
@@ -45,11 +49,12 @@ class Warehouse:
         """Append the eight raw tables, and return how many rows of each were read, loaded and rejected.
 
         A row is rejected for a missing required value or an over-long string. A repeated primary key, within the
-        load or against earlier loads, fails that table before anything of it is written.
+        load or against earlier loads, fails that table before anything is added to it.
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
             raise ValueError(f"load id {load_id!r} is not usable as a folder name")
-        counts = in_parallel(self.spark, lambda spec: self._load_table(spec, raw, load_id), COMMERCE_TABLES)
+        with _unsorted_writes(self.spark):
+            counts = in_parallel(self.spark, lambda spec: self._load_table(spec, raw, load_id), COMMERCE_TABLES)
         return small_table(self.spark, counts, LOAD_SUMMARY)
 
     def table(self, name: str) -> DataFrame:
@@ -69,21 +74,31 @@ class Warehouse:
         rejected_path = f"{self._rejected_path(spec)}/load_id={load_id}"
         if self._files.is_complete(accepted_path):
             log.info("%s already holds load %s", spec.name, load_id)
-            n_loaded, n_rejected = self._count(accepted_path), self._count(rejected_path)
-            return spec.name, n_loaded + n_rejected, n_loaded, n_rejected
-
+            n_rejected = self._count(rejected_path)
+        else:
+            with self._files.work_folder(self.folder) as work:
+                n_rejected = self._add_rows(spec, raw[spec.name], f"{work}/{spec.name}", accepted_path, rejected_path)
+            log.info("loaded %s", spec.name)
+        n_loaded = self._count(accepted_path)
+        return spec.name, n_loaded + n_rejected, n_loaded, n_rejected
+
+    def _add_rows(self, spec: TableSpec, rows: DataFrame, staging: str, accepted_path: str, rejected_path: str) -> int:
+        """Store each row at one of the two paths, and return the number of rejected ones."""
         # The raw rows are read once. Keys are checked on this copy, so that a failed load never shows in the table.
-        staged = store_table(with_reasons(raw[spec.name], spec), scratch_folder(self.spark, f"load-{spec.name}"))
-        accepted = staged.where(F.isnull(REASONS)).drop(REASONS)
+        judged = with_reasons(rows, spec).withColumn(_REJECTED, F.isnotnull(REASONS)).drop(REASONS)
+        write_table(judged, staging, [_REJECTED])
+        staged = self.spark.read.schema(judged.schema).parquet(escape_glob(staging))
+        accepted = staged.where(~F.col(_REJECTED)).drop(_REJECTED)
         if spec.primary_key:
             self._check_primary_key(spec, accepted)
-        write_table(staged.where(F.isnotnull(REASONS)), rejected_path)
+        # Reasons are not staged, so that the files of accepted rows have just the table's columns and can be moved.
+        rejected = store_table(with_reasons(staged.where(_REJECTED).drop(_REJECTED), spec), rejected_path)
         if spec is MARKET_ORDERS:
             write_table(with_calendar(accepted), accepted_path, ["purchase_year"])
-        else:
+        elif not self._files.move_output(f"{staging}/{_REJECTED}=false", accepted_path):
+            # No row was accepted, or a load that was cut short has to be replaced.
             write_table(accepted, accepted_path)
-        log.info("loaded %s", spec.name)
-        return spec.name, staged.count(), self._count(accepted_path), self._count(rejected_path)
+        return rejected.count()
 
     def _check_primary_key(self, spec: TableSpec, accepted: DataFrame) -> None:
         keys = accepted.select(spec.primary_key)
@@ -103,6 +118,18 @@ class Warehouse:
         return f"{self.folder}/rejected/{spec.name}.parquet"
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession, open_files: int = 8) -> Iterator[None]:
+    """Let a task write to a few partitions at once, where Spark would first sort all its rows by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), open_files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _stored_spec(spec: TableSpec) -> TableSpec:
     return ENRICHED_ORDERS if spec is MARKET_ORDERS else spec
 

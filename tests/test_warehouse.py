@@ -17,6 +17,13 @@ from marketlens.warehouse.orders import merge_orders, stored_orders
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
 
 NOON = datetime.datetime(2018, 3, 1, 12)
+PAYMENT = {
+    "order_id": "a",
+    "payment_sequential": 1,
+    "payment_type": "",
+    "payment_installments": 1,
+    "payment_value": Decimal(5),
+}
 
 
 def order(order_id: str, status: str | None = "delivered", **changes) -> dict:
@@ -94,6 +101,35 @@ def test_a_load_that_stopped_midway_is_resumed_without_doubling(spark, tmp_path,
     assert warehouse.table("products").count() == 1
 
 
+def test_accepted_rows_are_written_once_and_are_not_sorted(spark, tmp_path):
+    raw = tables_with(spark, tmp_path / "raw", payments=[PAYMENT, PAYMENT, {}])
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    raw.payments.count()
+    events.waitUntilEmpty()
+    latest = history.executionsList().last().executionId()
+    Warehouse(spark, f"{tmp_path}/warehouse").load(raw, "one")
+    events.waitUntilEmpty()
+    numbers = range(latest + 1, history.executionsList().last().executionId() + 1)
+    plans = [history.execution(number).get().physicalPlanDescription() for number in numbers]
+
+    [staging, rejecting] = [plan for plan in plans if "payment_value" in plan]
+    assert "Sort" not in staging and "PartitionFilters: [isnotnull(is_rejected" in rejecting
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_null_and_repeated_rows_are_kept_once_after_a_stop_before_the_marker(spark, tmp_path):
+    raw = tables_with(spark, tmp_path / "raw", payments=[PAYMENT, {**PAYMENT, "order_id": None}] * 2, sellers=[{}, {}])
+    folder = tmp_path / "warehouse"
+    warehouse, stored = Warehouse(spark, str(folder)), folder / "payments.parquet/load_id=one"
+    for _ in range(2):
+        summary = warehouse.load(raw, "one").where("rows_read > 0")
+        assert_same_rows(summary, [("payments", 4, 2, 2), ("sellers", 2, 0, 2)])
+        assert [row.asDict() for row in spark.read.parquet(str(stored)).collect()] == [PAYMENT] * 2
+        assert_same_rows(warehouse.rejected("payments").select("rejection_reasons"), [("order_id: required",)] * 2)
+        assert not list(folder.glob("_*"))
+        (stored / "_SUCCESS").unlink()
+
+
 def test_all_rows_that_share_a_primary_key_offend(spark, tmp_path):
     folder = write_tables(tmp_path, market_orders=[order("a"), order("a"), order("a"), order("b")])
     found = queries.check_constraints(spark, folder).where("violations > 0")
