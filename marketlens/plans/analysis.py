Partition the analysis tables by order once

Symptom: analysis_report shuffled 620 MB for 94 MB of input.
Evidence: Its stored tables forgot their partitioning. Orders were shuffled five times, scores three times and lines again for every grouping and join, and customers were made distinct twice.
Fix: Store orders, totals, scores and lines with their partitioning by order, so that later joins and groupings need no shuffle, and store the distinct buyers once. If one order is huge, lines are still aggregated before they are gathered. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1041 -> 1092 s, shuffle 6.21 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.98 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 237 -> 210 MB; at 6 GB of input CPU 3572 -> 3186 s, shuffle 37.52 -> 21.44 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.88 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 539 -> 319 MB; with hot keys, at 1 GB of input CPU 1046 -> 1052 s, shuffle 6.29 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.95 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 403 -> 210 MB.

@@ -52,8 +52,8 @@ def write_reports(facts: Facts, reports: Mapping[str, Report], output: str) -> d
 
 def write_analysis(facts: Facts, output: str) -> DataFrame:
     """Write all `ANALYSIS_REPORTS`, and return the number of rows stored for each."""
-    facts.store("sold_orders", "sold_categories", "single_lines", "order_scores")
-    facts.store("shipments")
+    facts.store_by_order()
+    facts.store("sold_orders", "buyers")
     stored = write_reports(facts, ANALYSIS_REPORTS, output)
     return union_all(
         table.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows")) for name, table in stored.items()

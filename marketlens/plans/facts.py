@@ -19,6 +19,9 @@ from marketlens.sources.tables import Tables
 DELIVERED = "delivered"
 PURCHASED_AT = "order_purchase_timestamp"
 
+# An order is small if it has at most this share of the lines of an average shuffle partition.
+SMALL_ORDER_SHARE = 0.1
+
 
 class Facts:
     """Lazy tables derived from `tables`.
@@ -30,15 +33,55 @@ class Facts:
     def __init__(self, tables: Tables, keep_repeated_lines: bool = False):
         self.tables = tables
         self.keep_repeated_lines = keep_repeated_lines
+        self._orders_are_small = False
 
     def store(self, *names: str) -> None:
         """Compute the named tables now, side by side, so that the reports that follow do not each repeat the work."""
         stored = in_parallel(self.tables.spark, materialize, [getattr(self, name) for name in names])
         vars(self).update(zip(names, stored))
 
+    def store_by_order(self) -> None:
+        """Store the tables of orders and their lines partitioned alike, so that they meet without another shuffle."""
+        self._store_partitioned("order_details", "order_totals", "order_scores")
+        n_partitions = int(self.tables.spark.conf.get("spark.sql.shuffle.partitions"))
+        most_lines, n_lines = self.order_totals.agg(F.max("n_lines"), F.sum("n_lines")).fillna(0).first()
+        self._orders_are_small = most_lines <= SMALL_ORDER_SHARE * n_lines / n_partitions
+        if self._orders_are_small:
+            # The join to the products comes first and alone, so that adaptive execution can split a hot product.
+            self.store("category_lines")
+            self._store_partitioned("single_lines", "category_totals", sort=False)
+        else:
+            self.store("single_lines", "category_totals")
+        self._store_partitioned("sold_categories", "shipments")
+
+    def _store_partitioned(self, *names: str, sort: bool = True) -> None:
+        for name in names:
+            table = getattr(self, name).repartition("order_id")
+            setattr(self, name, table.sortWithinPartitions("order_id") if sort else table)
+        # A stored table remembers its partitioning only if it was planned without adaptive execution.
+        settings = self.tables.spark.conf
+        adaptive = settings.get("spark.sql.adaptive.enabled")
+        settings.set("spark.sql.adaptive.enabled", "false")
+        try:
+            self.store(*names)
+        finally:
+            settings.set("spark.sql.adaptive.enabled", adaptive)
+
+    def _gathered(self, lines: DataFrame) -> DataFrame:
+        """Lines ready to be grouped within their orders.
+
+        If all orders are known to be small, one shuffle by order serves every grouping and join that follows.
+        Otherwise each grouping makes its own, which shrinks or spreads a huge order before any task gets it whole.
+        """
+        return lines.repartition("order_id") if self._orders_are_small else lines
+
     def with_customer(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add columns of each row's customer. Copies of a customer row count once."""
-        return lookup_join(rows, self.tables.customers.select("customer_id", *columns).distinct(), "customer_id", how)
+        customers = self.buyers if columns == ("customer_unique_id",) else self._customers(*columns)
+        return lookup_join(rows, customers, "customer_id", how)
+
+    def _customers(self, *columns: str) -> DataFrame:
+        return self.tables.customers.select("customer_id", *columns).distinct()
 
     def with_category(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """Add the English `category` of each line's product."""
@@ -49,6 +92,25 @@ class Facts:
         """The orders that reached their customer."""
         return self.tables.market_orders.where(F.col("order_status") == DELIVERED)
 
+    @cached_property
+    def order_details(self) -> DataFrame:
+        """The customer and the dates of each delivered order."""
+        return self.delivered_orders.select(
+            "order_id",
+            "customer_id",
+            PURCHASED_AT,
+            "order_delivered_carrier_date",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+        )
+
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        """One row per order with lines, whatever its status: `n_lines` and `revenue`."""
+        return self.tables.order_items.groupBy("order_id").agg(
+            F.count("*").alias("n_lines"), money_sum("price").alias("revenue")
+        )
+
     @cached_property
     def product_categories(self) -> DataFrame:
         """The English `category` of every product that has one."""
@@ -58,18 +120,32 @@ class Facts:
     @cached_property
     def sold_orders(self) -> DataFrame:
         """One row per order with sold lines: its `revenue`, customer and time of purchase."""
-        totals = self.tables.order_items.groupBy("order_id").agg(money_sum("price").alias("revenue"))
-        return totals.join(self.delivered_orders.select("order_id", "customer_id", PURCHASED_AT), "order_id")
+        totals = self.order_totals.select("order_id", "revenue")
+        return totals.join(self.order_details.select("order_id", "customer_id", PURCHASED_AT), "order_id")
 
     @cached_property
-    def sold_categories(self) -> DataFrame:
-        """Like `sold_orders`, with one row per order and `category`, and its `n_lines`."""
-        totals = (
-            self.with_category(self.tables.order_items)
+    def category_lines(self) -> DataFrame:
+        """The order, `category` and price of every line whose product has a category."""
+        return self.with_category(self.tables.order_items).select("order_id", "category", "price")
+
+    @cached_property
+    def category_totals(self) -> DataFrame:
+        """Like `order_totals`, with one row per order and `category`."""
+        return (
+            self._gathered(self.category_lines)
             .groupBy("order_id", "category")
             .agg(F.count("*").alias("n_lines"), money_sum("price").alias("revenue"))
         )
-        return totals.join(self.delivered_orders.select("order_id", "customer_id", PURCHASED_AT), "order_id")
+
+    @cached_property
+    def sold_categories(self) -> DataFrame:
+        """Like `sold_orders`, with one row per order and `category`, and its `n_lines`."""
+        return self.category_totals.join(self.order_details.select("order_id", "customer_id", PURCHASED_AT), "order_id")
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """The person behind each `customer_id`."""
+        return self._customers("customer_unique_id")
 
     @cached_property
     def order_scores(self) -> DataFrame:
@@ -93,7 +169,7 @@ class Facts:
     @cached_property
     def single_lines(self) -> DataFrame:
         """The lines, of any order, that no other equals in product, seller, price and `shipping_limit_day`."""
-        lines = self.tables.order_items.select(
+        lines = self._gathered(self.tables.order_items).select(
             "order_id", "product_id", "seller_id", "price", F.to_date("shipping_limit_date").alias("shipping_limit_day")
         )
         return lines.distinct() if self.keep_repeated_lines else drop_all_copies(lines)
@@ -105,16 +181,14 @@ class Facts:
 
     def shipments_of(self, lines: DataFrame, *keys: str) -> DataFrame:
         """Per delivered order and `keys`: `n_lines`, their earliest `shipping_limit_day`, and the order's dates."""
-        grouped = lines.groupBy("order_id", *keys).agg(
-            F.count("*").alias("n_lines"), F.min("shipping_limit_day").alias("shipping_limit_day")
-        )
-        dates = self.delivered_orders.select(
-            "order_id",
-            PURCHASED_AT,
-            "order_delivered_carrier_date",
-            "order_delivered_customer_date",
-            "order_estimated_delivery_date",
+        grouped = (
+            self._gathered(lines)
+            .groupBy("order_id", *keys)
+            .agg(F.count("*").alias("n_lines"), F.min("shipping_limit_day").alias("shipping_limit_day"))
         )
+        dates = self.order_details.drop("customer_id")
+        if keys and not self._orders_are_small:
+            return lookup_join(grouped, dates, "order_id", "inner")
         return grouped.join(dates, "order_id")
 
 

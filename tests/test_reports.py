@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from marketlens.plans import categories, customers, delivery, maps, payments, queries, revenue, sentiment, sql, traffic
+from marketlens.plans.analysis import write_analysis
 from marketlens.plans.dashboard import refresh_dashboard
 from marketlens.plans.facts import Facts
 from marketlens.plans.labels import LABEL_COLUMNS
@@ -15,9 +16,13 @@ from marketlens.profiling import queries as profiling
 from marketlens.runtime import in_parallel, small_table
 from marketlens.sources.tables import Tables
 from marketlens.warehouse import queries as warehouse
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, settings, sql_rows, write_tables
 
 MONDAY = datetime.datetime(2017, 11, 6, 9)
+ONE_CATEGORY = {
+    "products": [{"product_id": "p", "product_category_name": "brinquedos"}],
+    "category_translation": [{"product_category_name": "brinquedos", "product_category_name_english": "toys"}],
+}
 
 
 def day(offset: int) -> datetime.datetime:
@@ -313,6 +318,56 @@ def test_the_analysis_stores_every_report_and_replaces_an_earlier_run(spark, odd
         assert_stored_reports_match(spark, str(tmp_path), list(counts), folder)
 
 
+def test_the_analysis_does_not_shuffle_orders_again_for_every_report(spark, facts_of, tmp_path):
+    ids = [str(n) for n in range(2000)]
+    facts = facts_of(
+        market_orders=[order(n, customer=n) for n in ids],
+        order_items=[item(n) for n in ids],
+        order_reviews=[{"order_id": n, "review_score": 5} for n in ids],
+        customers=[{"customer_id": n, "customer_unique_id": n} for n in ids],
+        **ONE_CATEGORY,
+    )
+    context = spark.sparkContext._jsc.sc()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        context.setJobGroup("analysis", "", False)
+        write_analysis(facts, f"{tmp_path}/reports")
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("analysis") for stage in tracker.getJobInfo(job).stageIds}
+    ran = [stage for stage in stages if tracker.getStageInfo(stage)]
+    shuffled = sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+    assert 1 < shuffled / len(ids) < 16
+
+
+def test_the_lines_of_a_huge_order_stay_spread_over_tasks(spark, facts_of):
+    lines = [item("huge" if n % 5 == 0 else str(n), n) for n in range(2000)]
+    facts = facts_of(market_orders=[order("huge")], order_items=lines)
+    many_tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
+        facts.store_by_order()
+    tasks = Counter(facts.single_lines.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 0.1 * len(lines)
+    assert_same_rows(facts.shipments.select("order_id", "n_lines"), [("huge", 400)])
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_partitioned_facts_count_repeated_ids_and_unknown_buyers_like_plain_ones(facts_of):
+    facts = facts_of(
+        market_orders=[order("a"), order("a"), order("b", customer="unknown"), order("c", customer=None), order(None)],
+        order_items=[item(name) for name in ["a", "b", "c", None, *map(str, range(200))]],
+        order_reviews=[{"order_id": "a", "review_score": 5}, {"order_id": "b", "review_score": 2}, {"review_score": 1}],
+        customers=[{"customer_id": "c", "customer_unique_id": person} for person in ("u", "u", None)],
+        **ONE_CATEGORY,
+    )
+    stored = Facts(facts.tables)
+    stored.store_by_order()
+    for one in (facts, stored):
+        assert_same_rows(customers.churn_distribution(one).select("order_count", "n_customers"), [(2, 2)])
+        assert_same_rows(categories.category_worst_score(one), [("toys", 1, 2.0, 1)])
+        assert_same_rows(delivery.seller_late_rate(one), [("s", 4, 0, 0.0)])
+
+
 def test_the_dashboard_stores_its_panels_and_headline(spark, sample, tmp_path):
     states = small_table(spark, [], "state string, map_id bigint")
     facts = Facts(Tables.from_parquet(spark, sample))
